@@ -1,0 +1,66 @@
+"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+
+import threading
+import uuid
+
+from pyspark.sql import SparkSession
+
+# A rename on a local disk replaces an existing file, so threads take turns to check and rename.
+_RENAME_LOCK = threading.Lock()
+
+
+class Folder:
+    """A folder on the file system that its location names. All other paths are relative to it."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.location = location.rstrip("/")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._files = self._hadoop_path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def path(self, name: str) -> str:
+        """The full path, for Spark to read or write."""
+        return f"{self.location}/{name}"
+
+    def exists(self, name: str) -> bool:
+        """Whether a file or folder is there."""
+        return self._files.exists(self._resolve(name))
+
+    def glob(self, pattern: str) -> list[str]:
+        """The paths that match a pattern, sorted."""
+        depth = pattern.count("/") + 1
+        matches = self._files.globStatus(self._resolve(pattern)) or []
+        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        stream = self._files.open(self._resolve(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create(self, name: str, text: str) -> bool:
+        """Make a file appear with its whole content. Returns False if the name is taken."""
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._resolve(draft), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        return self.move(draft, name)
+
+    def move(self, name: str, new_name: str) -> bool:
+        """Rename a file or folder. Returns False, and moves nothing, if the new name is taken."""
+        destination = self._resolve(new_name)
+        with _RENAME_LOCK:
+            if self._files.exists(destination):
+                return False
+            self._files.mkdirs(destination.getParent())
+            if self._files.rename(self._resolve(name), destination):
+                return True
+            if self._files.exists(destination):
+                return False
+        raise OSError(f"Could not move {self.path(name)} to {self.path(new_name)}")
+
+    def _resolve(self, name: str):
+        return self._hadoop_path(self.path(name))
