@@ -1,0 +1,83 @@
+"""Taking what a change log has exported since the last run, and staging it once.
+
+The mark of a log is on ``exported_at``, not on the time of the change: a change that is exported
+weeks late is still past that mark, so no look-back is needed.
+"""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from loadbay.functions.times import moment
+from loadbay.operators.changes import high_water_mark, since_mark
+from loadbay.sources import partner
+from loadbay.sources.reader import read_checked
+from loadbay.tables import Table
+from loadbay.warehouse import Load, LoadRecord, Warehouse, trial_warehouse
+
+# A history is caught up in runs that end at these export times; the last takes all the rest.
+CATCH_UP_RUNS = (datetime(2024, 3, 1), datetime(2024, 5, 1), None)
+
+
+def stage_for(log: Table, name: str) -> Table:
+    """A table that keeps a log's changes as they came, with the run that first saw them."""
+    return Table(name, {**log.columns, "batch_id": "int"}, keys=("change_id",))
+
+
+ORDER_STAGE = stage_for(partner.ORDERS, "partner_orders_stage")
+
+
+def take_exports(load: Load, source: str, log: Table, until: datetime | None) -> DataFrame:
+    """The rows exported from the load's mark to before ``until``; moves the mark over them.
+
+    The mark's own instant is read again, since the last run may have caught that export half
+    written. Whatever takes these rows must therefore ignore a change that it already holds.
+    """
+    rows = since_mark(read_checked(load.warehouse.spark, source, log), "exported_at", load.mark)
+    if until is not None:
+        rows = rows.where(F.col("exported_at") < moment(until))
+    load.advance_mark(high_water_mark(rows, "exported_at"))
+    return rows
+
+
+def append_unseen(load: Load, table: Table, exports: DataFrame) -> DataFrame:
+    """Append each change from :func:`take_exports` once, and return the new ones as read back.
+
+    Only changes at the previous mark can be there already, so only those are looked at.
+    """
+    held = since_mark(load.read(table), "exported_at", load.previous.loaded_through)
+    unseen = exports.distinct().join(held, "change_id", "left_anti")
+    return load.append(table, unseen.withColumn("batch_id", F.lit(load.batch_id)))
+
+
+def stage_partner_orders(
+    source: str, warehouse: Warehouse, until: datetime | None = None
+) -> LoadRecord:
+    """Copy newly exported order changes to the stage table, each once and unvalidated."""
+    load = warehouse.begin(partner.ORDERS.name)
+    staged = _write_order_stage(load, source, until)
+    return load.publish(loaded_rows=staged.count(), stored_rows=load.read(ORDER_STAGE).count())
+
+
+def _write_order_stage(load: Load, source: str, until: datetime | None) -> DataFrame:
+    return append_unseen(load, ORDER_STAGE, take_exports(load, source, partner.ORDERS, until))
+
+
+def resume_failed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse a recovery, and return the control table to show that nothing is lost or doubled.
+
+    Of five staging runs, the second is given up between writing its data and recording it. The
+    warehouse is then opened anew and the run started again. The third run finds nothing new.
+    """
+    april = datetime(2024, 4, 1)
+    stopped = trial_warehouse(spark)
+    stage_partner_orders(data_dir, stopped, until=datetime(2024, 2, 1))
+    _write_order_stage(stopped.begin(partner.ORDERS.name), data_dir, april)
+
+    restarted = Warehouse(spark, stopped.folder.location)
+    for until in (april, april, datetime(2024, 6, 1), None):
+        stage_partner_orders(data_dir, restarted, until)
+    return restarted.control.read().select(
+        "target", "batch_id", "loaded_through", "loaded_rows", "stored_rows"
+    )

@@ -1,0 +1,93 @@
+"""The shop's whole periodic load: customers, then facts, then totals."""
+
+from datetime import datetime
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from loadbay.functions.parsing import MONEY_SUM
+from loadbay.plans.shop_customers import TRIAL_LOAD_TIME, apply_shop_customers
+from loadbay.plans.shop_orders import apply_shop_orders
+from loadbay.sources import shop
+from loadbay.sources.reader import read_checked
+from loadbay.tables import Table
+from loadbay.warehouse import Load, LoadRecord, Warehouse, trial_warehouse
+from loadbay.warehouse.model import CUSTOMERS, FACTS, from_source
+
+CUSTOMER_TOTALS = Table(
+    "shop_customer_totals",
+    {
+        "customer_id": "bigint",
+        "name": "string",
+        "city": "string",
+        "order_count": "bigint",
+        "amount_sum": MONEY_SUM,
+        "last_change": "timestamp_ntz",
+    },
+    keys=("customer_id",),
+)
+
+
+def run_shop_load(source: str, warehouse: Warehouse, load_time: datetime) -> list[LoadRecord]:
+    """Load the shop's three tables in dependency order, recording each as it is finished.
+
+    Customers come first, so that a new customer's orders get a real key. Orders are compared in
+    full, so no change is too late. If the last run stopped before its totals, this call resumes
+    it with the first unfinished table.
+
+    Returns:
+        The records of the tables that this call loaded.
+    """
+    customers = read_checked(warehouse.spark, source, shop.CUSTOMERS)
+    orders = read_checked(warehouse.spark, source, shop.ORDERS)
+    steps = [
+        (CUSTOMERS, partial(apply_shop_customers, extract=customers, load_time=load_time)),
+        (FACTS, lambda load: apply_shop_orders(load, orders).counts),
+        (CUSTOMER_TOTALS, _write_totals),
+    ]
+    run = warehouse.begin(_target(CUSTOMER_TOTALS)).batch_id
+    records = []
+    for table, write in steps:
+        load = warehouse.begin(_target(table))
+        if load.batch_id == run:
+            records.append(load.publish(**write(load)))
+    return records
+
+
+def customer_totals(facts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Totals per customer of one source; facts without a known customer share one null row.
+
+    Facts are summed before they meet the dimension, so a busy customer is one row in the join.
+    """
+    per_id = facts.groupBy(F.col("customer_id").alias("ordered_by")).agg(
+        F.count("*").alias("order_count"),
+        F.sum("amount").alias("amount_sum"),
+        F.max("updated_at").alias("last_change"),
+    )
+    return (
+        per_id.join(customers, F.expr("ordered_by = customer_id"), "left")
+        .groupBy("customer_id", "name", "city")
+        .agg(
+            F.sum("order_count").alias("order_count"),
+            F.sum("amount_sum").cast(MONEY_SUM).alias("amount_sum"),
+            F.max("last_change").alias("last_change"),
+        )
+    )
+
+
+def _write_totals(load: Load) -> dict[str, int]:
+    facts, customers = (from_source(load.read(table), shop.NAME) for table in (FACTS, CUSTOMERS))
+    load.replace(CUSTOMER_TOTALS, customer_totals(facts, customers))
+    return {"stored_rows": load.read(CUSTOMER_TOTALS).count()}
+
+
+def _target(table: Table) -> str:
+    return f"shop_run.{table.name}"
+
+
+def run_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The totals per customer after one whole load of the shop."""
+    warehouse = trial_warehouse(spark, inherited=data_dir)
+    run_shop_load(data_dir, warehouse, TRIAL_LOAD_TIME)
+    return warehouse.read(CUSTOMER_TOTALS)
