@@ -1,4 +1,4 @@
-"""Constant arrays, and searching sorted ones."""
+"""Constant arrays."""
 
 import json
 from collections.abc import Iterable
@@ -10,14 +10,3 @@ from pyspark.sql import functions as F
 def constant_array(values: Iterable, element_type: str) -> Column:
     """An array constant, handed to Spark as one JSON text however many elements it has."""
     return F.from_json(F.lit(json.dumps(list(values), default=str)), f"array<{element_type}>")
-
-
-def count_at_most(ascending: Column, max_length: int, value: Column) -> Column:
-    """How many elements of a sorted array are at most ``value``, by binary search."""
-    strides = [1 << bit for bit in reversed(range(max_length.bit_length()))]
-
-    def advance(found: Column, stride: Column) -> Column:
-        further = found + stride
-        return F.when(F.try_element_at(ascending, further) <= value, further).otherwise(found)
-
-    return F.aggregate(constant_array(strides, "int"), F.lit(0), advance)

@@ -6,16 +6,15 @@ Bhattacharyya coefficient, from 0 to 1). Names settle what content cannot, such
 integer columns is the customer.
 """
 
-import re
-from collections import defaultdict
-from collections.abc import Iterator, Mapping
-from difflib import SequenceMatcher
+from collections.abc import Mapping
+from difflib import get_close_matches
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadbay.functions.text import fold
+from loadbay.operators.lookup import lookup
 from loadbay.operators.reshape import column_values, stack
 from loadbay.scratch import materialize
 from loadbay.sources import partner
@@ -26,9 +25,8 @@ from loadbay.warehouse.model import CUSTOMERS, FACTS, PRODUCTS
 NAME_WEIGHT = 0.15
 MIN_SCORE = 0.45
 
-# Sources repeat attributes across tables, so a column leans towards the warehouse table that
-# the rest of its table feeds.
-OTHER_TABLE_DISCOUNT = 0.9
+# Words of two names count as the same from this similarity on, like 'state' and 'status'.
+SIMILAR_WORDS = 0.7
 
 _VIEWS = ("format", "token", "length")
 
@@ -55,12 +53,11 @@ class Candidate(NamedTuple):
 
     @property
     def name_similarity(self) -> float:
-        """How alike the two column names are, from 0 to 1."""
-        first, second = (
-            re.sub(r"[\W_]", "", name.lower())
-            for name in (self.source_column, self.warehouse_column)
-        )
-        return SequenceMatcher(None, first, second).ratio()
+        """The share of the two names' words that they have in common."""
+        own = self.source_column.lower().split("_")
+        other = self.warehouse_column.lower().split("_")
+        shared = sum(bool(get_close_matches(word, other, 1, SIMILAR_WORDS)) for word in own)
+        return shared / max(len(own), len(other))
 
     @property
     def score(self) -> float:
@@ -112,15 +109,22 @@ def propose_mapping(
 ) -> DataFrame:
     """One row per source column with the warehouse column it should feed, or nulls if none fits.
 
-    No two columns of a source table get the same target. needs_cast tells that the types differ.
-    The choice is made on one similarity per pair of columns, whatever the tables' size.
+    Each source table feeds the warehouse table that suits it best, and no two of its columns get
+    the same target. needs_cast tells that the types differ. The choice is made on one similarity
+    per pair of columns, whatever the tables' size.
     """
-    similarities = content_similarities(source, warehouse)
+    # A column name means the same throughout the warehouse, so any table may show what it holds.
+    namesakes = Window.partitionBy("source_table", "source_column", "warehouse_column")
+    similarities = content_similarities(source, warehouse).withColumn(
+        "content_similarity", F.max("content_similarity").over(namesakes)
+    )
     candidates = [Candidate(*row) for row in similarities.collect()]
     proposals = []
     for table, rows in source.items():
-        own = [candidate for candidate in candidates if candidate.source_table == table]
-        chosen = {match.source_column: match for match in _assign(own)}
+        chosen = max(
+            (_assign(candidates, table, target) for target in warehouse),
+            key=lambda matches: sum(match.score for match in matches.values()),
+        )
         for column, data_type in rows.dtypes:
             proposal = dict.fromkeys(_MAPPING_COLUMNS)
             proposal.update(source_table=table, source_column=column)
@@ -138,16 +142,23 @@ def propose_mapping(
 
 def suggest_column_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """A draft mapping of the partner's orders, buyers and listings onto the star schema."""
-    source, warehouse = (
-        {table.name: read_table(spark, data_dir, table) for table in tables}
-        for tables in (
-            (partner.ORDERS, partner.BUYERS, partner.PRODUCTS),
-            (FACTS, CUSTOMERS, PRODUCTS),
-        )
+    source = {
+        table.name: read_table(spark, data_dir, table)
+        for table in (partner.ORDERS, partner.BUYERS, partner.PRODUCTS)
+    }
+    facts, customers, products = (
+        read_table(spark, data_dir, table).drop("source_system", "customer_key")
+        for table in (FACTS, CUSTOMERS, PRODUCTS)
     )
-    # The loads fill these columns themselves; no source column feeds them.
-    derived = ("source_system", "customer_key", "product_key")
-    return propose_mapping(source, {name: rows.drop(*derived) for name, rows in warehouse.items()})
+    # Loads derive the keys. What a source feeds into a fact's product_key is the product's code.
+    codes = products.select("product_key", "sku")
+    coded_facts = lookup(facts, codes, ["product_key"]).withColumn("product_key", F.col("sku"))
+    warehouse = {
+        FACTS.name: coded_facts.drop("sku"),
+        CUSTOMERS.name: customers,
+        PRODUCTS.name: products.drop("product_key"),
+    }
+    return propose_mapping(source, warehouse)
 
 
 def _feature_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -177,22 +188,17 @@ def _feature_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _assign(candidates: list[Candidate]) -> Iterator[Candidate]:
-    """Pair one source table's columns with warehouse columns, best first, each at most once."""
-    plausible = [candidate for candidate in candidates if candidate.score >= MIN_SCORE]
-    best: dict[str, dict[str, float]] = defaultdict(dict)
-    for candidate in sorted(plausible, key=lambda candidate: candidate.score):
-        best[candidate.warehouse_table][candidate.warehouse_column] = candidate.score
-    main_table = max(sorted(best), key=lambda table: sum(best[table].values()), default=None)
-
-    def rank(candidate: Candidate) -> tuple[float, Candidate]:
-        discount = 1 if candidate.warehouse_table == main_table else OTHER_TABLE_DISCOUNT
-        return -candidate.score * discount, candidate
-
-    mapped, fed = set(), set()
-    for candidate in sorted(plausible, key=rank):
-        target = (candidate.warehouse_table, candidate.warehouse_column)
-        if candidate.source_column not in mapped and target not in fed:
-            mapped.add(candidate.source_column)
-            fed.add(target)
-            yield candidate
+def _assign(
+    candidates: list[Candidate], source_table: str, warehouse_table: str
+) -> dict[str, Candidate]:
+    """Pair the columns of two tables, best first and each at most once; by source column."""
+    chosen: dict[str, Candidate] = {}
+    for candidate in sorted(candidates, key=lambda candidate: (-candidate.score, candidate)):
+        if (
+            (candidate.source_table, candidate.warehouse_table) == (source_table, warehouse_table)
+            and candidate.score >= MIN_SCORE
+            and candidate.source_column not in chosen
+            and all(candidate.warehouse_column != fed.warehouse_column for fed in chosen.values())
+        ):
+            chosen[candidate.source_column] = candidate
+    return chosen

@@ -6,8 +6,8 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.functions.arrays import constant_array, count_at_most
 from loadbay.functions.times import day_of, month_of, seconds_between
+from loadbay.operators.ordered import with_bucket
 from loadbay.operators.reshape import stack
 from loadbay.sources import partner
 from loadbay.sources.reader import read_table
@@ -48,17 +48,16 @@ def lookback_loss(log: DataFrame, lookback_days: Sequence[int] = (0, 1, 3, 7, 14
     list of marks, one per day, rather than a join of every change with every load.
     """
     days = sorted(log.groupBy(day_of("exported_at")).agg(F.max("changed_at")).collect())
-    load_days = constant_array([day for day, _ in days], "date")
-    later_marks = constant_array(accumulate((time for _, time in days[:-1]), max), "timestamp_ntz")
+    load_days = [day for day, _ in days]
+    later_marks = list(accumulate((latest for _, latest in days[:-1]), max))
 
-    own_load = count_at_most(load_days, len(days), day_of("exported_at"))
-    last_reading_load = 1 + count_at_most(later_marks, len(days), F.col("reach"))
-    reads = (
-        partner.distinct_changes(log, "changed_at", "exported_at")
-        .withColumn("own_load", own_load)
-        .withColumn("lookback_days", F.explode(F.lit(list(lookback_days))))
-        .withColumn("reach", F.col("changed_at") + F.make_dt_interval("lookback_days"))
-        .select("lookback_days", (last_reading_load - F.col("own_load")).alias("later_reads"))
+    # Loads are numbered from 0. The first has no mark and reads whatever it sees.
+    changes = partner.distinct_changes(log, "changed_at", "exported_at")
+    changes = with_bucket(changes, "own_load", day_of("exported_at"), load_days[1:])
+    trials = changes.withColumn("lookback_days", F.explode(F.lit(list(lookback_days))))
+    reach = F.expr("changed_at + lookback_days * INTERVAL 1 DAY")
+    reads = with_bucket(trials, "last_load", reach, later_marks).selectExpr(
+        "lookback_days", "last_load - own_load AS later_reads"
     )
     every_lookback = literal_table(log.sparkSession, {"lookback_days": "int"}, zip(lookback_days))
     return (

@@ -1,24 +1,28 @@
 """Window functions over groups too large for one task.
 
-A plain window sends a whole group to one task. Here the rows, in their sort order, are cut into
-slices at sampled points, and the window runs within each slice. What a slice needs to know of
-its group's other slices (their row count, their last value) is aggregated separately and carried
-in by a broadcast of at most two rows per cut. The result does not depend on where the cuts fall.
+A plain window sends a whole group to one task. Here each large group is cut into slices at sampled
+points of its sort order, and the window runs within each slice. What a slice needs to know of its
+group's other slices (their row count, their last value) is aggregated separately and carried in by
+a broadcast of at most two rows per cut. The result does not depend on where the cuts fall.
 """
 
+import json
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from loadbay.functions import ColumnOrName
-from loadbay.functions.arrays import count_at_most
+from loadbay.functions.arrays import constant_array
 
 CUTS_PER_PARTITION = 16
 MAX_CUTS = 30_000
 
+# A group on which fewer sampled points fall than this fits in one task, and is left whole.
+MIN_CUTS_PER_GROUP = 8
+
 
 @dataclass(frozen=True)
 class Running:
@@ -40,7 +44,7 @@ class Running:
 def row_number() -> Running:
     """The row's position in its group, from 1, as a bigint."""
     return Running(
-        within=lambda window: F.row_number().over(window),
+        within=lambda window: F.row_number().over(window).cast("bigint"),
         summary=lambda _: F.count("*"),
         across=lambda count, window: F.sum(count).over(_earlier(window)),
         combine=lambda position, before: position + F.coalesce(before, F.lit(0)),
@@ -69,59 +73,76 @@ class SlicedWindow:
     """The equivalent of ``Window.partitionBy(*keys).orderBy(*order_by)``; ``keys`` may be empty.
 
     The cuts are sampled from ``like``, which should be cheap to read and distributed about like
-    the rows that the window is applied to. ``order_by`` must not tie within a group.
+    the rows that the window is applied to. They are constants from then on, so a task that is
+    computed again cuts at the same points. ``order_by`` must not tie within a group.
     """
 
     def __init__(self, like: DataFrame, keys: Sequence[str], order_by: Sequence[str]):
         self._keys = list(keys)
         self._order_by = list(order_by)
-        self._cuts, cut_count = _sample_cuts(like.select(*keys, *order_by))
-        self._slice = count_at_most(self._cuts, cut_count, F.struct(*keys, *order_by))
+        self._group = F.xxhash64(F.lit(0), *keys)
+        self._position = F.struct(*keys, *order_by)
+        points = (
+            _sample(like.select(*keys, *order_by))
+            .orderBy(*keys, *order_by)
+            .select(self._group, F.to_json(self._position))
+            .take(MAX_CUTS)
+        )
+        hits = Counter(group for group, _ in points)
+        self._large_groups = {group for group in hits if hits[group] >= MIN_CUTS_PER_GROUP}
+        self._cuts = [json.loads(point) for group, point in points if group in self._large_groups]
 
     def apply(self, rows: DataFrame, **functions: Running) -> DataFrame:
         """Add one column for each of ``functions``."""
-        sliced = rows.withColumn("_slice", self._slice)
-        window = Window.partitionBy(*self._keys, "_slice").orderBy(*self._order_by)
-        within = {name: function.within(window) for name, function in functions.items()}
-        results = [
-            function.combine(F.col(name), F.col(f"_across.{name}")).alias(name)
-            for name, function in functions.items()
-        ]
-        return (
-            sliced.withColumns(within)
-            .withColumn("_part", F.struct(*self._keys, "_slice"))
-            .join(F.broadcast(self._across_slices(sliced, functions)), "_part", "left")
-            .select(*rows.columns, *results)
-        )
+        sliced = with_bucket(rows, "_slice", self._position, self._cuts)
+        parts = [*self._keys, "_slice"] if self._cuts else self._keys
+        window = Window.partitionBy(*parts).orderBy(*self._order_by)
+        result = sliced.withColumns({name: f.within(window) for name, f in functions.items()})
+        if self._cuts:
+            across = F.broadcast(self._across_slices(sliced, functions))
+            result = result.join(across, F.struct(*parts) == F.col("_part"), "left").withColumns(
+                {
+                    name: function.combine(F.col(name), F.col(f"_across.{name}"))
+                    for name, function in functions.items()
+                }
+            )
+        return result.select(*rows.columns, *functions)
 
     def _across_slices(self, sliced: DataFrame, functions: dict[str, Running]) -> DataFrame:
-        if self._keys:
-            # Only a group that holds a cut can span several slices.
-            group = F.struct(*self._keys)
-            cuts = sliced.sparkSession.range(1, numPartitions=1).select(F.inline(self._cuts))
-            cut_groups = F.broadcast(cuts.select(group.alias("_group")))
-            sliced = sliced.join(cut_groups, group == F.col("_group"), "left_semi")
         order = F.struct(*self._order_by)
         window = Window.partitionBy(*self._keys).orderBy("_slice")
         summaries = [function.summary(order).alias(name) for name, function in functions.items()]
         across = [function.across(name, window).alias(name) for name, function in functions.items()]
         part = F.struct(*self._keys, "_slice")
         return (
-            sliced.groupBy(*self._keys, "_slice")
+            sliced.where(self._group.isin(self._large_groups))
+            .groupBy(*self._keys, "_slice")
             .agg(*summaries)
             .select(part.alias("_part"), F.struct(*across).alias("_across"))
         )
 
 
+def with_bucket(rows: DataFrame, name: str, value: Column, bounds: Sequence) -> DataFrame:
+    """Add the column ``name``: how many of the ascending ``bounds`` are at most ``value``.
+
+    This is a binary search written out as one projection per step, each with just the bounds it
+    can look at. Unlike a search with a lambda function, it is compiled with the rest of its stage.
+    """
+    bound_type = rows.select(value).dtypes[0][1]
+    rows = rows.withColumns({name: F.lit(0), "_sought": value})
+    for bit in reversed(range(len(bounds).bit_length())):
+        stride = 1 << bit
+        reachable = constant_array(bounds[stride - 1 :: 2 * stride], bound_type)
+        passed = (F.get(reachable, name) <= F.col("_sought")).eqNullSafe(True)
+        rows = rows.withColumn(name, F.shiftleft(name, 1) + passed.cast("int"))
+    return rows.drop("_sought")
+
+
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _sample_cuts(positions: DataFrame) -> tuple[Column, int]:
-    """Some of the rows as a sorted constant array, so that every task cuts at the same points."""
-    partitions = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(CUTS_PER_PARTITION * partitions, MAX_CUTS)
-    sample = positions.sample(wanted / max(positions.count(), wanted), seed=0)
-    cuts = sample.select(F.to_json(F.struct("*"))).collect()[:MAX_CUTS]
-    constant = F.lit("[" + ",".join(cut for (cut,) in cuts) + "]")
-    return F.sort_array(F.from_json(constant, ArrayType(positions.schema))), len(cuts)
+def _sample(rows: DataFrame) -> DataFrame:
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = min(CUTS_PER_PARTITION * partitions, MAX_CUTS // 2)
+    return rows.sample(wanted / max(rows.count(), wanted), seed=0)

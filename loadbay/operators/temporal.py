@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loadbay.operators.groups import latest_per_key
 from loadbay.operators.ordered import SlicedWindow, following, previous, row_number
-from loadbay.scratch import materialize
+from loadbay.operators.reshape import stack
 
 
 def join_as_of(
@@ -28,11 +28,10 @@ def join_as_of(
     the work grows with their sum and not, as in a range join, with their product.
     """
     record = F.struct(*(column for column in changes.columns if column not in keys))
-    records = changes.dropna(subset=list(keys)).select(*keys, time, tie_break, record.alias(name))
-    timeline = events.withColumn("_is_event", F.lit(True)).unionByName(
-        records.withColumn("_is_event", F.lit(False)).withColumnRenamed(name, "_record"),
-        allowMissingColumns=True,
+    records = changes.dropna(subset=list(keys)).select(
+        *keys, time, tie_break, F.lit(False).alias("_is_event"), record.alias("_record")
     )
+    timeline = stack([events.withColumn("_is_event", F.lit(True)), records])
     window = SlicedWindow(timeline, keys, [time, "_is_event", tie_break])
     return (
         window.apply(timeline.distinct(), **{name: previous("_record")})
@@ -58,7 +57,7 @@ def version_history(
     moments = latest_per_key(
         changes.select(*keys, time, tie_break, *attributes), [*keys, time], [tie_break]
     )
-    openings = materialize(
+    openings = (
         window.apply(moments, _before=previous(state))
         .where(~state.eqNullSafe(F.col("_before")))
         .select(*keys, time, *attributes)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from loadbay.operators.changes import high_water_mark
 from loadbay.operators.validation import split_by_rules
+from loadbay.parallel import run_together
 from loadbay.sources import partner
 from loadbay.sources.reader import read_checked
 from loadbay.warehouse import Load, LoadRecord, Warehouse, trial_warehouse
@@ -39,13 +40,22 @@ def onboard_partner(source: str, warehouse: Warehouse) -> LoadRecord:
         read_checked(warehouse.spark, source, table)
         for table in (partner.ORDERS, partner.BUYERS, partner.PRODUCTS, partner.CATEGORIES)
     )
+    accepted, rejected = split_by_rules(orders, partner.order_rules())
     load = warehouse.begin(partner.NAME)
-    _write_customers(load, buyers)
-    _write_products(load, products, categories)
-    _write_facts(load, orders)
-    load.advance_mark(high_water_mark(orders, "exported_at"))
-    facts = load.read(FACTS, _PARTNER).count()
-    return load.publish(loaded_rows=facts, stored_rows=facts)
+    run_together(
+        warehouse.spark,
+        lambda: _write_customers(load, buyers),
+        lambda: _write_products(load, products, categories),
+        lambda: load.replace(ORDER_QUARANTINE, rejected),
+        lambda: load.advance_mark(high_water_mark(orders, "exported_at")),
+    )
+    current = partner.current_orders(
+        accepted, "customer_id", "sku", "order_date", "status", "quantity", "amount"
+    )
+    facts = with_dimension_keys(load, current, partner.NAME, partner.conform_orders(orders))
+    load.replace(FACTS, facts.withColumn("source_system", F.lit(partner.NAME)), _PARTNER)
+    fact_count = load.read(FACTS, _PARTNER).count()
+    return load.publish(loaded_rows=fact_count, stored_rows=fact_count)
 
 
 def onboard_buyers(source: str, warehouse: Warehouse) -> LoadRecord:
@@ -77,16 +87,6 @@ def _write_products(load: Load, products: DataFrame, categories: DataFrame) -> N
     replace_members(load, PRODUCTS, partner.NAME, partner.product_members(accepted, categories))
 
 
-def _write_facts(load: Load, orders: DataFrame) -> None:
-    accepted, rejected = split_by_rules(orders, partner.order_rules())
-    load.replace(ORDER_QUARANTINE, rejected)
-    current = partner.current_orders(
-        accepted, "customer_id", "sku", "order_date", "status", "quantity", "amount"
-    )
-    facts = with_dimension_keys(load, current, partner.NAME, partner.conform_orders(orders))
-    load.replace(FACTS, facts.withColumn("source_system", F.lit(partner.NAME)), _PARTNER)
-
-
 def add_source_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table once the partner is added: one more fact per valid partner order."""
     warehouse = trial_warehouse(spark, inherited=data_dir)

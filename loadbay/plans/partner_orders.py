@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.parsing import MONEY
 from loadbay.operators.validation import split_by_rules
+from loadbay.parallel import run_together
 from loadbay.plans.feeds import CATCH_UP_RUNS, append_unseen, take_exports
 from loadbay.sources import partner
 from loadbay.tables import Table
@@ -45,8 +46,12 @@ def load_partner_orders(
     load = warehouse.begin(CURRENT_ORDERS.name)
     exports = take_exports(load, source, partner.ORDERS, until)
     accepted, rejected = split_by_rules(exports, partner.order_rules())
-    append_unseen(load, QUARANTINE, rejected)
-    return load.publish(**apply_order_changes(load, CURRENT_ORDERS, accepted).counts)
+    applied, _ = run_together(
+        warehouse.spark,
+        lambda: apply_order_changes(load, CURRENT_ORDERS, accepted),
+        lambda: append_unseen(load, QUARANTINE, rejected),
+    )
+    return load.publish(**applied.counts)
 
 
 def apply_order_changes(load: Load, table: Table, accepted: DataFrame) -> Applied:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from loadbay.operators.groups import latest_per_key
 from loadbay.operators.validation import OK, split_by_rules
+from loadbay.parallel import run_together
 from loadbay.sources import partner
 from loadbay.sources.reader import ColumnCheck, compare_schema, read_checked, read_table, table_path
 from loadbay.tables import Table, literal_table
@@ -47,8 +48,11 @@ def validate_partner_orders(source: str, warehouse: Warehouse) -> LoadRecord:
     orders = read_checked(warehouse.spark, source, partner.ORDERS)
     accepted, rejected = split_by_rules(orders, partner.order_rules())
     load = warehouse.begin(ACCEPTED.name)
-    load.replace(ACCEPTED, accepted)
-    load.replace(REJECTED, rejected)
+    run_together(
+        warehouse.spark,
+        lambda: load.replace(ACCEPTED, accepted),
+        lambda: load.replace(REJECTED, rejected),
+    )
     return load.publish()
 
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loadbay.functions.times import day_of, moment
 from loadbay.operators.validation import split_by_rules
+from loadbay.parallel import run_together
 from loadbay.sources import partner
 from loadbay.staging.order_feed import with_verdicts
 from loadbay.streaming.batches import arriving_files, start_loading
@@ -62,8 +63,11 @@ def _route_and_count(load: Load, rows: DataFrame) -> dict[str, int]:
     if not row_count:
         return {"loaded_rows": 0}
     accepted, rejected = split_by_rules(rows, partner.order_rules())
-    load.append(ACCEPTED, accepted)
-    load.append(QUARANTINE, rejected)
+    run_together(
+        rows.sparkSession,
+        lambda: load.append(ACCEPTED, accepted),
+        lambda: load.append(QUARANTINE, rejected),
+    )
 
     # Distinct counts do not add up across batches, so the batch's days are counted anew from the
     # stored rows. The range lets the scan skip the files of other days.

@@ -83,7 +83,8 @@ class Warehouse:
 class Load:
     """One run's writes to any number of tables, published together or not at all.
 
-    A load sees the warehouse as it was when the load began, plus its own writes.
+    A load sees the warehouse as it was when the load began, plus its own writes. Different
+    tables may be written from different threads.
 
     Attributes:
         previous: The target's latest record; its version is 0 if there is none.
