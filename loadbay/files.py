@@ -3,6 +3,7 @@
 import threading
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # A rename on a local disk replaces an existing file, so threads take turns to check and rename.
@@ -14,26 +15,35 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = location.rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._hadoop_path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        settings = spark._jsc.hadoopConfiguration()
+        self.file_system = self._path_class(location).getFileSystem(settings)
 
     def path(self, name: str) -> str:
         """The full path, for Spark to read or write."""
         return f"{self.location}/{name}"
 
+    def hadoop_path(self, name: str) -> JavaObject:
+        """The full path, for calls to ``file_system``."""
+        return self._path_class(self.path(name))
+
     def exists(self, name: str) -> bool:
         """Whether a file or folder is there."""
-        return self._files.exists(self._resolve(name))
+        return self.file_system.exists(self.hadoop_path(name))
+
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self.file_system.getContentSummary(self.hadoop_path(name)).getLength()
 
     def glob(self, pattern: str) -> list[str]:
         """The paths that match a pattern, sorted."""
         depth = pattern.count("/") + 1
-        matches = self._files.globStatus(self._resolve(pattern)) or []
+        matches = self.file_system.globStatus(self.hadoop_path(pattern)) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
-        stream = self._files.open(self._resolve(name))
+        stream = self.file_system.open(self.hadoop_path(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -42,7 +52,7 @@ class Folder:
     def create(self, name: str, text: str) -> bool:
         """Make a file appear with its whole content. Returns False if the name is taken."""
         draft = f"_draft-{uuid.uuid4().hex}"
-        stream = self._files.create(self._resolve(draft), False)
+        stream = self.file_system.create(self.hadoop_path(draft), False)
         try:
             stream.write(text.encode())
         finally:
@@ -51,16 +61,13 @@ class Folder:
 
     def move(self, name: str, new_name: str) -> bool:
         """Rename a file or folder. Returns False, and moves nothing, if the new name is taken."""
-        destination = self._resolve(new_name)
+        destination = self.hadoop_path(new_name)
         with _RENAME_LOCK:
-            if self._files.exists(destination):
+            if self.file_system.exists(destination):
                 return False
-            self._files.mkdirs(destination.getParent())
-            if self._files.rename(self._resolve(name), destination):
+            self.file_system.mkdirs(destination.getParent())
+            if self.file_system.rename(self.hadoop_path(name), destination):
                 return True
-            if self._files.exists(destination):
+            if self.file_system.exists(destination):
                 return False
         raise OSError(f"Could not move {self.path(name)} to {self.path(new_name)}")
-
-    def _resolve(self, name: str):
-        return self._hadoop_path(self.path(name))

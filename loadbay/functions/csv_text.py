@@ -22,8 +22,9 @@ def header_names(line: ColumnOrName) -> Column:
 
 def record_fields(line: ColumnOrName) -> Column:
     """The fields of a record as written, quotes included; null if the record is malformed."""
+    is_plain = F.greatest(*(F.instr(line, special) for special in '"\r\n')) == 0
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(F.rlike(line, F.lit(_RECORD)), fields)
+    return F.when(is_plain, F.split(line, ",")).when(F.rlike(line, F.lit(_RECORD)), fields)
 
 
 def field_value(field: Column) -> Column:

@@ -17,27 +17,28 @@ _CHARACTERS = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
 _NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:[.][0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 _MEMBER_NAME = rf'"{_CHARACTERS}"\s*+:'
 
-# Each pattern goes on from the previous match, and group 1 is what it passes over on the way.
-# Only valid tokens are matched, so rewriting them never makes a broken document valid.
-_NEXT_SCALAR = rf'\G((?:[^"0-9-]++|{_MEMBER_NAME})*+)(?:"({_CHARACTERS})"|({_NUMBER})(?!\s*+:))'
-_NEXT_STRING = rf'\G((?:[^"]++|{_MEMBER_NAME})*+)"{_CHARACTERS}"'
-_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|"{_CHARACTERS}")*+){_NUMBER}(?!\s*+:)'
+# Goes on from the previous match to the next value. The groups are what it passes over on the way,
+# a string's quote and content, and a number. Only whole, valid tokens are matched, so rewriting
+# them never makes a broken document valid.
+_NEXT_SCALAR = (
+    rf'\G((?:[^"0-9-]++|{_MEMBER_NAME})*+)'
+    rf'(?:(")({_CHARACTERS})"|({_NUMBER})(?=\s*+(?:[,\]}}]|\z)))'
+)
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def tag_scalars(document: ColumnOrName) -> Column:
     """The document as a tagged value; null unless it is exactly one complete JSON value."""
-    return _if_complete(F.regexp_replace(document, _NEXT_SCALAR, '$1"$3:$2"'))
+    return _if_complete(F.regexp_replace(document, _NEXT_SCALAR, '$1"$4:$3"'))
 
 
 def shape_of(document: ColumnOrName) -> Column:
-    """Like :func:`tag_scalars`, with all strings emptied and all numbers zero.
+    """The document with "0" for every string value and 0 for every number.
 
-    Documents that differ only in their values get the same shape.
+    Documents that differ only in such values get the same shape. A broken document stays broken.
     """
-    without_strings = F.regexp_replace(document, _NEXT_STRING, '$1":"')
-    return _if_complete(F.regexp_replace(without_strings, _NEXT_NUMBER, '$1"0:"'))
+    return F.regexp_replace(document, _NEXT_SCALAR, r"$1$2\0$2")
 
 
 def json_type(tagged: Column) -> Column:

@@ -1 +1 @@
-"""Finding what the next load has to bring, without writing anything."""
+"""Finding what the next load has to bring: by a mark, by comparison, or from a log."""

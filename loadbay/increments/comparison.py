@@ -5,32 +5,37 @@ from pyspark.sql import DataFrame, SparkSession
 from loadbay.operators.changes import label_changes, rows_with_new_keys, upsert_rows
 from loadbay.sources import shop
 from loadbay.sources.reader import read_table
+from loadbay.warehouse import Warehouse, read_stored
 from loadbay.warehouse.model import FACTS, from_source
 
 
-def shop_extract_and_facts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def shop_extract_and_facts(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None
+) -> tuple[DataFrame, DataFrame]:
     """The shop's orders as extracted, and as the warehouse holds them."""
-    facts = from_source(read_table(spark, data_dir, FACTS), shop.NAME)
+    facts = from_source(read_stored(spark, data_dir, FACTS, warehouse), shop.NAME)
     return read_table(spark, data_dir, shop.ORDERS), facts
 
 
-def insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
+def insert_new(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The latest version of each shop order that the warehouse lacks, however old it is."""
-    extract, facts = shop_extract_and_facts(spark, data_dir)
+    extract, facts = shop_extract_and_facts(spark, data_dir, warehouse)
     return rows_with_new_keys(extract, facts, ["order_id"], ["updated_at"])
 
 
-def classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_changes(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Each shop order as 'insert', 'update', 'unchanged' or 'missing', with what changed.
 
     Change times are not compared, so this also finds values altered without a new one.
     """
-    extract, facts = shop_extract_and_facts(spark, data_dir)
+    extract, facts = shop_extract_and_facts(spark, data_dir, warehouse)
     return label_changes(shop.current_orders(extract), facts, ["order_id"], shop.ORDER_VALUES)
 
 
-def upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The shop's orders as they would stand with the whole extract applied to the stored ones."""
     columns = ["order_id", *shop.ORDER_VALUES, "updated_at"]
-    extract, facts = shop_extract_and_facts(spark, data_dir)
+    extract, facts = shop_extract_and_facts(spark, data_dir, warehouse)
     return upsert_rows(facts.select(columns), extract.select(columns), ["order_id"], ["updated_at"])

@@ -10,10 +10,9 @@ from loadbay.functions.times import moment
 from loadbay.increments.comparison import shop_extract_and_facts
 from loadbay.operators.changes import high_water_mark, unloaded_versions
 from loadbay.operators.reshape import stack
-from loadbay.plans.shop_orders import DEFAULT_LOOKBACK
-from loadbay.sources import partner
-from loadbay.sources.reader import read_table
+from loadbay.sources import partner, shop
 from loadbay.tables import literal_table
+from loadbay.warehouse import Warehouse, read_stored
 from loadbay.warehouse.model import FACTS
 
 
@@ -39,30 +38,37 @@ def marks_per_source(facts: DataFrame, expected_sources: Sequence[str] = ()) ->
     )
 
 
-def load_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_watermark(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """How far each source is loaded, including the partner, which is about to be added."""
-    return marks_per_source(read_table(spark, data_dir, FACTS), [partner.NAME])
+    return marks_per_source(read_stored(spark, data_dir, FACTS, warehouse), [partner.NAME])
 
 
-def extract_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_delta(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The shop's unloaded order versions from the mark on.
 
     ``at_mark`` shows the rows that a load reading only past the mark would lose.
     """
-    extract, facts = shop_extract_and_facts(spark, data_dir)
+    extract, facts = shop_extract_and_facts(spark, data_dir, warehouse)
     mark = high_water_mark(facts, "updated_at")
     delta = unloaded_versions(extract, facts, ["order_id"], "updated_at", mark)
     return delta.withColumn("at_mark", F.col("updated_at").eqNullSafe(moment(mark)))
 
 
 def extract_delta_with_lookback(
-    spark: SparkSession, data_dir: str, lookback: timedelta = DEFAULT_LOOKBACK
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    lookback: timedelta = shop.LOOKBACK,
 ) -> DataFrame:
     """The shop's order versions from the mark minus ``lookback`` on that are not the stored ones.
 
     ``before_mark`` shows the rows that only the look-back finds.
     """
-    extract, facts = shop_extract_and_facts(spark, data_dir)
+    extract, facts = shop_extract_and_facts(spark, data_dir, warehouse)
     mark = high_water_mark(facts, "updated_at")
     delta = unloaded_versions(extract, facts, ["order_id"], "updated_at", mark, lookback)
     return delta.withColumn("before_mark", (F.col("updated_at") < moment(mark)).eqNullSafe(True))

@@ -6,63 +6,32 @@ Bhattacharyya coefficient, from 0 to 1). Names settle what content cannot, such
 integer columns is the customer.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping
-from difflib import get_close_matches
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadbay.functions.text import fold
+from loadbay.operators.groups import first_per_group
 from loadbay.operators.lookup import lookup
-from loadbay.operators.reshape import column_values, stack
+from loadbay.operators.reshape import stack
 from loadbay.scratch import materialize
 from loadbay.sources import partner
 from loadbay.sources.reader import read_table
 from loadbay.tables import literal_table
+from loadbay.warehouse import Warehouse, read_stored
 from loadbay.warehouse.model import CUSTOMERS, FACTS, PRODUCTS
 
 NAME_WEIGHT = 0.15
 MIN_SCORE = 0.45
 
-# Words of two names count as the same from this similarity on, like 'state' and 'status'.
-SIMILAR_WORDS = 0.7
+# Words of two names count as the same if they begin alike, like 'state' and 'status'.
+STEM_LENGTH = 4
 
 _VIEWS = ("format", "token", "length")
-
-_MAPPING_COLUMNS = {
-    "source_table": "string",
-    "source_column": "string",
-    "warehouse_table": "string",
-    "warehouse_column": "string",
-    "score": "double",
-    "content_similarity": "double",
-    "name_similarity": "double",
-    "needs_cast": "boolean",
-}
-
-
-class Candidate(NamedTuple):
-    """A warehouse column that a source column could feed."""
-
-    source_table: str
-    source_column: str
-    warehouse_table: str
-    warehouse_column: str
-    content_similarity: float
-
-    @property
-    def name_similarity(self) -> float:
-        """The share of the two names' words that they have in common."""
-        own = self.source_column.lower().split("_")
-        other = self.warehouse_column.lower().split("_")
-        shared = sum(bool(get_close_matches(word, other, 1, SIMILAR_WORDS)) for word in own)
-        return shared / max(len(own), len(other))
-
-    @property
-    def score(self) -> float:
-        """Content and name together, from 0 to 1."""
-        return (1 - NAME_WEIGHT) * self.content_similarity + NAME_WEIGHT * self.name_similarity
+_SOURCE = ("source_table", "source_column")
+_TARGET = ("warehouse_table", "warehouse_column")
 
 
 def content_similarities(
@@ -74,15 +43,13 @@ def content_similarities(
     is larger than the two schemas.
 
     Returns:
-        The fields of :class:`Candidate`, for the pairs that have anything in common.
+        source_table, source_column, warehouse_table, warehouse_column and content_similarity, for
+        the pairs that have anything in common.
     """
-    counts = materialize(
-        stack(
-            _feature_counts(tables).withColumn("side", F.lit(side))
-            for side, tables in (("source", source), ("warehouse", warehouse))
-        )
-    )
+    sides = {"source": source, "warehouse": warehouse}
+    counts = materialize(_feature_counts(_value_counts(sides)))
     distribution = ["side", "table_name", "column_name", "view"]
+    # One total per column and view.
     totals = counts.groupBy(distribution).agg(F.sum("count").alias("total"))
     shares = counts.join(F.broadcast(totals), distribution)
 
@@ -99,7 +66,7 @@ def content_similarities(
     return (
         shares_of("source")
         .join(shares_of("warehouse"), ["view", "feature"])
-        .groupBy("source_table", "source_column", "warehouse_table", "warehouse_column")
+        .groupBy(*_SOURCE, *_TARGET)
         .agg(F.round(overlap, 4).alias("content_similarity"))
     )
 
@@ -109,96 +76,135 @@ def propose_mapping(
 ) -> DataFrame:
     """One row per source column with the warehouse column it should feed, or nulls if none fits.
 
-    Each source table feeds the warehouse table that suits it best, and no two of its columns get
-    the same target. needs_cast tells that the types differ. The choice is made on one similarity
-    per pair of columns, whatever the tables' size.
+    Two columns of two tables are paired if each is the other's best choice, and a source table
+    feeds the warehouse table in which its pairs score most. needs_cast tells that the types
+    differ. The choice is made on one row per pair of columns, whatever the tables' size.
     """
     # A column name means the same throughout the warehouse, so any table may show what it holds.
-    namesakes = Window.partitionBy("source_table", "source_column", "warehouse_column")
-    similarities = content_similarities(source, warehouse).withColumn(
-        "content_similarity", F.max("content_similarity").over(namesakes)
+    namesakes = Window.partitionBy(*_SOURCE, "warehouse_column")
+    score = (1 - NAME_WEIGHT) * F.col("content_similarity") + NAME_WEIGHT * F.col("name_similarity")
+    pairs = (
+        content_similarities(source, warehouse)
+        .repartition("source_table")
+        .withColumn("content_similarity", F.max("content_similarity").over(namesakes))
+        .withColumn("name_similarity", F.round(_name_similarity(), 4))
+        .withColumn("score", F.round(score, 4))
+        .where(F.col("score") >= MIN_SCORE)
     )
-    candidates = [Candidate(*row) for row in similarities.collect()]
-    proposals = []
-    for table, rows in source.items():
-        chosen = max(
-            (_assign(candidates, table, target) for target in warehouse),
-            key=lambda matches: sum(match.score for match in matches.values()),
-        )
-        for column, data_type in rows.dtypes:
-            proposal = dict.fromkeys(_MAPPING_COLUMNS)
-            proposal.update(source_table=table, source_column=column)
-            if match := chosen.get(column):
-                target_type = dict(warehouse[match.warehouse_table].dtypes)[match.warehouse_column]
-                proposal.update(
-                    match._asdict(),
-                    score=round(match.score, 4),
-                    name_similarity=round(match.name_similarity, 4),
-                    needs_cast=data_type != target_type,
-                )
-            proposals.append(list(proposal.values()))
-    return literal_table(similarities.sparkSession, _MAPPING_COLUMNS, proposals)
-
-
-def suggest_column_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = ["source_table", "warehouse_table"]
+    best_first = [F.desc("score"), "source_column", "warehouse_column"]
+    for column in ("warehouse_column", "source_column"):
+        pairs = first_per_group(pairs, [*tables, column], best_first)
+    best_table = F.max_by("warehouse_table", F.struct("fit", "warehouse_table"))
+    chosen = (
+        pairs.withColumn("fit", F.round(F.sum("score").over(Window.partitionBy(*tables)), 4))
+        .withColumn("best_table", best_table.over(Window.partitionBy("source_table")))
+        .where("warehouse_table = best_table")
+    )
+    return (
+        _column_types(source, "source")
+        .join(chosen, list(_SOURCE), "left")
+        .join(_column_types(warehouse, "warehouse"), list(_TARGET), "left")
+        .withColumn("needs_cast", F.expr("source_type != warehouse_type"))
+        .select(*_SOURCE, *_TARGET, "score", "content_similarity", "name_similarity", "needs_cast")
+    )
+
+
+def suggest_column_mapping(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """A draft mapping of the partner's orders, buyers and listings onto the star schema."""
     source = {
         table.name: read_table(spark, data_dir, table)
         for table in (partner.ORDERS, partner.BUYERS, partner.PRODUCTS)
     }
     facts, customers, products = (
-        read_table(spark, data_dir, table).drop("source_system", "customer_key")
+        read_stored(spark, data_dir, table, warehouse).drop("source_system", "customer_key")
         for table in (FACTS, CUSTOMERS, PRODUCTS)
     )
     # Loads derive the keys. What a source feeds into a fact's product_key is the product's code.
     codes = products.select("product_key", "sku")
     coded_facts = lookup(facts, codes, ["product_key"]).withColumn("product_key", F.col("sku"))
-    warehouse = {
+    targets = {
         FACTS.name: coded_facts.drop("sku"),
         CUSTOMERS.name: customers,
         PRODUCTS.name: products.drop("product_key"),
     }
-    return propose_mapping(source, warehouse)
+    return propose_mapping(source, targets)
 
 
-def _feature_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """How often each column shows each feature of each view."""
-    values = (
-        stack(
-            column_values(rows, rows.columns).withColumn("table_name", F.lit(name))
-            for name, rows in tables.items()
-        )
-        .groupBy("table_name", "column_name", "value")
-        .count()
-        .withColumn("value", fold("value"))
-        .where(F.isnotnull("value"))
+def _value_counts(sides: Mapping[str, Mapping[str, DataFrame]]) -> DataFrame:
+    """How often each column holds each value: side, table_name, column_name, value and count.
+
+    Numbers and times are coarsened and counted in their own types, so that only the few different
+    ones have to be turned into text.
+    """
+    cells = stack(
+        _typed_cells(rows).withColumns({"side": F.lit(side), "table_name": F.lit(name)})
+        for side, tables in sides.items()
+        for name, rows in tables.items()
     )
+    place = ["side", "table_name", "column_name"]
+    as_text = [F.col(slot).cast("string") for slot in cells.columns if slot not in place]
+    counts = cells.groupBy(*cells.columns).count()
+    return counts.select(*place, fold(F.coalesce(*as_text)).alias("value"), "count")
+
+
+def _typed_cells(rows: DataFrame) -> DataFrame:
+    """One row per cell: column_name, and the value in the one column that is named for its type."""
+    slots = defaultdict(dict)
+    for name, data_type in rows.dtypes:
+        slots[data_type][name] = _coarsened(F.col(name), data_type)
+    cells = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            *(own.get(name, F.lit(None)).cast(slot).alias(slot) for slot, own in slots.items()),
+        )
+        for name in rows.columns
+    ]
+    return rows.select(F.inline(F.array(*cells)))
+
+
+def _coarsened(value: Column, data_type: str) -> Column:
+    """An id keeps its size and two leading digits. A time keeps its day and its seconds."""
+    if data_type == "bigint":
+        unit = F.pow(10, F.greatest(F.floor(F.log10(value)) - 1, F.lit(0))).cast("bigint")
+        return value - value % unit
+    if data_type == "timestamp_ntz":
+        return value - F.make_dt_interval(F.lit(0), F.hour(value), F.minute(value))
+    return value
+
+
+def _feature_counts(values: DataFrame) -> DataFrame:
+    """How often each column shows each feature of each view."""
     letters_shortened = F.regexp_replace("value", r"[\p{L}\p{M}]+", "a")
     features = {
         "format": F.array(F.regexp_replace(letters_shortened, "[0-9]+", "9")),
         "token": F.regexp_extract_all("value", F.lit(r"[\p{L}\p{M}]+|[0-9]+"), 0),
         "length": F.array(F.length("value").cast("string")),
     }
+    present = {view: F.when(F.isnotnull("value"), found) for view, found in features.items()}
+    place = ["side", "table_name", "column_name"]
     return (
-        values.withColumns(features)
-        .unpivot(["table_name", "column_name", "count"], list(_VIEWS), "view", "features")
+        values.withColumns(present)
+        .unpivot([*place, "count"], list(_VIEWS), "view", "features")
         .withColumn("feature", F.explode("features"))
-        .groupBy("table_name", "column_name", "view", F.xxhash64("feature").alias("feature"))
+        .groupBy(*place, "view", F.xxhash64("feature").alias("feature"))
         .agg(F.sum("count").alias("count"))
     )
 
 
-def _assign(
-    candidates: list[Candidate], source_table: str, warehouse_table: str
-) -> dict[str, Candidate]:
-    """Pair the columns of two tables, best first and each at most once; by source column."""
-    chosen: dict[str, Candidate] = {}
-    for candidate in sorted(candidates, key=lambda candidate: (-candidate.score, candidate)):
-        if (
-            (candidate.source_table, candidate.warehouse_table) == (source_table, warehouse_table)
-            and candidate.score >= MIN_SCORE
-            and candidate.source_column not in chosen
-            and all(candidate.warehouse_column != fed.warehouse_column for fed in chosen.values())
-        ):
-            chosen[candidate.source_column] = candidate
-    return chosen
+def _name_similarity() -> Column:
+    """The share of the two column names' words that they have in common."""
+    own, other = (
+        F.transform(F.split(F.lower(name), "_"), lambda word: F.left(word, F.lit(STEM_LENGTH)))
+        for name in ("source_column", "warehouse_column")
+    )
+    return F.size(F.array_intersect(own, other)) / F.greatest(F.size(own), F.size(other))
+
+
+def _column_types(tables: Mapping[str, DataFrame], side: str) -> DataFrame:
+    spark = next(iter(tables.values())).sparkSession
+    columns = {f"{side}_{part}": "string" for part in ("table", "column", "type")}
+    types = [(name, *column) for name, rows in tables.items() for column in rows.dtypes]
+    return literal_table(spark, columns, types)

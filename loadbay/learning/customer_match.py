@@ -50,6 +50,7 @@ class MatchModel:
         every_pair = "any"
         evidence = F.explode(F.array_append("evidence", every_pair)).alias("evidence")
         tally = pairs.select("same_person", evidence).groupBy("same_person", "evidence").count()
+        # Two counts per level, of which there are fewer than twenty.
         counts = Counter({(same, level): count for same, level, count in tally.collect()})
         matches, others = (counts[same, every_pair] + 1 for same in (True, False))
 
@@ -110,7 +111,7 @@ def learn_customer_match(
     pairs = materialize(
         describe_pairs(
             read_table(spark, data_dir, MATCH_REVIEWS),
-            partner.as_customers(partner.current_buyers(buyers, *partner.BUYER_FIELDS)),
+            partner.as_customers(partner.current_buyers(buyers)),
             read_table(spark, data_dir, shop.CUSTOMERS),
         )
     )

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.text import words
 from loadbay.operators.groups import most_frequent
-from loadbay.operators.lookup import lookup, with_known_size
+from loadbay.operators.lookup import lookup
+from loadbay.operators.sizing import spread_for_parsing, with_known_size
 from loadbay.scratch import materialize
 from loadbay.sources import partner, shop
 from loadbay.sources.reader import read_table
+from loadbay.warehouse import Warehouse, read_stored
 from loadbay.warehouse.model import PRODUCTS
 
 # Votes are whole numbers, so that their sums do not depend on the order of addition.
@@ -47,7 +49,8 @@ class CategoryModel:
 
     def predict(self, products: DataFrame, keys: list[str]) -> DataFrame:
         """The ``keys``, which identify a product, and its predicted_category."""
-        uses = products.select(*keys, F.explode_outer(_product_words()).alias("word"))
+        word = F.explode_outer(_product_words()).alias("word")
+        uses = spread_for_parsing(products).select(*keys, word)
         winner = F.coalesce(most_frequent("category", "votes"), F.lit(self.default))
         return (
             lookup(uses, self.votes, ["word"])
@@ -58,9 +61,11 @@ class CategoryModel:
         )
 
 
-def learn_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_product_category(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Learn from the shop's categorised products; categorise all others and the partner's."""
-    products = read_table(spark, data_dir, PRODUCTS)
+    products = read_stored(spark, data_dir, PRODUCTS, warehouse)
     is_example = (F.col("source_system") == shop.NAME) & F.isnotnull("category")
     others = products.where(~is_example).selectExpr(
         "'warehouse' AS origin", "product_key AS product_ref", "title", "brand"

@@ -1,14 +1,21 @@
 """Holding back orders that are well-formed but unlike anything the warehouse has loaded."""
 
+import math
+from bisect import bisect_left
+from collections import defaultdict
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions.times import day_of
+from loadbay.operators.groups import without_copies
 from loadbay.operators.validation import split_by_rules
+from loadbay.parallel import run_together
 from loadbay.sources import partner
 from loadbay.sources.reader import read_table
+from loadbay.warehouse import Warehouse, read_stored
 from loadbay.warehouse.model import FACTS
 
 # The share of loaded orders at either extreme that may be faulty themselves. It is also the share
@@ -18,6 +25,9 @@ TAIL = 0.001
 # A value is plausible up to this factor beyond the remaining extremes.
 TOLERANCE = 3
 
+# Values are counted in steps of about 5%, so a measure has under 2,000 steps at any table size.
+STEP = 0.05
+
 
 @dataclass(frozen=True)
 class OrderNorms:
@@ -29,20 +39,16 @@ class OrderNorms:
     @classmethod
     def fit(cls, orders: DataFrame) -> "OrderNorms":
         """Learn from loaded orders. Quantiles are used so that outliers among them do no harm."""
-        extremes = [
-            F.percentile_approx(measure, [TAIL, 1 - TAIL]).alias(name)
-            for name, measure in _measures().items()
-        ]
-        learned = orders.agg(F.count("status").alias("with_status"), *extremes).first().asDict()
-        enough = learned.pop("with_status") * TAIL
-        familiar = orders.dropna(subset="status").groupBy("status").count()
         return cls(
-            {name: _widened(*bounds) for name, bounds in learned.items() if bounds},
-            sorted(status for status, _ in familiar.where(F.col("count") >= enough).collect()),
+            *run_together(
+                orders.sparkSession,
+                lambda: _plausible_ranges(orders),
+                lambda: _familiar_statuses(orders),
+            )
         )
 
-    def judge(self, orders: DataFrame) -> DataFrame:
-        """Add held_back and its reasons, such as 'quantity_high,unit_price_low', to each order.
+    def reasons(self) -> Column:
+        """Why to hold an order back, such as 'quantity_high,unit_price_low'; null if not.
 
         A missing value is no reason, nor is a measure of which nothing was learned.
         """
@@ -53,15 +59,23 @@ class OrderNorms:
         ]
         if self.statuses:
             findings.append(F.when(~F.col("status").isin(self.statuses), "status_unfamiliar"))
-        judged = orders.withColumn("reasons", F.nullif(F.concat_ws(",", *findings), F.lit("")))
-        return judged.select(*orders.columns, F.isnotnull("reasons").alias("held_back"), "reasons")
+        return F.nullif(F.concat_ws(",", *findings), F.lit(""))
+
+    def held_back(self, orders: DataFrame) -> DataFrame:
+        """The orders that have ``reasons``, with these."""
+        # A filter would be pushed below the parsing of its inputs, and repeat it for each mention.
+        reasons = F.explode(F.array_remove(F.array(F.coalesce(self.reasons(), F.lit(""))), ""))
+        return orders.withColumn("reasons", reasons)
 
 
-def flag_unusual_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each valid order change of the partner, conformed, and whether and why to hold it back."""
-    norms = OrderNorms.fit(read_table(spark, data_dir, FACTS))
+def flag_unusual_rows(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """The partner's valid order changes that should be held back, conformed, with the reasons."""
+    norms = OrderNorms.fit(read_stored(spark, data_dir, FACTS, warehouse))
     accepted, _ = split_by_rules(read_table(spark, data_dir, partner.ORDERS), partner.order_rules())
-    return norms.judge(partner.conform_orders(accepted).drop("source_system").distinct())
+    unusual = norms.held_back(partner.conform_orders(accepted).drop("source_system"))
+    return without_copies(unusual, "change_id")
 
 
 def _measures() -> dict[str, Column]:
@@ -74,5 +88,30 @@ def _measures() -> dict[str, Column]:
     }
 
 
-def _widened(low: float, high: float) -> tuple[float, float]:
+def _plausible_ranges(orders: DataFrame) -> dict[str, tuple[float, float]]:
+    # asinh is logarithmic for large values, and is defined for zero and negative ones too.
+    steps = {name: F.rint(F.asinh(value) / STEP) for name, value in _measures().items()}
+    counts = (
+        orders.withColumns(steps)
+        .unpivot([], list(steps), "measure", "step")
+        .dropna()
+        .groupBy("measure", "step")
+        .count()
+    )
+    histograms = defaultdict(dict)
+    for measure, step, count in sorted(counts.collect()):
+        histograms[measure][math.sinh(step * STEP)] = count
+    return {measure: _widened_extremes(histogram) for measure, histogram in histograms.items()}
+
+
+def _widened_extremes(histogram: dict[float, int]) -> tuple[float, float]:
+    values, reached = list(histogram), list(accumulate(histogram.values()))
+    low, high = (values[bisect_left(reached, share * reached[-1])] for share in (TAIL, 1 - TAIL))
     return min(low * TOLERANCE, low / TOLERANCE), max(high * TOLERANCE, high / TOLERANCE)
+
+
+def _familiar_statuses(orders: DataFrame) -> list[str]:
+    counts = orders.dropna(subset="status").rollup("status").count()
+    frequent = dict(counts.orderBy(F.desc("count")).take(math.ceil(1 / TAIL) + 1))
+    enough = frequent.pop(None, 0) * TAIL
+    return sorted(status for status, count in frequent.items() if count >= enough)

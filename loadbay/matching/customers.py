@@ -10,6 +10,7 @@ from loadbay.operators.lookup import lookup
 from loadbay.scratch import materialize
 from loadbay.sources import partner
 from loadbay.sources.reader import read_table
+from loadbay.warehouse import Warehouse, read_stored
 from loadbay.warehouse.model import CUSTOMERS
 
 MAX_TYPOS = 2
@@ -41,10 +42,12 @@ def match_by_contact(buyers: DataFrame, customers: DataFrame) -> DataFrame:
     return buyers.select("buyer_id").join(best, "buyer_id", "left").fillna({"candidate_count": 0})
 
 
-def match_customers_by_contact(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_customers_by_contact(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Which buyers the warehouse already knows by their e-mail address or phone number."""
-    buyers = partner.current_buyers(read_table(spark, data_dir, partner.BUYERS), "email", "phone")
-    return match_by_contact(buyers, read_table(spark, data_dir, CUSTOMERS))
+    buyers = partner.current_buyers(read_table(spark, data_dir, partner.BUYERS))
+    return match_by_contact(buyers, read_stored(spark, data_dir, CUSTOMERS, warehouse))
 
 
 def match_by_name(buyers: DataFrame, customers: DataFrame) -> DataFrame:
@@ -77,11 +80,12 @@ def match_by_name(buyers: DataFrame, customers: DataFrame) -> DataFrame:
     return lookup(named_buyers, closest, name, "inner").drop(*name)
 
 
-def match_customers_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_customers_by_name(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Which buyers have a customer in their town whose name differs by two typos at most."""
-    buyers = read_table(spark, data_dir, partner.BUYERS)
-    current = partner.current_buyers(buyers, "full_name", "town")
-    return match_by_name(current, read_table(spark, data_dir, CUSTOMERS))
+    buyers = partner.current_buyers(read_table(spark, data_dir, partner.BUYERS))
+    return match_by_name(buyers, read_stored(spark, data_dir, CUSTOMERS, warehouse))
 
 
 def _names_by_place(records: DataFrame, record_id: str, name: str, place: str) -> DataFrame:

@@ -5,18 +5,23 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.text import clean, email_address
 from loadbay.matching.contacts import MAX_HOLDERS, personal_contacts
-from loadbay.operators.graph import chain_ends, connected_components
+from loadbay.operators.graph import connected_components
 from loadbay.operators.groups import small_groups
 from loadbay.operators.lookup import lookup
-from loadbay.sources import partner, shop
+from loadbay.sources import partner
 from loadbay.sources.reader import read_table
-from loadbay.warehouse.model import CUSTOMERS, FACTS, from_source
+from loadbay.warehouse import Warehouse, read_stored
+from loadbay.warehouse.model import CUSTOMERS
 
 
-def all_customer_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_customer_records(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None
+) -> DataFrame:
     """The warehouse's customers, with the partner's buyers as they stand in the source."""
-    known = read_table(spark, data_dir, CUSTOMERS).where(F.col("source_system") != partner.NAME)
-    return known.unionByName(partner.customer_members(read_table(spark, data_dir, partner.BUYERS)))
+    known = read_stored(spark, data_dir, CUSTOMERS, warehouse).drop("customer_key")
+    buyers = partner.current_buyers(read_table(spark, data_dir, partner.BUYERS))
+    others = known.where(F.col("source_system") != partner.NAME)
+    return others.unionByName(partner.customer_members(buyers))
 
 
 def link_identities(records: DataFrame) -> DataFrame:
@@ -43,9 +48,11 @@ def link_identities(records: DataFrame) -> DataFrame:
     )
 
 
-def link_customer_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_customer_identities(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The identity of every account of every source, the partner included."""
-    return link_identities(all_customer_records(spark, data_dir))
+    return link_identities(all_customer_records(spark, data_dir, warehouse))
 
 
 def golden_records(records: DataFrame) -> DataFrame:
@@ -75,46 +82,8 @@ def golden_records(records: DataFrame) -> DataFrame:
     )
 
 
-def build_golden_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_golden_customers(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """What all sources together know about the person behind each e-mail address."""
-    return golden_records(all_customer_records(spark, data_dir))
-
-
-def surviving_accounts(customers: DataFrame, facts: DataFrame) -> DataFrame:
-    """Follow each of one source's accounts through its merges to the account that is left.
-
-    The status is 'ok', 'dangling' if the chain reaches an unknown id, or 'loop'. For a merged
-    account that is 'ok', facts_to_move counts the facts that should point at the survivor.
-    """
-    merged = customers.where(F.isnotnull("merged_into"))
-    survivors = customers.where(F.isnull("merged_into"))
-    ends = chain_ends(merged.selectExpr("customer_id AS node", "merged_into AS target"))
-    open_accounts = survivors.selectExpr("customer_id AS chain_end", "customer_id AS survivor_id")
-    fact_counts = facts.groupBy(F.col("customer_id").alias("node")).count()
-    survives = F.isnotnull("survivor_id")
-    status = F.when(survives, "ok").when(F.isnull("chain_end"), "loop").otherwise("dangling")
-    resolved = (
-        lookup(ends, open_accounts, ["chain_end"])
-        .join(fact_counts, "node", "left")
-        .select(
-            F.col("node").alias("customer_id"),
-            status.alias("status"),
-            "survivor_id",
-            F.when(survives, F.col("hops")).cast("int").alias("hops"),
-            F.coalesce(F.when(survives, F.col("count")), F.lit(0)).alias("facts_to_move"),
-        )
-    )
-    never_merged = survivors.selectExpr(
-        "customer_id",
-        "'ok' AS status",
-        "customer_id AS survivor_id",
-        "0 AS hops",
-        "0L AS facts_to_move",
-    )
-    return resolved.unionByName(never_merged)
-
-
-def resolve_merged_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The surviving account of each of the shop's customers."""
-    facts = from_source(read_table(spark, data_dir, FACTS), shop.NAME)
-    return surviving_accounts(read_table(spark, data_dir, shop.CUSTOMERS), facts)
+    return golden_records(all_customer_records(spark, data_dir, warehouse))

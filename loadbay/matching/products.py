@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from loadbay.functions.text import ascii_word_set
 from loadbay.operators.lookup import lookup
 from loadbay.operators.set_similarity import similar_sets
+from loadbay.operators.sizing import spread_for_parsing
+from loadbay.parallel import run_together
 from loadbay.scratch import materialize
 from loadbay.sources import partner
 from loadbay.sources.reader import read_table
+from loadbay.warehouse import Warehouse, read_stored
 from loadbay.warehouse.model import PRODUCTS
 
 
@@ -22,8 +25,11 @@ def match_by_title(
     Titles with the same words are matched once and expanded to their rows afterwards. Both
     expansions are skew-safe on the side of the rows, where one title can have very many.
     """
-    new = _title_words(listings, "listing_id")
-    known = _title_words(products, "product_key")
+    new, known = run_together(
+        listings.sparkSession,
+        lambda: materialize(_title_words(listings, "listing_id")),
+        lambda: materialize(_title_words(products, "product_key")),
+    )
     titles = materialize(
         similar_sets(new.select("words").distinct(), known.select("words").distinct(), threshold)
     )
@@ -33,13 +39,14 @@ def match_by_title(
     ).select("listing_id", "product_key", "similarity")
 
 
-def match_products_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_products_by_title(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The partner's listings that are probably products the warehouse already has."""
-    return match_by_title(
-        read_table(spark, data_dir, partner.PRODUCTS), read_table(spark, data_dir, PRODUCTS)
-    )
+    listings = read_table(spark, data_dir, partner.PRODUCTS)
+    return match_by_title(listings, read_stored(spark, data_dir, PRODUCTS, warehouse))
 
 
 def _title_words(rows: DataFrame, row_id: str) -> DataFrame:
     titled = rows.where(F.col("title").rlike("[A-Za-z0-9]"))
-    return titled.select(row_id, ascii_word_set("title").alias("words"))
+    return spread_for_parsing(titled).select(row_id, ascii_word_set("title").alias("words"))

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from loadbay.functions.keys import hash_key, member_key, or_unknown
 from loadbay.functions.text import clean
 from loadbay.operators.graph import ancestors
-from loadbay.operators.groups import latest_per_key, most_frequent
+from loadbay.operators.groups import most_frequent
 from loadbay.operators.lookup import lookup
 from loadbay.operators.reshape import stack
 from loadbay.sources import partner
 from loadbay.sources.reader import read_table
 from loadbay.tables import literal_table
+from loadbay.warehouse import Warehouse, read_stored
 from loadbay.warehouse.model import PRODUCTS
 
 
@@ -47,10 +48,12 @@ def conformed_dimension(sources: Mapping[str, DataFrame], attribute: str) -> Dat
     return members.select(key.alias(f"{attribute}_key"), "*")
 
 
-def build_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_dimension(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The brand dimension that the warehouse's products and the partner's listings share."""
     sources = {
-        "warehouse": read_table(spark, data_dir, PRODUCTS),
+        "warehouse": read_stored(spark, data_dir, PRODUCTS, warehouse),
         "partner": read_table(spark, data_dir, partner.PRODUCTS),
     }
     return conformed_dimension(sources, "brand")
@@ -65,12 +68,10 @@ def inferred_members(orders: DataFrame, buyers: DataFrame) -> DataFrame:
         buyer_id, customer_key, inferred_at, completed_at (null while the record is missing),
         early_changes (the order changes exported before it) and full_name.
     """
-    records = latest_per_key(
-        buyers.select("buyer_id", "full_name", "exported_at", *partner.CHANGE_ORDER),
-        ["buyer_id"],
-        partner.CHANGE_ORDER,
-        completed_at=F.min("exported_at"),
-    ).select("buyer_id", "completed_at", "full_name")
+    records = buyers.groupBy("buyer_id").agg(
+        F.min("exported_at").alias("completed_at"),
+        F.max_by("full_name", F.struct(*partner.CHANGE_ORDER)).alias("full_name"),
+    )
     changes = orders.where(F.isnotnull("buyer_id")).select("buyer_id", "change_id", "exported_at")
     return (
         lookup(changes, records, ["buyer_id"])

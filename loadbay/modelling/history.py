@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions.text import clean_text_columns
+from loadbay.increments.logs import CATCH_UP_RUNS, append_unseen, take_arrivals
 from loadbay.operators.lookup import within_groups
 from loadbay.operators.temporal import join_as_of, version_history
-from loadbay.plans.feeds import CATCH_UP_RUNS, append_unseen, stage_for, take_exports
 from loadbay.sources import partner
 from loadbay.sources.reader import read_table
-from loadbay.tables import Table
+from loadbay.tables import Table, journal_for
 from loadbay.warehouse import LoadRecord, Warehouse, trial_warehouse
 from loadbay.warehouse.merge import replace_groups
+from loadbay.warehouse.partitions import by_id_block, partitions_of_rows
 
 BUYER_HISTORY = Table(
     "partner_buyer_history",
@@ -25,33 +26,33 @@ BUYER_HISTORY = Table(
         **dict.fromkeys(partner.BUYER_FIELDS, "string"),
     },
     keys=("buyer_id", "version_no"),
+    partition_by=by_id_block("buyer_id"),
 )
 
 # The versions alone cannot place a late change: a change that altered nothing opens a version
 # after all once a different one arrives before it. So every change is kept.
-HISTORY_CHANGES = stage_for(partner.BUYERS, "partner_buyer_history_changes")
+HISTORY_CHANGES = journal_for(partner.BUYERS, "partner_buyer_history_changes")
 
 
 def load_buyer_history(
     source: str, warehouse: Warehouse, until: datetime | None = None
 ) -> LoadRecord:
-    """Work newly exported changes into the history (a type 2 slowly changing dimension).
+    """Work newly exported buyer changes into their history (a type 2 slowly changing dimension).
 
     Only the buyers with new changes are revised, each from all their changes, so a late change
     takes its proper place and the result is that of a single full load.
     """
     load = warehouse.begin(BUYER_HISTORY.name)
-    exports = take_exports(load, source, partner.BUYERS, until).where(F.isnotnull("buyer_id"))
-    new_changes = append_unseen(load, HISTORY_CHANGES, exports)
-    loaded_rows = new_changes.count()
-    if loaded_rows:
+    exports = take_arrivals(load, source, partner.BUYERS, until).where(F.isnotnull("buyer_id"))
+    new_changes = append_unseen(load, partner.BUYERS, HISTORY_CHANGES, exports)
+    if partitions := partitions_of_rows(BUYER_HISTORY, new_changes):
         revised = new_changes.select("buyer_id").distinct()
         changes = clean_text_columns(within_groups(load.read(HISTORY_CHANGES), revised))
         versions = version_history(
             changes, ["buyer_id"], "changed_at", "change_id", partner.BUYER_FIELDS
         )
-        replace_groups(load, BUYER_HISTORY, revised, versions)
-    return load.publish(loaded_rows=loaded_rows)
+        replace_groups(load, BUYER_HISTORY, revised, versions, partitions)
+    return load.publish(loaded_rows=sum(partitions.values()))
 
 
 def build_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:

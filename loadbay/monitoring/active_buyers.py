@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadbay.functions.times import month_of
-from loadbay.plans.feeds import CATCH_UP_RUNS, take_exports
+from loadbay.increments.logs import CATCH_UP_RUNS, take_arrivals
 from loadbay.profiling.sketches import SKETCH_BITS
 from loadbay.sources import partner
 from loadbay.tables import Table
@@ -27,7 +27,7 @@ def load_buyer_sketches(
     """
     load = warehouse.begin(BUYER_SKETCHES.name)
     exported = (
-        take_exports(load, source, partner.ORDERS, until)
+        take_arrivals(load, source, partner.ORDERS, until)
         .where(F.isnotnull("buyer_id"))
         .groupBy(month_of("changed_at").alias("change_month"))
         .agg(F.hll_sketch_agg("buyer_id", SKETCH_BITS).alias("buyers"))
@@ -43,6 +43,7 @@ def load_buyer_sketches(
 
 def buyer_counts(sketches: DataFrame) -> DataFrame:
     """Per month, the estimated month_buyers and the buyers_to_date of all months so far."""
+    # The window has one row per month, however many buyers there are.
     so_far = F.hll_union_agg("buyers").over(Window.orderBy("change_month"))
     return sketches.select(
         "change_month",

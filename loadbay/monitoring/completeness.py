@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions.times import day_of
-from loadbay.operators.ordered import SlicedWindow, previous
+from loadbay.operators.id_sets import count_ids, id_gaps
+from loadbay.operators.lookup import lookup
+from loadbay.scratch import materialize
 from loadbay.sources import partner
 from loadbay.sources.reader import read_table
 
+# A day is flagged below and above these multiples of its baseline.
 LOW_VOLUME = 0.5
 HIGH_VOLUME = 1.5
 
@@ -15,18 +18,24 @@ HIGH_VOLUME = 1.5
 def sequence_gaps(log: DataFrame) -> DataFrame:
     """The ranges of change ids that a log skips, with the change times on either side.
 
-    Each id is only compared with the one before, so a gap's width costs nothing.
+    The gaps are found from the ids alone. Only the changes next to one are then looked up.
     """
-    changes = SlicedWindow(log, [], ["change_id"]).apply(
-        partner.distinct_changes(log, "changed_at"),
-        before=previous(F.struct("change_id", "changed_at")),
-    )
-    return changes.where("before.change_id + 1 < change_id").selectExpr(
-        "before.change_id + 1 AS first_missing",
-        "change_id - 1 AS last_missing",
-        "try_subtract(change_id - 1, before.change_id) AS missing_count",
-        "before.changed_at AS changed_before",
-        "changed_at AS changed_after",
+    gaps = materialize(id_gaps(log, "change_id"))
+    neighbours = gaps.withColumn("change_id", F.explode(F.array("below", "above")))
+    return (
+        lookup(log.select("change_id", "changed_at"), neighbours, ["change_id"], "inner")
+        .groupBy("below", "above")
+        .agg(
+            F.min_by("changed_at", "change_id").alias("changed_before"),
+            F.max_by("changed_at", "change_id").alias("changed_after"),
+        )
+        .selectExpr(
+            "below + 1 AS first_missing",
+            "above - 1 AS last_missing",
+            "try_subtract(above - 1, below) AS missing_count",
+            "changed_before",
+            "changed_after",
+        )
     )
 
 
@@ -41,19 +50,21 @@ def daily_volume(log: DataFrame, baseline_days: int = 14) -> DataFrame:
     The baseline is the median of the preceding days, so that one sale or outage does not move
     it. Days without exports count as 0. The first days have no baseline and no flag.
     """
-    counts = (
-        log.groupBy(day_of("exported_at").alias("day"))
-        .agg(F.count_distinct("change_id").alias("changes"))
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("day", "changes"))).alias("changes"),
-            F.min("day").alias("first_day"),
-            F.sequence(F.lit(0), F.datediff(F.max("day"), F.min("day"))).alias("offsets"),
-        )
+    exports = log.select(day_of("exported_at").alias("day"), "change_id")
+    calendar = (
+        exports.selectExpr("min(day) AS first_day", "datediff(max(day), min(day)) AS span")
+        .selectExpr("first_day", "explode(sequence(0, span)) AS n")
+        .selectExpr("date_add(first_day, n) AS day", "0L AS changes")
     )
-    # From here on there is one number per calendar day, however large the log is.
-    series = F.expr("transform(offsets, n -> coalesce(changes[date_add(first_day, n)], 0))")
-    preceding = F.sort_array(F.slice("series", F.col("n") - baseline_days + 1, baseline_days))
-    middle = F.get(preceding, (baseline_days - 1) // 2) + F.get(preceding, baseline_days // 2)
+    days = (
+        count_ids(exports, ["day"], "change_id", "changes")
+        .unionByName(calendar)
+        .groupBy("day")
+        .agg(F.sum("changes").alias("changes"))
+    )
+    # Each day hands its count to the days whose baseline it belongs to.
+    age = F.explode(F.sequence(F.lit(0), F.lit(baseline_days)))
+    median = F.expr("median(changes) FILTER (WHERE age > 0)")
     count, baseline = F.col("change_count"), F.col("baseline")
     flag = (
         F.when(count < baseline * LOW_VOLUME, "low")
@@ -61,13 +72,13 @@ def daily_volume(log: DataFrame, baseline_days: int = 14) -> DataFrame:
         .when(baseline.isNotNull(), "ok")
     )
     return (
-        counts.select("first_day", series.alias("series"))
-        .select("*", F.posexplode("series").alias("n", "change_count"))
-        .select(
-            F.date_add("first_day", F.col("n")).alias("export_date"),
-            "change_count",
-            F.when(F.col("n") >= baseline_days, middle / 2).alias("baseline"),
+        days.withColumn("age", age)
+        .groupBy(F.date_add("day", F.col("age")).alias("export_date"))
+        .agg(
+            F.expr("max(changes) FILTER (WHERE age = 0)").alias("change_count"),
+            F.when(F.max("age") == baseline_days, median).alias("baseline"),
         )
+        .where(count.isNotNull())
         .withColumn("flag", flag)
     )
 

@@ -1,13 +1,16 @@
 """How late the partner's changes arrive, and what that means for a look-back."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadbay.functions.arrays import constant_array
 from loadbay.functions.times import day_of, month_of, seconds_between
-from loadbay.operators.ordered import with_bucket
+from loadbay.operators.buckets import with_bucket
+from loadbay.operators.id_sets import count_ids
 from loadbay.operators.reshape import stack
 from loadbay.sources import partner
 from loadbay.sources.reader import read_table
@@ -19,16 +22,18 @@ QUANTILE_ACCURACY = 10_000
 
 def delay_quantiles(log: DataFrame, permilles: Sequence[int] = (500, 900, 990, 999)) -> DataFrame:
     """Per export month, approximate quantiles of the seconds from a change to its export."""
-    quantiles = F.percentile_approx(
-        seconds_between("changed_at", "exported_at"),
-        [permille / 1000 for permille in permilles],
-        QUANTILE_ACCURACY,
+    delays = log.select(
+        "change_id",
+        month_of("exported_at").alias("export_month"),
+        seconds_between("changed_at", "exported_at").alias("delay"),
     )
-    by_permille = F.map_from_arrays(F.lit(list(permilles)), "delays")
+    fractions = [permille / 1000 for permille in permilles]
+    quantiles = F.percentile_approx("delay", fractions, QUANTILE_ACCURACY)
+    by_permille = F.map_from_arrays(F.lit(list(permilles)), "quantiles")
     return (
-        partner.distinct_changes(log, "changed_at", "exported_at")
-        .groupBy(month_of("exported_at").alias("export_month"))
-        .agg(F.count("*").alias("change_count"), quantiles.alias("delays"))
+        delays.distinct()
+        .groupBy("export_month")
+        .agg(F.count("*").alias("change_count"), quantiles.alias("quantiles"))
         .select("*", F.explode(by_permille).alias("permille", "delay_seconds"))
         .select("export_month", "permille", "change_count", "delay_seconds")
     )
@@ -42,31 +47,45 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookback_loss(log: DataFrame, lookback_days: Sequence[int] = (0, 1, 3, 7, 14, 30)) -> DataFrame:
     """What daily loads by a mark on changed_at would miss and read again, for each look-back.
 
-    There is one load per day with exports, and its mark is the latest change of earlier days.
-    Marks only rise, so a change is read by an unbroken series of loads: from that of its export
-    day to the last whose mark is within the look-back. Finding that last load is a search in the
-    list of marks, one per day, rather than a join of every change with every load.
+    There is one load per day with exports. It reads from its horizon on, which is the latest
+    change of earlier days minus the look-back. Horizons only rise, so a change is read by an
+    unbroken series of loads: from that of its export day to the last whose horizon it reaches.
+    Changes are therefore counted by the horizons that they lie between, not joined with the loads.
     """
+    # One row per day with exports, however large the log is.
     days = sorted(log.groupBy(day_of("exported_at")).agg(F.max("changed_at")).collect())
-    load_days = [day for day, _ in days]
-    later_marks = list(accumulate((latest for _, latest in days[:-1]), max))
+    marks = list(accumulate((latest for _, latest in days[:-1]), max))
+    horizons = {back: [mark - timedelta(days=back) for mark in marks] for back in lookback_days}
+    all_horizons = sorted(set().union(*horizons.values()))
+    rank = {horizon: number for number, horizon in enumerate(all_horizons, 1)}
 
+    placed = with_bucket(log, "reached", F.col("changed_at"), all_horizons)
+    groups = count_ids(
+        placed.withColumn("day", day_of("exported_at")), ["day", "reached"], "change_id", "changes"
+    )
     # Loads are numbered from 0. The first has no mark and reads whatever it sees.
-    changes = partner.distinct_changes(log, "changed_at", "exported_at")
-    changes = with_bucket(changes, "own_load", day_of("exported_at"), load_days[1:])
-    trials = changes.withColumn("lookback_days", F.explode(F.lit(list(lookback_days))))
-    reach = F.expr("changed_at + lookback_days * INTERVAL 1 DAY")
-    reads = with_bucket(trials, "last_load", reach, later_marks).selectExpr(
-        "lookback_days", "last_load - own_load AS later_reads"
+    groups = with_bucket(groups, "own_load", F.col("day"), [day for day, _ in days[1:]])
+    trials = constant_array(
+        ({"lookback_days": back, "ranks": [rank[h] for h in horizons[back]]} for back in horizons),
+        "struct<lookback_days:int,ranks:array<int>>",
+    )
+    reads = groups.select("*", F.inline(trials)).selectExpr(
+        "lookback_days",
+        "changes",
+        "size(filter(ranks, rank -> rank <= reached)) - own_load AS later_reads",
+    )
+    every_lookback = literal_table(
+        log.sparkSession,
+        {"lookback_days": "int", "changes": "bigint", "later_reads": "int"},
+        [(back, 0, 0) for back in horizons],
     )
-    every_lookback = literal_table(log.sparkSession, {"lookback_days": "int"}, zip(lookback_days))
     return (
         stack([reads, every_lookback])
         .groupBy("lookback_days")
         .agg(
-            F.count("later_reads").alias("change_count"),
-            F.expr("count_if(later_reads < 0)").alias("missed"),
-            F.expr("sum(greatest(later_reads, 0))").alias("reread"),
+            F.sum("changes").alias("change_count"),
+            F.expr("sum(if(later_reads < 0, changes, 0))").alias("missed"),
+            F.expr("sum(changes * greatest(later_reads, 0))").alias("reread"),
         )
     )
 

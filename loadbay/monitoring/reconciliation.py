@@ -9,8 +9,8 @@ from loadbay.functions.parsing import MONEY_SUM
 from loadbay.functions.times import moment
 from loadbay.increments.comparison import shop_extract_and_facts
 from loadbay.operators.changes import differing_columns, high_water_mark, side_by_side
-from loadbay.plans.shop_orders import DEFAULT_LOOKBACK
 from loadbay.sources import shop
+from loadbay.warehouse import Warehouse
 
 
 def daily_balance(source: DataFrame, stored: DataFrame) -> DataFrame:
@@ -46,11 +46,12 @@ def daily_balance(source: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_totals(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The days on which the warehouse agrees with the shop, and by how much the others differ."""
-    extract, facts = shop_extract_and_facts(spark, data_dir)
-    amounts = extract.select("order_id", "order_date", "amount", "updated_at")
-    return daily_balance(shop.current_orders(amounts), facts)
+    extract, facts = shop_extract_and_facts(spark, data_dir, warehouse)
+    return daily_balance(shop.current_orders(extract), facts)
 
 
 def lasting_differences(source: DataFrame, stored: DataFrame, horizon: datetime) -> DataFrame:
@@ -83,11 +84,14 @@ def lasting_differences(source: DataFrame, stored: DataFrame, horizon: datetime)
 
 
 def find_missed_changes(
-    spark: SparkSession, data_dir: str, lookback: timedelta = DEFAULT_LOOKBACK
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    lookback: timedelta = shop.LOOKBACK,
 ) -> DataFrame:
     """The shop's orders that need a backfill, because no load with this look-back repairs them."""
-    extract, facts = shop_extract_and_facts(spark, data_dir)
+    extract, facts = shop_extract_and_facts(spark, data_dir, warehouse)
     mark = high_water_mark(facts, "updated_at")
     # Without a mark the next load reads everything.
     horizon = mark - lookback if mark else datetime.min
-    return lasting_differences(shop.current_orders(extract.drop("sku")), facts, horizon)
+    return lasting_differences(shop.current_orders(extract), facts, horizon)

@@ -73,9 +73,13 @@ def side_by_side(source: DataFrame, stored: DataFrame, keys: Sequence[str]) -> D
 
 
 def differing_columns(compared: Sequence[str]) -> Column:
-    """On rows from :func:`side_by_side`: the names that differ, with commas; null if none does."""
+    """On rows from :func:`side_by_side`: the names that differ, with commas.
+
+    Null equals only null. The result is null if nothing differs or a side lacks the key.
+    """
     names = [F.when(F.expr(f"NOT source.`{name}` <=> stored.`{name}`"), name) for name in compared]
-    return F.nullif(F.concat_ws(",", *names), F.lit(""))
+    on_both_sides = F.isnotnull("source") & F.isnotnull("stored")
+    return F.when(on_both_sides, F.nullif(F.concat_ws(",", *names), F.lit("")))
 
 
 def label_changes(
@@ -87,16 +91,14 @@ def label_changes(
         ``keys``, change_type, and for updates the changed_columns.
     """
     pairs = side_by_side(source.select(*keys, *compared), stored.select(*keys, *compared), keys)
-    on_both_sides = F.isnotnull("source") & F.isnotnull("stored")
     change_type = (
         F.when(F.isnull("stored"), "insert")
         .when(F.isnull("source"), "missing")
         .when(F.isnull("changed_columns"), "unchanged")
         .otherwise("update")
     )
-    return pairs.withColumn(
-        "changed_columns", F.when(on_both_sides, differing_columns(compared))
-    ).select(*keys, change_type.alias("change_type"), "changed_columns")
+    pairs = pairs.withColumn("changed_columns", differing_columns(compared))
+    return pairs.select(*keys, change_type.alias("change_type"), "changed_columns")
 
 
 def recompute_groups(rows: DataFrame, touched: DataFrame, *measures: Column) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.operators.lookup import lookup
+from loadbay.operators.sizing import with_known_size
 from loadbay.scratch import materialize
 
 
@@ -99,8 +100,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
     components = merges.pop()
     for merge in reversed(merges):
-        components = materialize(_relabel(merge, "component", components))
-    return components
+        components = _relabel(merge, "component", with_known_size(components))
+    return materialize(components)
 
 
 def _simple_edges(edges: DataFrame) -> DataFrame:

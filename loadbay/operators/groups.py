@@ -1,41 +1,47 @@
-"""Picking rows from groups of any size. Each task reduces its own rows before the shuffle."""
+"""Picking rows from groups of any size.
+
+These operators filter on a row number. Spark turns that into a limit which every task applies to
+its own rows before the shuffle (a partial ``WindowGroupLimit``), so each task sends only a few
+rows of a group, however many it has. That holds for limits up to
+``spark.sql.optimizer.windowGroupLimitThreshold``.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def latest_per_key(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], **measures: Column
-) -> DataFrame:
-    """Keep each key's greatest row by ``order_by``, with all its values, nulls included.
-
-    Rows that tie on ``order_by`` must be copies, or the choice between them is arbitrary.
-    ``measures`` are further aggregates over all of the key's rows.
-    """
-    values = [name for name in rows.columns if name not in keys]
-    latest = F.max_by(F.struct(*values), F.struct(*order_by)).alias("_latest")
-    return (
-        rows.groupBy(*keys)
-        .agg(latest, *(measure.alias(name) for name, measure in measures.items()))
-        .select(*keys, "_latest.*", *measures)
-        .select(*rows.columns, *measures)
-    )
+# The default of the setting named above.
+MAX_ROWS_PER_GROUP = 1000
 
 
 def first_per_group(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column], count: int
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column], count: int = 1
 ) -> DataFrame:
     """Keep each group's first ``count`` rows.
 
-    For counts below ``spark.sql.optimizer.windowGroupLimitThreshold`` (1000), Spark applies the
-    limit in every task before the shuffle, so a huge group never meets in one place.
+    Raises:
+        ValueError: If ``count`` is so large that whole groups would be shuffled.
     """
+    if count > MAX_ROWS_PER_GROUP:
+        raise ValueError(f"At most {MAX_ROWS_PER_GROUP} rows per group can be kept, not {count}")
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
     return rows.withColumn("_rank", rank).where(F.col("_rank") <= count).drop("_rank")
 
 
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Keep each key's greatest row by ``order_by``, with all its values, nulls included.
+
+    Rows that tie on ``order_by`` must be copies, or the choice between them is arbitrary.
+    """
+    return first_per_group(rows, keys, [F.desc(name) for name in order_by])
+
+
+def without_copies(rows: DataFrame, row_id: str) -> DataFrame:
+    """Like ``distinct`` where rows with the same ``row_id`` are copies; only ids are compared."""
+    return first_per_group(rows, [row_id], [row_id])
+
+
 def small_groups(rows: DataFrame, keys: Sequence[str], max_size: int) -> DataFrame:
     """Keep all rows of the groups that have at most ``max_size`` rows.
 

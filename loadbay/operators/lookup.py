@@ -1,18 +1,24 @@
 """Joins in which a few keys, such as a guest account or null, may hold most of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.scratch import materialize
+from loadbay.operators.sizing import fits_broadcast, shuffle_partitions
 from loadbay.tables import literal_table
 
 SAMPLE_FRACTION = 0.01
-SAMPLED_ROWS_PER_SALT = 10
 
-# A key that is not among this many most frequent ones has under a ten-thousandth of the rows.
-MAX_HOT_KEYS = 10_000
+# A hot key is split into pieces of which a task of average size could take this many.
+PIECES_PER_TASK = 4
+
+# A key with no more sampled rows than this is too small to be worth splitting.
+MIN_SAMPLED_ROWS = 10
+
+# Bounds the number of hot keys, and with it the list of them that is collected and broadcast.
+MAX_PIECES = 20_000
 
 
 def lookup(
@@ -27,8 +33,8 @@ def lookup(
     """Join ``rows`` to a ``table`` that has few rows per key, without overloading any task.
 
     A table within the session's broadcast threshold is broadcast. Otherwise the frequent keys
-    of ``rows`` are found from a sample and spread over several tasks, each of which gets a copy
-    of that key's table rows. The sample only steers the work; the result is that of a plain join.
+    of ``rows`` are found from a sample and salted: each is spread over several tasks, which all
+    get that key's table rows. The sample only steers the work; the result is that of a plain join.
 
     Adaptive execution does not cover this case: it leaves a skewed join alone when one side
     comes straight from an aggregation on the join key, as a deduplicated dimension does.
@@ -40,18 +46,21 @@ def lookup(
         keys_like: Rows to sample instead of ``rows``, if they are cheaper to compute and have
             about the same keys.
     """
+    if how not in ("left", "inner", "left_semi", "left_anti"):
+        raise ValueError(f"A lookup cannot be a {how} join")
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), on, how, null_safe)
-    salts = _salts_of_hot_keys(rows if keys_like is None else keys_like, on)
-    if salts is None:
-        return _join(rows, table, on, how, null_safe)
 
     key_types = dict(rows.dtypes)
-    key_hash = F.xxhash64(*(F.col(key).cast(key_types[key]) for key in on))
+    key_hash = F.xxhash64(*(F.col(key).cast(key_types[key]) for key in on)).alias("_hash")
+    hot_keys = _hot_keys((rows if keys_like is None else keys_like).select(key_hash))
+    if not hot_keys:
+        return _join(rows, table, on, how, null_safe)
+    salts = literal_table(rows.sparkSession, {"_hash": "bigint", "_salts": "int"}, hot_keys.items())
     salt_count = F.coalesce("_salts", F.lit(1))
 
     def with_salt_count(side: DataFrame) -> DataFrame:
-        return side.withColumn("_hash", key_hash).join(F.broadcast(salts), "_hash", "left")
+        return side.select("*", key_hash).join(F.broadcast(salts), "_hash", "left")
 
     # Unlike a random number, this salt is the same when a lost task is computed again.
     salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salt_count)
@@ -71,34 +80,15 @@ def outside_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return lookup(rows, groups, groups.columns, "left_anti", null_safe=True)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size for ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
-
-
-def with_known_size(table: DataFrame) -> DataFrame:
-    """Write out a small result of a large scan, which Spark would size by the scan."""
-    return table if fits_broadcast(table) else materialize(table)
-
-
-def _salts_of_hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame | None:
-    """The hashes of the frequent keys with the number of tasks each needs; None if none does."""
-    spark = rows.sparkSession
-    most_salts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hot = (
-        rows.select(F.xxhash64(*on).alias("_hash"))
-        .sample(SAMPLE_FRACTION, seed=0)
-        .groupBy("_hash")
-        .count()
-        .where(F.col("count") >= 2 * SAMPLED_ROWS_PER_SALT)
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
+def _hot_keys(hashes: DataFrame) -> dict[int, int]:
+    """The hashes of the keys that are larger than one piece, each with its number of pieces."""
+    pieces = min(PIECES_PER_TASK * shuffle_partitions(hashes), MAX_PIECES)
+    counts = hashes.sample(SAMPLE_FRACTION, seed=0).rollup("_hash").count()
+    frequent = dict(
+        counts.where(F.col("count") > MIN_SAMPLED_ROWS).orderBy(F.desc("count")).take(pieces)
     )
-    if not hot:
-        return None
-    salts = [(key, min(sampled // SAMPLED_ROWS_PER_SALT, most_salts)) for key, sampled in hot]
-    return literal_table(spark, {"_hash": "bigint", "_salts": "int"}, salts)
+    piece = max(frequent.pop(None, 0) / pieces, MIN_SAMPLED_ROWS)
+    return {key: math.ceil(sampled / piece) for key, sampled in frequent.items() if sampled > piece}
 
 
 def _join(

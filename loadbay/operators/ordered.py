@@ -15,14 +15,19 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loadbay.functions import ColumnOrName
-from loadbay.functions.arrays import constant_array
+from loadbay.operators.buckets import with_bucket
+from loadbay.operators.sizing import shuffle_partitions
 
 CUTS_PER_PARTITION = 16
+
+# Bounds the sample that is collected, and the summaries of slices that are broadcast.
 MAX_CUTS = 30_000
 
 # A group on which fewer sampled points fall than this fits in one task, and is left whole.
 MIN_CUTS_PER_GROUP = 8
 
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 
 @dataclass(frozen=True)
 class Running:
@@ -85,7 +90,7 @@ class SlicedWindow:
         points = (
             _sample(like.select(*keys, *order_by))
             .orderBy(*keys, *order_by)
-            .select(self._group, F.to_json(self._position))
+            .select(self._group, F.to_json(self._position, _EXACT_TIMES))
             .take(MAX_CUTS)
         )
         hits = Counter(group for group, _ in points)
@@ -93,7 +98,7 @@ class SlicedWindow:
         self._cuts = [json.loads(point) for group, point in points if group in self._large_groups]
 
     def apply(self, rows: DataFrame, **functions: Running) -> DataFrame:
-        """Add one column for each of ``functions``."""
+        """Add one column for each of ``functions``. The rows of large groups are read twice."""
         sliced = with_bucket(rows, "_slice", self._position, self._cuts)
         parts = [*self._keys, "_slice"] if self._cuts else self._keys
         window = Window.partitionBy(*parts).orderBy(*self._order_by)
@@ -122,27 +127,10 @@ class SlicedWindow:
         )
 
 
-def with_bucket(rows: DataFrame, name: str, value: Column, bounds: Sequence) -> DataFrame:
-    """Add the column ``name``: how many of the ascending ``bounds`` are at most ``value``.
-
-    This is a binary search written out as one projection per step, each with just the bounds it
-    can look at. Unlike a search with a lambda function, it is compiled with the rest of its stage.
-    """
-    bound_type = rows.select(value).dtypes[0][1]
-    rows = rows.withColumns({name: F.lit(0), "_sought": value})
-    for bit in reversed(range(len(bounds).bit_length())):
-        stride = 1 << bit
-        reachable = constant_array(bounds[stride - 1 :: 2 * stride], bound_type)
-        passed = (F.get(reachable, name) <= F.col("_sought")).eqNullSafe(True)
-        rows = rows.withColumn(name, F.shiftleft(name, 1) + passed.cast("int"))
-    return rows.drop("_sought")
-
-
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _sample(rows: DataFrame) -> DataFrame:
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(CUTS_PER_PARTITION * partitions, MAX_CUTS // 2)
+    wanted = min(CUTS_PER_PARTITION * shuffle_partitions(rows), MAX_CUTS // 2)
     return rows.sample(wanted / max(rows.count(), wanted), seed=0)

@@ -1,10 +1,9 @@
-"""Putting tables, or the columns of one table, below each other."""
+"""Putting tables below each other."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -22,9 +21,3 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
             if known != data_type:
                 raise TypeError(f"Column {name} is {known} in one table and {data_type} in another")
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
-
-
-def column_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One (column_name, value) row per cell, values as text and nulls kept, in a single scan."""
-    as_text = rows.select(*(F.col(name).cast("string") for name in columns))
-    return as_text.unpivot([], list(columns), "column_name", "value")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loadbay.operators.groups import latest_per_key
 from loadbay.operators.ordered import SlicedWindow, following, previous, row_number
 from loadbay.operators.reshape import stack
+from loadbay.scratch import materialize
 
 
 def join_as_of(
@@ -52,11 +53,10 @@ def version_history(
         ``keys``, version_no, valid_from, valid_to (exclusive; null for the current version)
         and ``attributes``.
     """
-    window = SlicedWindow(changes, keys, [time])
+    changes = changes.select(*keys, time, tie_break, *attributes)
+    moments = materialize(latest_per_key(changes, [*keys, time], [tie_break]).drop(tie_break))
+    window = SlicedWindow(moments, keys, [time])
     state = F.struct(*attributes)
-    moments = latest_per_key(
-        changes.select(*keys, time, tie_break, *attributes), [*keys, time], [tie_break]
-    )
     openings = (
         window.apply(moments, _before=previous(state))
         .where(~state.eqNullSafe(F.col("_before")))

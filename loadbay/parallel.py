@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -11,8 +12,12 @@ from pyspark.sql import SparkSession
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run the steps side by side, so that a small job does not leave the cluster waiting.
 
-    Returns their results in order. An error is raised only after all steps have ended.
+    Each step keeps the caller's job group and working folder. Returns the steps' results in
+    order. An error is raised only after all steps have ended.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
     return [step.result() for step in running]

@@ -1,16 +1,24 @@
 """Loading the app's JSON messages as order line facts."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions.parsing import MONEY
+from loadbay.increments.logs import append_unseen, take_arrivals
+from loadbay.operators.lookup import within_groups
+from loadbay.operators.sizing import spread_for_parsing
 from loadbay.operators.validation import OK
+from loadbay.parallel import run_together
 from loadbay.scratch import materialize
 from loadbay.sources import app, shop
-from loadbay.sources.reader import read_checked
-from loadbay.tables import Table
-from loadbay.warehouse import LoadRecord, Warehouse, trial_warehouse
-from loadbay.warehouse.model import quarantine_for, with_product_key
+from loadbay.tables import Table, quarantine_for
+from loadbay.warehouse import Load, LoadRecord, Warehouse, trial_warehouse
+from loadbay.warehouse.merge import replace_groups
+from loadbay.warehouse.model import PRODUCTS
+from loadbay.warehouse.partitions import by_month, partitions_of_rows
+from loadbay.warehouse.star import SourcePart
 
 ORDER_LINES = Table(
     "app_order_lines",
@@ -23,33 +31,45 @@ ORDER_LINES = Table(
         "product_key": "string",
         "quantity": "int",
         "price": MONEY,
+        "received_at": "timestamp_ntz",
     },
     keys=("order_ref", "line_no"),
+    partition_by=by_month("received_month", "received_at"),
 )
 
 QUARANTINE = quarantine_for(app.MESSAGES, "app_rejected_messages")
 
 
-def load_app_orders(source: str, warehouse: Warehouse) -> LoadRecord:
-    """Rebuild the app's order lines and its quarantine from all messages.
+def load_app_orders(source: str, warehouse: Warehouse, until: datetime | None = None) -> LoadRecord:
+    """Apply the messages received since the last run; each replaces all lines of its order.
 
-    Bodies are parsed once for both tables. Both are replaced, so a rerun doubles nothing.
+    Invalid messages go to the quarantine. Bodies are parsed once for both tables.
     """
-    messages = read_checked(warehouse.spark, source, app.MESSAGES)
     load = warehouse.begin(ORDER_LINES.name)
+    messages = spread_for_parsing(take_arrivals(load, source, app.MESSAGES, until))
     valid = F.col("verdict") == OK
     parsed = materialize(
         app.parse_messages(messages).withColumn("body", F.when(~valid, F.col("body")))
     )
     rejected = parsed.where(~valid).withColumnRenamed("verdict", "reason")
-    load.replace(QUARANTINE, rejected.select(*QUARANTINE.columns).distinct())
-    lines = app.current_lines(parsed.where(valid))
-    load.replace(ORDER_LINES, with_product_key(load, lines, shop.NAME))
-    return load.publish(stored_rows=load.read(ORDER_LINES).count())
+    _, rejected_rows = run_together(
+        load.spark,
+        lambda: _restate_orders(load, parsed.where(valid)),
+        lambda: append_unseen(load, app.MESSAGES, QUARANTINE, rejected).count(),
+    )
+    return load.publish(stored_rows=load.read(ORDER_LINES).count(), rejected=rejected_rows)
+
+
+def _restate_orders(load: Load, accepted: DataFrame) -> None:
+    # Messages rank by their time of receipt, so none of these is older than a stored one.
+    orders = accepted.select("order_ref").distinct()
+    lines = SourcePart(load, shop.NAME).with_key(app.current_lines(accepted), PRODUCTS)
+    outdated = within_groups(load.read(ORDER_LINES), orders)
+    replace_groups(load, ORDER_LINES, orders, lines, partitions_of_rows(ORDER_LINES, outdated))
 
 
 def add_json_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current lines of every order that the app has sent."""
     warehouse = trial_warehouse(spark, inherited=data_dir)
     load_app_orders(data_dir, warehouse)
-    return warehouse.read(ORDER_LINES)
+    return warehouse.read(ORDER_LINES).drop("received_at")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from loadbay.functions.parsing import MONEY_SUM
 from loadbay.functions.times import month_of
 from loadbay.operators.changes import recompute_groups
+from loadbay.operators.reshape import stack
 from loadbay.sources import shop
 from loadbay.tables import Table
 from loadbay.warehouse import Load, LoadRecord, Warehouse
@@ -33,30 +34,26 @@ REFRESHED_TOTALS = Table("shop_refreshed_totals", MONTHLY_TOTALS.columns, MONTHL
 
 
 def build_monthly_totals(warehouse: Warehouse) -> LoadRecord:
-    """Compute the totals from all of the shop's facts."""
+    """Compute the shop's totals per customer and month from all of its facts."""
     load = warehouse.begin(MONTHLY_TOTALS.name)
-    facts = _amounts(from_source(load.read(FACTS), shop.NAME))
+    facts = _with_month(from_source(load.read(FACTS), shop.NAME))
     load.replace(MONTHLY_TOTALS, facts.groupBy(*MONTHLY_TOTALS.keys).agg(*_measures()))
     return load.publish()
 
 
 def refresh_monthly_totals(load: Load, applied: Applied) -> None:
     """Recompute the groups that changed orders have entered or left, from their months only."""
-    touched = applied.before_and_after("customer_id", "order_date").select(
-        "customer_id", month_of("order_date").alias("order_month")
-    )
-    facts = _amounts(load.read(FACTS, applied.partitions))
+    touched = _with_month(stack([applied.changes, applied.replaced])).select(*MONTHLY_TOTALS.keys)
+    facts = _with_month(load.read(FACTS, applied.partitions))
     load.replace(REFRESHED_TOTALS, recompute_groups(facts, touched, *_measures()))
-    refreshed = load.read(REFRESHED_TOTALS)
-    months = {partition[1:] for partition in applied.partitions}
-    groups = refreshed.select(*MONTHLY_TOTALS.keys)
-    replace_groups(load, MONTHLY_TOTALS, groups, refreshed.where("order_count > 0"), months)
+    if months := {partition[1:] for partition in applied.partitions}:
+        refreshed = load.read(REFRESHED_TOTALS)
+        groups = refreshed.select(*MONTHLY_TOTALS.keys)
+        replace_groups(load, MONTHLY_TOTALS, groups, refreshed.where("order_count > 0"), months)
 
 
-def _amounts(facts: DataFrame) -> DataFrame:
-    return facts.select(
-        "customer_id", month_of("order_date").alias("order_month"), "order_id", "amount"
-    )
+def _with_month(facts: DataFrame) -> DataFrame:
+    return facts.withColumn("order_month", month_of("order_date"))
 
 
 def _measures() -> list[Column]:

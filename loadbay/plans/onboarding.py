@@ -3,31 +3,24 @@
 Each job replaces the partner's part of the tables it writes, so a rerun doubles nothing.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loadbay.operators.changes import high_water_mark
 from loadbay.operators.validation import split_by_rules
 from loadbay.parallel import run_together
 from loadbay.sources import partner
-from loadbay.sources.reader import read_checked
-from loadbay.warehouse import Load, LoadRecord, Warehouse, trial_warehouse
-from loadbay.warehouse.model import (
-    CUSTOMERS,
-    FACTS,
-    PRODUCTS,
-    partitions_of,
-    quarantine_for,
-    replace_members,
-    with_dimension_keys,
-)
+from loadbay.sources.reader import read_all_checked, read_checked
+from loadbay.tables import quarantine_for
+from loadbay.warehouse import LoadRecord, Warehouse, trial_warehouse
+from loadbay.warehouse.model import CUSTOMERS, FACTS, PRODUCTS
+from loadbay.warehouse.star import SourcePart
 
 BUYER_QUARANTINE = quarantine_for(partner.BUYERS, "onboarding_rejected_buyers")
 LISTING_QUARANTINE = quarantine_for(partner.PRODUCTS, "onboarding_rejected_listings")
 ORDER_QUARANTINE = quarantine_for(partner.ORDERS, "onboarding_rejected_orders")
 
-_PARTNER = partitions_of(partner.NAME)
-
 
 def onboard_partner(source: str, warehouse: Warehouse) -> LoadRecord:
     """Extend both dimensions and the facts by the partner, in one load.
@@ -36,25 +29,19 @@ def onboard_partner(source: str, warehouse: Warehouse) -> LoadRecord:
     their keys from them as written, so every fact's keys exist. The record holds the latest
     export time seen and the number of the partner's facts.
     """
-    orders, buyers, products, categories = (
-        read_checked(warehouse.spark, source, table)
-        for table in (partner.ORDERS, partner.BUYERS, partner.PRODUCTS, partner.CATEGORIES)
-    )
+    orders, buyers, products, categories = read_all_checked(warehouse.spark, source, partner.TABLES)
     accepted, rejected = split_by_rules(orders, partner.order_rules())
     load = warehouse.begin(partner.NAME)
+    part = SourcePart(load, partner.NAME)
     run_together(
-        warehouse.spark,
-        lambda: _write_customers(load, buyers),
-        lambda: _write_products(load, products, categories),
+        load.spark,
+        *_customer_writes(part, buyers),
+        *_product_writes(part, products, categories),
         lambda: load.replace(ORDER_QUARANTINE, rejected),
-        lambda: load.advance_mark(high_water_mark(orders, "exported_at")),
-    )
-    current = partner.current_orders(
-        accepted, "customer_id", "sku", "order_date", "status", "quantity", "amount"
+        lambda: load.advance_mark(high_water_mark(orders, partner.ORDERS.arrival)),
     )
-    facts = with_dimension_keys(load, current, partner.NAME, partner.conform_orders(orders))
-    load.replace(FACTS, facts.withColumn("source_system", F.lit(partner.NAME)), _PARTNER)
-    fact_count = load.read(FACTS, _PARTNER).count()
+    part.replace_facts(partner.current_orders(accepted), keys_like=partner.conform_orders(orders))
+    fact_count = part.read(FACTS).count()
     return load.publish(loaded_rows=fact_count, stored_rows=fact_count)
 
 
@@ -62,29 +49,38 @@ def onboard_buyers(source: str, warehouse: Warehouse) -> LoadRecord:
     """Extend only the customer dimension, by each buyer's latest record."""
     buyers = read_checked(warehouse.spark, source, partner.BUYERS)
     load = warehouse.begin("partner_customers")
-    _write_customers(load, buyers)
-    return load.publish(loaded_rows=load.read(CUSTOMERS, _PARTNER).count())
+    part = SourcePart(load, partner.NAME)
+    run_together(load.spark, *_customer_writes(part, buyers))
+    return load.publish(loaded_rows=part.read(CUSTOMERS).count())
 
 
 def onboard_catalogue(source: str, warehouse: Warehouse) -> LoadRecord:
     """Extend only the product dimension, by each article's newest listing."""
-    products = read_checked(warehouse.spark, source, partner.PRODUCTS)
-    categories = read_checked(warehouse.spark, source, partner.CATEGORIES)
+    catalogue = read_all_checked(warehouse.spark, source, [partner.PRODUCTS, partner.CATEGORIES])
     load = warehouse.begin("partner_products")
-    _write_products(load, products, categories)
-    return load.publish(loaded_rows=load.read(PRODUCTS, _PARTNER).count())
+    part = SourcePart(load, partner.NAME)
+    run_together(load.spark, *_product_writes(part, *catalogue))
+    return load.publish(loaded_rows=part.read(PRODUCTS).count())
 
 
-def _write_customers(load: Load, buyers: DataFrame) -> None:
+def _customer_writes(part: SourcePart, buyers: DataFrame) -> list[Callable[[], None]]:
     accepted, rejected = split_by_rules(buyers, partner.buyer_rules())
-    load.replace(BUYER_QUARANTINE, rejected)
-    replace_members(load, CUSTOMERS, partner.NAME, partner.customer_members(accepted))
+    members = partner.customer_members(partner.current_buyers(accepted))
+    return [
+        lambda: part.replace_members(CUSTOMERS, members),
+        lambda: part.load.replace(BUYER_QUARANTINE, rejected),
+    ]
 
 
-def _write_products(load: Load, products: DataFrame, categories: DataFrame) -> None:
+def _product_writes(
+    part: SourcePart, products: DataFrame, categories: DataFrame
+) -> list[Callable[[], None]]:
     accepted, rejected = split_by_rules(products, partner.listing_rules())
-    load.replace(LISTING_QUARANTINE, rejected)
-    replace_members(load, PRODUCTS, partner.NAME, partner.product_members(accepted, categories))
+    members = partner.product_members(accepted, categories)
+    return [
+        lambda: part.replace_members(PRODUCTS, members),
+        lambda: part.load.replace(LISTING_QUARANTINE, rejected),
+    ]
 
 
 def add_source_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,14 +5,17 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.parsing import MONEY
 from loadbay.operators.groups import latest_per_key
+from loadbay.operators.sizing import spread_for_parsing
 from loadbay.operators.validation import OK
+from loadbay.parallel import run_together
 from loadbay.scratch import materialize
 from loadbay.sources import outlets, shop
 from loadbay.sources.reader import read_checked
-from loadbay.tables import Table
-from loadbay.warehouse import LoadRecord, Warehouse, trial_warehouse
-from loadbay.warehouse.merge import apply_changes, is_newer, with_stored
-from loadbay.warehouse.model import BY_ORDER_MONTH, quarantine_for, with_product_key
+from loadbay.tables import Table, quarantine_for
+from loadbay.warehouse import Load, LoadRecord, Warehouse, trial_warehouse
+from loadbay.warehouse.merge import Applied, apply_changes, is_newer, with_stored
+from loadbay.warehouse.model import BY_ORDER_MONTH, PRODUCTS
+from loadbay.warehouse.star import SourcePart
 
 RECEIPTS = Table(
     "outlet_receipts",
@@ -49,27 +52,40 @@ _POSITION = ("file_name", "line_no")
 
 
 def load_outlet_files(source: str, warehouse: Warehouse) -> LoadRecord:
-    """Load the files that are not yet on record; each receipt keeps its last valid line.
+    """Load the outlets' files that are not yet on record, from their table of lines."""
+    lines = read_checked(warehouse.spark, source, outlets.FILES)
+    load = warehouse.begin(RECEIPTS.name)
+    return load.publish(**apply_outlet_lines(load, lines))
+
+
+def apply_outlet_lines(load: Load, lines: DataFrame) -> dict[str, int]:
+    """Load the whole files in ``lines`` that are not on record; a receipt keeps its last valid line.
 
     Invalid lines, and all lines of a file whose header is refused, go to the quarantine. The
     list of files, the quarantine and the receipts are published together.
+
+    Returns:
+        The numbers of inserted and updated receipts and of rejected lines, for the control table.
     """
-    lines = read_checked(warehouse.spark, source, outlets.FILES)
-    load = warehouse.begin(RECEIPTS.name)
     unseen = outlets.file_headers(lines).join(load.read(LOADED_FILES), "file_name", "left_anti")
     files = load.append(LOADED_FILES, unseen.withColumn("batch_id", F.lit(load.batch_id)))
-
     valid = F.col("verdict") == OK
-    parsed = materialize(
-        outlets.parse_receipts(lines, files).withColumn("line", F.when(~valid, F.col("line")))
+    records = outlets.parse_receipts(spread_for_parsing(lines), files)
+    parsed = materialize(records.withColumn("line", F.when(~valid, F.col("line"))))
+    rejected = parsed.where(~valid).withColumnRenamed("verdict", "reason")
+    applied, rejected_rows = run_together(
+        load.spark,
+        lambda: _apply_receipts(load, parsed.where(valid)),
+        lambda: load.append(QUARANTINE, rejected).count(),
     )
-    load.append(QUARANTINE, parsed.where(~valid).withColumnRenamed("verdict", "reason"))
+    return applied.counts | {"rejected": rejected_rows}
+
 
-    accepted = parsed.where(valid).drop("line", "verdict")
+def _apply_receipts(load: Load, accepted: DataFrame) -> Applied:
     receipts = latest_per_key(accepted, RECEIPTS.keys, _POSITION)
     newer = with_stored(load, RECEIPTS, receipts, _POSITION).where(is_newer(*_POSITION))
-    applied = apply_changes(load, RECEIPTS, with_product_key(load, newer, shop.NAME, accepted))
-    return load.publish(**applied.counts)
+    keyed = SourcePart(load, shop.NAME).with_key(newer, PRODUCTS, keys_like=accepted)
+    return apply_changes(load, RECEIPTS, keyed)
 
 
 def add_csv_source(spark: SparkSession, data_dir: str) -> DataFrame:

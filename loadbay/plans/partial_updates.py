@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions.text import clean_text_columns
-from loadbay.plans.feeds import CATCH_UP_RUNS, take_exports
+from loadbay.increments.logs import CATCH_UP_RUNS, take_arrivals
 from loadbay.sources import partner
 from loadbay.tables import Table
 from loadbay.warehouse import LoadRecord, Warehouse, trial_warehouse
 from loadbay.warehouse.merge import apply_changes, is_different, with_stored
+from loadbay.warehouse.partitions import by_id_block
 
 # Each field is stored with the change that sent it, to hold a late change against.
 _SENT_BY = {field: f"{field}_sent_by" for field in partner.BUYER_FIELDS}
@@ -24,6 +25,7 @@ BUYER_PROFILES = Table(
         **dict.fromkeys(_SENT_BY.values(), "struct<changed_at:timestamp_ntz,change_id:bigint>"),
     },
     keys=("buyer_id",),
+    partition_by=by_id_block("buyer_id"),
 )
 
 
@@ -35,7 +37,7 @@ def load_buyer_profiles(
     An older change that arrives late thus fills only the fields that no newer one has sent.
     """
     load = warehouse.begin(BUYER_PROFILES.name)
-    incoming = _latest_sent(take_exports(load, source, partner.BUYERS, until))
+    incoming = _latest_sent(take_arrivals(load, source, partner.BUYERS, until))
     merged = {"updated_at": F.greatest("updated_at", "stored.updated_at")}
     for field, sent_by in _SENT_BY.items():
         merged[sent_by] = F.greatest(sent_by, f"stored.{sent_by}")

@@ -1,20 +1,26 @@
 """Keeping a table of the partner's current buyers, in loads that can be withdrawn later."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from loadbay.plans.feeds import append_unseen, stage_for, take_exports
+from loadbay.increments.logs import append_unseen, take_arrivals
 from loadbay.sources import partner
-from loadbay.tables import Table
+from loadbay.tables import Table, journal_for
 from loadbay.warehouse import Load, LoadRecord, Warehouse
 from loadbay.warehouse.merge import Applied, apply_changes, is_newer, with_stored
+from loadbay.warehouse.partitions import by_id_block
 
-# Every change with the load that brought it, including those that lost to a newer one.
-BUYER_JOURNAL = stage_for(partner.BUYERS, "partner_buyer_journal")
+# Every change with the load that brought it, also those without a buyer or behind a newer one.
+BUYER_JOURNAL = journal_for(partner.BUYERS, "partner_buyer_journal")
 
-CURRENT_BUYERS = Table("partner_current_buyers", BUYER_JOURNAL.columns, keys=("buyer_id",))
+CURRENT_BUYERS = Table(
+    "partner_current_buyers",
+    BUYER_JOURNAL.columns,
+    keys=("buyer_id",),
+    partition_by=by_id_block("buyer_id"),
+)
 
 
 def load_partner_buyers(
@@ -22,15 +28,18 @@ def load_partner_buyers(
 ) -> LoadRecord:
     """Journal the buyer changes exported since the last load, and upsert the latest ones."""
     load = warehouse.begin(CURRENT_BUYERS.name)
-    exports = take_exports(load, source, partner.BUYERS, until).where(F.isnotnull("buyer_id"))
-    new_changes = append_unseen(load, BUYER_JOURNAL, exports)
+    exports = take_arrivals(load, source, partner.BUYERS, until)
+    new_changes = append_unseen(load, partner.BUYERS, BUYER_JOURNAL, exports)
     return load.publish(**apply_buyer_changes(load, CURRENT_BUYERS, new_changes).counts)
 
 
-def apply_buyer_changes(load: Load, table: Table, changes: DataFrame) -> Applied:
-    """Let each buyer hold their latest change; a late or repeated older one replaces nothing."""
+def apply_buyer_changes(
+    load: Load, table: Table, changes: DataFrame, reported: Sequence[str] = ()
+) -> Applied:
+    """Let each buyer hold their latest change; a late or repeated older one replaces nothing.
+
+    The result also tells the ``reported`` columns of each replaced row.
+    """
     version = partner.CHANGE_ORDER
-    fields = [name for name in table.columns if name not in (*table.keys, *version)]
-    current = partner.current_buyers(changes, *fields)
-    paired = with_stored(load, table, current, [*version, *fields])
+    paired = with_stored(load, table, partner.current_buyers(changes), [*version, *reported])
     return apply_changes(load, table, paired.where(is_newer(*version)))

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions.parsing import MONEY
+from loadbay.increments.logs import CATCH_UP_RUNS, append_unseen, take_arrivals
 from loadbay.operators.validation import split_by_rules
 from loadbay.parallel import run_together
-from loadbay.plans.feeds import CATCH_UP_RUNS, append_unseen, take_exports
 from loadbay.sources import partner
-from loadbay.tables import Table
+from loadbay.tables import Table, quarantine_for
 from loadbay.warehouse import Load, LoadRecord, Warehouse, trial_warehouse
 from loadbay.warehouse.merge import Applied, apply_changes, is_newer, with_stored
-from loadbay.warehouse.model import BY_ORDER_MONTH, quarantine_for
+from loadbay.warehouse.model import BY_ORDER_MONTH
 
 CURRENT_ORDERS = Table(
     "partner_current_orders",
@@ -21,12 +21,14 @@ CURRENT_ORDERS = Table(
         "order_id": "bigint",
         "change_id": "bigint",
         "customer_id": "bigint",
+        "sku": "string",
         "order_date": "date",
         "status": "string",
+        "quantity": "int",
         "amount": MONEY,
+        "updated_at": "timestamp_ntz",
         "first_run": "int",
         "last_run": "int",
-        "updated_at": "timestamp_ntz",
     },
     keys=("order_id",),
     partition_by=BY_ORDER_MONTH,
@@ -44,23 +46,27 @@ def load_partner_orders(
     lets a long history be loaded in portions.
     """
     load = warehouse.begin(CURRENT_ORDERS.name)
-    exports = take_exports(load, source, partner.ORDERS, until)
+    exports = take_arrivals(load, source, partner.ORDERS, until)
     accepted, rejected = split_by_rules(exports, partner.order_rules())
-    applied, _ = run_together(
-        warehouse.spark,
+    applied, rejected_rows = run_together(
+        load.spark,
         lambda: apply_order_changes(load, CURRENT_ORDERS, accepted),
-        lambda: append_unseen(load, QUARANTINE, rejected),
+        lambda: append_unseen(load, partner.ORDERS, QUARANTINE, rejected).count(),
     )
-    return load.publish(**applied.counts)
+    return load.publish(rejected=rejected_rows, **applied.counts)
 
 
 def apply_order_changes(load: Load, table: Table, accepted: DataFrame) -> Applied:
-    """Let each order hold its latest change; a late or repeated older one replaces nothing."""
+    """Let each order hold its latest change; a late or repeated older one replaces nothing.
+
+    ``table`` has some of the columns of ``CURRENT_ORDERS``. The result also tells which customer
+    and amount each replaced row had.
+    """
     version = ("updated_at", "change_id")
-    current = partner.current_orders(accepted, "customer_id", "order_date", "status", "amount")
+    held = [*version, "customer_id", "amount", "first_run"]
     run = F.lit(load.batch_id)
     changes = (
-        with_stored(load, table, current, [*version, "customer_id", "first_run"])
+        with_stored(load, table, partner.current_orders(accepted), held)
         .where(is_newer(*version))
         .withColumns({"first_run": F.coalesce("stored.first_run", run), "last_run": run})
     )
@@ -72,4 +78,4 @@ def load_new_source_in_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = trial_warehouse(spark)
     for until in CATCH_UP_RUNS:
         load_partner_orders(data_dir, warehouse, until)
-    return warehouse.read(CURRENT_ORDERS).drop("updated_at")
+    return warehouse.read(CURRENT_ORDERS).drop("sku", "quantity", "updated_at")

@@ -3,24 +3,21 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from loadbay.functions.keys import member_key
 from loadbay.functions.times import moment
+from loadbay.parallel import run_together
 from loadbay.sources import shop
 from loadbay.sources.reader import read_checked
 from loadbay.warehouse import Load, LoadRecord, Warehouse, trial_warehouse
-from loadbay.warehouse.merge import apply_changes, is_different, with_stored
-from loadbay.warehouse.model import CUSTOMER_FIELDS, CUSTOMERS, partitions_of
+from loadbay.warehouse.model import CUSTOMER_FIELDS, CUSTOMERS
+from loadbay.warehouse.star import SourcePart
 
 # Trial loads are stamped with a fixed time, so that their results can be compared.
 TRIAL_LOAD_TIME = datetime(2024, 7, 1)
 
-_SHOP = partitions_of(shop.NAME)
-
 
 def load_shop_customers(source: str, warehouse: Warehouse, load_time: datetime) -> LoadRecord:
-    """Insert the shop's new customers and overwrite the changed ones, stamped with ``load_time``.
+    """Insert the shop's new customers and overwrite the changed ones, stamped with the load time.
 
     Members that the extract no longer has are kept, because facts still point at them.
     """
@@ -35,16 +32,15 @@ def apply_shop_customers(load: Load, extract: DataFrame, load_time: datetime) ->
     Returns:
         The numbers of inserted, updated, unchanged and missing members, for the control table.
     """
-    stored_before = load.read(CUSTOMERS, _SHOP).count()
-    members = extract.withColumn("source_system", F.lit(shop.NAME))
-    key = F.coalesce("stored.customer_key", member_key(shop.NAME, "customer_id"))
-    changes = (
-        with_stored(load, CUSTOMERS, members, ["customer_key", *CUSTOMER_FIELDS], _SHOP)
-        .where(is_different(*CUSTOMER_FIELDS))
-        .withColumns({"customer_key": key, "updated_at": moment(load_time)})
+    part = SourcePart(load, shop.NAME)
+    members = extract.withColumn("updated_at", moment(load_time))
+    stored_before, extracted, applied = run_together(
+        load.spark,
+        part.read(CUSTOMERS).count,
+        extract.count,
+        lambda: part.upsert_members(CUSTOMERS, members, CUSTOMER_FIELDS),
     )
-    applied = apply_changes(load, CUSTOMERS, changes)
-    extracted, stored = extract.count(), stored_before + applied.inserted
+    stored = stored_before + applied.inserted
     return applied.counts | {
         "unchanged": extracted - applied.inserted - applied.updated,
         "missing": stored - extracted,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.times import month_of
 from loadbay.operators.changes import high_water_mark, since_mark
+from loadbay.parallel import run_together
 from loadbay.plans.monthly_totals import (
     MONTHLY_TOTALS,
     REFRESHED_TOTALS,
@@ -16,17 +17,15 @@ from loadbay.plans.monthly_totals import (
 from loadbay.sources import shop
 from loadbay.sources.reader import read_checked
 from loadbay.warehouse import Load, LoadRecord, Warehouse, trial_warehouse
-from loadbay.warehouse.merge import Applied, apply_changes, is_newer, with_stored
-from loadbay.warehouse.model import FACTS, partitions_of, with_dimension_keys
+from loadbay.warehouse.merge import Applied, apply_changes, is_newer
+from loadbay.warehouse.model import FACTS
 from loadbay.warehouse.partitions import row_is_in
-
-DEFAULT_LOOKBACK = timedelta(days=30)
-
-_SHOP = partitions_of(shop.NAME)
+from loadbay.warehouse.star import SourcePart
+from loadbay.warehouse.versions import changed_rows, rewritten_partitions
 
 
 def load_shop_orders(
-    source: str, warehouse: Warehouse, lookback: timedelta = DEFAULT_LOOKBACK
+    source: str, warehouse: Warehouse, lookback: timedelta = shop.LOOKBACK
 ) -> LoadRecord:
     """Insert the shop's new orders and replace those that have a strictly newer version.
 
@@ -36,15 +35,20 @@ def load_shop_orders(
     orders = read_checked(warehouse.spark, source, shop.ORDERS)
     load = begin_shop_load(warehouse)
     applied = apply_shop_orders(load, since_mark(orders, "updated_at", load.mark, lookback))
-    load.advance_mark(high_water_mark(applied.changes, "updated_at"))
-    return load.publish(stored_rows=load.read(FACTS, _SHOP).count(), **applied.counts)
+    reached, stored_rows = run_together(
+        load.spark,
+        lambda: high_water_mark(applied.changes, "updated_at"),
+        SourcePart(load, shop.NAME).read(FACTS).count,
+    )
+    load.advance_mark(reached)
+    return load.publish(stored_rows=stored_rows, **applied.counts)
 
 
 def begin_shop_load(warehouse: Warehouse) -> Load:
     """Start a load of the shop's orders. Without a recorded mark, the stored facts give it."""
     load = warehouse.begin(shop.ORDERS.name)
     if load.previous.version == 0:
-        load.advance_mark(high_water_mark(load.read(FACTS, _SHOP), "updated_at"))
+        load.advance_mark(high_water_mark(SourcePart(load, shop.NAME).read(FACTS), "updated_at"))
     return load
 
 
@@ -52,18 +56,42 @@ def apply_shop_orders(load: Load, orders: DataFrame, due: Column | None = None)
     """Write each order's latest row in ``orders`` to the facts, and keep the totals in step.
 
     Args:
-        due: Which orders to write, as a condition on the row and its ``stored`` customer_id,
-            order_date and updated_at. By default those that are new or strictly newer.
+        due: Which orders to write, as a condition on the row and its ``stored`` values and
+            updated_at. By default those that are new or strictly newer.
     """
-    current = shop.current_orders(orders).withColumn("source_system", F.lit(shop.NAME))
-    paired = with_stored(load, FACTS, current, ["customer_id", "order_date", "updated_at"], _SHOP)
+    part = SourcePart(load, shop.NAME)
+    held = ("customer_id", "order_date") if due is None else shop.ORDER_VALUES
+    paired = part.with_stored(FACTS, shop.current_orders(orders), [*held, "updated_at"])
     changes = paired.where(is_newer("updated_at") if due is None else due)
-    applied = apply_changes(load, FACTS, with_dimension_keys(load, changes, shop.NAME, orders))
+    applied = apply_changes(load, FACTS, part.with_keys(changes, keys_like=orders))
     if load.exists(MONTHLY_TOTALS):
         refresh_monthly_totals(load, applied)
     return applied
 
 
+def partition_changes(warehouse: Warehouse, old: int, new: int) -> DataFrame:
+    """Compare two versions of the fact table, as read back, partition by partition.
+
+    Returns:
+        source_system, order_month, rows_before, rows_after, amount_after, and rewritten, which
+        tells whether the partition has other files than before.
+    """
+    before = warehouse.read(FACTS, old).withColumn("is_after", F.lit(False))
+    after = warehouse.read(FACTS, new).withColumn("is_after", F.lit(True))
+    is_after = F.col("is_after")
+    return (
+        before.unionByName(after)
+        .groupBy("source_system", month_of("order_date").alias("order_date"))
+        .agg(
+            F.count_if(~is_after).alias("rows_before"),
+            F.count_if(is_after).alias("rows_after"),
+            F.sum(F.when(is_after, F.col("amount"))).alias("amount_after"),
+        )
+        .withColumn("rewritten", row_is_in(FACTS, rewritten_partitions(warehouse, FACTS, old, new)))
+        .withColumnRenamed("order_date", "order_month")
+    )
+
+
 def load_orders_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after one load of the shop with the default look-back."""
     warehouse = trial_warehouse(spark, inherited=data_dir)
@@ -71,6 +99,13 @@ def load_orders_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(FACTS)
 
 
+def export_fact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts that one load of the shop inserts or updates, for consumers that keep a copy."""
+    warehouse = trial_warehouse(spark, inherited=data_dir)
+    version = load_shop_orders(data_dir, warehouse).version
+    return changed_rows(warehouse, FACTS, version - 1, version)
+
+
 def refresh_affected(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly totals that a load from the mark on recomputes; the others are left alone."""
     warehouse = trial_warehouse(spark, inherited=data_dir)
@@ -87,27 +122,3 @@ def write_target(spark: SparkSession, data_dir: str) -> DataFrame:
     before = adoption.publish(action="adoption")
     after = load_shop_orders(data_dir, warehouse, lookback=timedelta(0))
     return partition_changes(warehouse, before.version, after.version)
-
-
-def partition_changes(warehouse: Warehouse, old: int, new: int) -> DataFrame:
-    """Compare two versions of the fact table, as read back, partition by partition.
-
-    Returns:
-        source_system, order_month, rows_before, rows_after, amount_after, and rewritten, which
-        tells whether the partition has other files than before.
-    """
-    before = warehouse.read(FACTS, old).withColumn("is_after", F.lit(False))
-    after = warehouse.read(FACTS, new).withColumn("is_after", F.lit(True))
-    is_after = F.col("is_after")
-    rewritten = row_is_in(FACTS, warehouse.rewritten_partitions(FACTS, old, new))
-    return (
-        before.unionByName(after)
-        .groupBy("source_system", month_of("order_date").alias("order_date"))
-        .agg(
-            F.count_if(~is_after).alias("rows_before"),
-            F.count_if(is_after).alias("rows_after"),
-            F.sum(F.when(is_after, F.col("amount"))).alias("amount_after"),
-        )
-        .withColumn("rewritten", rewritten)
-        .withColumnRenamed("order_date", "order_month")
-    )

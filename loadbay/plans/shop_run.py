@@ -1,7 +1,6 @@
 """The shop's whole periodic load: customers, then facts, then totals."""
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from loadbay.functions.parsing import MONEY_SUM
 from loadbay.plans.shop_customers import TRIAL_LOAD_TIME, apply_shop_customers
 from loadbay.plans.shop_orders import apply_shop_orders
 from loadbay.sources import shop
-from loadbay.sources.reader import read_checked
+from loadbay.sources.reader import read_all_checked
 from loadbay.tables import Table
 from loadbay.warehouse import Load, LoadRecord, Warehouse, trial_warehouse
 from loadbay.warehouse.model import CUSTOMERS, FACTS, from_source
@@ -39,10 +38,9 @@ def run_shop_load(source: str, warehouse: Warehouse, load_time: datetime) -> lis
     Returns:
         The records of the tables that this call loaded.
     """
-    customers = read_checked(warehouse.spark, source, shop.CUSTOMERS)
-    orders = read_checked(warehouse.spark, source, shop.ORDERS)
+    customers, orders = read_all_checked(warehouse.spark, source, [shop.CUSTOMERS, shop.ORDERS])
     steps = [
-        (CUSTOMERS, partial(apply_shop_customers, extract=customers, load_time=load_time)),
+        (CUSTOMERS, lambda load: apply_shop_customers(load, customers, load_time)),
         (FACTS, lambda load: apply_shop_orders(load, orders).counts),
         (CUSTOMER_TOTALS, _write_totals),
     ]

@@ -8,28 +8,37 @@ from pyspark.sql import functions as F
 from loadbay.functions.text import fold, value_format
 from loadbay.functions.times import month_of
 from loadbay.operators.groups import first_per_group, most_frequent
-from loadbay.operators.lookup import lookup, with_known_size
-from loadbay.operators.reshape import column_values, stack
+from loadbay.operators.id_sets import count_ids
+from loadbay.operators.lookup import lookup
+from loadbay.operators.reshape import stack
+from loadbay.operators.sizing import with_known_size
 from loadbay.sources import partner
 from loadbay.sources.reader import read_table
 from loadbay.tables import literal_table
+from loadbay.warehouse import Warehouse, read_stored
 from loadbay.warehouse.model import FACTS
 
 
-def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Exact counts of nulls, blanks and distinct values, lengths, and the most frequent value.
+def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """column_name, value (as text, null included) and count, for all ``columns`` in one scan.
 
-    All columns are profiled in one scan, as text. Equal values are counted before the shuffle,
-    so a value on most of the rows costs no more than any other.
+    Equal values are counted before the shuffle, so a value on most of the rows costs no more than
+    any other.
     """
-    values = column_values(rows, columns).groupBy("column_name", "value").count()
+    as_text = rows.select(*(F.col(name).cast("string") for name in columns))
+    cells = as_text.unpivot([], list(columns), "column_name", "value")
+    return cells.groupBy("column_name", "value").count()
+
+
+def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Exact counts of nulls, blanks and distinct values, lengths, and the most frequent value."""
     every_column = literal_table(
         rows.sparkSession,
         {"column_name": "string", "count": "bigint"},
         [(name, 0) for name in columns],
     )
     return (
-        stack([values, every_column])
+        stack([value_counts(rows, columns), every_column])
         .groupBy("column_name")
         .agg(
             F.sum("count").alias("row_count"),
@@ -53,9 +62,9 @@ def profile_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def value_formats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The formats in each column, such as '99.99.9999', with their row_count and an example."""
     return (
-        column_values(rows, columns)
+        value_counts(rows, columns)
         .groupBy("column_name", value_format("value").alias("value_format"))
-        .agg(F.count("*").alias("row_count"), F.min("value").alias("example"))
+        .agg(F.sum("count").alias("row_count"), F.min("value").alias("example"))
     )
 
 
@@ -87,21 +96,23 @@ def unknown_codes(orders: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
-def find_unknown_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def find_unknown_codes(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The partner's status codes that still need a mapping, with how often and when they occur."""
-    return unknown_codes(
-        read_table(spark, data_dir, partner.ORDERS), read_table(spark, data_dir, FACTS)
-    )
+    orders = read_table(spark, data_dir, partner.ORDERS)
+    return unknown_codes(orders, read_stored(spark, data_dir, FACTS, warehouse))
 
 
 def stratified_sample(rows: DataFrame, stratum: str, row_id: str, size: int) -> DataFrame:
     """The ``size`` rows of each stratum whose ids have the least SHA-256, and its stratum_size.
 
-    Unlike a random sample, this one is the same on every run and for any partitioning.
+    Rows with the same integer ``row_id`` must be copies, and count once. Unlike a random sample,
+    this one is the same on every run and for any partitioning.
     """
     draw = F.sha2(F.col(row_id).cast("string"), 256)
-    sizes = rows.groupBy(stratum).agg(F.count("*").alias("stratum_size"))
-    sample = first_per_group(rows, [stratum], [draw], size)
+    sizes = count_ids(rows, [stratum], row_id, "stratum_size")
+    sample = first_per_group(rows.distinct(), [stratum], [draw], size)
     return sample.join(sizes, stratum).select(*rows.columns, "stratum_size")
 
 
@@ -110,4 +121,4 @@ def sample_for_review(spark: SparkSession, data_dir: str, per_month: int = 100)
     changes = read_table(spark, data_dir, partner.ORDERS).select(
         "change_id", month_of("exported_at").alias("export_month"), "order_no", "total"
     )
-    return stratified_sample(changes.distinct(), "export_month", "change_id", per_month)
+    return stratified_sample(changes, "export_month", "change_id", per_month)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loadbay.functions.csv_text import header_names, record_fields
 from loadbay.operators.lookup import lookup
 from loadbay.operators.ordered import SlicedWindow, row_number
+from loadbay.operators.sizing import spread_for_parsing
 from loadbay.scratch import materialize
 from loadbay.sources import outlets
 from loadbay.sources.reader import read_table
@@ -21,7 +22,8 @@ def audit_files(lines: DataFrame, expected: Sequence[str]) -> DataFrame:
     """
     width = F.when(F.col("line") == "", 0).otherwise(F.array_size(record_fields("line")))
     files = (
-        lines.groupBy("file_name", width.alias("width"))
+        spread_for_parsing(lines)
+        .groupBy("file_name", width.alias("width"))
         .agg(F.count("*").alias("lines"), F.min(F.struct("line_no", "line")).alias("first"))
         .groupBy("file_name")
         .agg(

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions import json_text
+from loadbay.operators.sizing import spread_for_parsing
 from loadbay.sources import app
 from loadbay.sources.reader import read_table
 
@@ -12,11 +13,12 @@ def json_paths(messages: DataFrame) -> DataFrame:
     """Every path and type in the bodies, at any depth, with its messages and when they came.
 
     A path looks like '$.lines[].qty'. A body that is no valid JSON has only the path '$', with
-    the type 'invalid'. Bodies are reduced to their shapes first, so the walk over the members
-    runs once per different shape and not once per message.
+    the type 'invalid'. Bodies are reduced to their shapes first, so they are parsed once
+    per different shape and not once per message.
     """
     shapes = (
-        messages.select("message_id", "received_at", json_text.shape_of("body").alias("shape"))
+        spread_for_parsing(messages)
+        .select("message_id", "received_at", json_text.shape_of("body").alias("shape"))
         .distinct()
         .groupBy("shape")
         .agg(
@@ -25,10 +27,11 @@ def json_paths(messages: DataFrame) -> DataFrame:
             F.max("received_at").alias("last_seen"),
         )
     )
-    shape = F.col("shape")
+    document = F.col("document")
     invalid = F.array(_typed_path(F.lit("$"), F.lit("invalid")))
     return (
-        shapes.select("*", F.inline(F.when(shape.isNull(), invalid).otherwise(_walk(shape))))
+        shapes.withColumn("document", json_text.tag_scalars("shape"))
+        .select("*", F.inline(F.when(document.isNull(), invalid).otherwise(_walk(document))))
         .groupBy("path", "json_type")
         .agg(
             F.sum("message_count").alias("message_count"),

@@ -10,45 +10,27 @@ from loadbay.operators.lookup import lookup
 from loadbay.operators.reshape import stack
 from loadbay.sources import partner
 from loadbay.sources.reader import read_table
-from loadbay.tables import literal_table
 
 
-def assess_keys(rows: DataFrame, row_id: str, candidates: Sequence[Sequence[str]]) -> DataFrame:
-    """Test in one scan which column sets identify the rows.
+def assess_key(rows: DataFrame, row_id: str, candidate: Sequence[str]) -> DataFrame:
+    """Test whether the columns ``candidate`` identify the rows; the result is one row.
 
     Rows with the same ``row_id`` are taken to be copies. A key on several copies is merely
     repeated; a key on different rows conflicts. A candidate is usable if it is never null and
     never conflicts.
     """
-    columns = sorted({row_id}.union(*candidates))
-    names = [",".join(candidate) for candidate in candidates]
-
-    def key_under(name: str, candidate: Sequence[str]) -> Column:
-        """The row's key; all rows with a null in it share one that is not complete."""
-        complete = F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in candidate))
-        parts = [
-            F.when(complete & F.lit(column in candidate), F.col(column)).alias(column)
-            for column in columns
-        ]
-        return F.struct(F.lit(name).alias("candidate"), complete.alias("_complete"), *parts)
-
-    keys = (
-        rows.groupBy(*columns)
-        .agg(F.count("*").alias("_copies"))
-        .select("_copies", F.inline(F.array(*map(key_under, names, candidates))))
-        .groupBy("candidate", "_complete", *columns)
-        .agg(F.sum("_copies").alias("_rows"), F.count("*").alias("_different_rows"))
-    )
-    every_candidate = literal_table(rows.sparkSession, {"candidate": "string"}, zip(names))
+    complete = F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in candidate))
+    size = F.col("_rows")
     return (
-        stack([keys, every_candidate])
-        .groupBy("candidate")
+        rows.groupBy(*candidate)
+        .agg(F.count("*").alias("_rows"), (F.min(row_id) != F.max(row_id)).alias("_conflicts"))
         .agg(
-            F.expr("sum(if(NOT _complete, _rows, 0))").alias("null_rows"),
-            F.expr("count_if(_complete)").alias("distinct_keys"),
-            F.expr("count_if(_complete AND _rows > 1)").alias("repeated_keys"),
-            F.expr("count_if(_complete AND _different_rows > 1)").alias("conflicting_keys"),
-            F.expr("max(if(_complete, _rows, 0))").alias("max_rows"),
+            F.lit(",".join(candidate)).alias("candidate"),
+            F.coalesce(F.sum(F.when(~complete, size)), F.lit(0)).alias("null_rows"),
+            F.count_if(complete).alias("distinct_keys"),
+            F.count_if(complete & (size > 1)).alias("repeated_keys"),
+            F.count_if(complete & F.col("_conflicts")).alias("conflicting_keys"),
+            F.coalesce(F.max(F.when(complete, size)), F.lit(0)).alias("max_rows"),
         )
         .withColumn("usable", F.expr("null_rows = 0 AND conflicting_keys = 0"))
     )
@@ -62,7 +44,8 @@ def check_candidate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         ["order_no", "changed_at"],
         ["buyer_id", "article", "changed_at"],
     ]
-    return assess_keys(read_table(spark, data_dir, partner.ORDERS), "change_id", candidates)
+    orders = read_table(spark, data_dir, partner.ORDERS)
+    return stack(assess_key(orders, "change_id", candidate) for candidate in candidates)
 
 
 def lookup_fanout(orders: DataFrame, buyers: DataFrame, products: DataFrame) -> DataFrame:
@@ -124,8 +107,7 @@ def orphan_references(
 
 def find_orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partner's dangling buyers, articles, shelves and parent shelves."""
-    tables = (partner.ORDERS, partner.BUYERS, partner.PRODUCTS, partner.CATEGORIES)
-    return orphan_references(*(read_table(spark, data_dir, table) for table in tables))
+    return orphan_references(*(read_table(spark, data_dir, table) for table in partner.TABLES))
 
 
 def _key_values(

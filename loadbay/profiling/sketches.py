@@ -13,6 +13,7 @@ from loadbay.functions.text import fold
 from loadbay.operators.reshape import stack
 from loadbay.sources import partner
 from loadbay.sources.reader import read_table
+from loadbay.warehouse import Warehouse, read_stored
 from loadbay.warehouse.model import CUSTOMER_FIELDS, CUSTOMERS
 
 # Sketches of 2^14 entries have a relative standard error of about 0.8%.
@@ -58,18 +59,17 @@ def estimate_hot_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.
     under half of it.
     """
     listed, tracked = math.ceil(2 / share), math.ceil(40 / share)
-    tops = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.expr(f"approx_top_k(CAST(`{name}` AS string), {listed}, {tracked})").alias("top"),
-        )
-        for name in columns
-    ]
+    as_text = rows.select(*(F.col(name).cast("string") for name in columns))
+    sketch = F.expr(f"approx_top_k_accumulate(value, {tracked}) FILTER (WHERE value IS NOT NULL)")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {listed})")
     return (
-        rows.agg(F.count("*").alias("all_rows"), F.array(*tops).alias("tops"))
-        .select("all_rows", F.inline("tops"))
+        as_text.unpivot([], list(columns), "column_name", "value")
+        .groupBy("column_name", _merge_group())
+        .agg(F.count("*").alias("all_rows"), sketch.alias("sketch"))
+        .groupBy("column_name")
+        .agg(F.sum("all_rows").alias("all_rows"), top.alias("top"))
         .select("all_rows", "column_name", F.inline("top"))
-        .where(F.isnotnull("item") & (F.col("count") >= F.col("all_rows") * (0.75 * share)))
+        .where(F.col("count") >= F.col("all_rows") * (0.75 * share))
         .selectExpr("column_name", "item AS key_value", "count AS row_estimate")
     )
 
@@ -109,10 +109,13 @@ def estimate_overlap(source: DataFrame, warehouse: DataFrame) -> DataFrame:
     return sketches.select(F.inline(F.array(*pairs)))
 
 
-def approx_source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_source_overlap(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Which of the partner's buyer columns share values with which customer columns."""
     buyers = read_table(spark, data_dir, partner.BUYERS).select(*partner.BUYER_FIELDS)
-    return estimate_overlap(buyers, read_table(spark, data_dir, CUSTOMERS).select(*CUSTOMER_FIELDS))
+    customers = read_stored(spark, data_dir, CUSTOMERS, warehouse).select(*CUSTOMER_FIELDS)
+    return estimate_overlap(buyers, customers)
 
 
 def _merge_group() -> Column:

@@ -1,18 +1,23 @@
-"""Repairs of the fact table."""
+"""Repairs of the fact table. None of them moves a source's mark."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions.keys import UNKNOWN_KEY
+from loadbay.functions.times import moment
+from loadbay.matching.merges import merge_outcomes
+from loadbay.operators.groups import first_per_group
 from loadbay.operators.lookup import lookup
+from loadbay.operators.sizing import with_known_size
 from loadbay.plans.shop_orders import apply_shop_orders, begin_shop_load
 from loadbay.sources import shop
 from loadbay.sources.reader import read_checked
 from loadbay.warehouse import Warehouse, trial_warehouse
-from loadbay.warehouse.merge import Applied, apply_changes, as_stored
+from loadbay.warehouse.merge import Applied, apply_changes, as_stored, is_different, is_newer
 from loadbay.warehouse.model import CUSTOMERS, FACTS, from_source
+from loadbay.warehouse.star import SourcePart
 
 
 def rekey_facts(warehouse: Warehouse) -> Applied:
@@ -21,11 +26,8 @@ def rekey_facts(warehouse: Warehouse) -> Applied:
     A fact that has a real key keeps it, even if the dimension disagrees.
     """
     load = warehouse.begin(FACTS.name)
-    members = (
-        load.read(CUSTOMERS)
-        .groupBy(*CUSTOMERS.keys)
-        .agg(F.min("customer_key").alias("customer_key"))
-    )
+    keys = load.read(CUSTOMERS).select(*CUSTOMERS.keys, "customer_key")
+    members = first_per_group(keys, CUSTOMERS.keys, ["customer_key"])
     unknown = as_stored(load.read(FACTS), FACTS).where(F.col("customer_key") == UNKNOWN_KEY)
     found = lookup(unknown.drop("customer_key"), members, CUSTOMERS.keys, "inner")
     applied = apply_changes(load, FACTS, found)
@@ -33,12 +35,35 @@ def rekey_facts(warehouse: Warehouse) -> Applied:
     return applied
 
 
+def repoint_merged_accounts(source: str, warehouse: Warehouse) -> Applied:
+    """Give the facts of the shop's merged accounts the key of the account that is left.
+
+    Their customer_id stays the shop's own, so they still compare equal with its extract. Facts
+    keep their key if the merges end nowhere or the survivor is no member yet.
+    """
+    customers = read_checked(warehouse.spark, source, shop.CUSTOMERS)
+    load = warehouse.begin(FACTS.name)
+    part = SourcePart(load, shop.NAME)
+    merges = merge_outcomes(customers).selectExpr(
+        "customer_id AS merged_id", "survivor_id AS customer_id"
+    )
+    survivors = with_known_size(
+        part.with_key(merges, CUSTOMERS)
+        .where(F.col("customer_key") != UNKNOWN_KEY)
+        .selectExpr("merged_id AS customer_id", "customer_key")
+    )
+    facts = as_stored(part.read(FACTS), FACTS, ["customer_key"]).drop("customer_key")
+    moved = lookup(facts, survivors, ["customer_id"], "inner").where(is_different("customer_key"))
+    applied = apply_changes(load, FACTS, moved)
+    load.publish(action="repoint", **applied.counts)
+    return applied
+
+
 def backfill_shop_orders(source: str, warehouse: Warehouse, first: date, last: date) -> Applied:
-    """Reload the shop's orders dated from ``first`` to ``last``, even with older values.
+    """Reload the shop's orders dated from the first to the last day, even with older values.
 
     An order counts if the source or the warehouse dates it in the range, so one whose date
-    crossed the edge is neither lost nor doubled. The mark stays where it is: the reloaded rows
-    say nothing about orders outside the range.
+    crossed the edge is neither lost nor doubled.
     """
     if first > last:
         raise ValueError(f"The range starts after it ends: {first} to {last}")
@@ -52,6 +77,24 @@ def backfill_shop_orders(source: str, warehouse: Warehouse, first: date, last: d
     return applied
 
 
+def resync_shop_orders(
+    source: str, warehouse: Warehouse, lookback: timedelta = shop.LOOKBACK
+) -> Applied:
+    """Load the shop's changes that regular loads with this look-back will never see.
+
+    These are versions committed too late, and values altered without a new change time. An order
+    that the extract lacks or has in an older version stays as it is: the extract may be at fault.
+    """
+    orders = read_checked(warehouse.spark, source, shop.ORDERS)
+    load = begin_shop_load(warehouse)
+    horizon = load.mark - lookback if load.mark else None
+    too_late = is_newer("updated_at") & (F.col("updated_at") < moment(horizon))
+    silent = F.expr("updated_at = stored.updated_at") & is_different(*shop.ORDER_VALUES)
+    applied = apply_shop_orders(load, orders, due=too_late | silent)
+    load.publish(action="resync", **applied.counts)
+    return applied
+
+
 def rekey_unknown_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All facts after rekeying, with a flag on those that got their customer's key."""
     warehouse = trial_warehouse(spark, inherited=data_dir)
@@ -61,6 +104,14 @@ def rekey_unknown_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repoint_merged_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shop's facts with a flag on those that now point at a surviving account."""
+    warehouse = trial_warehouse(spark, inherited=data_dir)
+    applied = repoint_merged_accounts(data_dir, warehouse)
+    facts = _flag_changed(from_source(warehouse.read(FACTS), shop.NAME), applied, "repointed")
+    return facts.select("order_id", "customer_id", "customer_key", "repointed")
+
+
 def backfill_date_range(
     spark: SparkSession,
     data_dir: str,
@@ -70,10 +121,16 @@ def backfill_date_range(
     """The shop's facts after a backfill, with a flag on the reloaded ones."""
     warehouse = trial_warehouse(spark, inherited=data_dir)
     applied = backfill_shop_orders(data_dir, warehouse, first, last)
-    facts = from_source(warehouse.read(FACTS), shop.NAME)
-    return _flag_changed(facts, applied, "reloaded").select(
-        "order_id", *shop.ORDER_VALUES, "updated_at", "reloaded"
-    )
+    facts = _flag_changed(from_source(warehouse.read(FACTS), shop.NAME), applied, "reloaded")
+    return facts.select("order_id", *shop.ORDER_VALUES, "updated_at", "reloaded")
+
+
+def repair_missed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shop's facts after loading what regular loads miss, with a flag on the repaired ones."""
+    warehouse = trial_warehouse(spark, inherited=data_dir)
+    applied = resync_shop_orders(data_dir, warehouse)
+    facts = _flag_changed(from_source(warehouse.read(FACTS), shop.NAME), applied, "repaired")
+    return facts.select("order_id", *shop.ORDER_VALUES, "updated_at", "repaired")
 
 
 def _flag_changed(facts: DataFrame, applied: Applied, flag: str) -> DataFrame:

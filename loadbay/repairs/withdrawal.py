@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.operators.groups import latest_per_key
+from loadbay.increments.logs import CATCH_UP_RUNS
 from loadbay.operators.lookup import within_groups
-from loadbay.plans.feeds import CATCH_UP_RUNS
 from loadbay.plans.partner_buyers import BUYER_JOURNAL, CURRENT_BUYERS, load_partner_buyers
 from loadbay.sources import partner
 from loadbay.warehouse import LoadRecord, Warehouse, trial_warehouse
+from loadbay.warehouse.partitions import partitions_of_rows
 
 WITHDRAWAL = "withdrawal"
 
 
 def withdraw_buyer_load(warehouse: Warehouse, batch_id: int) -> LoadRecord:
-    """Publish a new version of the buyers, as if the load ``batch_id`` had brought nothing.
+    """Publish a new version of the buyers, as if one of their loads had brought nothing.
 
     Going back to the version before it would lose the later loads too. Instead, each buyer who
     holds a change of that load falls back to the latest journalled change of a load that still
@@ -23,16 +23,15 @@ def withdraw_buyer_load(warehouse: Warehouse, batch_id: int) -> LoadRecord:
     load = warehouse.begin(CURRENT_BUYERS.name)
     if not 1 <= batch_id < load.batch_id:
         raise ValueError(f"{CURRENT_BUYERS.name} has no load {batch_id}")
-    withdrawn = [batch_id, *_withdrawn_loads(warehouse)]
-    buyers = load.read(CURRENT_BUYERS)
-    from_bad_load = F.col("batch_id").isin(withdrawn)
-    remaining = within_groups(
-        load.read(BUYER_JOURNAL).where(~from_bad_load),
-        buyers.where(from_bad_load).select("buyer_id"),
+    from_bad_load = F.col("batch_id").isin(batch_id, *_withdrawn_loads(warehouse))
+    affected = load.read(CURRENT_BUYERS).where(from_bad_load).select("buyer_id")
+    partitions = partitions_of_rows(CURRENT_BUYERS, affected)
+    remaining = within_groups(load.read(BUYER_JOURNAL).where(~from_bad_load), affected)
+    unaffected = load.read(CURRENT_BUYERS, partitions).where(~from_bad_load)
+    load.replace(CURRENT_BUYERS, partner.current_buyers(remaining), partitions, kept=unaffected)
+    return load.publish(
+        action=WITHDRAWAL, withdrawn_batch_id=batch_id, affected=sum(partitions.values())
     )
-    restored = latest_per_key(remaining, ["buyer_id"], partner.CHANGE_ORDER)
-    load.replace(CURRENT_BUYERS, restored, kept=buyers.where(~from_bad_load))
-    return load.publish(action=WITHDRAWAL, withdrawn_batch_id=batch_id)
 
 
 def _withdrawn_loads(warehouse: Warehouse) -> list[int]:

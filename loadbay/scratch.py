@@ -3,16 +3,22 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadbay.files import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_working_folder: ContextVar[str] = ContextVar("working_folder", default="work")
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path below the shared folder, grouped with the others of this application."""
-    application = spark.sparkContext.applicationId
-    return f"{_shared_folder(spark)}/loadbay-{application}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -21,17 +27,33 @@ def materialize(rows: DataFrame) -> DataFrame:
     Besides cutting lineage, this gives the optimizer the rows' real size. A checkpoint would
     keep the estimate of the plan behind it, which multiplies with every join.
     """
-    path = scratch_path(rows.sparkSession, "rows")
+    path = scratch_path(rows.sparkSession, f"{_working_folder.get()}/rows")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+@contextmanager
+def temporary_work(spark: SparkSession) -> Iterator[None]:
+    """Give :func:`materialize` a new folder for the length of a block, and remove it afterwards.
+
+    DataFrames that were built in the block must not be used after it.
+    """
+    own_folder = f"work-{uuid.uuid4().hex}"
+    outer = _working_folder.set(own_folder)
+    try:
+        yield
+    finally:
+        _working_folder.reset(outer)
+        scratch = Folder(spark, _application_folder(spark))
+        scratch.file_system.delete(scratch.hadoop_path(own_folder), True)
+
+
+def _application_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not shared:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="loadbay-"))
-        folder = context.getCheckpointDir()
-    return folder.rstrip("/")
+        shared = context.getCheckpointDir()
+    return f"{shared.rstrip('/')}/loadbay-{context.applicationId}"

@@ -7,10 +7,13 @@ from loadbay.functions import json_text
 from loadbay.functions.parsing import parse_count, parse_price
 from loadbay.operators.groups import latest_per_key
 from loadbay.operators.validation import verdict
-from loadbay.tables import Table
+from loadbay.tables import Log
 
-MESSAGES = Table(
-    "app_messages", {"message_id": "bigint", "received_at": "timestamp_ntz", "body": "string"}
+MESSAGES = Log(
+    "app_messages",
+    {"message_id": "bigint", "received_at": "timestamp_ntz", "body": "string"},
+    row_id="message_id",
+    arrival="received_at",
 )
 
 # The members that are read from a body. All are declared as text because their JSON types vary
@@ -47,12 +50,9 @@ def current_lines(accepted: DataFrame) -> DataFrame:
     """The lines of each order's latest accepted message. Unfit values become null.
 
     Returns:
-        order_ref, line_no (from 1), message_id, user_ref, sku, quantity and price.
+        order_ref, line_no (from 1), message_id, received_at, user_ref, sku, quantity and price.
     """
-    arrival = ["received_at", "message_id"]
-    latest = latest_per_key(
-        accepted.select("order_ref", *arrival, "user", "lines"), ["order_ref"], arrival
-    )
+    latest = latest_per_key(accepted, ["order_ref"], ["received_at", "message_id"])
     user = F.col("user")
     user_ref = json_text.as_string(F.coalesce(json_text.as_struct(user, USER_SCHEMA)["ref"], user))
     return (
@@ -63,6 +63,7 @@ def current_lines(accepted: DataFrame) -> DataFrame:
             "order_ref",
             (F.col("position") + 1).alias("line_no"),
             "message_id",
+            "received_at",
             "user_ref",
             json_text.as_string(F.col("line.sku")).alias("sku"),
             parse_count(json_text.as_written(F.col("line.qty"))).alias("quantity"),

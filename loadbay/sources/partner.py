@@ -8,17 +8,16 @@ after ``changed_at`` and after newer changes of the same record.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.functions.keys import member_key
 from loadbay.functions.parsing import parse_amount, parse_date
 from loadbay.functions.text import clean, clean_text_columns, fold
 from loadbay.operators.groups import latest_per_key
 from loadbay.operators.lookup import lookup
 from loadbay.operators.validation import Rules
-from loadbay.tables import Table
+from loadbay.tables import Log, Table
 
 NAME = "partner"
 
-ORDERS = Table(
+ORDERS = Log(
     "partner_orders",
     {
         "change_id": "bigint",
@@ -33,20 +32,23 @@ ORDERS = Table(
         "changed_at": "timestamp_ntz",
         "exported_at": "timestamp_ntz",
     },
+    row_id="change_id",
+    arrival="exported_at",
 )
 
-BUYERS = Table(
+BUYER_FIELDS = ("full_name", "email", "phone", "town")
+
+BUYERS = Log(
     "partner_buyers",
     {
         "change_id": "bigint",
         "buyer_id": "bigint",
-        "full_name": "string",
-        "email": "string",
-        "phone": "string",
-        "town": "string",
+        **dict.fromkeys(BUYER_FIELDS, "string"),
         "changed_at": "timestamp_ntz",
         "exported_at": "timestamp_ntz",
     },
+    row_id="change_id",
+    arrival="exported_at",
 )
 
 PRODUCTS = Table(
@@ -59,17 +61,20 @@ PRODUCTS = Table(
         "category_id": "bigint",
         "description": "string",
     },
+    keys=("listing_id",),
 )
 
 CATEGORIES = Table(
-    "partner_categories", {"category_id": "bigint", "parent_id": "bigint", "name": "string"}
+    "partner_categories",
+    {"category_id": "bigint", "parent_id": "bigint", "name": "string"},
+    keys=("category_id",),
 )
 
+TABLES = (ORDERS, BUYERS, PRODUCTS, CATEGORIES)
+
 # The order in which changes happened; the running number only breaks ties.
 CHANGE_ORDER = ("changed_at", "change_id")
 
-BUYER_FIELDS = ("full_name", "email", "phone", "town")
-
 
 def order_rules() -> Rules:
     """What an order change needs in order to be loaded."""
@@ -90,11 +95,6 @@ def listing_rules() -> Rules:
     return {"no_article": F.isnotnull(clean("article"))}
 
 
-def distinct_changes(log: DataFrame, *columns: str) -> DataFrame:
-    """Each change of a log once, with its change_id and ``columns``."""
-    return log.select("change_id", *columns).distinct()
-
-
 def conform_orders(orders: DataFrame) -> DataFrame:
     """Order changes in the warehouse's layout, row for row; unreadable values become null."""
     return orders.select(
@@ -111,17 +111,14 @@ def conform_orders(orders: DataFrame) -> DataFrame:
     )
 
 
-def current_orders(accepted: DataFrame, *columns: str) -> DataFrame:
-    """Each order's latest accepted change: order_id, updated_at, change_id and ``columns``."""
-    version = ["updated_at", "change_id"]
-    changes = conform_orders(accepted).select("order_id", *version, *columns)
-    return latest_per_key(changes, ["order_id"], version)
+def current_orders(accepted: DataFrame) -> DataFrame:
+    """Each order's latest accepted change, conformed."""
+    return conform_orders(latest_per_key(accepted, ["order_no"], CHANGE_ORDER))
 
 
-def current_buyers(buyers: DataFrame, *fields: str) -> DataFrame:
-    """Each buyer's latest change as stored: buyer_id, changed_at, change_id and ``fields``."""
-    changes = buyers.where(F.isnotnull("buyer_id")).select("buyer_id", *CHANGE_ORDER, *fields)
-    return latest_per_key(changes, ["buyer_id"], CHANGE_ORDER)
+def current_buyers(buyers: DataFrame) -> DataFrame:
+    """Each buyer's latest change as stored."""
+    return latest_per_key(buyers.where(F.isnotnull("buyer_id")), ["buyer_id"], CHANGE_ORDER)
 
 
 def as_customers(buyers: DataFrame) -> DataFrame:
@@ -131,14 +128,13 @@ def as_customers(buyers: DataFrame) -> DataFrame:
 
 
 def customer_members(buyers: DataFrame) -> DataFrame:
-    """One customer dimension row per buyer, from the buyer's latest change."""
-    customers = clean_text_columns(as_customers(current_buyers(buyers, *BUYER_FIELDS)))
-    return (
-        customers.withColumns(
-            {"customer_key": member_key(NAME, "customer_id"), "email": F.lower("email")}
-        )
-        .withColumnRenamed("changed_at", "updated_at")
-        .drop("change_id")
+    """Customer dimension rows, still without keys, from one row per buyer."""
+    return as_customers(buyers).select(
+        "source_system",
+        "customer_id",
+        *(clean(field).alias(field) for field in ("name", "phone", "city")),
+        fold("email").alias("email"),
+        F.col("changed_at").alias("updated_at"),
     )
 
 
@@ -153,12 +149,7 @@ def current_listings(products: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def product_members(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """One product dimension row per article, from its newest listing."""
-    return current_listings(products, categories).select(
-        F.lit(NAME).alias("source_system"),
-        F.col("article").alias("sku"),
-        member_key(NAME, "article").alias("product_key"),
-        "title",
-        "brand",
-        F.col("category_name").alias("category"),
+    """Product dimension rows, still without keys, from each article's newest listing."""
+    return current_listings(products, categories).selectExpr(
+        "article AS sku", "title", "brand", "category_name AS category"
     )

@@ -4,12 +4,14 @@ A location is a folder in which each table is a Parquet file, or a folder of Par
 named ``<table>.parquet``.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from loadbay.parallel import run_together
 from loadbay.tables import Table, to_ddl
 
 
@@ -67,6 +69,13 @@ def read_checked(spark: SparkSession, location: str, table: Table) -> DataFrame:
     return read_table(spark, location, table)
 
 
+def read_all_checked(
+    spark: SparkSession, location: str, tables: Sequence[Table]
+) -> list[DataFrame]:
+    """Like :func:`read_checked`, for all the tables that a load needs before its first write."""
+    return run_together(spark, *(partial(read_checked, spark, location, table) for table in tables))
+
+
 def compare_schema(
     spark: SparkSession, path: str, expected: Mapping[str, str]
 ) -> list[ColumnCheck]:

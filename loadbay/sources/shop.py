@@ -1,5 +1,7 @@
 """The shop, which delivers full extracts of its customers and orders."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 
 from loadbay.functions.parsing import MONEY
@@ -8,6 +10,9 @@ from loadbay.tables import Table
 
 NAME = "shop"
 
+# How long after its change time a row may still be committed and get loaded.
+LOOKBACK = timedelta(days=30)
+
 CUSTOMERS = Table(
     "shop_customers",
     {
@@ -18,6 +23,7 @@ CUSTOMERS = Table(
         "city": "string",
         "merged_into": "bigint",
     },
+    keys=("customer_id",),
 )
 
 ORDERS = Table(

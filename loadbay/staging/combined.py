@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions.text import clean, clean_text_columns
-from loadbay.operators.lookup import lookup, with_known_size
+from loadbay.operators.lookup import lookup
 from loadbay.operators.reshape import stack
+from loadbay.operators.sizing import with_known_size
 from loadbay.sources import partner, shop
 from loadbay.sources.reader import read_checked, read_table
 
@@ -34,15 +35,14 @@ def flatten_orders(
     nothing keeps nulls.
     """
     changes = orders.select("change_id", "order_no", "buyer_id", clean("article").alias("article"))
-    people = clean_text_columns(partner.current_buyers(buyers, "full_name", "town"))
+    people = partner.current_buyers(buyers).select("buyer_id", "full_name", "town")
     listings = with_known_size(partner.current_listings(products, categories))
     with_buyer = lookup(
-        changes.distinct(), people.drop(*partner.CHANGE_ORDER), ["buyer_id"], keys_like=changes
+        changes.distinct(), clean_text_columns(people), ["buyer_id"], keys_like=changes
     )
     return lookup(with_buyer, listings, ["article"], keys_like=changes)
 
 
 def join_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partner's four tables as one wide row per order change."""
-    tables = (partner.ORDERS, partner.BUYERS, partner.PRODUCTS, partner.CATEGORIES)
-    return flatten_orders(*(read_table(spark, data_dir, table) for table in tables))
+    return flatten_orders(*(read_table(spark, data_dir, table) for table in partner.TABLES))

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.operators.groups import latest_per_key
-from loadbay.operators.validation import OK, split_by_rules
+from loadbay.operators.id_sets import count_ids
+from loadbay.operators.validation import split_by_rules, with_verdicts
 from loadbay.parallel import run_together
 from loadbay.sources import partner
 from loadbay.sources.reader import ColumnCheck, compare_schema, read_checked, read_table, table_path
-from loadbay.tables import Table, literal_table
+from loadbay.tables import Table, literal_table, quarantine_for
 from loadbay.warehouse import LoadRecord, Warehouse, trial_warehouse
-from loadbay.warehouse.model import quarantine_for
 
 # The order log as the interface agreement describes it, which is not quite what is delivered.
 AGREED_ORDER_COLUMNS = {
@@ -56,13 +56,6 @@ def validate_partner_orders(source: str, warehouse: Warehouse) -> LoadRecord:
     return load.publish()
 
 
-def with_verdicts(accepted: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Put the two outputs of a validation together again, each row with its verdict."""
-    return accepted.withColumn("verdict", F.lit(OK)).unionByName(
-        rejected.withColumnRenamed("reason", "verdict")
-    )
-
-
 def split_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the order log with 'ok' or the first rule it breaks, as stored by validation."""
     warehouse = trial_warehouse(spark)
@@ -74,7 +67,7 @@ def split_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's latest change as stored, and the number of its different changes."""
     changes = read_table(spark, data_dir, partner.ORDERS).where(F.isnotnull("order_no"))
-    # Counted apart: a distinct count in the same aggregation would shuffle every row in full.
-    versions = changes.groupBy("order_no").agg(F.count_distinct("change_id").alias("versions"))
+    # Counted apart: a count in the same window would send all of an order's rows to one task.
+    versions = count_ids(changes, ["order_no"], "change_id", "versions")
     latest = latest_per_key(changes, ["order_no"], partner.CHANGE_ORDER)
     return latest.join(versions, "order_no").select(*changes.columns, "versions")

@@ -1,9 +1,8 @@
 """Loads driven by arriving files, with exactly-once effect across stops and replays.
 
-Each ``start_*`` function takes the location that the source's files arrive in and a
-``Warehouse``, and returns the running query. Without ``interval`` the query takes the files that
-are there and stops; with one, such as '5 minutes', it keeps looking for new files. Files must
-appear whole, by a rename, and must not be changed afterwards.
+Each ``start_*`` function takes the location that the source's files arrive in, a ``Warehouse``
+and a ``Pace``, and returns the running query. Files must appear whole, by a rename, and must not
+be changed afterwards.
 
 State lives in warehouse tables rather than in Spark's state store, so there is no watermark and no
 row is ever too late.

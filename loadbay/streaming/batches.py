@@ -1,10 +1,12 @@
 """Turning each batch of a file stream into one warehouse load."""
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from loadbay.scratch import temporary_work
 from loadbay.sources.reader import table_path
 from loadbay.tables import Table
 from loadbay.warehouse import Load, Warehouse
@@ -13,23 +15,38 @@ from loadbay.warehouse import Load, Warehouse
 BatchWriter = Callable[[Load, DataFrame], Mapping[str, int]]
 
 
-def arriving_files(spark: SparkSession, source: str, table: Table) -> DataFrame:
+@dataclass(frozen=True)
+class Pace:
+    """How a stream takes its files.
+
+    Attributes:
+        interval: How often to look for new files, such as '5 minutes'. Without it the stream
+            takes the files that are there and stops.
+        max_files: The most files in one batch, so that a backlog is published in steps.
+    """
+
+    interval: str | None = None
+    max_files: int | None = None
+
+
+CATCH_UP = Pace()
+
+
+def file_reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
+    """A reader that takes every file once, however old."""
+    # By default Spark skips a file that is dated a week before the newest one it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", pace.max_files) if pace.max_files else reader
+
+
+def arriving_rows(spark: SparkSession, source: str, table: Table, pace: Pace) -> DataFrame:
     """A table's folder as a stream, read with the declared schema."""
-    return (
-        spark.readStream.schema(table.schema)
-        # By default Spark skips a file that is dated a week before the newest one it has seen.
-        .option("maxFileAge", "36500d")
-        .option("recursiveFileLookup", True)
-        .parquet(table_path(source, table))
-    )
+    reader = file_reader(spark, pace).schema(table.schema).option("recursiveFileLookup", True)
+    return reader.parquet(table_path(source, table))
 
 
 def start_loading(
-    stream: DataFrame,
-    warehouse: Warehouse,
-    target: str,
-    write: BatchWriter,
-    interval: str | None = None,
+    stream: DataFrame, warehouse: Warehouse, target: str, write: BatchWriter, pace: Pace
 ) -> StreamingQuery:
     """Publish every batch of ``stream`` as a load of ``target``, going on from saved progress.
 
@@ -42,16 +59,17 @@ def start_loading(
     """
     progress = f"progress/{target}"
     if warehouse.begin(target).previous.version and not warehouse.folder.exists(progress):
-        raise RuntimeError(f"The progress of {target} is missing: {warehouse.folder.path(progress)}")
+        raise RuntimeError(f"{target} has lost its progress in {warehouse.folder.path(progress)}")
 
     def load_batch(rows: DataFrame, batch_id: int) -> None:
         load = warehouse.begin(target)
         if load.previous.version and batch_id <= load.previous.batch_id:
             return
         load.batch_id = batch_id
-        load.publish(**write(load, rows))
+        with temporary_work(warehouse.spark):
+            load.publish(**write(load, rows))
 
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(load_batch)
         .option("checkpointLocation", warehouse.folder.path(progress))

@@ -11,15 +11,17 @@ from loadbay.operators.reshape import stack
 from loadbay.plans.partner_buyers import apply_buyer_changes
 from loadbay.plans.shop_orders import apply_shop_orders
 from loadbay.sources import partner, shop
-from loadbay.streaming.batches import arriving_files, start_loading
+from loadbay.streaming.batches import CATCH_UP, Pace, arriving_rows, start_loading
 from loadbay.tables import Table
 from loadbay.warehouse import Load, Warehouse
 from loadbay.warehouse.merge import apply_changes, is_different, is_newer, with_stored
+from loadbay.warehouse.partitions import by_id_block, by_month
 
 KNOWN_BUYERS = Table(
     "stream_known_buyers",
     {"buyer_id": "bigint", "changed_at": "timestamp_ntz", "change_id": "bigint", "town": "string"},
     keys=("buyer_id",),
+    partition_by=by_id_block("buyer_id"),
 )
 
 PARTNER_FACTS = Table(
@@ -33,47 +35,46 @@ PARTNER_FACTS = Table(
         "changed_at": "timestamp_ntz",
     },
     keys=("order_no",),
-    partition_by={"change_month": "trunc(CAST(changed_at AS date), 'month')"},
+    partition_by=by_month("change_month", "changed_at"),
 )
 
 _ORDER_COLUMNS = ("order_no", "buyer_id", *partner.CHANGE_ORDER)
 
 
-def start_shop_orders(
-    source: str, warehouse: Warehouse, interval: str | None = None
-) -> StreamingQuery:
+def start_shop_orders(source: str, warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Apply the shop's order files to the fact table as they arrive.
 
     Only a strictly newer version replaces a stored one, so the order of arrival does not matter.
     """
     return start_loading(
-        arriving_files(warehouse.spark, source, shop.ORDERS),
+        arriving_rows(warehouse.spark, source, shop.ORDERS, pace),
         warehouse,
         "shop_orders_stream",
         lambda load, orders: apply_shop_orders(load, orders).counts,
-        interval,
+        pace,
     )
 
 
-def start_partner_facts(
-    source: str, warehouse: Warehouse, interval: str | None = None
-) -> StreamingQuery:
+def start_partner_facts(source: str, warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep one fact per partner order, with its buyer's key and town, from two streams.
 
     An order whose buyer is not known yet gets the unknown member and is corrected when the buyer
     arrives. A stream-to-stream join could not revise a row that it has emitted, so both streams
     feed one query, which is the only writer of the facts.
     """
-    orders = arriving_files(warehouse.spark, source, partner.ORDERS).select(*_ORDER_COLUMNS)
-    buyers = arriving_files(warehouse.spark, source, partner.BUYERS).select(*KNOWN_BUYERS.columns)
+    orders = arriving_rows(warehouse.spark, source, partner.ORDERS, pace)
+    buyers = arriving_rows(warehouse.spark, source, partner.BUYERS, pace)
     both = stack(
-        [orders.withColumn("is_order", F.lit(True)), buyers.withColumn("is_order", F.lit(False))]
+        [
+            orders.selectExpr(*_ORDER_COLUMNS, "true AS is_order"),
+            buyers.selectExpr(*KNOWN_BUYERS.columns, "false AS is_order"),
+        ]
     )
-    return start_loading(both, warehouse, PARTNER_FACTS.name, _apply_orders_and_buyers, interval)
+    return start_loading(both, warehouse, PARTNER_FACTS.name, _apply_orders_and_buyers, pace)
 
 
 def _apply_orders_and_buyers(load: Load, batch: DataFrame) -> dict[str, int]:
-    buyers = apply_buyer_changes(load, KNOWN_BUYERS, batch.where("NOT is_order"))
+    buyers = apply_buyer_changes(load, KNOWN_BUYERS, batch.where("NOT is_order"), ["town"])
     new_or_moved = buyers.changes.where(is_different("town")).select("buyer_id")
 
     # Stored facts of those buyers are taken up again, as if their change had just been sent.

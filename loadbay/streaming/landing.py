@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loadbay.functions.times import moment
+from loadbay.increments.logs import possible_copies
+from loadbay.operators.groups import without_copies
 from loadbay.sources import app, partner
-from loadbay.streaming.batches import arriving_files, start_loading
+from loadbay.streaming.batches import CATCH_UP, Pace, arriving_rows, start_loading
 from loadbay.tables import Table
 from loadbay.warehouse import Load, LoadRecord, Warehouse
 
@@ -17,16 +18,14 @@ STORED_MESSAGES = Table(
 )
 
 
-def start_raw_orders(
-    source: str, warehouse: Warehouse, interval: str | None = None
-) -> StreamingQuery:
+def start_raw_orders(source: str, warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Land each of the partner's order files once. Rows that the partner repeats stay repeated."""
 
     def land(load: Load, rows: DataFrame) -> dict[str, int]:
         return {"loaded_rows": load.append(RAW_ORDERS, rows).count()}
 
-    stream = arriving_files(warehouse.spark, source, partner.ORDERS)
-    return start_loading(stream, warehouse, RAW_ORDERS.name, land, interval)
+    stream = arriving_rows(warehouse.spark, source, partner.ORDERS, pace)
+    return start_loading(stream, warehouse, RAW_ORDERS.name, land, pace)
 
 
 def store_messages(warehouse: Warehouse, messages: DataFrame) -> LoadRecord:
@@ -35,29 +34,18 @@ def store_messages(warehouse: Warehouse, messages: DataFrame) -> LoadRecord:
     return load.publish(**_insert_new(load, messages, "batch"))
 
 
-def start_new_messages(
-    source: str, warehouse: Warehouse, interval: str | None = None
-) -> StreamingQuery:
+def start_new_messages(source: str, warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Store the app's messages as they arrive, each once.
 
-    Repeats are recognised against the table itself. The stream may therefore overlap what
-    :func:`store_messages` has loaded, and a repeat may come any time later.
+    Repeats are recognised against the table itself. The stream may therefore overlap what a batch
+    load has stored, and a repeat may come any time later.
     """
-    stream = arriving_files(warehouse.spark, source, app.MESSAGES)
-    return start_loading(
-        stream,
-        warehouse,
-        "app_messages_stream",
-        lambda load, messages: _insert_new(load, messages, "stream"),
-        interval,
-    )
-
-
-def _insert_new(load: Load, messages: DataFrame, loaded_by: str) -> dict[str, int]:
-    # A repeat carries the time of first receipt, so stored files of other times can be skipped.
-    first, last = messages.agg(F.min("received_at"), F.max("received_at")).first()
-    same_period = F.col("received_at").between(moment(first), moment(last))
-    stored = load.read(STORED_MESSAGES).where(same_period)
-    unseen = messages.distinct().join(stored, "message_id", "left_anti")
+    stream = arriving_rows(warehouse.spark, source, app.MESSAGES, pace)
+    return start_loading(stream, warehouse, "app_messages_stream", _insert_new, pace)
+
+
+def _insert_new(load: Load, messages: DataFrame, loaded_by: str = "stream") -> dict[str, int]:
+    stored = possible_copies(load.read(STORED_MESSAGES), app.MESSAGES, messages)
+    unseen = without_copies(messages, "message_id").join(stored, "message_id", "left_anti")
     added = load.append(STORED_MESSAGES, unseen.withColumn("loaded_by", F.lit(loaded_by)))
     return {"loaded_rows": added.count()}

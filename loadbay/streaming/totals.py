@@ -7,17 +7,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadbay.functions.parsing import MONEY_SUM
-from loadbay.operators.changes import recompute_groups
+from loadbay.operators.lookup import within_groups
+from loadbay.operators.reshape import stack
+from loadbay.operators.sizing import with_known_size
 from loadbay.operators.validation import split_by_rules
 from loadbay.plans.partner_orders import CURRENT_ORDERS, apply_order_changes
 from loadbay.sources import partner
-from loadbay.streaming.batches import arriving_files, start_loading
+from loadbay.streaming.batches import CATCH_UP, Pace, arriving_rows, start_loading
 from loadbay.tables import Table
 from loadbay.warehouse import Load, Warehouse
-from loadbay.warehouse.merge import replace_groups
+from loadbay.warehouse.merge import Applied
+from loadbay.warehouse.partitions import by_id_block, partitions_of_rows
 
 # The change by which each order counts at present.
-COUNTED_ORDERS = replace(CURRENT_ORDERS, name="stream_counted_orders")
+COUNTED_ORDERS = replace(
+    CURRENT_ORDERS,
+    name="stream_counted_orders",
+    columns={
+        name: data_type
+        for name, data_type in CURRENT_ORDERS.columns.items()
+        if name not in ("sku", "status", "quantity")
+    },
+)
 
 BUYER_TOTALS = Table(
     "stream_buyer_totals",
@@ -28,35 +39,55 @@ BUYER_TOTALS = Table(
         "last_change": "timestamp_ntz",
     },
     keys=("buyer_id",),
+    partition_by=by_id_block("buyer_id"),
 )
 
 
-def start_buyer_totals(
-    source: str, warehouse: Warehouse, interval: str | None = None
-) -> StreamingQuery:
-    """Keep each buyer's order count, amount and last change, counting each order once.
+def start_buyer_totals(source: str, warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
+    """Keep each partner buyer's order count, amount and last change, counting each order once.
 
-    When an order changes, both its former and its present buyer are recomputed, which takes
-    its earlier contribution back. A buyer left without orders loses their row.
+    When an order changes, its earlier contribution is taken back and the new one added. That is
+    safe because orders and totals are published together. A buyer left without orders has no row.
     """
-    stream = arriving_files(warehouse.spark, source, partner.ORDERS)
-    return start_loading(stream, warehouse, BUYER_TOTALS.name, _refresh_totals, interval)
+    stream = arriving_rows(warehouse.spark, source, partner.ORDERS, pace)
+    return start_loading(stream, warehouse, BUYER_TOTALS.name, _refresh_totals, pace)
 
 
 def _refresh_totals(load: Load, changes: DataFrame) -> dict[str, int]:
     accepted, _ = split_by_rules(changes, partner.order_rules())
     applied = apply_order_changes(load, COUNTED_ORDERS, accepted)
-    if applied.partitions:
-        touched = applied.before_and_after("customer_id").toDF("buyer_id").distinct()
-        orders = load.read(COUNTED_ORDERS).selectExpr(
-            "customer_id AS buyer_id", "order_id", "amount", "updated_at"
-        )
-        totals = recompute_groups(
-            orders,
-            touched,
-            F.count("order_id").alias("order_count"),
-            F.sum("amount").alias("amount_sum"),
-            F.max("updated_at").alias("last_change"),
+    adjustments = stack([_contributions(applied.changes, 1), _contributions(applied.replaced, -1)])
+    if partitions := partitions_of_rows(BUYER_TOTALS, adjustments):
+        totals = (
+            stack([load.read(BUYER_TOTALS, partitions), adjustments, _left_behind(load, applied)])
+            .groupBy("buyer_id")
+            .agg(
+                F.sum("order_count").alias("order_count"),
+                F.sum("amount_sum").cast(MONEY_SUM).alias("amount_sum"),
+                F.coalesce(F.max("remaining_change"), F.max("last_change")).alias("last_change"),
+            )
         )
-        replace_groups(load, BUYER_TOTALS, touched, totals.where("order_count > 0"))
+        load.replace(BUYER_TOTALS, totals.where("order_count > 0"), partitions)
     return applied.counts
+
+
+def _contributions(orders: DataFrame, sign: int) -> DataFrame:
+    return orders.select(
+        F.col("customer_id").alias("buyer_id"),
+        F.lit(sign).cast("bigint").alias("order_count"),
+        (sign * F.col("amount")).cast(MONEY_SUM).alias("amount_sum"),
+        F.col("updated_at").alias("last_change"),
+    )
+
+
+def _left_behind(load: Load, applied: Applied) -> DataFrame:
+    """The change times of the remaining orders of buyers who lost one to another buyer.
+
+    A maximum cannot be taken back like a sum, so for these buyers it is found anew.
+    """
+    orders = load.read(COUNTED_ORDERS).selectExpr(
+        "customer_id AS buyer_id", "updated_at AS remaining_change"
+    )
+    moved = applied.changes.where("stored IS NOT NULL AND NOT customer_id <=> stored.customer_id")
+    former_buyers = moved.selectExpr("stored.customer_id AS buyer_id").distinct()
+    return within_groups(orders, with_known_size(former_buyers))

@@ -1,80 +1,75 @@
 """Validating the partner's orders as they arrive."""
 
-from datetime import datetime, time
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loadbay.functions.times import day_of, moment
-from loadbay.operators.validation import split_by_rules
+from loadbay.functions.times import day_of
+from loadbay.increments.logs import possible_copies
+from loadbay.operators.validation import split_by_rules, with_verdicts
 from loadbay.parallel import run_together
 from loadbay.sources import partner
-from loadbay.staging.order_feed import with_verdicts
-from loadbay.streaming.batches import arriving_files, start_loading
-from loadbay.tables import Table
+from loadbay.streaming.batches import CATCH_UP, Pace, arriving_rows, start_loading
+from loadbay.tables import Table, quarantine_for
 from loadbay.warehouse import Load, Warehouse
-from loadbay.warehouse.model import quarantine_for
 
 ACCEPTED = Table("stream_accepted_orders", partner.ORDERS.columns)
 QUARANTINE = quarantine_for(partner.ORDERS, "stream_rejected_orders")
 
+# All rows, the different changes among them, and the changes exported over a day after they
+# happened.
+_COUNTS = ("row_count", "change_count", "late_count")
+
 DAILY_VERDICTS = Table(
     "stream_daily_verdicts",
-    {
-        "export_date": "date",
-        "verdict": "string",
-        "row_count": "bigint",
-        "change_count": "bigint",
-        "late_count": "bigint",
-    },
+    {"export_date": "date", "verdict": "string", **dict.fromkeys(_COUNTS, "bigint")},
     keys=("export_date", "verdict"),
 )
 
 
 def start_order_validation(
-    source: str, warehouse: Warehouse, interval: str | None = None
+    source: str, warehouse: Warehouse, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
-    """Route arriving rows to the accepted table or the quarantine, and keep daily counts.
+    """Route the partner's arriving orders to an accepted table or a quarantine, with daily counts.
 
     The three tables are published together, so they agree whenever the stream stops.
     """
-    stream = arriving_files(warehouse.spark, source, partner.ORDERS)
-    return start_loading(stream, warehouse, DAILY_VERDICTS.name, _route_and_count, interval)
-
-
-def daily_verdicts(judged: DataFrame) -> DataFrame:
-    """Per export day and verdict: rows, different changes, and those exported over a day late."""
-    is_late = F.expr("exported_at - changed_at > INTERVAL 24 HOURS").alias("is_late")
-    return (
-        judged.groupBy(day_of("exported_at").alias("export_date"), "verdict", "change_id", is_late)
-        .count()
-        .groupBy("export_date", "verdict")
-        .agg(
-            F.sum("count").alias("row_count"),
-            F.count("*").alias("change_count"),
-            F.count_if("is_late").alias("late_count"),
-        )
-    )
+    stream = arriving_rows(warehouse.spark, source, partner.ORDERS, pace)
+    return start_loading(stream, warehouse, DAILY_VERDICTS.name, _route_and_count, pace)
 
 
 def _route_and_count(load: Load, rows: DataFrame) -> dict[str, int]:
-    row_count, days = rows.agg(F.count("*"), F.collect_set(day_of("exported_at"))).first()
-    if not row_count:
-        return {"loaded_rows": 0}
-    accepted, rejected = split_by_rules(rows, partner.order_rules())
-    run_together(
+    stored = with_verdicts(load.read(ACCEPTED), load.read(QUARANTINE))
+    valid, invalid = split_by_rules(rows, partner.order_rules())
+    accepted, rejected, earlier, row_count = run_together(
         rows.sparkSession,
-        lambda: load.append(ACCEPTED, accepted),
-        lambda: load.append(QUARANTINE, rejected),
+        lambda: load.append(ACCEPTED, valid),
+        lambda: load.append(QUARANTINE, invalid),
+        lambda: possible_copies(stored, partner.ORDERS, rows),
+        rows.count,
     )
-
-    # Distinct counts do not add up across batches, so the batch's days are counted anew from the
-    # stored rows. The range lets the scan skip the files of other days.
-    start, end = datetime.combine(min(days), time.min), datetime.combine(max(days), time.max)
-    judged = with_verdicts(load.read(ACCEPTED), load.read(QUARANTINE)).where(
-        F.col("exported_at").between(moment(start), moment(end)) & day_of("exported_at").isin(days)
+    counts = (
+        _additions(with_verdicts(accepted, rejected), earlier)
+        .unionByName(load.read(DAILY_VERDICTS))
+        .groupBy(*DAILY_VERDICTS.keys)
+        .agg(*(F.sum(name).alias(name) for name in _COUNTS))
     )
-    other_days = load.read(DAILY_VERDICTS).where(~F.col("export_date").isin(days))
-    load.replace(DAILY_VERDICTS, daily_verdicts(judged), kept=other_days)
+    load.replace(DAILY_VERDICTS, counts)
     return {"loaded_rows": row_count}
+
+
+def _additions(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    """What each change adds to its day's counts. One that came ``earlier`` adds only rows."""
+    is_late = F.expr("exported_at - changed_at > INTERVAL 24 HOURS").alias("is_late")
+    return (
+        arrived.withColumn("is_new", F.lit(True))
+        .unionByName(earlier.withColumn("is_new", F.lit(False)))
+        .groupBy(day_of("exported_at").alias("export_date"), "verdict", "change_id", is_late)
+        .agg(F.count_if("is_new").alias("row_count"), F.every("is_new").alias("is_first"))
+        .selectExpr(
+            *DAILY_VERDICTS.keys,
+            "row_count",
+            "bigint(is_first) AS change_count",
+            "bigint(is_first AND is_late) AS late_count",
+        )
+    )

@@ -32,6 +32,29 @@ class Table:
         return to_ddl(self.columns)
 
 
+@dataclass(frozen=True, kw_only=True)
+class Log(Table):
+    """A source table that only grows.
+
+    Attributes:
+        row_id: The column that identifies an entry. An entry sent again is an identical row.
+        arrival: The column with the time at which an entry first became available.
+    """
+
+    row_id: str
+    arrival: str
+
+
+def quarantine_for(source_table: Table, name: str) -> Table:
+    """A table for rejected rows: all their raw columns and the reason."""
+    return Table(name, {**source_table.columns, "reason": "string"})
+
+
+def journal_for(log: Log, name: str) -> Table:
+    """A table that keeps a log's entries as they came, with the run that first saw them."""
+    return Table(name, {**log.columns, "batch_id": "int"}, keys=(log.row_id,))
+
+
 def to_ddl(columns: Mapping[str, str]) -> str:
     """Write column names and types as a DDL string."""
     return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())

@@ -10,8 +10,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadbay.files import Folder
 from loadbay.tables import Table, literal_table
-from loadbay.warehouse.files import Folder
 
 CONTROL = Table(
     "control",

@@ -1,4 +1,4 @@
-"""Upserts that rewrite only the partitions they touch.
+"""Upserts that rewrite only the partitions in which they replace a row.
 
 An upsert has three steps, so that each job can state its own condition in between::
 
@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.operators.lookup import fits_broadcast, outside_groups
+from loadbay.operators.lookup import outside_groups
+from loadbay.operators.sizing import fits_broadcast
 from loadbay.scratch import materialize
 from loadbay.tables import Table
 from loadbay.warehouse.partitions import WHOLE_TABLE, Partitions, partition_of_row
@@ -42,10 +43,10 @@ class Applied:
         loaded = self.inserted + self.updated
         return {"loaded_rows": loaded, "inserted": self.inserted, "updated": self.updated}
 
-    def before_and_after(self, *columns: str) -> DataFrame:
-        """Some columns of the written rows and, as further rows, of the rows they replaced."""
-        replaced = self.changes.where(F.isnotnull("stored")).select("stored.*")
-        return self.changes.select(*columns).unionByName(replaced.select(*columns))
+    @property
+    def replaced(self) -> DataFrame:
+        """The ``stored`` values of the rows that were replaced."""
+        return self.changes.where(F.isnotnull("stored")).select("stored.*")
 
 
 def with_stored(
@@ -57,8 +58,8 @@ def with_stored(
 ) -> DataFrame:
     """Add the struct ``stored``: ``columns`` of the row with the same key, null if there is none.
 
-    ``incoming`` must be unique on the table's keys, which must not be null. Only the keys and
-    ``columns`` are read, and only from ``partitions``.
+    ``incoming`` must be unique on the table's keys, which must not be null, so the join has no
+    hot key. Only the keys and ``columns`` are read, and only from ``partitions``.
     """
     keys = list(table.keys)
     stored = as_stored(load.read(table, partitions), table, columns).select(*keys, "stored")
@@ -80,7 +81,7 @@ def is_newer(*version: str) -> Column:
 
 
 def is_different(*columns: str) -> Column:
-    """On rows from :func:`with_stored`: the key is new, or a column differs."""
+    """On rows from :func:`with_stored`: the key is new, or a column differs; null equals null."""
     held = F.struct(*(f"stored.{name}" for name in columns))
     return F.isnull("stored") | (F.struct(*columns) != held)
 
@@ -88,7 +89,8 @@ def is_different(*columns: str) -> Column:
 def apply_changes(load: Load, table: Table, changes: DataFrame) -> Applied:
     """Insert rows from :func:`with_stored`, or put them in place of their stored rows.
 
-    A row whose partition changes leaves the old one. Without changes nothing is written.
+    A row whose partition changes leaves the old one. A partition that only gains rows keeps its
+    files and gets new ones beside them. Without changes nothing is written.
     """
     if not load.exists(table):
         written = load.append(table, changes)
@@ -102,22 +104,19 @@ def apply_changes(load: Load, table: Table, changes: DataFrame) -> Applied:
         F.collect_set(partition_of_row(table)),
         F.collect_set("stored.partition"),
     ).first()
-    partitions = {tuple(partition) for partition in entered + left}
+    entered, left = set(map(tuple, entered)), set(map(tuple, left))
     if count:
-        kept = load.read(table, partitions).join(changes, list(table.keys), "left_anti")
-        load.replace(table, changes, partitions, kept)
-    return Applied(changes, partitions, count - updated, updated)
+        kept = load.read(table, left).join(changes, list(table.keys), "left_anti")
+        load.replace(table, changes, left, kept)
+    return Applied(changes, entered | left, count - updated, updated)
 
 
 def replace_groups(
-    load: Load,
-    table: Table,
-    groups: DataFrame,
-    rows: DataFrame,
-    partitions: Partitions = WHOLE_TABLE,
+    load: Load, table: Table, groups: DataFrame, rows: DataFrame, partitions: Partitions
 ) -> None:
-    """Put ``rows`` in place of all stored rows of ``groups``, which lie within ``partitions``.
+    """Put ``rows`` in place of the stored rows of ``groups``, which all lie within ``partitions``.
 
     A group without new rows disappears.
     """
-    load.replace(table, rows, partitions, outside_groups(load.read(table, partitions), groups))
+    kept = outside_groups(load.read(table, partitions), groups) if load.exists(table) else None
+    load.replace(table, rows, partitions, kept)

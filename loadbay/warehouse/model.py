@@ -1,46 +1,64 @@
 """The star schema that all sources share: customers, products and order facts."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.functions.keys import UNKNOWN_KEY, or_unknown
+from loadbay.functions.keys import UNKNOWN_KEY
 from loadbay.functions.parsing import MONEY
-from loadbay.operators.lookup import lookup
-from loadbay.tables import Table, literal_table
-from loadbay.warehouse.partitions import Partitions
-from loadbay.warehouse.store import Load
+from loadbay.tables import Table
+from loadbay.warehouse.partitions import Partitions, by_id_block, by_month
 
 BY_SOURCE = {"source_system": "source_system"}
-BY_ORDER_MONTH = {"order_month": "trunc(order_date, 'month')"}
+BY_ORDER_MONTH = by_month("order_month", "order_date")
+
+
+@dataclass(frozen=True, kw_only=True)
+class Dimension(Table):
+    """A table whose keys are source_system and that source's own id of a member.
+
+    Attributes:
+        surrogate_key: The column by which facts point at a member.
+    """
+
+    surrogate_key: str
+
+    @property
+    def business_key(self) -> str:
+        """The column with the source's own id."""
+        return self.keys[-1]
+
+
+CUSTOMER_FIELDS = ("name", "email", "phone", "city")
 
-CUSTOMERS = Table(
+CUSTOMERS = Dimension(
     "dw_customers",
     {
         "source_system": "string",
         "customer_id": "bigint",
         "customer_key": "string",
-        "name": "string",
-        "email": "string",
-        "phone": "string",
-        "city": "string",
+        **dict.fromkeys(CUSTOMER_FIELDS, "string"),
         "updated_at": "timestamp_ntz",
     },
     keys=("source_system", "customer_id"),
-    partition_by=BY_SOURCE,
+    partition_by=BY_SOURCE | by_id_block("customer_id"),
+    surrogate_key="customer_key",
 )
 
-PRODUCTS = Table(
+PRODUCT_FIELDS = ("title", "brand", "category")
+
+PRODUCTS = Dimension(
     "dw_products",
     {
         "source_system": "string",
         "sku": "string",
         "product_key": "string",
-        "title": "string",
-        "brand": "string",
-        "category": "string",
+        **dict.fromkeys(PRODUCT_FIELDS, "string"),
     },
     keys=("source_system", "sku"),
     partition_by=BY_SOURCE,
+    surrogate_key="product_key",
 )
 
 FACTS = Table(
@@ -61,8 +79,6 @@ FACTS = Table(
     partition_by=BY_SOURCE | BY_ORDER_MONTH,
 )
 
-CUSTOMER_FIELDS = ("name", "email", "phone", "city")
-
 # The member of either dimension that facts point at when their lookup finds nothing. Its other
 # columns are null.
 UNKNOWN_SOURCE = "unknown"
@@ -75,11 +91,6 @@ UNKNOWN_MEMBER = {
 }
 
 
-def quarantine_for(source_table: Table, name: str) -> Table:
-    """A table for rejected rows: all their raw columns and the reason."""
-    return Table(name, {**source_table.columns, "reason": "string"})
-
-
 def partitions_of(*source_systems: str) -> Partitions:
     """The partitions of a shared table that hold these sources' rows."""
     return {(source_system,) for source_system in source_systems}
@@ -88,47 +99,3 @@ def partitions_of(*source_systems: str) -> Partitions:
 def from_source(rows: DataFrame, source_system: str) -> DataFrame:
     """One source's rows of a shared table."""
     return rows.where(F.col("source_system") == source_system)
-
-
-def replace_members(load: Load, dimension: Table, source_system: str, members: DataFrame) -> None:
-    """Make ``members`` one source's part of a dimension, and see to the unknown member."""
-    values = [UNKNOWN_MEMBER.get(name) for name in dimension.columns]
-    unknown = literal_table(members.sparkSession, dimension.columns, [values])
-    business_key = dimension.keys[-1]
-    others = from_source(load.read(dimension), UNKNOWN_SOURCE).where(
-        F.col(business_key) != UNKNOWN_MEMBER[business_key]
-    )
-    partitions = partitions_of(source_system, UNKNOWN_SOURCE)
-    load.replace(dimension, members.unionByName(unknown), partitions, kept=others)
-
-
-def with_customer_key(
-    load: Load, rows: DataFrame, source_system: str, keys_like: DataFrame | None = None
-) -> DataFrame:
-    """Look up customer_key by customer_id among one source's members; '-1' if there is none."""
-    members = from_source(load.read(CUSTOMERS), source_system)
-    return _with_key(rows, members, "customer_id", "customer_key", keys_like)
-
-
-def with_product_key(
-    load: Load, rows: DataFrame, source_system: str, keys_like: DataFrame | None = None
-) -> DataFrame:
-    """Look up product_key by sku among one source's members; '-1' if there is none."""
-    members = from_source(load.read(PRODUCTS), source_system)
-    return _with_key(rows, members, "sku", "product_key", keys_like)
-
-
-def with_dimension_keys(
-    load: Load, orders: DataFrame, source_system: str, keys_like: DataFrame
-) -> DataFrame:
-    """Look up both keys of orders. ``keys_like`` is as for ``lookup``."""
-    with_customer = with_customer_key(load, orders, source_system, keys_like)
-    return with_product_key(load, with_customer, source_system, keys_like)
-
-
-def _with_key(
-    rows: DataFrame, members: DataFrame, business_key: str, key: str, keys_like: DataFrame | None
-) -> DataFrame:
-    # One key per business key, so that a damaged dimension cannot multiply facts.
-    keys = members.groupBy(business_key).agg(F.min(key).alias(key))
-    return lookup(rows, keys, [business_key], keys_like=keys_like).withColumn(key, or_unknown(key))

@@ -1,4 +1,4 @@
-"""Naming partitions, so that rows and folders can be matched.
+"""How tables are partitioned, and naming partitions so that rows and folders can be matched.
 
 A partition is the tuple of its partition columns' values as text, such as
 ``("shop", "2024-03-01")``. A shorter tuple stands for all partitions that start with it.
@@ -17,11 +17,28 @@ Partitions = Collection[Partition]
 
 WHOLE_TABLE: Partitions = ((),)
 
+ID_BLOCK_BITS = 20
+ID_BLOCK_COUNT = 256
+
 # Spark's folder name for a null or empty partition value.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _SEPARATOR = "\x1f"
 
 
+def by_month(name: str, column: str) -> dict[str, str]:
+    """Partition by the month of a date or time, for rows that seldom change once they are old."""
+    return {name: f"trunc(CAST({column} AS date), 'month')"}
+
+
+def by_id_block(column: str) -> dict[str, str]:
+    """Partition by blocks of about a million neighbouring ids, dealt out to 256 partitions.
+
+    New ids fall into few partitions, and the number of partitions is bounded for any ids.
+    """
+    block = f"shiftright(coalesce({column}, 0), {ID_BLOCK_BITS})"
+    return {"id_block": f"pmod({block}, {ID_BLOCK_COUNT})"}
+
+
 def with_partition_columns(rows: DataFrame, table: Table) -> DataFrame:
     """Derive the table's partition columns."""
     return rows.withColumns({name: F.expr(sql) for name, sql in table.partition_by.items()})
@@ -29,8 +46,13 @@ def with_partition_columns(rows: DataFrame, table: Table) -> DataFrame:
 
 def partition_of_row(table: Table) -> Column:
     """The partition that a row of the table belongs in, as an array."""
-    values = [_as_text(F.expr(sql)) for sql in table.partition_by.values()]
-    return F.array(*values).cast("array<string>")
+    return F.array(*_values_as_text(table)).cast("array<string>")
+
+
+def partitions_of_rows(table: Table, rows: DataFrame) -> dict[Partition, int]:
+    """The partitions that ``rows`` belong in, each with its number of them."""
+    counts = rows.groupBy(partition_of_row(table)).count().collect()
+    return {tuple(partition): count for partition, count in counts}
 
 
 def partition_of_folder(folder: str) -> Partition:
@@ -47,7 +69,7 @@ def folder_is_in(folder: str, partitions: Partitions) -> bool:
 
 def row_is_in(table: Table, partitions: Partitions) -> Column:
     """Whether a row of the table belongs to one of the partitions."""
-    values = [_as_text(F.expr(sql)) for sql in table.partition_by.values()]
+    values = _values_as_text(table)
     condition = F.lit(False)
     for length in {len(partition) for partition in partitions}:
         names = [_SEPARATOR.join(partition) for partition in partitions if len(partition) == length]
@@ -55,5 +77,16 @@ def row_is_in(table: Table, partitions: Partitions) -> Column:
     return condition
 
 
-def _as_text(value: Column) -> Column:
-    return F.coalesce(value.cast("string"), F.lit(""))
+def rows_in(rows: DataFrame, table: Table, partitions: Partitions) -> DataFrame:
+    """The rows of some partitions, from files that are not laid out by partition."""
+    if () in partitions:
+        return rows
+    first_column = next(iter(table.partition_by), None)
+    if table.columns.get(first_column) == "string":
+        # Unlike the full condition, this part can be pushed down to the files.
+        rows = rows.where(F.col(first_column).isin({partition[0] for partition in partitions}))
+    return rows.where(row_is_in(table, partitions))
+
+
+def _values_as_text(table: Table) -> list[Column]:
+    return [F.expr(f"coalesce(string({sql}), '')") for sql in table.partition_by.values()]

@@ -11,25 +11,30 @@ is ever changed or removed, so earlier versions stay readable.
 """
 
 import uuid
+from collections import Counter
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from loadbay.files import Folder
 from loadbay.scratch import scratch_path
 from loadbay.sources.reader import read_table
 from loadbay.tables import Table, literal_table
 from loadbay.warehouse.control import ConcurrentLoadError, ControlTable, LoadRecord
-from loadbay.warehouse.files import Folder
 from loadbay.warehouse.partitions import (
     WHOLE_TABLE,
-    Partition,
     Partitions,
     folder_is_in,
     partition_of_folder,
     row_is_in,
+    rows_in,
     with_partition_columns,
 )
 
+# The new rows of one partition can go to this many tasks before adaptive execution splits further.
+WRITE_SALTS = 8
+
 
 class Warehouse:
     """The tables at one location.
@@ -55,11 +60,6 @@ class Warehouse:
         """Start the next load of a target."""
         return Load(self, target)
 
-    def rewritten_partitions(self, table: Table, old: int, new: int) -> set[Partition]:
-        """The partitions whose files differ between two versions of a table written here."""
-        before, after = (self.control.record(v).folders.get(table.name, []) for v in (old, new))
-        return {partition_of_folder(folder) for folder in set(before) ^ set(after)}
-
     def inherits(self, table: Table) -> bool:
         """Whether the existing warehouse has the table."""
         return self._inherited is not None and self._inherited.exists(f"{table.name}.parquet")
@@ -94,13 +94,18 @@ class Load:
 
     def __init__(self, warehouse: Warehouse, target: str):
         self.warehouse = warehouse
+        self.spark = warehouse.spark
         self.target = target
         self._start = warehouse.control.latest()
-        self.previous = warehouse.control.record(self._start.last_versions.get(target, 0))
+        self.previous = self.latest_of(target)
         self.batch_id = self.previous.batch_id + 1
         self.mark = self.previous.loaded_through
         self._written: dict[str, list[str]] = {}
 
+    def latest_of(self, target: str) -> LoadRecord:
+        """The latest record that any target had when this load began."""
+        return self.warehouse.control.record(self._start.last_versions.get(target, 0))
+
     def advance_mark(self, reached: datetime | None) -> None:
         """Move the mark forward. It never goes back, and an empty delta leaves it alone."""
         self.mark = max(filter(None, (self.mark, reached)), default=None)
@@ -113,7 +118,7 @@ class Load:
         """The table, or some of its partitions without listing the others."""
         folders = self._folders(table)
         if folders is None:
-            return self.warehouse.scan(table, None).where(row_is_in(table, partitions))
+            return rows_in(self.warehouse.scan(table, None), table, partitions)
         wanted = [folder for folder in folders if folder_is_in(folder, partitions)]
         return self.warehouse.scan(table, wanted)
 
@@ -131,17 +136,16 @@ class Load:
         partitions: Partitions = WHOLE_TABLE,
         kept: DataFrame | None = None,
     ) -> None:
-        """Make ``rows`` the content of a table, or of some of its partitions.
+        """Empty a table, or some of its partitions, and add ``rows``.
 
-        The files of other partitions are left as they are, and a partition that gets no rows
-        ends empty. ``kept`` are stored rows to write along; they come sorted into partitions
-        already and are not shuffled.
+        The files of other partitions are left as they are. ``kept`` are rows of the emptied
+        partitions to write along; they come sorted into partitions already and are not shuffled.
         """
         content = _clustered(rows, table)
         if kept is not None:
             content = content.unionByName(kept)
         folders = self._folders(table)
-        if folders is None:
+        if folders is None and self.exists(table):
             content = content.unionByName(self.read(table).where(~row_is_in(table, partitions)))
         untouched = [folder for folder in folders or [] if not folder_is_in(folder, partitions)]
         self._written[table.name] = untouched + self._write(table, content)
@@ -152,6 +156,18 @@ class Load:
             inherited = self.warehouse.inherits(table)
             self._written[table.name] = self._write(table, self.read(table)) if inherited else []
 
+    def compact(self, table: Table, small_bytes: int) -> int:
+        """Merge each partition's folders of under ``small_bytes``; returns how many it merged."""
+        folders = self._folders(table) or []
+        small = [folder for folder in folders if self.warehouse.folder.size(folder) < small_bytes]
+        per_partition = Counter(map(partition_of_folder, small))
+        merged = {folder for folder in small if per_partition[partition_of_folder(folder)] > 1}
+        if merged:
+            rows = with_partition_columns(self.warehouse.scan(table, sorted(merged)), table)
+            written = self._write(table, rows.hint("rebalance", *table.partition_by))
+            self._written[table.name] = [name for name in folders if name not in merged] + written
+        return len(merged)
+
     def publish(
         self,
         action: str = "load",
@@ -207,6 +223,13 @@ def trial_warehouse(spark: SparkSession, inherited: str | None = None) -> Wareho
     return Warehouse(spark, scratch_path(spark, "warehouse"), inherited)
 
 
+def read_stored(
+    spark: SparkSession, data_dir: str, table: Table, warehouse: Warehouse | None
+) -> DataFrame:
+    """A table of ``warehouse``, or without one, the table of that name in ``data_dir``."""
+    return warehouse.read(table) if warehouse else read_table(spark, data_dir, table)
+
+
 def _clustered(rows: DataFrame, table: Table) -> DataFrame:
     """The table's columns, arranged so that each partition gets few, well-sized files.
 
@@ -218,5 +241,6 @@ def _clustered(rows: DataFrame, table: Table) -> DataFrame:
         raise TypeError(f"Rows for {table.name} differ from its declared types: {wrong}")
     if not table.partition_by:
         return rows
-    partitioned = with_partition_columns(rows, table).hint("rebalance", *table.partition_by)
-    return partitioned.select(*table.columns)
+    salt = F.pmod(F.xxhash64(*(table.keys or table.columns)), WRITE_SALTS)
+    partitioned = with_partition_columns(rows, table).withColumn("_salt", salt)
+    return partitioned.hint("rebalance", *table.partition_by, "_salt").select(*table.columns)
