@@ -29,6 +29,17 @@ MIN_SCORE = 0.45
 # Words of two names count as the same if they begin alike, like 'state' and 'status'.
 STEM_LENGTH = 4
 
+# Words that column names commonly use for the same thing.
+SYNONYMS = {
+    "amount": ("sum", "total"),
+    "city": ("town",),
+    "customer": ("buyer", "client", "user"),
+    "id": ("key", "no", "number"),
+    "product": ("article", "item", "sku"),
+    "quantity": ("count", "qty"),
+    "updated": ("changed", "modified"),
+}
+
 _VIEWS = ("format", "token", "length")
 _SOURCE = ("source_table", "source_column")
 _TARGET = ("warehouse_table", "warehouse_column")
@@ -76,9 +87,10 @@ def propose_mapping(
 ) -> DataFrame:
     """One row per source column with the warehouse column it should feed, or nulls if none fits.
 
-    Two columns of two tables are paired if each is the other's best choice, and a source table
-    feeds the warehouse table in which its pairs score most. needs_cast tells that the types
-    differ. The choice is made on one row per pair of columns, whatever the tables' size.
+    Each warehouse column picks its best column of a source table, which keeps the best of those
+    that pick it. A source table feeds the warehouse table in which its pairs score most.
+    needs_cast tells that the types differ. The choice is made on one row per pair of columns,
+    whatever the tables' size.
     """
     # A column name means the same throughout the warehouse, so any table may show what it holds.
     namesakes = Window.partitionBy(*_SOURCE, "warehouse_column")
@@ -196,8 +208,13 @@ def _feature_counts(values: DataFrame) -> DataFrame:
 
 def _name_similarity() -> Column:
     """The share of the two column names' words that they have in common."""
+
+    def stem(word: Column) -> Column:
+        usual = [F.when(word.isin(*others), main) for main, others in SYNONYMS.items()]
+        return F.left(F.coalesce(*usual, word), F.lit(STEM_LENGTH))
+
     own, other = (
-        F.transform(F.split(F.lower(name), "_"), lambda word: F.left(word, F.lit(STEM_LENGTH)))
+        F.transform(F.split(F.lower(name), "_"), stem)
         for name in ("source_column", "warehouse_column")
     )
     return F.size(F.array_intersect(own, other)) / F.greatest(F.size(own), F.size(other))

@@ -51,11 +51,4 @@ def _keys(members: DataFrame, dimension: str, referring_column: str) -> DataFram
 
 def build_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wholesale system's order lines as facts."""
-    tables = (
-        wholesale.LINES,
-        wholesale.ORDERS,
-        wholesale.CUSTOMERS,
-        wholesale.PARTS,
-        wholesale.SUPPLIERS,
-    )
-    return line_facts(*(read_table(spark, data_dir, table) for table in tables))
+    return line_facts(*(read_table(spark, data_dir, table) for table in wholesale.TABLES))

@@ -50,6 +50,11 @@ def number_members(warehouse: Warehouse, members: DataFrame) -> LoadRecord:
     return load.publish(loaded_rows=added, stored_rows=last_number + added)
 
 
+def number_customers(warehouse: Warehouse) -> LoadRecord:
+    """Give running numbers to the members of the customer dimension that have none yet."""
+    return number_members(warehouse, warehouse.read(CUSTOMERS))
+
+
 def assign_sequential_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key map after three loads: existing customers, first-quarter buyers, all buyers."""
     existing = read_table(spark, data_dir, CUSTOMERS).where(F.col("source_system") != partner.NAME)

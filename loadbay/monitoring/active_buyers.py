@@ -41,11 +41,11 @@ def load_buyer_sketches(
     return load.publish()
 
 
-def buyer_counts(sketches: DataFrame) -> DataFrame:
+def count_active_buyers(warehouse: Warehouse) -> DataFrame:
     """Per month, the estimated month_buyers and the buyers_to_date of all months so far."""
     # The window has one row per month, however many buyers there are.
     so_far = F.hll_union_agg("buyers").over(Window.orderBy("change_month"))
-    return sketches.select(
+    return warehouse.read(BUYER_SKETCHES).select(
         "change_month",
         F.hll_sketch_estimate("buyers").alias("month_buyers"),
         F.hll_sketch_estimate(so_far).alias("buyers_to_date"),
@@ -57,4 +57,4 @@ def approx_refresh_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = trial_warehouse(spark)
     for until in CATCH_UP_RUNS:
         load_buyer_sketches(data_dir, warehouse, until)
-    return buyer_counts(warehouse.read(BUYER_SKETCHES))
+    return count_active_buyers(warehouse)

@@ -5,7 +5,6 @@ ties nor the article code that a late listing is found by. So the logs are appli
 own current tables, and the star schema follows those. It thereby follows their repairs too.
 """
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,14 +18,7 @@ from loadbay.sources import partner
 from loadbay.sources.reader import read_all_checked
 from loadbay.warehouse import LoadRecord, Warehouse, trial_warehouse
 from loadbay.warehouse.merge import Applied, apply_changes, is_different
-from loadbay.warehouse.model import (
-    CUSTOMER_FIELDS,
-    CUSTOMERS,
-    FACTS,
-    PRODUCT_FIELDS,
-    PRODUCTS,
-    Dimension,
-)
+from loadbay.warehouse.model import CUSTOMER_FIELDS, CUSTOMERS, FACTS, PRODUCT_FIELDS, PRODUCTS
 from loadbay.warehouse.star import SourcePart
 
 STAR_TARGET = "partner_star"
@@ -37,9 +29,10 @@ def run_partner_load(
 ) -> list[LoadRecord]:
     """Bring the partner's members and facts up to date with what it has exported since.
 
-    Facts whose buyer or article arrives later get their keys then, so the result is that of
-    onboarding the whole history at once. Each of the three steps goes on from its own record, and
-    a run that stops is simply started again.
+    The first run writes the partner's whole part of the star schema, later ones only what has
+    changed. Facts whose buyer or article arrives late get their keys then, so the result is that
+    of onboarding the whole history at once. Each of the three steps goes on from its own record,
+    and a run that stops is simply started again.
     """
     _, _, products, categories = read_all_checked(warehouse.spark, source, partner.TABLES)
     records = run_together(
@@ -52,26 +45,31 @@ def run_partner_load(
 
 def _refresh_star(warehouse: Warehouse, products: DataFrame) -> LoadRecord:
     load = warehouse.begin(STAR_TARGET)
-    part = SourcePart(load, partner.NAME)
+    write = _write_changes if load.previous.version else _write_all
     customers = partner.customer_members(load.read(CURRENT_BUYERS))
-    run_together(
-        load.spark,
-        lambda: _refresh_members(part, CUSTOMERS, customers, [*CUSTOMER_FIELDS, "updated_at"]),
-        lambda: _refresh_members(part, PRODUCTS, products, PRODUCT_FIELDS),
-    )
-    applied = _refresh_facts(part, after_run=load.previous.details.get("orders_run", 0))
+    counts = write(SourcePart(load, partner.NAME), customers, products)
     orders_run = load.latest_of(CURRENT_ORDERS.name)
     load.advance_mark(orders_run.loaded_through)
-    return load.publish(orders_run=orders_run.batch_id, **applied.counts)
+    return load.publish(orders_run=orders_run.batch_id, **counts)
+
+
+def _write_all(part: SourcePart, customers: DataFrame, products: DataFrame) -> dict[str, int]:
+    run_together(
+        part.load.spark,
+        lambda: part.replace_members(CUSTOMERS, customers),
+        lambda: part.replace_members(PRODUCTS, products),
+    )
+    part.replace_facts(part.load.read(CURRENT_ORDERS))
+    return {"loaded_rows": part.read(FACTS).count()}
 
 
-def _refresh_members(
-    part: SourcePart, dimension: Dimension, members: DataFrame, compared: Sequence[str]
-) -> None:
-    if part.read(dimension).isEmpty():
-        part.replace_members(dimension, members)
-    else:
-        part.upsert_members(dimension, members, compared)
+def _write_changes(part: SourcePart, customers: DataFrame, products: DataFrame) -> dict[str, int]:
+    run_together(
+        part.load.spark,
+        lambda: part.upsert_members(CUSTOMERS, customers, [*CUSTOMER_FIELDS, "updated_at"]),
+        lambda: part.upsert_members(PRODUCTS, products, PRODUCT_FIELDS),
+    )
+    return _refresh_facts(part, after_run=part.load.previous.details["orders_run"]).counts
 
 
 def _refresh_facts(part: SourcePart, after_run: int) -> Applied:

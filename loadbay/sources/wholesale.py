@@ -19,3 +19,5 @@ ORDERS = Table(
 CUSTOMERS = Table("customer", {"c_custkey": "bigint"})
 PARTS = Table("part", {"p_partkey": "bigint"})
 SUPPLIERS = Table("supplier", {"s_suppkey": "bigint"})
+
+TABLES = (LINES, ORDERS, CUSTOMERS, PARTS, SUPPLIERS)

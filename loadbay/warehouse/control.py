@@ -26,6 +26,7 @@ CONTROL = Table(
         "details": "map<string,bigint>",
         "written_tables": "array<string>",
         "recorded_at": "timestamp_ntz",
+        "folders": "map<string,array<string>>",
     },
 )
 
@@ -66,6 +67,12 @@ class LoadRecord:
     folders: dict[str, list[str]] = field(default_factory=dict, repr=False)
     last_versions: dict[str, int] = field(default_factory=dict, repr=False)
 
+    def __str__(self) -> str:
+        counts = {"loaded_rows": self.loaded_rows, "stored_rows": self.stored_rows, **self.details}
+        figures = {"run": self.batch_id, "mark": self.loaded_through, **counts}
+        known = ", ".join(f"{name} {value}" for name, value in figures.items() if value is not None)
+        return f"Version {self.version}, {self.action} of {self.target}: {known}"
+
 
 class ControlTable:
     """Reads and adds the records of one warehouse."""
