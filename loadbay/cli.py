@@ -1,6 +1,7 @@
 """The command line: one command per job or report, with its function's parameters as options."""
 
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
@@ -177,16 +178,16 @@ _OPTIONS = {
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Its working data is removed when it ends."""
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("loadbay").setLevel(logging.INFO)
     spark = build_session()
     with temporary_work(spark):
         result = options.command(**_parameters(spark, options))
         if isinstance(result, StreamingQuery):
             result.awaitTermination()
-        elif not isinstance(result, DataFrame):
-            print(*(result if isinstance(result, list) else [result]), sep="\n")
-        elif options.output:
+        elif isinstance(result, DataFrame) and options.output:
             result.write.parquet(options.output)
-        else:
+        elif isinstance(result, DataFrame):
             result.show(options.rows, truncate=False)
 
 

@@ -2,15 +2,20 @@
 
 The mark of a log is on the time of arrival, not on the time of the change: an entry that arrives
 weeks late is still past that mark, so no look-back is needed.
+
+Spark cannot skip parts of a Parquet table by a ``timestamp_ntz`` column. So a first scan of just
+the times and ids finds out where the wanted rows lie, in terms that it can skip by: their range of
+ids, and when their files were written. The scans of all other columns then pass over the rest.
 """
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadbay.functions import ColumnOrName
 from loadbay.functions.times import moment
-from loadbay.operators.changes import high_water_mark, since_mark
+from loadbay.operators.changes import since_mark
 from loadbay.operators.groups import without_copies
 from loadbay.sources.reader import read_checked
 from loadbay.tables import Log, Table
@@ -29,8 +34,10 @@ def take_arrivals(load: Load, source: str, log: Log, until: datetime | None) ->
     rows = since_mark(read_checked(load.spark, source, log), log.arrival, load.mark)
     if until is not None:
         rows = rows.where(F.col(log.arrival) < moment(until))
-    load.advance_mark(high_water_mark(rows, log.arrival))
-    return rows
+    written = F.unix_micros("_metadata.file_modification_time")
+    times, ids, files = rows.agg(*map(_extremes, (log.arrival, log.row_id, written))).first()
+    load.advance_mark(times.greatest)
+    return rows.where(F.col(log.row_id).between(*ids) & written.between(*files))
 
 
 def append_unseen(load: Load, log: Log, table: Table, arrivals: DataFrame) -> DataFrame:
@@ -46,7 +53,12 @@ def append_unseen(load: Load, log: Log, table: Table, arrivals: DataFrame) -> Da
 def possible_copies(stored: DataFrame, log: Log, entries: DataFrame) -> DataFrame:
     """The stored rows that ``entries``, which may come in any order, could be repeats of.
 
-    A repeat carries the time of its first arrival, so the scan can skip the files of other times.
+    A repeat carries the id and the time of its first arrival.
     """
-    first, last = entries.agg(F.min(log.arrival), F.max(log.arrival)).first()
-    return stored.where(F.col(log.arrival).between(moment(first), moment(last)))
+    times, ids = entries.agg(_extremes(log.arrival), _extremes(log.row_id)).first()
+    same_period = F.col(log.arrival).between(*map(moment, times))
+    return stored.where(same_period & F.col(log.row_id).between(*ids))
+
+
+def _extremes(value: ColumnOrName) -> Column:
+    return F.struct(F.min(value).alias("least"), F.max(value).alias("greatest"))

@@ -8,6 +8,7 @@ integer columns is the customer.
 
 from collections import defaultdict
 from collections.abc import Mapping
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from loadbay.functions.text import fold
 from loadbay.operators.groups import first_per_group
 from loadbay.operators.lookup import lookup
 from loadbay.operators.reshape import stack
+from loadbay.parallel import run_together
 from loadbay.scratch import materialize
 from loadbay.sources import partner
 from loadbay.sources.reader import read_table
@@ -43,43 +45,7 @@ SYNONYMS = {
 _VIEWS = ("format", "token", "length")
 _SOURCE = ("source_table", "source_column")
 _TARGET = ("warehouse_table", "warehouse_column")
-
-
-def content_similarities(
-    source: Mapping[str, DataFrame], warehouse: Mapping[str, DataFrame]
-) -> DataFrame:
-    """Compare all values of every source column with those of every warehouse column.
-
-    Columns meet only on the features they share, at most once per pair and feature, so no group
-    is larger than the two schemas.
-
-    Returns:
-        source_table, source_column, warehouse_table, warehouse_column and content_similarity, for
-        the pairs that have anything in common.
-    """
-    sides = {"source": source, "warehouse": warehouse}
-    counts = materialize(_feature_counts(_value_counts(sides)))
-    distribution = ["side", "table_name", "column_name", "view"]
-    # One total per column and view.
-    totals = counts.groupBy(distribution).agg(F.sum("count").alias("total"))
-    shares = counts.join(F.broadcast(totals), distribution)
-
-    def shares_of(side: str) -> DataFrame:
-        return shares.where(F.col("side") == side).selectExpr(
-            "view",
-            "feature",
-            f"table_name AS {side}_table",
-            f"column_name AS {side}_column",
-            f"count / total AS {side}_share",
-        )
-
-    overlap = F.sum(F.sqrt(F.col("source_share") * F.col("warehouse_share"))) / len(_VIEWS)
-    return (
-        shares_of("source")
-        .join(shares_of("warehouse"), ["view", "feature"])
-        .groupBy(*_SOURCE, *_TARGET)
-        .agg(F.round(overlap, 4).alias("content_similarity"))
-    )
+_SCORES = ("score", "content_similarity", "name_similarity")
 
 
 def propose_mapping(
@@ -92,12 +58,18 @@ def propose_mapping(
     needs_cast tells that the types differ. The choice is made on one row per pair of columns,
     whatever the tables' size.
     """
+    spark = next(iter(source.values())).sparkSession
+    source_columns = _listed_columns(spark, source, "source")
+    similarities = (
+        _content_similarities(spark, source, warehouse)
+        .join(source_columns, "source_no")
+        .join(_listed_columns(spark, warehouse, "warehouse"), "warehouse_no")
+    )
     # A column name means the same throughout the warehouse, so any table may show what it holds.
     namesakes = Window.partitionBy(*_SOURCE, "warehouse_column")
     score = (1 - NAME_WEIGHT) * F.col("content_similarity") + NAME_WEIGHT * F.col("name_similarity")
     pairs = (
-        content_similarities(source, warehouse)
-        .repartition("source_table")
+        similarities.repartition("source_table")
         .withColumn("content_similarity", F.max("content_similarity").over(namesakes))
         .withColumn("name_similarity", F.round(_name_similarity(), 4))
         .withColumn("score", F.round(score, 4))
@@ -112,14 +84,9 @@ def propose_mapping(
         pairs.withColumn("fit", F.round(F.sum("score").over(Window.partitionBy(*tables)), 4))
         .withColumn("best_table", best_table.over(Window.partitionBy("source_table")))
         .where("warehouse_table = best_table")
+        .selectExpr("source_no", *_TARGET, *_SCORES, "source_type != warehouse_type AS needs_cast")
     )
-    return (
-        _column_types(source, "source")
-        .join(chosen, list(_SOURCE), "left")
-        .join(_column_types(warehouse, "warehouse"), list(_TARGET), "left")
-        .withColumn("needs_cast", F.expr("source_type != warehouse_type"))
-        .select(*_SOURCE, *_TARGET, "score", "content_similarity", "name_similarity", "needs_cast")
-    )
+    return source_columns.join(chosen, "source_no", "left").drop("source_no", "source_type")
 
 
 def suggest_column_mapping(
@@ -145,36 +112,58 @@ def suggest_column_mapping(
     return propose_mapping(source, targets)
 
 
-def _value_counts(sides: Mapping[str, Mapping[str, DataFrame]]) -> DataFrame:
-    """How often each column holds each value: side, table_name, column_name, value and count.
+def _content_similarities(
+    spark: SparkSession, source: Mapping[str, DataFrame], warehouse: Mapping[str, DataFrame]
+) -> DataFrame:
+    """source_no, warehouse_no and content_similarity of the columns with anything in common.
+
+    Columns meet only on the features they share, at most once per pair and feature, so no group
+    is larger than the two schemas.
+    """
+    new, known = run_together(
+        spark,
+        lambda: _feature_shares(source, "source"),
+        lambda: _feature_shares(warehouse, "warehouse"),
+    )
+    overlap = F.sum(F.sqrt(F.col("source_share") * F.col("warehouse_share"))) / len(_VIEWS)
+    return (
+        new.join(known, ["view", "feature"])
+        .groupBy("source_no", "warehouse_no")
+        .agg(F.round(overlap, 4).alias("content_similarity"))
+    )
+
+
+def _feature_shares(tables: Mapping[str, DataFrame], side: str) -> DataFrame:
+    """The share that each feature has in each view of each column."""
+    counts = materialize(_feature_counts(_value_counts(tables)))
+    # One total per column and view.
+    totals = counts.groupBy("column_no", "view").agg(F.sum("count").alias("total"))
+    return counts.join(F.broadcast(totals), ["column_no", "view"]).selectExpr(
+        "view", "feature", f"column_no AS {side}_no", f"count / total AS {side}_share"
+    )
+
+
+def _value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """column_no, value (as text) and count.
 
-    Numbers and times are coarsened and counted in their own types, so that only the few different
-    ones have to be turned into text.
+    Values are counted in their own types, so that only the different ones are turned into text.
     """
-    cells = stack(
-        _typed_cells(rows).withColumns({"side": F.lit(side), "table_name": F.lit(name)})
-        for side, tables in sides.items()
-        for name, rows in tables.items()
+    numbers = count()
+    cells_by_type = defaultdict(list)
+    for rows in tables.values():
+        values_by_type = defaultdict(list)
+        for name, data_type in rows.dtypes:
+            values_by_type[data_type] += [F.lit(next(numbers)), _coarsened(F.col(name), data_type)]
+        for data_type, numbered in values_by_type.items():
+            cells = F.stack(F.lit(len(numbered) // 2), *numbered).alias("column_no", "value")
+            cells_by_type[data_type].append(rows.select(cells))
+    return stack(
+        stack(cells)
+        .groupBy("column_no", "value")
+        .count()
+        .withColumn("value", fold(F.col("value").cast("string")))
+        for cells in cells_by_type.values()
     )
-    place = ["side", "table_name", "column_name"]
-    as_text = [F.col(slot).cast("string") for slot in cells.columns if slot not in place]
-    counts = cells.groupBy(*cells.columns).count()
-    return counts.select(*place, fold(F.coalesce(*as_text)).alias("value"), "count")
-
-
-def _typed_cells(rows: DataFrame) -> DataFrame:
-    """One row per cell: column_name, and the value in the one column that is named for its type."""
-    slots = defaultdict(dict)
-    for name, data_type in rows.dtypes:
-        slots[data_type][name] = _coarsened(F.col(name), data_type)
-    cells = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            *(own.get(name, F.lit(None)).cast(slot).alias(slot) for slot, own in slots.items()),
-        )
-        for name in rows.columns
-    ]
-    return rows.select(F.inline(F.array(*cells)))
 
 
 def _coarsened(value: Column, data_type: str) -> Column:
@@ -195,13 +184,11 @@ def _feature_counts(values: DataFrame) -> DataFrame:
         "token": F.regexp_extract_all("value", F.lit(r"[\p{L}\p{M}]+|[0-9]+"), 0),
         "length": F.array(F.length("value").cast("string")),
     }
-    present = {view: F.when(F.isnotnull("value"), found) for view, found in features.items()}
-    place = ["side", "table_name", "column_name"]
     return (
-        values.withColumns(present)
-        .unpivot([*place, "count"], list(_VIEWS), "view", "features")
+        values.withColumns(features)
+        .unpivot(["column_no", "count"], list(_VIEWS), "view", "features")
         .withColumn("feature", F.explode("features"))
-        .groupBy(*place, "view", F.xxhash64("feature").alias("feature"))
+        .groupBy("column_no", "view", F.xxhash64("feature").alias("feature"))
         .agg(F.sum("count").alias("count"))
     )
 
@@ -220,8 +207,9 @@ def _name_similarity() -> Column:
     return F.size(F.array_intersect(own, other)) / F.greatest(F.size(own), F.size(other))
 
 
-def _column_types(tables: Mapping[str, DataFrame], side: str) -> DataFrame:
-    spark = next(iter(tables.values())).sparkSession
-    columns = {f"{side}_{part}": "string" for part in ("table", "column", "type")}
-    types = [(name, *column) for name, rows in tables.items() for column in rows.dtypes]
-    return literal_table(spark, columns, types)
+def _listed_columns(spark: SparkSession, tables: Mapping[str, DataFrame], side: str) -> DataFrame:
+    """Each column's number, counted through all tables, with its table, name and type."""
+    names = {f"{side}_{part}": "string" for part in ("table", "column", "type")}
+    columns = [(table, *column) for table, rows in tables.items() for column in rows.dtypes]
+    numbered = [(number, *column) for number, column in enumerate(columns)]
+    return literal_table(spark, {f"{side}_no": "int", **names}, numbered)

@@ -16,27 +16,38 @@ from loadbay.sources.reader import read_table
 from loadbay.warehouse import Warehouse, read_stored
 from loadbay.warehouse.model import PRODUCTS
 
+PRODUCTS_PER_PORTION = 1_000
+
 
 def match_by_title(
     listings: DataFrame, products: DataFrame, threshold: Fraction = Fraction(3, 4)
 ) -> DataFrame:
     """All pairs (listing_id, product_key) whose titles share ``threshold`` of their words or more.
 
-    Titles with the same words are matched once and expanded to their rows afterwards. Both
-    expansions are skew-safe on the side of the rows, where one title can have very many.
+    Titles with the same words are matched once and expanded to their rows afterwards. A title
+    can have very many rows on either side, so its products are dealt into portions for that.
     """
     new, known = run_together(
         listings.sparkSession,
         lambda: materialize(_title_words(listings, "listing_id")),
         lambda: materialize(_title_words(products, "product_key")),
     )
+    portions = F.ceil(F.count("*") / PRODUCTS_PER_PORTION).alias("portions")
+    known_titles = known.groupBy("words").agg(portions)
+    similar = similar_sets(new.select("words").distinct(), known_titles.select("words"), threshold)
     titles = materialize(
-        similar_sets(new.select("words").distinct(), known.select("words").distinct(), threshold)
+        lookup(materialize(similar), known_titles.toDF("right_words", "portions"), ["right_words"])
     )
+    offered = lookup(
+        known.toDF("product_key", "right_words"),
+        titles.select("right_words", "portions").distinct(),
+        ["right_words"],
+        "inner",
+    ).withColumn("portion", F.pmod(F.xxhash64("product_key"), "portions"))
     matched = lookup(new.toDF("listing_id", "left_words"), titles, ["left_words"], "inner")
-    return lookup(
-        matched, known.toDF("product_key", "right_words"), ["right_words"], "inner"
-    ).select("listing_id", "product_key", "similarity")
+    wanted = matched.withColumn("portion", F.expr("explode(sequence(0, portions - 1))"))
+    pairs = lookup(wanted.drop("portions"), offered, ["right_words", "portion"], "inner")
+    return pairs.select("listing_id", "product_key", "similarity")
 
 
 def match_products_by_title(

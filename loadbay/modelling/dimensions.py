@@ -11,6 +11,7 @@ from loadbay.operators.graph import ancestors
 from loadbay.operators.groups import most_frequent
 from loadbay.operators.lookup import lookup
 from loadbay.operators.reshape import stack
+from loadbay.operators.sizing import with_known_size
 from loadbay.sources import partner
 from loadbay.sources.reader import read_table
 from loadbay.tables import literal_table
@@ -62,7 +63,8 @@ def build_dimension(
 def inferred_members(orders: DataFrame, buyers: DataFrame) -> DataFrame:
     """The buyers who needed a placeholder member, because an order arrived before their record.
 
-    The key depends on the id alone, so facts need no update when the record comes.
+    The key depends on the id alone, so facts need no update when the record comes. These buyers
+    are found from each one's first export on either side; only their changes are then counted.
 
     Returns:
         buyer_id, customer_key, inferred_at, completed_at (null while the record is missing),
@@ -73,14 +75,17 @@ def inferred_members(orders: DataFrame, buyers: DataFrame) -> DataFrame:
         F.max_by("full_name", F.struct(*partner.CHANGE_ORDER)).alias("full_name"),
     )
     changes = orders.where(F.isnotnull("buyer_id")).select("buyer_id", "change_id", "exported_at")
+    inferred = with_known_size(
+        changes.groupBy("buyer_id")
+        .agg(F.min("exported_at").alias("inferred_at"))
+        .join(records, "buyer_id", "left")
+        .where("completed_at IS NULL OR inferred_at < completed_at")
+    )
     return (
-        lookup(changes, records, ["buyer_id"])
+        lookup(changes, inferred, ["buyer_id"], "inner")
         .where("completed_at IS NULL OR exported_at < completed_at")
-        .groupBy("buyer_id", "completed_at", "full_name")
-        .agg(
-            F.min("exported_at").alias("inferred_at"),
-            F.count_distinct("change_id").alias("early_changes"),
-        )
+        .groupBy(*inferred.columns)
+        .agg(F.count_distinct("change_id").alias("early_changes"))
         .select(
             "buyer_id",
             member_key(partner.NAME, "buyer_id").alias("customer_key"),

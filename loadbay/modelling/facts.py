@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.keys import member_key, or_unknown
 from loadbay.operators.lookup import lookup
+from loadbay.operators.member_keys import with_member_key
 from loadbay.sources import wholesale
 from loadbay.sources.reader import read_table
 
@@ -24,22 +25,29 @@ def line_facts(
     customer is looked up per order, before orders meet their many lines.
     """
     date_key = F.expr("year(o_orderdate) * 10000 + month(o_orderdate) * 100 + day(o_orderdate)")
-    headers = lookup(orders, _keys(customers, "customer", "o_custkey"), ["o_custkey"]).select(
+    headers = with_member_key(orders, _keys(customers, "customer", "o_custkey"), "customer").select(
         F.col("o_orderkey").alias("l_orderkey"), "customer_key", date_key.alias("date_key")
     )
     facts = lookup(lines, headers, ["l_orderkey"])
-    facts = lookup(facts, _keys(parts, "part", "l_partkey"), ["l_partkey"], keys_like=lines)
-    facts = lookup(facts, _keys(suppliers, "supplier", "l_suppkey"), ["l_suppkey"], keys_like=lines)
+    facts = with_member_key(facts, _keys(parts, "part", "l_partkey"), "part", lines)
+    facts = with_member_key(facts, _keys(suppliers, "supplier", "l_suppkey"), "supplier", lines)
     return facts.select(
         "l_orderkey",
         "l_linenumber",
-        *(or_unknown(key).alias(key) for key in ("customer_key", "part_key", "supplier_key")),
+        or_unknown("customer_key").alias("customer_key"),
+        "part_key",
+        "supplier_key",
         F.coalesce("date_key", F.lit(UNKNOWN_DATE_KEY)).alias("date_key"),
         "l_quantity",
         "l_extendedprice",
     )
 
 
+def build_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wholesale system's order lines as facts."""
+    return line_facts(*(read_table(spark, data_dir, table) for table in wholesale.TABLES))
+
+
 def _keys(members: DataFrame, dimension: str, referring_column: str) -> DataFrame:
     """The ids in the first column of ``members``, named as the facts name them, with their keys."""
     business_key = members.columns[0]
@@ -47,8 +55,3 @@ def _keys(members: DataFrame, dimension: str, referring_column: str) -> DataFram
         F.col(business_key).alias(referring_column),
         member_key(dimension, business_key).alias(f"{dimension}_key"),
     )
-
-
-def build_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wholesale system's order lines as facts."""
-    return line_facts(*(read_table(spark, data_dir, table) for table in wholesale.TABLES))

@@ -22,7 +22,7 @@ def since_mark(
     """The rows at or after the mark minus ``lookback``; all rows if there is no mark.
 
     The mark's own instant is included because more rows can have been written at it since. The
-    bound is a constant, so the scan can skip older files.
+    bound is a constant, so older rows are dropped at the scan, before any shuffle.
     """
     return rows if mark is None else rows.where(F.col(time) >= moment(mark - lookback))
 

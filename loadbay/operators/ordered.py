@@ -97,14 +97,21 @@ class SlicedWindow:
         self._large_groups = {group for group in hits if hits[group] >= MIN_CUTS_PER_GROUP}
         self._cuts = [json.loads(point) for group, point in points if group in self._large_groups]
 
-    def apply(self, rows: DataFrame, **functions: Running) -> DataFrame:
-        """Add one column for each of ``functions``. The rows of large groups are read twice."""
-        sliced = with_bucket(rows, "_slice", self._position, self._cuts)
+    def apply(
+        self, rows: DataFrame, summarised: DataFrame | None = None, /, **functions: Running
+    ) -> DataFrame:
+        """Add one column for each of ``functions``.
+
+        The rows of large groups are read a second time for the summaries. ``summarised`` can name
+        rows that are cheaper to read and give the same summaries.
+        """
+        sliced = self._sliced(rows)
         parts = [*self._keys, "_slice"] if self._cuts else self._keys
         window = Window.partitionBy(*parts).orderBy(*self._order_by)
         result = sliced.withColumns({name: f.within(window) for name, f in functions.items()})
         if self._cuts:
-            across = F.broadcast(self._across_slices(sliced, functions))
+            for_summaries = sliced if summarised is None else self._sliced(summarised)
+            across = F.broadcast(self._across_slices(for_summaries, functions))
             result = result.join(across, F.struct(*parts) == F.col("_part"), "left").withColumns(
                 {
                     name: function.combine(F.col(name), F.col(f"_across.{name}"))
@@ -113,6 +120,9 @@ class SlicedWindow:
             )
         return result.select(*rows.columns, *functions)
 
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        return with_bucket(rows, "_slice", self._position, self._cuts)
+
     def _across_slices(self, sliced: DataFrame, functions: dict[str, Running]) -> DataFrame:
         order = F.struct(*self._order_by)
         window = Window.partitionBy(*self._keys).orderBy("_slice")

@@ -35,7 +35,7 @@ def join_as_of(
     timeline = stack([events.withColumn("_is_event", F.lit(True)), records])
     window = SlicedWindow(timeline, keys, [time, "_is_event", tie_break])
     return (
-        window.apply(timeline.distinct(), **{name: previous("_record")})
+        window.apply(timeline.distinct(), timeline, **{name: previous("_record")})
         .where("_is_event")
         .select(*events.columns, name)
     )

@@ -63,7 +63,7 @@ def load_app_orders(source: str, warehouse: Warehouse, until: datetime | None =
 def _restate_orders(load: Load, accepted: DataFrame) -> None:
     # Messages rank by their time of receipt, so none of these is older than a stored one.
     orders = accepted.select("order_ref").distinct()
-    lines = SourcePart(load, shop.NAME).with_key(app.current_lines(accepted), PRODUCTS)
+    lines = SourcePart(load, shop.NAME).with_key(materialize(app.current_lines(accepted)), PRODUCTS)
     outdated = within_groups(load.read(ORDER_LINES), orders)
     replace_groups(load, ORDER_LINES, orders, lines, partitions_of_rows(ORDER_LINES, outdated))
 

@@ -40,7 +40,7 @@ def onboard_partner(source: str, warehouse: Warehouse) -> LoadRecord:
         lambda: load.replace(ORDER_QUARANTINE, rejected),
         lambda: load.advance_mark(high_water_mark(orders, partner.ORDERS.arrival)),
     )
-    part.replace_facts(partner.current_orders(accepted), keys_like=partner.conform_orders(orders))
+    part.replace_facts(partner.current_orders(accepted), ids_from=partner.conform_orders(orders))
     fact_count = part.read(FACTS).count()
     return load.publish(loaded_rows=fact_count, stored_rows=fact_count)
 

@@ -55,11 +55,17 @@ def load_outlet_files(source: str, warehouse: Warehouse) -> LoadRecord:
     """Load the outlets' files that are not yet on record, from their table of lines."""
     lines = read_checked(warehouse.spark, source, outlets.FILES)
     load = warehouse.begin(RECEIPTS.name)
+    if load.exists(LOADED_FILES):
+        # New files have neighbouring names, and their range lets the scans skip most older ones.
+        names = lines.select("file_name").distinct()
+        unseen = names.join(load.read(LOADED_FILES), "file_name", "left_anti")
+        first, last = unseen.agg(F.min("file_name"), F.max("file_name")).first()
+        lines = lines.where(F.col("file_name").between(first, last))
     return load.publish(**apply_outlet_lines(load, lines))
 
 
 def apply_outlet_lines(load: Load, lines: DataFrame) -> dict[str, int]:
-    """Load the whole files in ``lines`` that are not on record; a receipt keeps its last valid line.
+    """Load the files in ``lines`` that are not on record; a receipt keeps its last valid line.
 
     Invalid lines, and all lines of a file whose header is refused, go to the quarantine. The
     list of files, the quarantine and the receipts are published together.
@@ -84,7 +90,7 @@ def apply_outlet_lines(load: Load, lines: DataFrame) -> dict[str, int]:
 def _apply_receipts(load: Load, accepted: DataFrame) -> Applied:
     receipts = latest_per_key(accepted, RECEIPTS.keys, _POSITION)
     newer = with_stored(load, RECEIPTS, receipts, _POSITION).where(is_newer(*_POSITION))
-    keyed = SourcePart(load, shop.NAME).with_key(newer, PRODUCTS, keys_like=accepted)
+    keyed = SourcePart(load, shop.NAME).with_key(newer, PRODUCTS, ids_from=accepted)
     return apply_changes(load, RECEIPTS, keyed)
 
 

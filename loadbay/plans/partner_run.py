@@ -11,13 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions.keys import UNKNOWN_KEY
+from loadbay.operators.reshape import stack
+from loadbay.operators.sizing import with_known_size
 from loadbay.parallel import run_together
 from loadbay.plans.partner_buyers import CURRENT_BUYERS, load_partner_buyers
 from loadbay.plans.partner_orders import CURRENT_ORDERS, load_partner_orders
+from loadbay.scratch import materialize
 from loadbay.sources import partner
 from loadbay.sources.reader import read_all_checked
 from loadbay.warehouse import LoadRecord, Warehouse, trial_warehouse
-from loadbay.warehouse.merge import Applied, apply_changes, is_different
+from loadbay.warehouse.merge import Applied, apply_changes, as_stored
 from loadbay.warehouse.model import CUSTOMER_FIELDS, CUSTOMERS, FACTS, PRODUCT_FIELDS, PRODUCTS
 from loadbay.warehouse.star import SourcePart
 
@@ -75,17 +78,21 @@ def _write_changes(part: SourcePart, customers: DataFrame, products: DataFrame)
 def _refresh_facts(part: SourcePart, after_run: int) -> Applied:
     """Write the orders changed after a run of the order log, and those that now find a member."""
     orders = part.load.read(CURRENT_ORDERS)
-    changed = F.col("last_run") > after_run
-    waiting = part.read(FACTS).where(
-        (F.col("customer_key") == UNKNOWN_KEY) & F.isnotnull("customer_id")
-        | (F.col("product_key") == UNKNOWN_KEY)
+    is_changed = F.col("last_run") > after_run
+    changed = part.with_stored(FACTS, orders.where(is_changed), [])
+
+    keys = F.struct("customer_key", "product_key")
+    lacks_buyer = (F.col("customer_key") == UNKNOWN_KEY) & F.isnotnull("customer_id")
+    waiting = with_known_size(
+        as_stored(part.read(FACTS), FACTS)
+        .where(lacks_buyer | (F.col("product_key") == UNKNOWN_KEY))
+        .select("order_id", "stored", keys.alias("held_keys"))
     )
-    due = orders.where(changed).unionByName(
-        orders.where(~changed).join(waiting, "order_id", "left_semi")
-    )
-    values = [name for name in FACTS.columns if name not in FACTS.keys]
-    paired = part.with_stored(FACTS, part.with_keys(due, keys_like=orders), values)
-    return apply_changes(part.load, FACTS, paired.where(is_different(*values)))
+    retried = orders.where(~is_changed).join(waiting, "order_id")
+
+    due = materialize(stack([changed, retried])).withColumn("source_system", F.lit(partner.NAME))
+    facts = part.with_keys(due).where(~keys.eqNullSafe(F.col("held_keys")))
+    return apply_changes(part.load, FACTS, facts)
 
 
 def load_new_source_incrementally(

@@ -17,6 +17,7 @@ from loadbay.plans.monthly_totals import (
 from loadbay.sources import shop
 from loadbay.sources.reader import read_checked
 from loadbay.warehouse import Load, LoadRecord, Warehouse, trial_warehouse
+from loadbay.warehouse.maintenance import adopt_table
 from loadbay.warehouse.merge import Applied, apply_changes, is_newer
 from loadbay.warehouse.model import FACTS
 from loadbay.warehouse.partitions import row_is_in
@@ -63,7 +64,7 @@ def apply_shop_orders(load: Load, orders: DataFrame, due: Column | None = None)
     held = ("customer_id", "order_date") if due is None else shop.ORDER_VALUES
     paired = part.with_stored(FACTS, shop.current_orders(orders), [*held, "updated_at"])
     changes = paired.where(is_newer("updated_at") if due is None else due)
-    applied = apply_changes(load, FACTS, part.with_keys(changes, keys_like=orders))
+    applied = apply_changes(load, FACTS, part.with_keys(changes, ids_from=orders))
     if load.exists(MONTHLY_TOTALS):
         refresh_monthly_totals(load, applied)
     return applied
@@ -117,8 +118,6 @@ def refresh_affected(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a load from the mark on does to each partition of the fact table."""
     warehouse = trial_warehouse(spark, inherited=data_dir)
-    adoption = warehouse.begin(FACTS.name)
-    adoption.adopt(FACTS)
-    before = adoption.publish(action="adoption")
+    before = adopt_table(warehouse, FACTS)
     after = load_shop_orders(data_dir, warehouse, lookback=timedelta(0))
     return partition_changes(warehouse, before.version, after.version)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loadbay.functions.text import clean
 from loadbay.operators.lookup import lookup
 from loadbay.operators.reshape import stack
+from loadbay.operators.sizing import with_known_size
 from loadbay.sources import partner
 from loadbay.sources.reader import read_table
 
@@ -80,7 +81,8 @@ def orphan_references(
 ) -> DataFrame:
     """The values that the partner's tables refer to but do not hold, with the referring rows.
 
-    Null and empty references point to nothing on purpose and are no orphans.
+    Null and empty references point to nothing on purpose and are no orphans. The missing values
+    are found among the distinct ones first, so only the rows that refer to them are shuffled.
     """
     order_keys = {"order_buyer": F.col("buyer_id"), "order_article": clean("article")}
     category = F.col("category_id")
@@ -98,8 +100,14 @@ def orphan_references(
             _key_values(categories, {"product_category": category, "category_parent": category}),
         ]
     )
+    missing = with_known_size(
+        stack([references, targets.withColumn("is_held", F.lit(True))])
+        .groupBy("relation", "key_value")
+        .agg(F.count("is_held").alias("holders"))
+        .where("holders = 0")
+    )
     return (
-        lookup(references, targets.distinct(), ["relation", "key_value"], "left_anti")
+        lookup(references, missing, ["relation", "key_value"], "left_semi")
         .groupBy("relation", F.col("key_value").alias("missing_value"))
         .agg(F.count_distinct("row_id").alias("row_count"))
     )

@@ -59,13 +59,16 @@ def estimate_hot_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.
     under half of it.
     """
     listed, tracked = math.ceil(2 / share), math.ceil(40 / share)
-    as_text = rows.select(*(F.col(name).cast("string") for name in columns))
-    sketch = F.expr(f"approx_top_k_accumulate(value, {tracked}) FILTER (WHERE value IS NOT NULL)")
+
+    def sketch(name: str) -> Column:
+        values = f"approx_top_k_accumulate(string(`{name}`), {tracked})"
+        return F.expr(f"{values} FILTER (WHERE `{name}` IS NOT NULL)").alias(name)
+
     top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {listed})")
     return (
-        as_text.unpivot([], list(columns), "column_name", "value")
-        .groupBy("column_name", _merge_group())
-        .agg(F.count("*").alias("all_rows"), sketch.alias("sketch"))
+        rows.groupBy(_merge_group())
+        .agg(F.count("*").alias("all_rows"), *map(sketch, columns))
+        .unpivot("all_rows", list(columns), "column_name", "sketch")
         .groupBy("column_name")
         .agg(F.sum("all_rows").alias("all_rows"), top.alias("top"))
         .select("all_rows", "column_name", F.inline("top"))

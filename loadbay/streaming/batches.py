@@ -1,5 +1,6 @@
 """Turning each batch of a file stream into one warehouse load."""
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -14,6 +15,8 @@ from loadbay.warehouse import Load, Warehouse
 # Writes one batch into a load, and returns figures for the control table.
 BatchWriter = Callable[[Load, DataFrame], Mapping[str, int]]
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -64,6 +67,7 @@ def start_loading(
     def load_batch(rows: DataFrame, batch_id: int) -> None:
         load = warehouse.begin(target)
         if load.previous.version and batch_id <= load.previous.batch_id:
+            logger.info("Batch %d of %s is already published", batch_id, target)
             return
         load.batch_id = batch_id
         with temporary_work(warehouse.spark):

@@ -37,9 +37,6 @@ class Applied:
     inserted: int
     updated: int
 
-    def __str__(self) -> str:
-        return f"Inserted {self.inserted} rows and updated {self.updated}"
-
     @property
     def counts(self) -> dict[str, int]:
         """The figures for the control table."""

@@ -51,6 +51,7 @@ def partition_of_row(table: Table) -> Column:
 
 def partitions_of_rows(table: Table, rows: DataFrame) -> dict[Partition, int]:
     """The partitions that ``rows`` belong in, each with its number of them."""
+    # One row per partition, of which there are no more than the table has folders.
     counts = rows.groupBy(partition_of_row(table)).count().collect()
     return {tuple(partition): count for partition, count in counts}
 

@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.functions.keys import member_key, or_unknown
+from loadbay.functions.keys import member_key
 from loadbay.operators.groups import first_per_group
-from loadbay.operators.lookup import lookup
+from loadbay.operators.member_keys import with_member_key
 from loadbay.tables import Table, literal_table
 from loadbay.warehouse.merge import Applied, apply_changes, is_different, with_stored
 from loadbay.warehouse.model import (
@@ -69,9 +69,9 @@ class SourcePart:
         )
         return apply_changes(self.load, dimension, changes)
 
-    def replace_facts(self, orders: DataFrame, keys_like: DataFrame | None = None) -> None:
+    def replace_facts(self, orders: DataFrame, ids_from: DataFrame | None = None) -> None:
         """Make ``orders``, one row per order_id, the source's facts. Write the members first."""
-        facts = self._tagged(self.with_keys(orders, keys_like))
+        facts = self._tagged(self.with_keys(orders, ids_from))
         self.load.replace(FACTS, facts, partitions_of(self.source_system))
 
     def with_stored(self, table: Table, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -80,20 +80,21 @@ class SourcePart:
         return with_stored(self.load, table, self._tagged(rows), columns, partitions)
 
     def with_key(
-        self, rows: DataFrame, dimension: Dimension, keys_like: DataFrame | None = None
+        self, rows: DataFrame, dimension: Dimension, ids_from: DataFrame | None = None
     ) -> DataFrame:
         """Look up the key of each row's member, '-1' if there is none.
 
-        ``keys_like`` is as for :func:`lookup`.
+        ``ids_from`` is as for :func:`with_member_key`.
         """
         on, key = [dimension.business_key], dimension.surrogate_key
         # One key per member, so that a damaged dimension cannot multiply facts.
         keys = first_per_group(self.read(dimension).select(*on, key), on, [key])
-        return lookup(rows, keys, on, keys_like=keys_like).withColumn(key, or_unknown(key))
+        return with_member_key(rows, keys, self.source_system, ids_from)
 
-    def with_keys(self, orders: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
+    def with_keys(self, orders: DataFrame, ids_from: DataFrame | None = None) -> DataFrame:
         """Look up customer_key by customer_id and product_key by sku."""
-        return self.with_key(self.with_key(orders, CUSTOMERS, keys_like), PRODUCTS, keys_like)
+        ids_from = orders if ids_from is None else ids_from
+        return self.with_key(self.with_key(orders, CUSTOMERS, ids_from), PRODUCTS, ids_from)
 
     def _tagged(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("source_system", F.lit(self.source_system))

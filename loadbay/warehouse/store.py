@@ -10,6 +10,7 @@ A load that stops earlier leaves folders that nobody reads, and can simply be ru
 is ever changed or removed, so earlier versions stay readable.
 """
 
+import logging
 import uuid
 from collections import Counter
 from datetime import UTC, datetime
@@ -35,6 +36,8 @@ from loadbay.warehouse.partitions import (
 # The new rows of one partition can go to this many tasks before adaptive execution splits further.
 WRITE_SALTS = 8
 
+logger = logging.getLogger(__name__)
+
 
 class Warehouse:
     """The tables at one location.
@@ -199,6 +202,7 @@ class Load:
                 last_versions=current.last_versions | {self.target: version},
             )
             if self.warehouse.control.add(record):
+                logger.info("%s", record)
                 return record
 
     def _check_not_overtaken(self, current: LoadRecord) -> None:
@@ -213,6 +217,7 @@ class Load:
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         folder = f"{table.name}/write={uuid.uuid4().hex}"
+        logger.info("Run %d of %s writes %s", self.batch_id, self.target, folder)
         writer = with_partition_columns(rows, table).write.partitionBy(*table.partition_by)
         writer.parquet(self.warehouse.folder.path(folder))
         return self.warehouse.folder.glob(folder + "/*=*" * len(table.partition_by))

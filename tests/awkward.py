@@ -38,9 +38,9 @@ DATES = ["2024-01-05", "2024-02-29", " 2024-03-31 ", "2024-06-01"] * 9 + [*BLANK
 DATES += ["0001-01-01", "1582-10-10", "9999-12-31", "2023-02-29", "2024-3-7", "2024-03-07\n"]
 DATES += ["07.03.2024", " 29.02.2024", "31.04.2024", "２０２４-01-05", "2024-01-05T10:00"]
 TOTALS = ["10", "12.5", " -0.07 ", "007.10", "999999999999.99"] * 7 + [*BLANKS]
-TOTALS += ["1,5", "-12,25", "1,000,5", "1.005", "1e3", ".5", "5.", "+5", "5\n", "1234567890123", "٥"]
-AMOUNTS = [None, Decimal("0.00"), Decimal("-3.10"), Decimal("12.50"), Decimal("9999999999999999.99")]
-DAYS = [date(2023, 12, 31), date(2024, 2, 29), date(2024, 3, 1), date(2024, 3, 31), date(2024, 4, 1)]
+TOTALS += ["1,5", "-12,25", "1,000,5", "1.005", "1e3", ".5", "5.", "+5", "5\n", "1" * 13, "٥"]
+AMOUNTS = [None, *map(Decimal, ["0.00", "-3.10", "12.50", "9999999999999999.99"])]
+DAYS = [date(2023, 12, 31), *(date(2024, *day) for day in [(2, 29), (3, 1), (3, 31), (4, 1)])]
 
 # Run boundaries, the instants just before them, and an hour that New York's clocks skip.
 TIMES = [datetime(2024, month, 1) for month in range(1, 7)]
@@ -58,7 +58,7 @@ HEADERS = ["receipt,sold_on,sku,qty,amount,note"] * 4 + [
 ]
 CELLS = [
     ["R-1", "r-1", '" R-2"', '"R""3"', "R-4", "Ч-5", " "],
-    ["2024-01-05", ' 2024-02-29', '"2024-03-01"', "2024-02-30"],
+    ["2024-01-05", " 2024-02-29", '"2024-03-01"', "2024-02-30"],
     ["P-1", " P-2 ", "p-1", ""],
     ["1", "007", "12", "-1"],
     ["10", "3", "-0.5", '"1,5"'],
@@ -87,7 +87,7 @@ ODD_BODIES += [
     '{"order":"A-1","lines":[1,]}',
     '{"order":"A\t1","lines":[]}',
     '{"order":"A\\x","lines":[]}',
-    '{1:2}',
+    "{1:2}",
     ' {\n"order" : "A-20", "lines" : [ {"qty" : 3 } ] }\n',
     '{"a.b":1,"a":{"b":"x","":[[null,{"\\u0063":[false]}],[]]},"9":"a:\\"b\\":1"}',
 ]

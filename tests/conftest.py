@@ -8,6 +8,9 @@ from loadbay.warehouse import Warehouse
 from tests.awkward import ALL_TABLES, awkward_tables
 from tests.support import Location, settings
 
+# Small inputs are done before optimised machine code would pay off.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -17,8 +20,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            # Small inputs are done before optimised machine code would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -19,11 +19,11 @@ def test_help_lists_every_command(capsys):
     assert all(command.__name__.replace("_", "-") in listed for command in COMMANDS)
 
 
-def test_a_report_sees_what_a_load_has_stored(spark, source, places, tmp_path, capsys):
+def test_a_report_sees_what_a_load_has_stored(spark, source, places, tmp_path, caplog):
     source.deliver(FACTS, [shop_order(1, day(6))])
     source.deliver(shop.ORDERS, [shop_order(2, day(5, 31)), shop_order(3, day(5, 30))])
     main(["load-shop-orders", *places, "--inherited", source.path, "--lookback", "1"])
-    assert "loaded_rows 1, stored_rows 2" in capsys.readouterr().out
+    assert "loaded_rows 1, stored_rows 2" in caplog.text
     main(["insert-new", *places, "--output", str(tmp_path / "report")])
     assert rows(spark.read.parquet(str(tmp_path / "report")), "order_id") == bag((3,))
 

@@ -40,7 +40,8 @@ def test_hot_keys(spark, data_dir):
         for name in ("order_no", "buyer_id", "article")
         if row[name] is not None
     )
-    found = {row[:2]: row.row_estimate for row in sketches.approx_hot_keys(spark, data_dir).collect()}
+    result = sketches.approx_hot_keys(spark, data_dir).collect()
+    found = {(name, value): estimate for name, value, estimate in result}
     assert set(found) >= {key for key, count in exact.items() if count >= 0.01 * len(orders)}
     for key, estimate in found.items():
         assert exact[key] >= 0.005 * len(orders) >= abs(estimate - exact[key])

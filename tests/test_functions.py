@@ -34,7 +34,7 @@ def test_cleaning_removes_plain_spaces_only(spark):
 
 
 def test_word_sets_hold_ascii_words_only(spark):
-    expected = {"Lamp, grey LAMP x1": ["grey", "lamp", "x1"], "Kettle": ["ettle"], "—": []}
+    expected = {"Lamp, grey LAMP x1": ["grey", "lamp", "x1"], "\u212aettle": ["ettle"], "—": []}
     assert_maps(spark, text.ascii_word_set, expected)
 
 
@@ -60,7 +60,7 @@ def test_csv_records_are_read_strictly(spark):
         '"' + long_note.replace('"', '""') + '"': [long_note],
     } | dict.fromkeys(['"open', 'a"b', '"a"b', ' "a"', "a\rb"])
     assert_maps(spark, lambda line: F.transform(record_fields(line), field_value), expected)
-    assert_maps(spark, header_names, {"﻿ SKU ,qty,": ["sku", "qty", ""]})
+    assert_maps(spark, header_names, {"\ufeff SKU ,qty,": ["sku", "qty", ""]})
 
 
 def test_json_values_keep_their_type_and_spelling(spark):
@@ -73,7 +73,8 @@ def test_json_values_keep_their_type_and_spelling(spark):
 
 def test_broken_json_stays_broken(spark):
     # Deliberately damaged documents, made up for the test.
-    broken = dict.fromkeys(["", "{} x", "{},1]", "1,1", "[01]", "[1e5.5]", "[1.5.5]", '"a', "{1:2}"])
+    documents = ["", "{} x", "{},1]", "1,1", "[01]", "[1e5.5]", "[1.5.5]", '"a', "{1:2}"]
+    broken = dict.fromkeys(documents)
     assert_maps(spark, json_text.tag_scalars, broken)
     assert_maps(spark, lambda body: json_text.tag_scalars(json_text.shape_of(body)), broken)
 

@@ -18,7 +18,8 @@ from tests.support import bag, day, frame, order_change, records_of, rows, shop_
 
 
 def test_match_scores_rank_held_out_verdicts(spark, sample_dir):
-    verdicts = {row["review_id"]: row["same_person"] for row in records_of(sample_dir, MATCH_REVIEWS)}
+    reviews = records_of(sample_dir, MATCH_REVIEWS)
+    verdicts = {row["review_id"]: row["same_person"] for row in reviews}
     scored = learn_customer_match(spark, sample_dir).collect()
     matches = [row.score for row in scored if verdicts[row.review_id] is True]
     others = [row.score for row in scored if verdicts[row.review_id] is False]

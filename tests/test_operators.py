@@ -4,12 +4,14 @@ import random
 from bisect import bisect_right
 from collections import Counter
 from fractions import Fraction
+from hashlib import sha256
 from itertools import pairwise, product
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from loadbay.functions.keys import member_key
 from loadbay.operators import graph
 from loadbay.operators.buckets import with_bucket
 from loadbay.operators.changes import label_changes, rows_with_new_keys, upsert_rows
@@ -17,12 +19,13 @@ from loadbay.operators.edit_distance import pairs_within_distance
 from loadbay.operators.groups import first_per_group, small_groups
 from loadbay.operators.id_sets import count_ids, id_gaps
 from loadbay.operators.lookup import lookup
+from loadbay.operators.member_keys import with_member_key
 from loadbay.operators.ordered import SlicedWindow, following, previous, row_number
 from loadbay.operators.reshape import stack
 from loadbay.operators.set_similarity import similar_sets
 from loadbay.operators.validation import split_by_rules
 from tests.brute_force import edit_distance
-from tests.support import bag, frame, rows
+from tests.support import bag, frame, plan_of, rows, settings
 
 
 def skewed(spark, count):
@@ -47,6 +50,17 @@ def test_lookup_refuses_joins_that_salting_would_falsify(spark):
         lookup(spark.range(1), spark.range(1), ["id"], "full")
 
 
+def test_large_dimensions_give_their_stored_keys_without_shuffling_the_rows(spark):
+    stored_key = F.when(F.col("id") == 2, "inherited").otherwise(member_key("shop", "id"))
+    members = spark.range(50_000).withColumn("key", stored_key)
+    orders = frame(spark, zip([None, -5, 1, 1, 2]), id="bigint")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100kb"}):
+        keyed = with_member_key(orders, members, "shop")
+        assert "hashpartitioning" not in plan_of(keyed)
+    derived = sha256(b"4:shop1:1").hexdigest()
+    assert rows(keyed) == bag((None, "-1"), (-5, "-1"), *[(1, derived)] * 2, (2, "inherited"))
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_sliced_window_equals_plain_window(spark, keys):
     events = skewed(spark, 5_000).withColumn("value", F.expr("if(id % 700 < 2, id, NULL)"))

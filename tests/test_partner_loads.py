@@ -118,7 +118,8 @@ def test_a_late_change_revives_one_that_had_changed_nothing(source, warehouse):
     before = data_files(warehouse, BUYER_HISTORY)
     source.deliver(partner.BUYERS, [buyer_change(2, 1, day(2), day(4), town="B")])
     assert load_buyer_history(source.path, warehouse).loaded_rows == 1
-    assert rows(warehouse.read(BUYER_HISTORY), "version_no", "valid_from", "valid_to", "town") == bag(
+    history = warehouse.read(BUYER_HISTORY)
+    assert rows(history, "version_no", "valid_from", "valid_to", "town") == bag(
         (1, day(1), day(2), "A"),
         (2, day(2), day(3), "B"),
         (3, day(3), None, "A"),
@@ -144,6 +145,6 @@ def test_withdrawn_loads_stay_withdrawn(source, warehouse):
 def test_member_numbers_continue_and_never_change(spark, warehouse):
     for ids in ([9, 5, 5, None], [5, 9], [1, 9]):
         members = [("shop", number) for number in ids]
-        number_members(warehouse, frame(spark, members, source_system="string", customer_id="bigint"))
+        number_members(warehouse, frame(spark, members, **CUSTOMERS.columns))
     numbers = rows(warehouse.read(MEMBER_NUMBERS), "customer_id", "member_no", "load_no")
     assert numbers == bag((5, 1, 1), (9, 2, 1), (1, 3, 3))

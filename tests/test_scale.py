@@ -1,18 +1,25 @@
 """The properties of plans and partitioning that large runs depend on."""
 
+import os
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
+from loadbay.increments.logs import take_arrivals
 from loadbay.increments.marks import extract_delta
 from loadbay.matching.identities import build_golden_customers
+from loadbay.matching.products import match_by_title
 from loadbay.monitoring.reconciliation import reconcile_totals
 from loadbay.operators.lookup import lookup
 from loadbay.operators.ordered import SlicedWindow, row_number
 from loadbay.operators.sizing import spread_for_parsing
 from loadbay.profiling.columns import sample_for_review
+from loadbay.sources import partner
+from loadbay.sources.reader import table_path
 from loadbay.staging.combined import join_source_tables, union_sources
 from loadbay.staging.order_feed import conform_source, dedup_latest
-from tests.support import plan_of, settings
+from tests.support import day, order_change, plan_of, settings
 
 ROWS = 300_000
 
@@ -46,6 +53,12 @@ def test_a_sliced_window_spreads_a_hot_group(hot_rows, keys):
     assert largest_task_share(numbered.where("position > 0"), "position") < 0.05
 
 
+def test_products_of_one_title_are_matched_in_many_tasks(spark, hot_rows, no_broadcast):
+    products = hot_rows.selectExpr("string(id) AS product_key", "'grey kettle' AS title")
+    listings = spark.range(1).selectExpr("id AS listing_id", "'Kettle, grey' AS title")
+    assert largest_task_share(match_by_title(listings, products), "product_key") < 0.05
+
+
 def test_only_tables_within_the_threshold_are_broadcast(spark):
     rows = spark.range(2_000_000)
     assert "BroadcastHashJoin" in plan_of(lookup(rows, spark.range(10), ["id"], "left_anti"))
@@ -70,12 +83,25 @@ def test_row_wise_steps_do_not_shuffle(spark, sample_dir, query):
     assert "Exchange" not in plan_of(query(spark, sample_dir))
 
 
-def test_the_mark_reaches_the_scans_of_both_sides(spark, sample_dir):
+def test_the_mark_filters_both_sides_at_their_scans(spark, sample_dir):
     plan = plan_of(extract_delta(spark, sample_dir))
     assert plan.count("GreaterThanOrEqual(updated_at,") == 2
     assert "EqualTo(source_system,shop)" in plan
 
 
+def test_an_increment_is_read_without_opening_older_files(source, warehouse):
+    for month in (1, 2):
+        source.deliver(partner.ORDERS, [order_change(month, month, day(month))])
+    old_file = Path(table_path(source.path, partner.ORDERS)) / "delivery-0.parquet"
+    os.utime(old_file, (0, 0))
+    load = warehouse.begin("orders")
+    load.advance_mark(day(1, 15))
+    increment = take_arrivals(load, source.path, partner.ORDERS, until=None)
+    # Damaged on purpose, so that opening the file would fail the test.
+    old_file.write_bytes(bytes(old_file.stat().st_size))
+    assert [row.change_id for row in increment.collect()] == [2]
+
+
 def test_unused_columns_are_not_read(spark, sample_dir):
     assert "remark" not in plan_of(join_source_tables(spark, sample_dir))
     assert "sku" not in plan_of(reconcile_totals(spark, sample_dir))

@@ -90,13 +90,16 @@ def test_an_order_that_moves_takes_its_change_time_along(source, warehouse):
     moves = [order_change(4, 20, day(3), buyer_id=None), order_change(5, 30, day(4), buyer_id=None)]
     source.deliver(partner.ORDERS, moves)
     totals.start_buyer_totals(source.path, warehouse).awaitTermination()
-    assert rows(warehouse.read(totals.BUYER_TOTALS)) == bag((1, 1, 10, day(1)), (None, 2, 20, day(4)))
+    stored = warehouse.read(totals.BUYER_TOTALS)
+    assert rows(stored) == bag((1, 1, 10, day(1)), (None, 2, 20, day(4)))
 
 
 def test_facts_follow_buyers_who_come_later(spark, stream_roughly, warehouse, orders, awkward_dir):
     stream_roughly(facts.start_partner_facts, warehouse, partner.ORDERS, partner.BUYERS)
     buyers = partner.current_buyers(read_table(spark, awkward_dir, partner.BUYERS)).select(
-        F.col("buyer_id").alias("customer_id"), member_key("partner", "buyer_id").alias("key"), "town"
+        F.col("buyer_id").alias("customer_id"),
+        member_key("partner", "buyer_id").alias("key"),
+        "town",
     )
     expected = (
         partner.current_orders(orders.where("order_no IS NOT NULL"))
