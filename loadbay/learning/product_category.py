@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loadbay.functions.text import words
 from loadbay.operators.groups import most_frequent
 from loadbay.operators.lookup import lookup
-from loadbay.operators.sizing import spread_for_parsing, with_known_size
+from loadbay.operators.sizing import materialize_if_large, spread_for_parsing
 from loadbay.scratch import materialize
 from loadbay.sources import partner, shop
 from loadbay.sources.reader import read_table
@@ -33,7 +33,7 @@ class CategoryModel:
 
     def __init__(self, examples: DataFrame):
         labelled = examples.where(F.isnotnull("category"))
-        sizes = with_known_size(labelled.groupBy("category").agg(F.count("*").alias("size")))
+        sizes = materialize_if_large(labelled.groupBy("category").agg(F.count("*").alias("size")))
         total, self.default = sizes.agg(F.sum("size"), most_frequent("category", "size")).first()
 
         uses = labelled.select("category", F.explode(_product_words()).alias("word"))

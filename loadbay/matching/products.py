@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from loadbay.functions.text import ascii_word_set
 from loadbay.operators.lookup import lookup
 from loadbay.operators.set_similarity import similar_sets
-from loadbay.operators.sizing import spread_for_parsing
-from loadbay.parallel import run_together
+from loadbay.operators.sizing import materialize_if_large, spread_for_parsing
 from loadbay.scratch import materialize
 from loadbay.sources import partner
 from loadbay.sources.reader import read_table
@@ -24,30 +23,16 @@ def match_by_title(
 ) -> DataFrame:
     """All pairs (listing_id, product_key) whose titles share ``threshold`` of their words or more.
 
-    Titles with the same words are matched once and expanded to their rows afterwards. A title
-    can have very many rows on either side, so its products are dealt into portions for that.
+    Titles with the same words are matched once and expanded to their rows afterwards.
     """
-    new, known = run_together(
-        listings.sparkSession,
-        lambda: materialize(_title_words(listings, "listing_id")),
-        lambda: materialize(_title_words(products, "product_key")),
+    new = _title_words(listings, "listing_id")
+    known = _title_words(products, "product_key")
+    titles = similar_sets(*(rows.select("words").distinct() for rows in (new, known)), threshold)
+    return _rows_of_titles(
+        materialize(titles),
+        new.withColumnRenamed("words", "left_words"),
+        known.withColumnRenamed("words", "right_words"),
     )
-    portions = F.ceil(F.count("*") / PRODUCTS_PER_PORTION).alias("portions")
-    known_titles = known.groupBy("words").agg(portions)
-    similar = similar_sets(new.select("words").distinct(), known_titles.select("words"), threshold)
-    titles = materialize(
-        lookup(materialize(similar), known_titles.toDF("right_words", "portions"), ["right_words"])
-    )
-    offered = lookup(
-        known.toDF("product_key", "right_words"),
-        titles.select("right_words", "portions").distinct(),
-        ["right_words"],
-        "inner",
-    ).withColumn("portion", F.pmod(F.xxhash64("product_key"), "portions"))
-    matched = lookup(new.toDF("listing_id", "left_words"), titles, ["left_words"], "inner")
-    wanted = matched.withColumn("portion", F.expr("explode(sequence(0, portions - 1))"))
-    pairs = lookup(wanted.drop("portions"), offered, ["right_words", "portion"], "inner")
-    return pairs.select("listing_id", "product_key", "similarity")
 
 
 def match_products_by_title(
@@ -60,4 +45,26 @@ def match_products_by_title(
 
 def _title_words(rows: DataFrame, row_id: str) -> DataFrame:
     titled = rows.where(F.col("title").rlike("[A-Za-z0-9]"))
-    return spread_for_parsing(titled).select(row_id, ascii_word_set("title").alias("words"))
+    words = ascii_word_set("title").alias("words")
+    return materialize_if_large(spread_for_parsing(titled).select(row_id, words))
+
+
+def _rows_of_titles(titles: DataFrame, listings: DataFrame, products: DataFrame) -> DataFrame:
+    """Turn pairs of titles into pairs of their rows, of which either side can have very many.
+
+    A lookup spreads a title's listings. Its products are dealt into portions for the same end.
+    """
+    portions = materialize_if_large(
+        lookup(products, titles.select("right_words").distinct(), ["right_words"], "left_semi")
+        .groupBy("right_words")
+        .agg(F.ceil(F.count("*") / PRODUCTS_PER_PORTION).alias("portions"))
+    )
+    dealt = lookup(products, portions, ["right_words"], "inner").selectExpr(
+        "product_key", "right_words", "pmod(xxhash64(product_key), portions) AS portion"
+    )
+    matched = lookup(listings, titles, ["left_words"], "inner")
+    wanted = lookup(matched, portions, ["right_words"], "inner").selectExpr(
+        "listing_id", "right_words", "similarity", "explode(sequence(0, portions - 1)) AS portion"
+    )
+    pairs = lookup(wanted, materialize_if_large(dealt), ["right_words", "portion"], "inner")
+    return pairs.select("listing_id", "product_key", "similarity")

@@ -11,7 +11,7 @@ from loadbay.operators.graph import ancestors
 from loadbay.operators.groups import most_frequent
 from loadbay.operators.lookup import lookup
 from loadbay.operators.reshape import stack
-from loadbay.operators.sizing import with_known_size
+from loadbay.operators.sizing import materialize_if_large
 from loadbay.sources import partner
 from loadbay.sources.reader import read_table
 from loadbay.tables import literal_table
@@ -75,7 +75,7 @@ def inferred_members(orders: DataFrame, buyers: DataFrame) -> DataFrame:
         F.max_by("full_name", F.struct(*partner.CHANGE_ORDER)).alias("full_name"),
     )
     changes = orders.where(F.isnotnull("buyer_id")).select("buyer_id", "change_id", "exported_at")
-    inferred = with_known_size(
+    inferred = materialize_if_large(
         changes.groupBy("buyer_id")
         .agg(F.min("exported_at").alias("inferred_at"))
         .join(records, "buyer_id", "left")

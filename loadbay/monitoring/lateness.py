@@ -1,5 +1,6 @@
 """How late the partner's changes arrive, and what that means for a look-back."""
 
+from bisect import bisect_right
 from collections.abc import Sequence
 from datetime import timedelta
 from itertools import accumulate
@@ -57,22 +58,25 @@ def lookback_loss(log: DataFrame, lookback_days: Sequence[int] = (0, 1, 3, 7, 14
     marks = list(accumulate((latest for _, latest in days[:-1]), max))
     horizons = {back: [mark - timedelta(days=back) for mark in marks] for back in lookback_days}
     all_horizons = sorted(set().union(*horizons.values()))
-    rank = {horizon: number for number, horizon in enumerate(all_horizons, 1)}
-
     placed = with_bucket(log, "reached", F.col("changed_at"), all_horizons)
     groups = count_ids(
         placed.withColumn("day", day_of("exported_at")), ["day", "reached"], "change_id", "changes"
     )
+
     # Loads are numbered from 0. The first has no mark and reads whatever it sees.
-    groups = with_bucket(groups, "own_load", F.col("day"), [day for day, _ in days[1:]])
+    own_loads = [(day, number) for number, (day, _) in enumerate(days)]
+    loads = literal_table(log.sparkSession, {"day": "date", "own_load": "int"}, own_loads)
     trials = constant_array(
-        ({"lookback_days": back, "ranks": [rank[h] for h in horizons[back]]} for back in horizons),
-        "struct<lookback_days:int,ranks:array<int>>",
+        (
+            {"lookback_days": back, "last_load": [0, *(bisect_right(own, h) for h in all_horizons)]}
+            for back, own in horizons.items()
+        ),
+        "struct<lookback_days:int,last_load:array<int>>",
     )
-    reads = groups.select("*", F.inline(trials)).selectExpr(
-        "lookback_days",
-        "changes",
-        "size(filter(ranks, rank -> rank <= reached)) - own_load AS later_reads",
+    reads = (
+        groups.join(loads, "day")
+        .select("*", F.inline(trials))
+        .selectExpr("lookback_days", "changes", "last_load[reached] - own_load AS later_reads")
     )
     every_lookback = literal_table(
         log.sparkSession,

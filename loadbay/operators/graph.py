@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.operators.lookup import lookup
-from loadbay.operators.sizing import with_known_size
+from loadbay.operators.sizing import materialize_if_large
 from loadbay.scratch import materialize
 
 
@@ -100,7 +100,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
     components = merges.pop()
     for merge in reversed(merges):
-        components = _relabel(merge, "component", with_known_size(components))
+        components = _relabel(merge, "component", materialize_if_large(components))
     return materialize(components)
 
 

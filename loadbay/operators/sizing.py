@@ -8,7 +8,7 @@ from loadbay.scratch import materialize
 SCAN_BYTES_PER_TASK = 4 * 1024 * 1024
 
 # Parsing this much compressed text takes long enough to be worth a task.
-PARSE_BYTES_PER_TASK = 128 * 1024
+PARSE_BYTES_PER_TASK = 384 * 1024
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -21,9 +21,12 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def with_known_size(table: DataFrame) -> DataFrame:
-    """Write out a small result of a large scan, which Spark would size by the scan."""
-    return table if fits_broadcast(table) else materialize(table)
+def materialize_if_large(rows: DataFrame) -> DataFrame:
+    """Write out rows unless they come from so little input that reading it again is cheaper.
+
+    They are then computed once, and can still be broadcast if they turn out to be few.
+    """
+    return rows if fits_broadcast(rows) else materialize(rows)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

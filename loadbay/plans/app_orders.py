@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loadbay.functions.parsing import MONEY
 from loadbay.increments.logs import append_unseen, take_arrivals
 from loadbay.operators.lookup import within_groups
-from loadbay.operators.sizing import spread_for_parsing
+from loadbay.operators.sizing import materialize_if_large, spread_for_parsing
 from loadbay.operators.validation import OK
 from loadbay.parallel import run_together
 from loadbay.scratch import materialize
@@ -63,9 +63,10 @@ def load_app_orders(source: str, warehouse: Warehouse, until: datetime | None =
 def _restate_orders(load: Load, accepted: DataFrame) -> None:
     # Messages rank by their time of receipt, so none of these is older than a stored one.
     orders = accepted.select("order_ref").distinct()
-    lines = SourcePart(load, shop.NAME).with_key(materialize(app.current_lines(accepted)), PRODUCTS)
+    lines = materialize_if_large(app.current_lines(accepted))
+    keyed = SourcePart(load, shop.NAME).with_key(lines, PRODUCTS)
     outdated = within_groups(load.read(ORDER_LINES), orders)
-    replace_groups(load, ORDER_LINES, orders, lines, partitions_of_rows(ORDER_LINES, outdated))
+    replace_groups(load, ORDER_LINES, orders, keyed, partitions_of_rows(ORDER_LINES, outdated))
 
 
 def add_json_source(spark: SparkSession, data_dir: str) -> DataFrame:

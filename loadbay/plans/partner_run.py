@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.keys import UNKNOWN_KEY
 from loadbay.operators.reshape import stack
-from loadbay.operators.sizing import with_known_size
+from loadbay.operators.sizing import materialize_if_large
 from loadbay.parallel import run_together
 from loadbay.plans.partner_buyers import CURRENT_BUYERS, load_partner_buyers
 from loadbay.plans.partner_orders import CURRENT_ORDERS, load_partner_orders
@@ -83,7 +83,7 @@ def _refresh_facts(part: SourcePart, after_run: int) -> Applied:
 
     keys = F.struct("customer_key", "product_key")
     lacks_buyer = (F.col("customer_key") == UNKNOWN_KEY) & F.isnotnull("customer_id")
-    waiting = with_known_size(
+    waiting = materialize_if_large(
         as_stored(part.read(FACTS), FACTS)
         .where(lacks_buyer | (F.col("product_key") == UNKNOWN_KEY))
         .select("order_id", "stored", keys.alias("held_keys"))

@@ -11,7 +11,7 @@ from loadbay.operators.groups import first_per_group, most_frequent
 from loadbay.operators.id_sets import count_ids
 from loadbay.operators.lookup import lookup
 from loadbay.operators.reshape import stack
-from loadbay.operators.sizing import with_known_size
+from loadbay.operators.sizing import materialize_if_large
 from loadbay.sources import partner
 from loadbay.sources.reader import read_table
 from loadbay.tables import literal_table
@@ -79,7 +79,7 @@ def profile_value_formats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_codes(orders: DataFrame, facts: DataFrame) -> DataFrame:
     """The states in the partner's ``orders`` that, conformed, are no status of any fact."""
-    known = with_known_size(facts.select(F.col("status").alias("code")).distinct())
+    known = materialize_if_large(facts.select(F.col("status").alias("code")).distinct())
     coded = orders.select(
         fold("state").alias("code"), "state", "change_id", "order_no", "exported_at"
     ).where(F.isnotnull("code"))

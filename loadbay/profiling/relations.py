@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loadbay.functions.text import clean
 from loadbay.operators.lookup import lookup
 from loadbay.operators.reshape import stack
-from loadbay.operators.sizing import with_known_size
+from loadbay.operators.sizing import materialize_if_large
 from loadbay.sources import partner
 from loadbay.sources.reader import read_table
 
@@ -100,7 +100,7 @@ def orphan_references(
             _key_values(categories, {"product_category": category, "category_parent": category}),
         ]
     )
-    missing = with_known_size(
+    missing = materialize_if_large(
         stack([references, targets.withColumn("is_held", F.lit(True))])
         .groupBy("relation", "key_value")
         .agg(F.count("is_held").alias("holders"))

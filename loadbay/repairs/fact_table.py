@@ -10,7 +10,7 @@ from loadbay.functions.times import moment
 from loadbay.matching.merges import merge_outcomes
 from loadbay.operators.groups import first_per_group
 from loadbay.operators.lookup import lookup
-from loadbay.operators.sizing import with_known_size
+from loadbay.operators.sizing import materialize_if_large
 from loadbay.plans.shop_orders import apply_shop_orders, begin_shop_load
 from loadbay.sources import shop
 from loadbay.sources.reader import read_checked
@@ -47,7 +47,7 @@ def repoint_merged_accounts(source: str, warehouse: Warehouse) -> Applied:
     merges = merge_outcomes(customers).selectExpr(
         "customer_id AS merged_id", "survivor_id AS customer_id"
     )
-    survivors = with_known_size(
+    survivors = materialize_if_large(
         part.with_key(merges, CUSTOMERS)
         .where(F.col("customer_key") != UNKNOWN_KEY)
         .selectExpr("merged_id AS customer_id", "customer_key")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loadbay.functions.text import clean, clean_text_columns
 from loadbay.operators.lookup import lookup
 from loadbay.operators.reshape import stack
-from loadbay.operators.sizing import with_known_size
+from loadbay.operators.sizing import materialize_if_large
 from loadbay.sources import partner, shop
 from loadbay.sources.reader import read_checked, read_table
 
@@ -36,7 +36,7 @@ def flatten_orders(
     """
     changes = orders.select("change_id", "order_no", "buyer_id", clean("article").alias("article"))
     people = partner.current_buyers(buyers).select("buyer_id", "full_name", "town")
-    listings = with_known_size(partner.current_listings(products, categories))
+    listings = materialize_if_large(partner.current_listings(products, categories))
     with_buyer = lookup(
         changes.distinct(), clean_text_columns(people), ["buyer_id"], keys_like=changes
     )

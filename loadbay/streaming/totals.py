@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loadbay.functions.parsing import MONEY_SUM
 from loadbay.operators.lookup import within_groups
 from loadbay.operators.reshape import stack
-from loadbay.operators.sizing import with_known_size
+from loadbay.operators.sizing import materialize_if_large
 from loadbay.operators.validation import split_by_rules
 from loadbay.plans.partner_orders import CURRENT_ORDERS, apply_order_changes
 from loadbay.sources import partner
@@ -90,4 +90,4 @@ def _left_behind(load: Load, applied: Applied) -> DataFrame:
     )
     moved = applied.changes.where("stored IS NOT NULL AND NOT customer_id <=> stored.customer_id")
     former_buyers = moved.selectExpr("stored.customer_id AS buyer_id").distinct()
-    return within_groups(orders, with_known_size(former_buyers))
+    return within_groups(orders, materialize_if_large(former_buyers))

@@ -50,6 +50,7 @@ class LoadRecord:
         details: Further figures, such as the numbers of inserted and updated rows.
         written_tables: The tables that the load changed.
         recorded_at: When the load was published, in UTC.
+        inherited: Where the tables lie that no load has written yet.
         folders: The current folders of every table.
         last_versions: The version of every target's latest load.
     """
@@ -64,6 +65,7 @@ class LoadRecord:
     details: dict[str, int] = field(default_factory=dict)
     written_tables: list[str] = field(default_factory=list)
     recorded_at: datetime | None = None
+    inherited: str | None = field(default=None, repr=False)
     folders: dict[str, list[str]] = field(default_factory=dict, repr=False)
     last_versions: dict[str, int] = field(default_factory=dict, repr=False)
 

@@ -45,14 +45,15 @@ class Warehouse:
     Args:
         location: A folder that all executors can reach.
         inherited: Where the tables of an existing warehouse lie, as ``<table>.parquet``. Each
-            is read in place until a load first writes to it, and is never changed there.
+            is read in place until a load first writes to it, and is never changed there. The
+            warehouse remembers this location from its first load on.
     """
 
     def __init__(self, spark: SparkSession, location: str, inherited: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, location)
         self.control = ControlTable(spark, self.folder.location)
-        self._inherited = Folder(spark, inherited) if inherited else None
+        self.inherited = inherited or self.control.latest().inherited
 
     def read(self, table: Table, version: int | None = None) -> DataFrame:
         """A table as it is now, or as it was at a ``version``; empty if it does not exist."""
@@ -65,12 +66,14 @@ class Warehouse:
 
     def inherits(self, table: Table) -> bool:
         """Whether the existing warehouse has the table."""
-        return self._inherited is not None and self._inherited.exists(f"{table.name}.parquet")
+        if self.inherited is None:
+            return False
+        return Folder(self.spark, self.inherited).exists(f"{table.name}.parquet")
 
     def scan(self, table: Table, folders: list[str] | None) -> DataFrame:
         """The rows in some of a table's folders; None stands for a table never written here."""
         if folders is None and self.inherits(table):
-            return read_table(self.spark, self._inherited.location, table)
+            return read_table(self.spark, self.inherited, table)
         if not folders:
             return literal_table(self.spark, table.columns)
         rows = (
@@ -198,6 +201,7 @@ class Load:
                 details=details,
                 written_tables=sorted(self._written),
                 recorded_at=datetime.now(UTC).replace(tzinfo=None),
+                inherited=self.warehouse.inherited or current.inherited,
                 folders=current.folders | self._written,
                 last_versions=current.last_versions | {self.target: version},
             )

@@ -12,7 +12,8 @@ from loadbay.plans.partner_run import STAR_TARGET, run_partner_load
 from loadbay.repairs.rejects import repair_rejected_orders
 from loadbay.repairs.withdrawal import withdraw_buyer_load
 from loadbay.sources import partner
-from loadbay.sources.reader import SchemaMismatchError
+from loadbay.sources.reader import SchemaMismatchError, read_table
+from loadbay.staging import order_feed
 from loadbay.warehouse import Warehouse
 from loadbay.warehouse.model import CUSTOMERS, FACTS, PRODUCTS
 from tests.support import (
@@ -90,6 +91,14 @@ def test_runs_end_where_one_full_load_would(spark, small_partner, source, wareho
         assert rows(warehouse.read(table)) == rows(at_once.read(table))
 
 
+def test_validation_keeps_raw_rows_in_two_outputs(spark, small_partner, warehouse):
+    order_feed.validate_partner_orders(small_partner, warehouse)
+    log = read_table(spark, small_partner, partner.ORDERS)
+    assert rows(warehouse.read(order_feed.ACCEPTED)) == rows(log.where("change_id != 4"))
+    rejected = log.where("change_id = 4").selectExpr("*", "'bad_amount'")
+    assert rows(warehouse.read(order_feed.REJECTED)) == rows(rejected)
+
+
 def test_the_rest_of_a_half_read_export_is_staged_once(source, warehouse):
     first, second = order_change(1, 10, day(1)), order_change(2, 20, day(1))
     source.deliver(partner.ORDERS, [first, first])

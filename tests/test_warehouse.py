@@ -100,6 +100,12 @@ def test_an_inherited_table_is_taken_over_without_being_changed(warehouse, sourc
     assert rows(warehouse.read(ITEMS, version=0)) == bag((1, "a", 1), (2, "a", 1), (3, "b", 1))
 
 
+def test_the_inherited_location_is_remembered(spark, warehouse, source):
+    source.deliver(ITEMS, [(1, "a", 1)])
+    warehouse.begin("something else").publish()
+    assert rows(Warehouse(spark, warehouse.folder.location).read(ITEMS)) == bag((1, "a", 1))
+
+
 def test_changes_between_versions_skip_shared_folders(warehouse, upsert, items):
     upsert((1, "a", 1), (2, "a", 1), (3, "a", 1), (9, "shared", 1))
     load = warehouse.begin("items")
