@@ -8,14 +8,12 @@ integer columns is the customer.
 
 from collections import defaultdict
 from collections.abc import Mapping
-from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadbay.functions.text import fold
 from loadbay.operators.groups import first_per_group
-from loadbay.operators.lookup import lookup
 from loadbay.operators.reshape import stack
 from loadbay.parallel import run_together
 from loadbay.scratch import materialize
@@ -102,10 +100,9 @@ def suggest_column_mapping(
         for table in (FACTS, CUSTOMERS, PRODUCTS)
     )
     # Loads derive the keys. What a source feeds into a fact's product_key is the product's code.
-    codes = products.select("product_key", "sku")
-    coded_facts = lookup(facts, codes, ["product_key"]).withColumn("product_key", F.col("sku"))
+    codes = products.selectExpr("sku AS product_key")
     targets = {
-        FACTS.name: coded_facts.drop("sku"),
+        FACTS.name: stack([facts.drop("product_key"), codes]),
         CUSTOMERS.name: customers,
         PRODUCTS.name: products.drop("product_key"),
     }
@@ -148,15 +145,13 @@ def _value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Values are counted in their own types, so that only the different ones are turned into text.
     """
-    numbers = count()
+    numbered_values = defaultdict(list)
+    for number, table, name, data_type in _numbered_columns(tables):
+        numbered_values[table, data_type] += [F.lit(number), _coarsened(F.col(name), data_type)]
     cells_by_type = defaultdict(list)
-    for rows in tables.values():
-        values_by_type = defaultdict(list)
-        for name, data_type in rows.dtypes:
-            values_by_type[data_type] += [F.lit(next(numbers)), _coarsened(F.col(name), data_type)]
-        for data_type, numbered in values_by_type.items():
-            cells = F.stack(F.lit(len(numbered) // 2), *numbered).alias("column_no", "value")
-            cells_by_type[data_type].append(rows.select(cells))
+    for (table, data_type), pairs in numbered_values.items():
+        cells = F.stack(F.lit(len(pairs) // 2), *pairs).alias("column_no", "value")
+        cells_by_type[data_type].append(tables[table].select(cells))
     return stack(
         stack(cells)
         .groupBy("column_no", "value")
@@ -177,7 +172,7 @@ def _coarsened(value: Column, data_type: str) -> Column:
 
 
 def _feature_counts(values: DataFrame) -> DataFrame:
-    """How often each column shows each feature of each view."""
+    """How often each column shows each feature of each view; null shows none."""
     letters_shortened = F.regexp_replace("value", r"[\p{L}\p{M}]+", "a")
     features = {
         "format": F.array(F.regexp_replace(letters_shortened, "[0-9]+", "9")),
@@ -188,6 +183,7 @@ def _feature_counts(values: DataFrame) -> DataFrame:
         values.withColumns(features)
         .unpivot(["column_no", "count"], list(_VIEWS), "view", "features")
         .withColumn("feature", F.explode("features"))
+        .where(F.isnotnull("feature"))
         .groupBy("column_no", "view", F.xxhash64("feature").alias("feature"))
         .agg(F.sum("count").alias("count"))
     )
@@ -207,9 +203,12 @@ def _name_similarity() -> Column:
     return F.size(F.array_intersect(own, other)) / F.greatest(F.size(own), F.size(other))
 
 
-def _listed_columns(spark: SparkSession, tables: Mapping[str, DataFrame], side: str) -> DataFrame:
+def _numbered_columns(tables: Mapping[str, DataFrame]) -> list[tuple[int, str, str, str]]:
     """Each column's number, counted through all tables, with its table, name and type."""
-    names = {f"{side}_{part}": "string" for part in ("table", "column", "type")}
     columns = [(table, *column) for table, rows in tables.items() for column in rows.dtypes]
-    numbered = [(number, *column) for number, column in enumerate(columns)]
-    return literal_table(spark, {f"{side}_no": "int", **names}, numbered)
+    return [(number, *column) for number, column in enumerate(columns)]
+
+
+def _listed_columns(spark: SparkSession, tables: Mapping[str, DataFrame], side: str) -> DataFrame:
+    names = {f"{side}_{part}": "string" for part in ("table", "column", "type")}
+    return literal_table(spark, {f"{side}_no": "int", **names}, _numbered_columns(tables))

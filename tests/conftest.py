@@ -6,7 +6,7 @@ import pytest
 from loadbay.session import build_session
 from loadbay.warehouse import Warehouse
 from tests.awkward import ALL_TABLES, awkward_tables
-from tests.support import Location, settings
+from tests.support import INPUT_SETTINGS, Location, settings
 
 # Small inputs are done before optimised machine code would pay off.
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -54,14 +54,10 @@ def empty_dir(tmp_path_factory):
     return location.path
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
+@pytest.fixture(params=INPUT_SETTINGS)
 def data_dir(request, spark):
-    """Each kind of input. The awkward one runs as on a large cluster, and in another zone."""
-    on_cluster = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.session.timeZone": "America/New_York",
-    }
-    with settings(spark, on_cluster if request.param == "awkward" else {}):
+    """Each kind of input in turn, with its settings in force."""
+    with settings(spark, INPUT_SETTINGS[request.param]):
         yield request.getfixturevalue(f"{request.param}_dir")
 
 

@@ -6,6 +6,7 @@ from datetime import date, datetime
 from decimal import Decimal
 from io import StringIO
 from pathlib import Path
+from threading import Lock
 from unittest import mock
 
 import duckdb
@@ -15,6 +16,18 @@ import pytest
 
 from loadbay.warehouse.control import ControlTable
 
+# The kinds of input. The awkward one runs as on a large cluster, and in another time zone.
+INPUT_SETTINGS = {
+    "sample": {},
+    "awkward": {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.session.timeZone": "America/New_York",
+    },
+    "empty": {},
+}
+
+_STDOUT_LOCK = Lock()
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -74,11 +87,12 @@ def assert_equals_sql(result, data_dir, sql):
     assert actual.column_names == expected.column_names, actual.column_names
     assert actual.schema.types == expected.schema.types, (actual.schema, expected.schema)
     got, wanted = (Counter(zip(*table.to_pydict().values())) for table in (actual, expected))
-    assert got == wanted, f"surplus: {list(got - wanted)[:3]}, missing: {list(wanted - got)[:3]}"
+    surplus, missing = list(got - wanted), list(wanted - got)
+    assert got == wanted, f"In {data_dir}, surplus: {surplus[:3]}, missing: {missing[:3]}"
 
 
 def plan_of(result):
-    with redirect_stdout(StringIO()) as text:
+    with _STDOUT_LOCK, redirect_stdout(StringIO()) as text:
         result.explain("formatted")
     return text.getvalue()
 

@@ -1,12 +1,14 @@
 """Each query against the DuckDB statement of the same name in its package's sql folder."""
 
+from functools import partial
 from importlib import import_module
 from pathlib import Path
 
 import pytest
 
 import loadbay
-from tests.support import assert_equals_sql, plan_of
+from loadbay.parallel import run_together
+from tests.support import INPUT_SETTINGS, assert_equals_sql, plan_of
 
 STATEMENTS = sorted(Path(loadbay.__file__).parent.glob("*/sql/*.sql"))
 
@@ -18,10 +20,26 @@ def query_for(statement):
     return query
 
 
+@pytest.fixture(scope="module")
+def inputs(request, spark):
+    """Each kind of input with a session of its own, so that they can run side by side."""
+    sessions = {}
+    for kind, settings in INPUT_SETTINGS.items():
+        session = sessions[request.getfixturevalue(f"{kind}_dir")] = spark.newSession()
+        for name, value in settings.items():
+            session.conf.set(name, value)
+    return sessions
+
+
 @pytest.mark.parametrize("statement", STATEMENTS, ids=lambda statement: statement.stem)
-def test_query_equals_its_sql(spark, data_dir, statement):
-    result = query_for(statement)(spark, data_dir)
-    plan = plan_of(result)
-    for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
-        assert slow_step not in plan
-    assert_equals_sql(result, data_dir, statement.read_text(encoding="utf-8"))
+def test_query_equals_its_sql(spark, inputs, statement):
+    query = query_for(statement)
+
+    def check(data_dir, session):
+        result = query(session, data_dir)
+        plan = plan_of(result)
+        for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
+            assert slow_step not in plan
+        assert_equals_sql(result, data_dir, statement.read_text(encoding="utf-8"))
+
+    run_together(spark, *(partial(check, *each) for each in inputs.items()))
