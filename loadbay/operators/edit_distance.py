@@ -46,9 +46,9 @@ def pairs_within_distance(
         )
         finished = crowded.isEmpty()
         sparse = right if finished else lookup(right, crowded, ["_cell"], "left_anti")
-        candidates.append(
-            lookup(left.drop("_rest"), sparse.drop("_rest"), ["block", "_cell"], "inner")
-        )
+        # Spark sizes the probes as one row per text, and without the hint might broadcast them.
+        probes = left.drop("_rest").hint("merge")
+        candidates.append(lookup(probes, sparse.drop("_rest"), ["block", "_cell"], "inner"))
         if finished:
             break
         left = materialize(lookup(left, crowded, ["_cell"], "left_semi").distinct())

@@ -1,9 +1,10 @@
 """Putting tables below each other."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -21,3 +22,8 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
             if known != data_type:
                 raise TypeError(f"Column {name} is {known} in one table and {data_type} in another")
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+
+
+def stack_labelled(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """Like :func:`stack`, with each table's name in a first column called ``label``."""
+    return stack(rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())

@@ -89,7 +89,8 @@ def apply_outlet_lines(load: Load, lines: DataFrame) -> dict[str, int]:
 
 def _apply_receipts(load: Load, accepted: DataFrame) -> Applied:
     receipts = latest_per_key(accepted, RECEIPTS.keys, _POSITION)
-    newer = with_stored(load, RECEIPTS, receipts, _POSITION).where(is_newer(*_POSITION))
+    paired = with_stored(load, RECEIPTS, receipts, _POSITION, ids_from=accepted)
+    newer = paired.where(is_newer(*_POSITION))
     keyed = SourcePart(load, shop.NAME).with_key(newer, PRODUCTS, ids_from=accepted)
     return apply_changes(load, RECEIPTS, keyed)
 

@@ -64,9 +64,10 @@ def apply_order_changes(load: Load, table: Table, accepted: DataFrame) -> Applie
     """
     version = ("updated_at", "change_id")
     held = [*version, "customer_id", "amount", "first_run"]
+    ids = accepted.selectExpr("order_no AS order_id")
     run = F.lit(load.batch_id)
     changes = (
-        with_stored(load, table, partner.current_orders(accepted), held)
+        with_stored(load, table, partner.current_orders(accepted), held, ids_from=ids)
         .where(is_newer(*version))
         .withColumns({"first_run": F.coalesce("stored.first_run", run), "last_run": run})
     )

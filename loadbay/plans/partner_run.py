@@ -79,7 +79,8 @@ def _refresh_facts(part: SourcePart, after_run: int) -> Applied:
     """Write the orders changed after a run of the order log, and those that now find a member."""
     orders = part.load.read(CURRENT_ORDERS)
     is_changed = F.col("last_run") > after_run
-    changed = part.with_stored(FACTS, orders.where(is_changed), [])
+    recent = orders.where(is_changed)
+    changed = part.with_stored(FACTS, recent, [], ids_from=recent)
 
     keys = F.struct("customer_key", "product_key")
     lacks_buyer = (F.col("customer_key") == UNKNOWN_KEY) & F.isnotnull("customer_id")

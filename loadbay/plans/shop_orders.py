@@ -62,7 +62,8 @@ def apply_shop_orders(load: Load, orders: DataFrame, due: Column | None = None)
     """
     part = SourcePart(load, shop.NAME)
     held = ("customer_id", "order_date") if due is None else shop.ORDER_VALUES
-    paired = part.with_stored(FACTS, shop.current_orders(orders), [*held, "updated_at"])
+    current = shop.current_orders(orders)
+    paired = part.with_stored(FACTS, current, [*held, "updated_at"], ids_from=orders)
     changes = paired.where(is_newer("updated_at") if due is None else due)
     applied = apply_changes(load, FACTS, part.with_keys(changes, ids_from=orders))
     if load.exists(MONTHLY_TOTALS):

@@ -1,14 +1,15 @@
 """Whether a source's keys identify its rows and its references hold."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions.text import clean
 from loadbay.operators.lookup import lookup
-from loadbay.operators.reshape import stack
-from loadbay.operators.sizing import materialize_if_large
+from loadbay.operators.reshape import stack, stack_labelled
+from loadbay.operators.sizing import fits_broadcast
+from loadbay.scratch import materialize
 from loadbay.sources import partner
 from loadbay.sources.reader import read_table
 
@@ -49,83 +50,70 @@ def check_candidate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(assess_key(orders, "change_id", candidate) for candidate in candidates)
 
 
-def lookup_fanout(orders: DataFrame, buyers: DataFrame, products: DataFrame) -> DataFrame:
-    """The buyers and articles for which joining the raw tables would multiply order rows.
+def lookup_fanout(orders: DataFrame, table: DataFrame, key: Column) -> DataFrame:
+    """The values of ``key`` for which joining ``table`` would multiply order rows.
 
     The extra rows are worked out from each side's counts; the join itself is never run.
+
+    Returns:
+        key_value (as text), order_rows, lookup_rows and extra_rows.
     """
-    buyer, article = {"buyer": F.col("buyer_id")}, {"article": clean("article")}
-    targets = stack([_key_values(buyers, buyer), _key_values(products, article)])
-    return (
-        _key_values(orders, buyer | article)
-        .withColumn("is_order", F.lit(True))
-        .unionByName(targets.withColumn("is_order", F.lit(False)))
-        .groupBy(F.col("relation").alias("lookup"), "key_value")
-        .agg(
-            F.count_if("is_order").alias("order_rows"),
-            F.count_if(~F.col("is_order")).alias("lookup_rows"),
-        )
-        .where("order_rows > 0 AND lookup_rows > 1")
-        .withColumn("extra_rows", F.expr("order_rows * (lookup_rows - 1)"))
+    referring, found = (
+        rows.groupBy(key.alias("key_value")).agg(F.count("*").alias(count))
+        for rows, count in ((orders, "order_rows"), (table, "lookup_rows"))
+    )
+    return referring.join(found.where("lookup_rows > 1"), "key_value").selectExpr(
+        "string(key_value) AS key_value",
+        "order_rows",
+        "lookup_rows",
+        "order_rows * (lookup_rows - 1) AS extra_rows",
     )
 
 
 def check_lookup_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where, and by how much, a lookup into the partner's raw tables multiplies order rows."""
     tables = (partner.ORDERS, partner.BUYERS, partner.PRODUCTS)
-    return lookup_fanout(*(read_table(spark, data_dir, table) for table in tables))
+    orders, buyers, products = (read_table(spark, data_dir, table) for table in tables)
+    fanouts = {
+        "buyer": lookup_fanout(orders, buyers, F.col("buyer_id")),
+        "article": lookup_fanout(orders, products, clean("article")),
+    }
+    return stack_labelled(fanouts, "lookup")
+
 
+def orphan_references(references: DataFrame, targets: DataFrame) -> DataFrame:
+    """The values that rows refer to but ``targets`` lacks: missing_value (as text) and row_count.
 
-def orphan_references(
-    orders: DataFrame, buyers: DataFrame, products: DataFrame, categories: DataFrame
-) -> DataFrame:
-    """The values that the partner's tables refer to but do not hold, with the referring rows.
+    A null reference points to nothing on purpose and is no orphan. Against many targets, only the
+    distinct values are checked, so that the referring rows need not be shuffled.
 
-    Null and empty references point to nothing on purpose and are no orphans. The missing values
-    are found among the distinct ones first, so only the rows that refer to them are shuffled.
+    Args:
+        references: Two columns: an id that copies of a row share, and the value it refers to.
+        targets: One column, of the same type as that value.
     """
-    order_keys = {"order_buyer": F.col("buyer_id"), "order_article": clean("article")}
-    category = F.col("category_id")
-    references = stack(
-        [
-            _key_values(orders, order_keys, row_id="change_id"),
-            _key_values(products, {"product_category": category}, row_id="listing_id"),
-            _key_values(categories, {"category_parent": F.col("parent_id")}, row_id="category_id"),
-        ]
-    )
-    targets = stack(
-        [
-            _key_values(buyers, {"order_buyer": order_keys["order_buyer"]}),
-            _key_values(products, {"order_article": order_keys["order_article"]}),
-            _key_values(categories, {"product_category": category, "category_parent": category}),
-        ]
-    )
-    missing = materialize_if_large(
-        stack([references, targets.withColumn("is_held", F.lit(True))])
-        .groupBy("relation", "key_value")
-        .agg(F.count("is_held").alias("holders"))
-        .where("holders = 0")
-    )
-    return (
-        lookup(references, missing, ["relation", "key_value"], "left_semi")
-        .groupBy("relation", F.col("key_value").alias("missing_value"))
-        .agg(F.count_distinct("row_id").alias("row_count"))
+    references = references.toDF("row_id", "value").where(F.isnotnull("value"))
+    targets = targets.toDF("value").distinct()
+    if fits_broadcast(targets):
+        orphans = lookup(references, targets, ["value"], "left_anti")
+    else:
+        missing = references.select("value").distinct().join(targets, "value", "left_anti")
+        orphans = lookup(references, materialize(missing), ["value"], "left_semi")
+    return orphans.groupBy(F.col("value").cast("string").alias("missing_value")).agg(
+        F.count_distinct("row_id").alias("row_count")
     )
 
 
 def find_orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partner's dangling buyers, articles, shelves and parent shelves."""
-    return orphan_references(*(read_table(spark, data_dir, table) for table in partner.TABLES))
-
-
-def _key_values(
-    rows: DataFrame, keys: Mapping[str, Column], row_id: str | None = None
-) -> DataFrame:
-    """One (relation, key_value) row for each of a row's non-null ``keys``, as text."""
-    ids = {"row_id": F.col(row_id)} if row_id else {}
-    values = {relation: key.cast("string") for relation, key in keys.items()}
-    return (
-        rows.withColumns(ids | values)
-        .unpivot(list(ids), list(values), "relation", "key_value")
-        .where(F.isnotnull("key_value"))
+    orders, buyers, products, categories = (
+        read_table(spark, data_dir, table) for table in partner.TABLES
     )
+    article, shelves = clean("article"), categories.select("category_id")
+    relations = {
+        "order_buyer": (orders.select("change_id", "buyer_id"), buyers.select("buyer_id")),
+        "order_article": (orders.select("change_id", article), products.select(article)),
+        "product_category": (products.select("listing_id", "category_id"), shelves),
+        "category_parent": (categories.select("category_id", "parent_id"), shelves),
+    }
+    orphans = {name: orphan_references(*sides) for name, sides in relations.items()}
+    return stack_labelled(orphans, "relation")

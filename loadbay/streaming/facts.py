@@ -8,13 +8,14 @@ from loadbay.functions.keys import member_key, or_unknown
 from loadbay.operators.groups import latest_per_key
 from loadbay.operators.lookup import lookup
 from loadbay.operators.reshape import stack
+from loadbay.operators.sizing import materialize_if_large
 from loadbay.plans.partner_buyers import apply_buyer_changes
 from loadbay.plans.shop_orders import apply_shop_orders
 from loadbay.sources import partner, shop
 from loadbay.streaming.batches import CATCH_UP, Pace, arriving_rows, start_loading
 from loadbay.tables import Table
 from loadbay.warehouse import Load, Warehouse
-from loadbay.warehouse.merge import apply_changes, is_different, is_newer, with_stored
+from loadbay.warehouse.merge import Applied, apply_changes, is_different, is_newer, with_stored
 from loadbay.warehouse.partitions import by_id_block, by_month
 
 KNOWN_BUYERS = Table(
@@ -75,21 +76,26 @@ def start_partner_facts(source: str, warehouse: Warehouse, pace: Pace = CATCH_UP
 
 def _apply_orders_and_buyers(load: Load, batch: DataFrame) -> dict[str, int]:
     buyers = apply_buyer_changes(load, KNOWN_BUYERS, batch.where("NOT is_order"), ["town"])
-    new_or_moved = buyers.changes.where(is_different("town")).select("buyer_id")
-
-    # Stored facts of those buyers are taken up again, as if their change had just been sent.
     arrived = batch.where("is_order AND order_no IS NOT NULL").select(*_ORDER_COLUMNS)
-    stored = load.read(PARTNER_FACTS).select(*_ORDER_COLUMNS)
-    candidates = arrived.unionByName(lookup(stored, new_or_moved, ["buyer_id"], "left_semi"))
+    candidates = arrived.unionByName(_facts_to_correct(load, buyers))
+
+    latest = latest_per_key(candidates, ["order_no"], partner.CHANGE_ORDER)
+    held = [*partner.CHANGE_ORDER, "customer_key", "town"]
+    paired = with_stored(load, PARTNER_FACTS, latest, held, ids_from=candidates)
     members = load.read(KNOWN_BUYERS).select(
         "buyer_id", member_key(partner.NAME, "buyer_id").alias("customer_key"), "town"
     )
-    latest = latest_per_key(candidates, ["order_no"], partner.CHANGE_ORDER)
-    held = [*partner.CHANGE_ORDER, "customer_key", "town"]
-    facts = lookup(
-        with_stored(load, PARTNER_FACTS, latest, held), members, ["buyer_id"], keys_like=candidates
-    ).withColumn("customer_key", or_unknown("customer_key"))
-
     corrected = F.expr("change_id = stored.change_id") & is_different("customer_key", "town")
-    changes = facts.where(is_newer(*partner.CHANGE_ORDER) | corrected)
+    changes = (
+        lookup(paired, members, ["buyer_id"], keys_like=candidates)
+        .withColumn("customer_key", or_unknown("customer_key"))
+        .where(is_newer(*partner.CHANGE_ORDER) | corrected)
+    )
     return apply_changes(load, PARTNER_FACTS, changes).counts
+
+
+def _facts_to_correct(load: Load, buyers: Applied) -> DataFrame:
+    """The stored facts of buyers who are new or have moved, as if their change were sent again."""
+    new_or_moved = buyers.changes.where(is_different("town")).select("buyer_id")
+    stored = load.read(PARTNER_FACTS).select(*_ORDER_COLUMNS)
+    return materialize_if_large(lookup(stored, new_or_moved, ["buyer_id"], "left_semi"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.operators.lookup import outside_groups
-from loadbay.operators.sizing import fits_broadcast
+from loadbay.operators.sizing import broadcast_limit, fits_broadcast
 from loadbay.scratch import materialize
 from loadbay.tables import Table
 from loadbay.warehouse.partitions import WHOLE_TABLE, Partitions, partition_of_row
@@ -55,17 +55,30 @@ def with_stored(
     incoming: DataFrame,
     columns: Sequence[str],
     partitions: Partitions = WHOLE_TABLE,
+    ids_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add the struct ``stored``: ``columns`` of the row with the same key, null if there is none.
 
     ``incoming`` must be unique on the table's keys, which must not be null, so the join has no
     hot key. Only the keys and ``columns`` are read, and only from ``partitions``.
+
+    Args:
+        ids_from: Cheap rows that hold all incoming values of the last key. A large table is then
+            read only within their range, which passes over the files of old ids.
     """
     keys = list(table.keys)
     stored = as_stored(load.read(table, partitions), table, columns).select(*keys, "stored")
-    if not fits_broadcast(stored) and fits_broadcast(wanted := incoming.select(*keys)):
+    if fits_broadcast(stored):
+        return incoming.join(stored, keys, "left")
+
+    own_id = keys[-1]
+    ids = (incoming if ids_from is None else ids_from).select(own_id)
+    if ids_from is not None:
+        least, greatest = ids.agg(F.min(own_id), F.max(own_id)).first()
+        stored = stored.where(F.col(own_id).between(least, greatest))
+    if fits_broadcast(ids):
         # An outer join cannot broadcast its left side and would shuffle every stored key.
-        stored = stored.join(F.broadcast(wanted), keys, "left_semi")
+        stored = stored.join(F.broadcast(ids.distinct()), own_id, "left_semi")
     return incoming.join(stored, keys, "left")
 
 
@@ -98,15 +111,21 @@ def apply_changes(load: Load, table: Table, changes: DataFrame) -> Applied:
         return Applied(written.withColumn("stored", nothing), WHOLE_TABLE, written.count(), 0)
 
     changes = materialize(changes.select(*table.columns, "stored"))
-    count, updated, entered, left = changes.agg(
+    replaces = F.isnotnull("stored.partition")
+    count, updated, key_bytes, entered, left = changes.agg(
         F.count("*"),
-        F.count("stored.partition"),
+        F.count_if(replaces),
+        F.sum(F.when(replaces, F.octet_length(F.concat_ws("", *table.keys))).otherwise(0)),
         F.collect_set(partition_of_row(table)),
         F.collect_set("stored.partition"),
     ).first()
     entered, left = set(map(tuple, entered)), set(map(tuple, left))
     if count:
-        kept = load.read(table, left).join(changes, list(table.keys), "left_anti")
+        outdated = changes.where(replaces).select(*table.keys)
+        # Most changes tend to be inserts. If the others are few, no stored row is shuffled.
+        if key_bytes <= broadcast_limit(load.spark):
+            outdated = F.broadcast(outdated)
+        kept = load.read(table, left).join(outdated, list(table.keys), "left_anti")
         load.replace(table, changes, left, kept)
     return Applied(changes, entered | left, count - updated, updated)
 

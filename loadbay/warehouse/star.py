@@ -74,10 +74,16 @@ class SourcePart:
         facts = self._tagged(self.with_keys(orders, ids_from))
         self.load.replace(FACTS, facts, partitions_of(self.source_system))
 
-    def with_stored(self, table: Table, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    def with_stored(
+        self,
+        table: Table,
+        rows: DataFrame,
+        columns: Sequence[str],
+        ids_from: DataFrame | None = None,
+    ) -> DataFrame:
         """Pair rows with the source's stored ones, as the first step of an upsert."""
         partitions = partitions_of(self.source_system)
-        return with_stored(self.load, table, self._tagged(rows), columns, partitions)
+        return with_stored(self.load, table, self._tagged(rows), columns, partitions, ids_from)
 
     def with_key(
         self, rows: DataFrame, dimension: Dimension, ids_from: DataFrame | None = None

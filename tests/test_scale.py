@@ -11,6 +11,7 @@ from loadbay.increments.marks import extract_delta
 from loadbay.matching.identities import build_golden_customers
 from loadbay.matching.products import match_by_title
 from loadbay.monitoring.reconciliation import reconcile_totals
+from loadbay.operators.edit_distance import pairs_within_distance
 from loadbay.operators.lookup import lookup
 from loadbay.operators.ordered import SlicedWindow, row_number
 from loadbay.operators.sizing import spread_for_parsing
@@ -65,6 +66,15 @@ def test_only_tables_within_the_threshold_are_broadcast(spark):
     assert "Broadcast" not in plan_of(lookup(rows, spark.range(10**9), ["id"], "left_anti"))
 
 
+def test_the_many_pieces_of_few_names_are_not_broadcast(spark):
+    few, many = (
+        spark.range(count).selectExpr("'town' AS block", "md5(string(id)) AS text")
+        for count in (50, 5_000)
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20kb"}):
+        assert "Broadcast" not in plan_of(pairs_within_distance(few, many, max_distance=2))
+
+
 def test_large_scans_are_not_shuffled_for_parsing(spark):
     assert "Exchange" not in plan_of(spread_for_parsing(spark.range(10**12)))
 

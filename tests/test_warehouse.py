@@ -5,7 +5,7 @@ from loadbay.warehouse import ConcurrentLoadError, Warehouse
 from loadbay.warehouse.maintenance import compact_table, expired_folders
 from loadbay.warehouse.merge import apply_changes, is_newer, with_stored
 from loadbay.warehouse.versions import changed_rows, rewritten_partitions
-from tests.support import bag, data_files, day, frame, rows
+from tests.support import bag, data_files, day, frame, plan_of, rows
 
 ITEMS = Table(
     "items",
@@ -85,6 +85,14 @@ def test_an_upsert_rewrites_only_partitions_that_lose_a_row(warehouse, upsert):
     assert upsert((1, "grown", 2)).written_tables == []
 
 
+def test_a_large_table_is_read_within_the_incoming_ids(warehouse, upsert, items, no_broadcast):
+    upsert((1, "a", 1), (7, "a", 1), (9, "a", 1))
+    incoming = items((7, "a", 2), (8, "a", 2), (9, "a", 2))
+    paired = with_stored(warehouse.begin("items"), ITEMS, incoming, ["revision"], ids_from=incoming)
+    assert "GreaterThanOrEqual(item,7)" in plan_of(paired)
+    assert rows(paired, "item", "stored.revision") == bag((7, 1), (8, None), (9, 1))
+
+
 def test_any_text_can_name_a_partition(warehouse, upsert):
     shelves = ["", " a", "A", "a", "007", "a/b=c", "100%", "a%20b", "*?[{x}]", "полка", "a+b", "_"]
     for revision in (1, 2):
