@@ -12,7 +12,10 @@ PARSE_BYTES_PER_TASK = 384 * 1024
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """The size that ``explain("cost")`` shows. It takes no credit for filters or aggregations."""
+    """The size that ``explain("cost")`` shows, which Spark derives from the sizes of the files.
+
+    It takes no credit for filters or aggregations, and leaves out the rows that ``explode`` adds.
+    """
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
