@@ -21,7 +21,12 @@ def changed_rows(warehouse: Warehouse, table: Table, old: int, new: int) -> Data
     Returns:
         The table's columns as they are now, or as they were for a deleted row; change_type, which
         is 'insert', 'update' or 'delete'; and for updates the changed_columns.
+
+    Raises:
+        ValueError: If the table has no keys to match its rows by.
     """
+    if not table.keys:
+        raise ValueError(f"{table.name} has no keys")
     before, after = _unshared_folders(warehouse, table, old, new)
     pairs = side_by_side(warehouse.scan(table, after), warehouse.scan(table, before), table.keys)
     values = [name for name in table.columns if name not in table.keys]

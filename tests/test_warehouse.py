@@ -125,6 +125,8 @@ def test_changes_between_versions_skip_shared_folders(warehouse, upsert, items):
         (4, "a", 1, "insert", None),
     )
     assert not any("shelf=shared" in file for file in changes.inputFiles())
+    with pytest.raises(ValueError, match="no keys"):
+        changed_rows(warehouse, NOTES, 1, 2)
 
 
 def test_compaction_merges_small_folders_and_keeps_all_rows(warehouse, upsert):
