@@ -56,6 +56,16 @@ def row_number() -> Running:
     )
 
 
+def total_before(value: ColumnOrName) -> Running:
+    """The sum of ``value`` over the group's earlier rows, 0 for the first."""
+    return Running(
+        within=lambda window: F.zeroifnull(F.sum(value).over(_earlier(window))),
+        summary=lambda _: F.sum(value),
+        across=lambda total, window: F.sum(total).over(_earlier(window)),
+        combine=lambda within, before: within + F.zeroifnull(before),
+    )
+
+
 def previous(value: ColumnOrName) -> Running:
     """The last non-null ``value`` among the group's earlier rows."""
     return Running(

@@ -21,14 +21,19 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def working_path(spark: SparkSession, purpose: str) -> str:
+    """Like :func:`scratch_path`, for data that an enclosing :func:`temporary_work` removes."""
+    return scratch_path(spark, f"{_working_folder.get()}/{purpose}")
+
+
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once and return them as a scan of a written table.
 
     Besides cutting lineage, this gives the optimizer the rows' real size. A checkpoint would
     keep the estimate of the plan behind it, which multiplies with every join.
     """
-    path = scratch_path(rows.sparkSession, f"{_working_folder.get()}/rows")
-    rows.write.parquet(path)
+    path = working_path(rows.sparkSession, "rows")
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
