@@ -1,0 +1,25 @@
+WITH RECURSIVE words AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id, unnest(list_transform(
+        generate_series(1, greatest(len(words) - 3, 1)),
+        lambda first: array_to_string(words[first:first + 3], ' '))) AS shingle
+    FROM words WHERE len(words) > 0
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), shared AS (
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS common
+    FROM shingles a JOIN shingles b USING (shingle) WHERE a.doc_id <> b.doc_id GROUP BY ALL
+), links AS (
+    SELECT one, other FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * common >= 80 * (a.n_shingles + b.n_shingles - common)
+), reached(doc_id, member) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION SELECT doc_id, other FROM reached JOIN links ON one = member
+)
+SELECT doc_id, n_shingles, min(member) AS component_id, doc_id = min(member) AS kept
+FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles
