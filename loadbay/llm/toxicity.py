@@ -4,13 +4,14 @@ A word's feature is the square root of its share of the text, so scores compare
 Weights are never negative: friendly words can dilute an insult, but not cancel it.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.llm.arrays import (
@@ -27,7 +28,7 @@ from loadbay.operators.groups import first_per_group
 from loadbay.scratch import materialize, temporary_work
 
 # The penalties on the weights' sum and on half the sum of their squares.
-LASSO = 0.01
+LASSO = 1e-3
 RIDGE = 1e-4
 
 GRADING = "struct<severity: double, grade: int, toxic_probability: double>"
@@ -73,8 +74,8 @@ def train_severity_model(
     Spark counts the sample's words and picks those most typical of toxic texts. Only their
     features are collected, so at most ``max_examples`` times ``max_words`` numbers.
 
-    Labels without an id, a grade or a document are ignored. A repeated document counts once, with
-    its highest grade. With fewer than two different grades, the model gives the only one, or 0.
+    Labels without an id, a grade or a document are ignored. Copies of a text count once, with
+    their highest grade. With fewer than two different grades, the model gives the only one, or 0.
 
     Args:
         docs: doc_id and text.
@@ -88,7 +89,8 @@ def train_severity_model(
     sample = graded.agg(F.max("grade").alias("grade")).orderBy(F.xxhash64("doc_id"))
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample.limit(max_examples)), "doc_id")
     with temporary_work(docs.sparkSession):
-        examples = materialize(first_per_group(labelled, ["doc_id"], [F.xxhash64("text")]))
+        copies = labelled.withColumn("digest", F.xxhash64("text"))
+        examples = materialize(first_per_group(copies, ["digest"], [F.desc("grade")]))
         words = _telling_words(examples, max_words)
         features, given = _collect_features(examples, words)
     levels, grades = np.unique(given, return_inverse=True)
@@ -125,17 +127,27 @@ def without_toxic(
 
 
 def _telling_words(examples: DataFrame, max_words: int) -> list[str]:
-    """The words whose share of toxic examples lies the most standard deviations above chance."""
-    toxic_share = examples.select(F.avg((F.col("grade") > 0).cast("int"))).first()[0] or 0.0
+    """The words that occur in toxic examples more often than chance explains, by a G-test.
+
+    More examples bring more words that could pass by luck, so the bar rises with their number.
+    """
+    total, toxic_total = examples.select(F.count("*"), F.count_if(F.col("grade") > 0)).first()
     counts = (
         examples.select("text", "grade")
         .mapInArrow(_count_holders, "word string, holders long, toxic long")
         .groupBy("word")
         .agg(F.sum("holders").alias("holders"), F.sum("toxic").alias("toxic"))
     )
-    excess = (F.col("toxic") - toxic_share * F.col("holders")) / F.sqrt("holders")
-    telling = counts.where((F.col("toxic") > 1) & (excess > 0)).orderBy(excess.desc(), "word")
-    return [row.word for row in telling.take(max_words)]
+
+    def surprise(seen: Column, expected: Column) -> Column:
+        return 2 * seen * F.zeroifnull(F.log(F.try_divide(seen, expected)))
+
+    # One imagined clean example keeps the test defined where all examples are toxic.
+    holders, toxic = F.col("holders"), F.col("toxic")
+    by_chance = holders * toxic_total / (total + 1)
+    evidence = surprise(toxic, by_chance) + surprise(holders - toxic, holders - by_chance)
+    telling = counts.where((toxic > by_chance) & (evidence > 2 * math.log(total + 1)))
+    return [row.word for row in telling.orderBy(evidence.desc(), "word").take(max_words)]
 
 
 def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,8 +169,8 @@ def _collect_features(examples: DataFrame, words: list[str]) -> tuple[SparseRows
         return list_array(pairs, np.bincount(rows, minlength=len(texts)))
 
     featurise = text_function(entries, "array<struct<word: int, value: double>>")
-    table = examples.select("doc_id", "grade", featurise("text").alias("entries")).toArrow()
-    table = table.sort_by("doc_id")
+    table = examples.select("digest", "grade", featurise("text").alias("entries")).toArrow()
+    table = table.sort_by("digest")
     lists = table["entries"].combine_chunks()
     columns, values = (field.to_numpy() for field in lists.flatten().flatten())
     rows = pc.list_parent_indices(lists).to_numpy()
