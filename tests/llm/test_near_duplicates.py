@@ -45,7 +45,7 @@ def test_the_signature_is_the_minimum_under_shifts_and_estimates_similarity():
 
 
 def test_the_sample_corpus_is_grouped_as_by_sql(spark, sample_dir):
-    sql = files("loadbay.llm").joinpath("sql/near_duplicate_groups.sql").read_text()
+    sql = files("loadbay.llm").joinpath("sql/group_near_duplicates.sql").read_text()
     assert_equals_sql(group_near_duplicates(spark, sample_dir), sample_dir, sql)
 
 
