@@ -106,10 +106,15 @@ def _per_document(texts: DataFrame, fields: Column) -> DataFrame:
     return materialize(first_per_group(computed, ["doc_id"], ["digest"]))
 
 
+def _shared(rows: DataFrame, key: str, aggregate: Column) -> DataFrame:
+    """The aggregate for each key that several rows have."""
+    return rows.groupBy(key).agg(aggregate, F.count("*").alias("n")).where("n > 1").drop("n")
+
+
 def _copy_links(sketches: DataFrame) -> DataFrame:
     digests = sketches.select(F.col("doc_id").alias("node"), "digest")
-    firsts = digests.groupBy("digest").agg(F.min("node").alias("neighbour"), F.count("*").alias("n"))
-    return lookup(digests, firsts.where("n > 1"), ["digest"], "inner").select("node", "neighbour")
+    firsts = _shared(digests, "digest", F.min("node").alias("neighbour"))
+    return lookup(digests, firsts, ["digest"], "inner").select("node", "neighbour")
 
 
 def _circles(sketches: DataFrame) -> DataFrame:
@@ -119,8 +124,7 @@ def _circles(sketches: DataFrame) -> DataFrame:
         return rows.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
 
     distinct = entries(first_per_group(sketches, ["digest"], ["doc_id"]))
-    buckets = distinct.groupBy("bucket").agg(F.min("doc_id").alias("circle"), F.count("*").alias("n"))
-    shared = materialize(buckets.where("n > 1").drop("n"))
+    shared = materialize(_shared(distinct, "bucket", F.min("doc_id").alias("circle")))
     members = lookup(distinct, shared, ["bucket"], "inner", keys_like=entries(sketches))
     return materialize(members.drop("bucket").distinct())
 
@@ -128,7 +132,7 @@ def _circles(sketches: DataFrame) -> DataFrame:
 def _undecided(
     members: DataFrame, sets: DataFrame, groups: DataFrame, threshold: Fraction
 ) -> DataFrame:
-    """The crowds' members that could be linked to another group, and how large a partner could be."""
+    """The members that could be linked to another group, with the largest size of a partner."""
     ids = materialize(_with_component(members.select("doc_id").distinct(), groups))
     shingles = (
         rows_with_keys(sets, ids.select("doc_id"), ["doc_id"])
@@ -159,7 +163,7 @@ def _outsiders_with_everyone(undecided: DataFrame) -> DataFrame:
         .agg(F.sum("load").alias("load"), F.min("n_shingles").alias("smallest"))
         .groupBy("circle")
         .agg(
-            F.max_by("component_id", "load").alias("main"),
+            F.max(F.struct("load", "component_id"))["component_id"].alias("main"),
             F.min("smallest").alias("smallest"),
             F.ceil(F.sum("load")).alias("columns"),
         )

@@ -36,7 +36,7 @@ RULES = {
     ),
     "key_format": rf"\b({'|'.join(KEY_FORMATS)})",
     "url_password": r"://[^\s:/@]+:([^\s/@]{3,})@",
-    "quoted_value": rf"""(?i)(?:{CREDENTIAL_NAMES})["']? *(?::=|=>|[:=]) *["']([^"'\n]{{6,}})["']""",
+    "quoted_value": rf"""(?i)(?:{CREDENTIAL_NAMES})["']? *(?::=?|=>?) *["']([^"'\n]{{6,}})["']""",
     "bare_value": rf"""(?i)(?:(?:{CREDENTIAL_NAMES}) *[:=]|bearer ) *([^\s"',;&]{{6,}})""",
     "opaque": r"([\w+/-]{24,}={0,2})",
 }

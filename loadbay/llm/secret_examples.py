@@ -35,7 +35,8 @@ KEY_SHAPES = (
     ("sk_live_", ALPHANUMERIC, 24),
     ("sk-", ALPHANUMERIC, 48),
 )
-NAMES = "password passwd DB_PASSWORD pwd secret client_secret token authToken api_key API_KEY".split()
+SECRET_LENGTHS = (10, 14, 16, 20, 24, 32, 40, 64)
+NAMES = "password passwd DB_PASSWORD pwd secret client_secret token authToken api_key".split()
 ASSIGNMENTS = ("{}={}", "{} = {}", "{}: {}", '{} = "{}"', "{}='{}'", '"{}": "{}"')
 DIGEST_LABELS = ("commit ", "sha256:", "checksum=", "md5 ", "revision ", "etag: ", "request id ")
 PLACEHOLDERS = ("changeme", "your_key_here", "********", "xxxxxxxxxxxx", "12345678", REDACTED)
@@ -82,8 +83,8 @@ class _LineWriter:
 
     def _secret(self) -> str:
         prefix, alphabet, length = self._pick(KEY_SHAPES)
-        alphabets = (HEX, HEX, ALPHANUMERIC, BASE64, ALPHANUMERIC + "!#$%*")
-        generated = self._string(self._pick(alphabets), self._pick((10, 14, 16, 20, 24, 32, 40, 64)))
+        alphabets = (HEX, HEX, HEX.upper(), ALPHANUMERIC, BASE64, ALPHANUMERIC + "!#$%*")
+        generated = self._string(self._pick(alphabets), self._pick(SECRET_LENGTHS))
         web_token = ".".join(f"eyJ{self._string(ALPHANUMERIC, size)}" for size in (20, 60, 40))
         key_lines = "\n".join(self._string(BASE64, 64) for _ in range(self._between(1, 6)))
         forms = {

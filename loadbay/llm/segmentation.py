@@ -1,6 +1,5 @@
 """SentencePiece encoding into the n best segmentations of whole texts, and decoding."""
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame

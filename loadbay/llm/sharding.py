@@ -19,6 +19,8 @@ from loadbay.operators.ordered import SlicedWindow, row_number
 
 Path = tuple[str | int, ...]
 
+_CHILD = "path: string, weight: double, node: int"
+
 
 class Shard(NamedTuple):
     """A leaf of the tree: where it stands, its number, and its relative share of the rows."""
@@ -64,7 +66,7 @@ def shard_of(
         for number, (path, weight) in enumerate(weights.items()):
             weight = (pinned or {}).get(path, weight)
             children[path[:-1]].append({"path": repr(path), "weight": weight, "node": number})
-        level = constant_array(children.values(), "array<struct<path:string,weight:double,node:int>>")
+        level = constant_array(children.values(), f"array<struct<{_CHILD}>>")
         node, parents = _quickest(F.get(level, node), key), list(weights)
     return F.get(constant_array((path[-1] for path in parents), "int"), node)
 
@@ -83,7 +85,9 @@ def assign_shards(
     """
     others = rows.drop("shard", "slot")
     placed = others.select(
-        F.struct("*").alias("row"), F.col(key).alias("key"), shard_of(key, tree, pinned).alias("shard")
+        F.struct("*").alias("row"),
+        F.col(key).alias("key"),
+        shard_of(key, tree, pinned).alias("shard"),
     )
     keys = placed.select("shard", "key")
     numbered = SlicedWindow(keys, ["shard"], ["key"]).apply(placed, keys, place=row_number())
@@ -93,6 +97,7 @@ def assign_shards(
 def _quickest(children: Column, key: ColumnOrName) -> Column:
     def draw(child: Column) -> Column:
         uniform = (F.shiftrightunsigned(F.xxhash64(child["path"], key), 12) + 0.5) / 2.0**52
-        return F.struct((-F.log(uniform) / child["weight"]).alias("wait"), child["node"].alias("node"))
+        wait = -F.log(uniform) / child["weight"]
+        return F.struct(wait.alias("wait"), child["node"].alias("node"))
 
     return F.array_min(F.transform(children, draw))["node"]

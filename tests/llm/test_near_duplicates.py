@@ -41,7 +41,8 @@ def test_the_signature_is_the_minimum_under_shifts_and_estimates_similarity():
     for shift in (0, 1, 511):
         assert one[shift] == np.roll(shifted[:PLACES], -shift)[scatter[sets[0] % PLACES]].min()
     first, second = map(shingles_of, texts)
-    assert np.mean(one == other) == pytest.approx(len(first & second) / len(first | second), abs=0.07)
+    similarity = len(first & second) / len(first | second)
+    assert np.mean(one == other) == pytest.approx(similarity, abs=0.07)
 
 
 def test_the_sample_corpus_is_grouped_as_by_sql(spark, sample_dir):
@@ -94,7 +95,8 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 def test_links_are_followed_alike_within_a_task_and_across_tasks(spark, links_per_task):
     chain = random.Random(1).sample(range(-20, 20), 40)
     links = [*zip(chain, chain[1:]), (50, 50), (61, 60), (60, 61), (62, 61)]
-    found = smallest_reachable(frame(spark, links, node="bigint", neighbour="bigint"), links_per_task)
+    table = frame(spark, links, node="bigint", neighbour="bigint")
+    found = smallest_reachable(table, links_per_task)
     assert rows(found) == bag(*((node, -20) for node in range(-19, 20)), (61, 60), (62, 60))
 
 

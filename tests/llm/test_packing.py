@@ -82,7 +82,8 @@ def test_every_id_is_packed_once_and_every_window_has_the_mixture(spark, sample_
 
 
 def test_odd_rows_are_all_packed(spark, encoder):
-    texts = [*enumerate(ODD_TEXTS), (4, "one"), (None, "no id"), (None, "none"), (50, prose(90_000, 1))]
+    texts = [*enumerate(ODD_TEXTS), (4, "one"), (None, "no id"), (None, "none")]
+    texts.append((50, prose(90_000, 1)))
     docs = documents(spark, texts, source=None, ids="own", offset="own")
     pieces = pack_mixture(docs, encoder, window=1024, end_id=0).collect()
     expected = Counter((doc_id, id_) for doc_id, text in texts for id_ in ids_of(text))

@@ -27,7 +27,8 @@ def pages(spark, records):
 def archive(spark, tmp_path):
     records = [(f"urn:t:{n}", f"http://example.com/{n}", body, n) for n, body in enumerate(BODIES)]
     location = tmp_path / "an archive"
-    write_archive(pages(spark, records), str(location), CAPTURED, frame_bytes=4000, bundle_bytes=8000)
+    sizes = {"frame_bytes": 4000, "bundle_bytes": 8000}
+    write_archive(pages(spark, records), str(location), CAPTURED, **sizes)
     return location
 
 
@@ -53,7 +54,8 @@ def test_bundles_are_plain_zstandard_with_a_seek_table(spark, archive):
         data = (archive / "bundles" / row.bundle).read_bytes()
         frames, _, magic = struct.unpack("<IBI", data[-9:])
         table = list(struct.iter_unpack("<III", data[-9 - 12 * frames : -9]))
-        assert magic == 0x8F92EAB1 and sum(entry[0] for entry in table) == len(data) - 12 * frames - 17
+        assert magic == 0x8F92EAB1
+        assert sum(entry[0] for entry in table) == len(data) - 12 * frames - 17
         whole = zstandard.ZstdDecompressor().stream_reader(data, read_across_frames=True).read()
         start = sum(entry[1] for entry in table[: row.frame]) + row.offset
         record = whole[start : start + row.length].decode()
