@@ -1,7 +1,8 @@
 """Proposing which warehouse column each column of a new source should feed.
 
 A column is described by how its values are distributed in three views: their formats, their
-tokens and their lengths. Two columns are alike by the overlap of these distributions (the
+tokens and their lengths. All three come from whole values written as text, so the type in which a
+column is stored does not matter. Two columns are alike by the overlap of these distributions (the
 Bhattacharyya coefficient, from 0 to 1). Names settle what content cannot, such as which of two
 integer columns is the customer.
 """
@@ -26,9 +27,6 @@ from loadbay.warehouse.model import CUSTOMERS, FACTS, PRODUCTS
 NAME_WEIGHT = 0.15
 MIN_SCORE = 0.45
 
-# Words of two names count as the same if they begin alike, like 'state' and 'status'.
-STEM_LENGTH = 4
-
 # Words that column names commonly use for the same thing.
 SYNONYMS = {
     "amount": ("sum", "total"),
@@ -37,6 +35,7 @@ SYNONYMS = {
     "id": ("key", "no", "number"),
     "product": ("article", "item", "sku"),
     "quantity": ("count", "qty"),
+    "status": ("state",),
     "updated": ("changed", "modified"),
 }
 
@@ -147,7 +146,7 @@ def _value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
     numbered_values = defaultdict(list)
     for number, table, name, data_type in _numbered_columns(tables):
-        numbered_values[table, data_type] += [F.lit(number), _coarsened(F.col(name), data_type)]
+        numbered_values[table, data_type] += [F.lit(number), F.col(name)]
     cells_by_type = defaultdict(list)
     for (table, data_type), pairs in numbered_values.items():
         cells = F.stack(F.lit(len(pairs) // 2), *pairs).alias("column_no", "value")
@@ -161,16 +160,6 @@ def _value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _coarsened(value: Column, data_type: str) -> Column:
-    """An id keeps its size and two leading digits. A time keeps its day and its seconds."""
-    if data_type == "bigint":
-        unit = F.pow(10, F.greatest(F.floor(F.log10(value)) - 1, F.lit(0))).cast("bigint")
-        return value - value % unit
-    if data_type == "timestamp_ntz":
-        return value - F.make_dt_interval(F.lit(0), F.hour(value), F.minute(value))
-    return value
-
-
 def _feature_counts(values: DataFrame) -> DataFrame:
     """How often each column shows each feature of each view; null shows none."""
     letters_shortened = F.regexp_replace("value", r"[\p{L}\p{M}]+", "a")
@@ -192,12 +181,12 @@ def _feature_counts(values: DataFrame) -> DataFrame:
 def _name_similarity() -> Column:
     """The share of the two column names' words that they have in common."""
 
-    def stem(word: Column) -> Column:
+    def meaning(word: Column) -> Column:
         usual = [F.when(word.isin(*others), main) for main, others in SYNONYMS.items()]
-        return F.left(F.coalesce(*usual, word), F.lit(STEM_LENGTH))
+        return F.coalesce(*usual, word)
 
     own, other = (
-        F.transform(F.split(F.lower(name), "_"), stem)
+        F.transform(F.split(F.lower(name), "_"), meaning)
         for name in ("source_column", "warehouse_column")
     )
     return F.size(F.array_intersect(own, other)) / F.greatest(F.size(own), F.size(other))

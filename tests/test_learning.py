@@ -108,6 +108,14 @@ def test_columns_are_recognised_without_telling_names(spark, sample_dir):
     )
 
 
+def test_ids_score_by_their_values_whatever_their_type(spark):
+    ids = spark.range(100_000, 105_000)
+    source = {kind: ids.selectExpr(f"{kind}(id) AS a") for kind in ("bigint", "int", "string")}
+    mapping = propose_mapping(source | {"others": ids.selectExpr("id + 5000 AS a")}, {"known": ids})
+    scores = dict(mapping.select("source_table", "content_similarity").collect())
+    assert scores == {"bigint": 1.0, "int": 1.0, "string": 1.0, "others": 0.6667}
+
+
 @pytest.mark.parametrize("data_dir", ["awkward", "empty"], indirect=True)
 def test_odd_tables_break_no_model(spark, data_dir):
     tables = (partner.ORDERS, partner.BUYERS, partner.PRODUCTS)
