@@ -11,26 +11,35 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from loadbay.functions import ColumnOrName
+from loadbay.functions.json_tokens import CHARACTERS, NUMBER, emptied_below
 
-# The tokens of RFC 8259.
-_CHARACTERS = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
-_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:[.][0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
-_MEMBER_NAME = rf'"{_CHARACTERS}"\s*+:'
+# Spark's parser stops at 1,000 levels, so a document is read only down to this one.
+READ_DEPTH = 900
+
+_MEMBER_NAME = rf'"{CHARACTERS}"\s*+:'
 
 # Goes on from the previous match to the next value. The groups are what it passes over on the way,
 # a string's quote and content, and a number. Only whole, valid tokens are matched, so rewriting
 # them never makes a broken document valid.
 _NEXT_SCALAR = (
     rf'\G((?:[^"0-9-]++|{_MEMBER_NAME})*+)'
-    rf'(?:(")({_CHARACTERS})"|({_NUMBER})(?=\s*+(?:[,\]}}]|\z)))'
+    rf'(?:(")({CHARACTERS})"|({NUMBER})(?=\s*+(?:[,\]}}]|\z)))'
 )
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def tag_scalars(document: ColumnOrName) -> Column:
-    """The document as a tagged value; null unless it is exactly one complete JSON value."""
-    return _if_complete(F.regexp_replace(document, _NEXT_SCALAR, '$1"$4:$3"'))
+    """The document as a tagged value; null unless it is exactly one complete JSON value.
+
+    It is checked at any depth. Containers nested ``READ_DEPTH`` deep are then left empty.
+    """
+    could_be_deep = F.regexp_count(document, F.lit(r"[\[{]")) > READ_DEPTH
+    is_long = F.octet_length(document) > 2 * READ_DEPTH
+    readable = F.when(is_long & could_be_deep, emptied_below(document, READ_DEPTH)).otherwise(
+        F.col(document) if isinstance(document, str) else document
+    )
+    return _if_complete(F.regexp_replace(readable, _NEXT_SCALAR, '$1"$4:$3"'))
 
 
 def shape_of(document: ColumnOrName) -> Column:
@@ -69,11 +78,6 @@ def as_struct(tagged: Column, schema: str) -> Column:
     return F.from_json(F.when(tagged.startswith("{"), tagged), schema)
 
 
-def members(tagged: Column) -> Column:
-    """All of an object's members as (key, value) structs; null for any other type."""
-    return F.map_entries(as_struct(tagged, "map<string,string>"))
-
-
 def elements(tagged: Column) -> Column:
     """An array's elements; null for any other type."""
     return F.from_json(F.when(tagged.startswith("["), tagged), "array<string>")

@@ -1,9 +1,10 @@
 """The schema that a JSON source really has, and how it changes over time."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions import json_text
+from loadbay.functions.json_tokens import typed_paths
 from loadbay.operators.sizing import spread_for_parsing
 from loadbay.sources import app
 from loadbay.sources.reader import read_table
@@ -27,11 +28,9 @@ def json_paths(messages: DataFrame) -> DataFrame:
             F.max("received_at").alias("last_seen"),
         )
     )
-    document = F.col("document")
-    invalid = F.array(_typed_path(F.lit("$"), F.lit("invalid")))
+    invalid = F.expr("array(struct('$' AS path, 'invalid' AS json_type))")
     return (
-        shapes.withColumn("document", json_text.tag_scalars("shape"))
-        .select("*", F.inline(F.when(document.isNull(), invalid).otherwise(_walk(document))))
+        shapes.select("*", F.inline(F.coalesce(typed_paths("shape"), invalid)))
         .groupBy("path", "json_type")
         .agg(
             F.sum("message_count").alias("message_count"),
@@ -44,48 +43,3 @@ def json_paths(messages: DataFrame) -> DataFrame:
 def detect_json_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paths and types of the app's messages; a late first_seen shows a change of format."""
     return json_paths(read_table(spark, data_dir, app.MESSAGES))
-
-
-def _walk(document: Column) -> Column:
-    """The distinct (path, json_type) pairs of a tagged document, found level by level."""
-
-    def state(level: Column, seen: Column) -> Column:
-        return F.struct(level.alias("level"), seen.alias("seen"))
-
-    def with_level(walk: Column) -> Column:
-        types = F.transform(
-            walk["level"],
-            lambda node: _typed_path(node["path"], json_text.json_type(node["value"])),
-        )
-        return F.array_union(walk["seen"], types)
-
-    def descend(walk: Column, _: Column) -> Column:
-        below = F.flatten(F.transform(walk["level"], _children))
-        return F.when(F.size(walk["level"]) == 0, walk).otherwise(state(below, with_level(walk)))
-
-    # A document has no more levels below its root than it has opening brackets.
-    brackets = F.regexp_extract_all(document, F.lit(r"[\[{]"), 0)
-    nothing = F.array().cast("array<struct<path:string,json_type:string>>")
-    start = state(F.array(_node(F.lit("$"), document)), nothing)
-    return F.aggregate(brackets, start, descend, with_level)
-
-
-def _children(node: Column) -> Column:
-    path, value = node["path"], node["value"]
-    members = F.transform(
-        json_text.members(value),
-        lambda member: _node(F.concat(path, F.lit("."), member["key"]), member["value"]),
-    )
-    elements = F.transform(
-        F.array_distinct(json_text.elements(value)),
-        lambda element: _node(F.concat(path, F.lit("[]")), element),
-    )
-    return F.coalesce(members, elements, F.array())
-
-
-def _node(path: Column, value: Column) -> Column:
-    return F.struct(path.alias("path"), value.alias("value"))
-
-
-def _typed_path(path: Column, json_type: Column) -> Column:
-    return F.struct(path.alias("path"), json_type.alias("json_type"))

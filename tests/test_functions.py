@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 
 from loadbay.functions import json_text, parsing, text
 from loadbay.functions.csv_text import field_value, header_names, record_fields
+from loadbay.functions.json_tokens import typed_paths
 from loadbay.functions.keys import hash_key
 from loadbay.functions.times import seconds_between
-from tests.support import frame, settings
+from loadbay.profiling.json_drift import json_paths
+from loadbay.sources import app
+from tests.support import bag, frame, rows, settings
 
 
 def assert_maps(spark, function, expected):
@@ -77,6 +80,21 @@ def test_broken_json_stays_broken(spark):
     broken = dict.fromkeys(documents)
     assert_maps(spark, json_text.tag_scalars, broken)
     assert_maps(spark, lambda body: json_text.tag_scalars(json_text.shape_of(body)), broken)
+    more = ['{"a":}', '{"a"}', '["a":1]', "[1 2]", "[}", "[[]", "[]]", "[,]", "tru", '{"a":1,}']
+    assert_maps(spark, typed_paths, broken | dict.fromkeys(more))
+
+
+def test_json_is_read_at_any_depth(spark):
+    def body(core):
+        return f'{{"deep":{"[" * 1500}{core}{"]" * 1500},"order":"A-1","lines":[{{"qty":2}}]}}'
+
+    messages = frame(spark, [(1, None, body("7")), (2, None, body("7,"))], **app.MESSAGES.columns)
+    paths = rows(json_paths(messages), "path", "json_type", "message_count")
+    assert len(paths) == 1507
+    assert paths >= bag(("$.deep" + "[]" * 1500, "number", 1), ("$", "invalid", 1))
+    parsed = app.parse_messages(messages)
+    assert rows(parsed, "message_id", "verdict") == bag((1, "ok"), (2, "not_json"))
+    assert rows(app.current_lines(parsed), "order_ref", "quantity") == bag(("A-1", 2))
 
 
 def test_delays_round_down_in_any_zone(spark):
