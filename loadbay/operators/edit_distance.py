@@ -6,13 +6,15 @@ one of the segments unchanged, close to the same place (Li, Deng, Wang and Feng,
 
 A segment can be common, like a popular first name. Two texts that share it have all their edits
 in what is left of them, so a crowded segment is not paired: it becomes a block of its own, in
-which the remainders are joined in the same way.
+which the remainders are joined in the same way. The start and the end that all of them share hold
+no edit either, and are dropped first. Where that would still not lessen the pairs, as among names
+that differ only in a short number, the cell is paired as it is.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.operators.lookup import lookup
+from loadbay.operators.lookup import lookup, pair_up
 from loadbay.operators.reshape import stack
 from loadbay.scratch import materialize
 
@@ -31,37 +33,69 @@ def pairs_within_distance(
     Returns:
         block, left_text, right_text and distance.
     """
-    start = {"_cell": F.xxhash64("block"), "_rest": F.col("text")}
-    left = left.withColumns(start).withColumnRenamed("text", "left_text")
-    right = right.withColumns(start).withColumnRenamed("text", "right_text")
-    candidates = []
-    while True:
-        left, right = _probes(left, max_distance), _segments(right, max_distance)
-        crowded = materialize(
-            right.where(F.length("_rest") > max_distance)
-            .groupBy("_cell")
-            .count()
-            .where(F.col("count") > crowd)
-            .select("_cell")
-        )
-        finished = crowded.isEmpty()
-        sparse = right if finished else lookup(right, crowded, ["_cell"], "left_anti")
-        # Spark sizes the probes as one row per text, and without the hint might broadcast them.
-        probes = left.drop("_rest").hint("merge")
-        candidates.append(lookup(probes, sparse.drop("_rest"), ["block", "_cell"], "inner"))
-        if finished:
-            break
-        left = materialize(lookup(left, crowded, ["_cell"], "left_semi").distinct())
-        right = materialize(lookup(right, crowded, ["_cell"], "left_semi"))
     distance = F.levenshtein("left_text", "right_text", max_distance)
+    # Tying the distance to the count keeps Spark from measuring a pair in each cell where it meets.
     return (
-        stack(candidates)
-        .select("block", "left_text", "right_text", distance.alias("distance"))
+        _meetings(left, right, max_distance, crowd)
+        .groupBy("block", "left_text", "right_text")
+        .agg(F.when(F.count("*") > 0, distance).alias("distance"))
         .where("distance >= 0")
-        .distinct()
     )
 
 
+def _meetings(left: DataFrame, right: DataFrame, max_distance: int, crowd: int) -> DataFrame:
+    """block, left_text and right_text of the pairs that share a cell, once for each such cell."""
+    sides = [left.selectExpr("*", "true AS _is_left"), right.selectExpr("*", "false AS _is_left")]
+    texts = stack(sides).withColumns({"_cell": F.xxhash64("block"), "_rest": F.col("text")})
+    pieces = _split(texts, max_distance)
+    settled = []
+    while not (crowded := materialize(_sizes(pieces).where(F.col("rights") > crowd))).isEmpty():
+        cells = crowded.select("_cell")
+        settled.append(lookup(pieces, cells, ["_cell"], "left_anti"))
+        texts = materialize(lookup(pieces, cells, ["_cell"], "left_semi").distinct())
+        pieces = _split(materialize(_without_common_ends(texts)), max_distance)
+        after = _sizes(pieces).groupBy("_parent").sum("pairs").toDF("_cell", "after")
+        futile = materialize(crowded.join(after, "_cell").where("after >= pairs").select("_cell"))
+        settled.append(lookup(texts, futile, ["_cell"], "left_semi"))
+        pieces = lookup(pieces, futile.toDF("_parent"), ["_parent"], "left_anti")
+    members = stack([*settled, pieces])
+    lefts = members.where("_is_left").selectExpr("block", "_cell", "text AS left_text")
+    rights = members.where("NOT _is_left").selectExpr("block", "_cell", "text AS right_text")
+    return pair_up(lefts, rights, ["block", "_cell"]).drop("_cell")
+
+
+def _sizes(pieces: DataFrame) -> DataFrame:
+    """The number of right texts and of pairs in each cell that has any pair."""
+    rights = F.count_if(~F.col("_is_left"))
+    pairs = rights * F.count_if("_is_left")
+    sizes = pieces.groupBy("_parent", "_cell").agg(rights.alias("rights"), pairs.alias("pairs"))
+    return sizes.where("pairs > 0")
+
+
+def _without_common_ends(texts: DataFrame) -> DataFrame:
+    """Drop from each ``_rest`` the start and the end that all in its cell share."""
+
+    def shared_start(text: Column) -> Column:
+        # What the least and the greatest text start with, all between them start with.
+        least, greatest = (F.split(extreme(text), "") for extreme in (F.min, F.max))
+        same = F.zip_with(least, greatest, lambda one, other: one.eqNullSafe(other))
+        return F.array_position(F.array_append(same, False), False).cast("int") - 1
+
+    rest = F.col("_rest")
+    ends = texts.groupBy("_cell").agg(
+        shared_start(rest).alias("_start"), shared_start(F.reverse(rest)).alias("_end")
+    )
+    middle = F.expr("substr(_rest, _start + 1, length(_rest) - _start - _end)")
+    return lookup(texts, ends, ["_cell"]).withColumn("_rest", middle).select(*texts.columns)
+
+
+def _split(texts: DataFrame, max_distance: int) -> DataFrame:
+    """Replace each text's cell by the smaller ones that it enters, with the old as ``_parent``."""
+    texts = texts.withColumn("_parent", F.col("_cell"))
+    probes = _probes(texts.where("_is_left"), max_distance)
+    return probes.union(_segments(texts.where("NOT _is_left"), max_distance))
+
+
 def _segments(texts: DataFrame, max_distance: int) -> DataFrame:
     """Each text's own segments."""
     return _cut(texts, [(segment, 0, 0) for segment in range(max_distance + 1)], max_distance)

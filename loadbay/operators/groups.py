@@ -11,20 +11,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# The default of the setting named above.
-MAX_ROWS_PER_GROUP = 1000
+from loadbay.operators.ordered import SlicedWindow, row_number
+
+_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+
+
+def least_per_group(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], count: int
+) -> DataFrame:
+    """Keep each group's least ``count`` rows, however many. Beyond the limit, groups are sliced."""
+    if count <= int(rows.sparkSession.conf.get(_LIMIT_SETTING)):
+        return first_per_group(rows, keys, order_by, count)
+    ranked = SlicedWindow(rows, keys, order_by).apply(rows, _rank=row_number())
+    return ranked.where(F.col("_rank") <= count).drop("_rank")
 
 
 def first_per_group(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column], count: int = 1
 ) -> DataFrame:
-    """Keep each group's first ``count`` rows.
-
-    Raises:
-        ValueError: If ``count`` is so large that whole groups would be shuffled.
-    """
-    if count > MAX_ROWS_PER_GROUP:
-        raise ValueError(f"At most {MAX_ROWS_PER_GROUP} rows per group can be kept, not {count}")
+    """Keep each group's first few rows."""
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
     return rows.withColumn("_rank", rank).where(F.col("_rank") <= count).drop("_rank")
 

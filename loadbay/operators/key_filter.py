@@ -20,10 +20,10 @@ BITS_PER_KEY = 3
 
 
 def rows_with_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The semi-join of ``rows`` with ``keys``, which are read several times and should be stored."""
+    """The rows that have one of ``keys``, null included. Those are read often, so store them."""
     if not fits_broadcast(keys):
         rows, _ = split_by_filter(rows, keys, on)
-    return lookup(rows, keys, on, "left_semi", keys_like=keys)
+    return lookup(rows, keys, on, "left_semi", null_safe=True, keys_like=keys)
 
 
 def split_by_filter(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.operators.sizing import fits_broadcast, shuffle_partitions
+from loadbay.scratch import materialize
 from loadbay.tables import literal_table
 
 SAMPLE_FRACTION = 0.01
@@ -20,6 +21,8 @@ MIN_SAMPLED_ROWS = 10
 # Bounds the number of hot keys, and with it the list of them that is collected and broadcast.
 MAX_PIECES = 20_000
 
+ROWS_PER_PORTION = 1_000
+
 
 def lookup(
     rows: DataFrame,
@@ -75,9 +78,24 @@ def within_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return lookup(rows, groups, groups.columns, "left_semi", null_safe=True)
 
 
-def outside_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """The rows that :func:`within_groups` leaves out."""
-    return lookup(rows, groups, groups.columns, "left_anti", null_safe=True)
+def pair_up(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may have very many rows on both sides.
+
+    A key's right rows are dealt into portions that each meet all its left rows, and the lookup
+    spreads those in turn. Every pair thus arises once, in a tile of bounded size.
+    """
+    counts = right.groupBy(*on).agg(F.ceil(F.count("*") / ROWS_PER_PORTION).alias("_portions"))
+    large = materialize(counts.where("_portions > 1"))
+    # Spark sizes rows that come from an explode as if there were none, and might broadcast them.
+    left = left.hint("merge")
+    if large.isEmpty():
+        return lookup(left, right, on, "inner")
+    portions = F.coalesce("_portions", F.lit(1))
+    own_portion = F.pmod(F.xxhash64(*right.columns), portions).alias("_portion")
+    every_portion = F.explode(F.sequence(F.lit(0), portions - 1)).alias("_portion")
+    dealt = lookup(right, large, on).select(*right.columns, own_portion)
+    copied = lookup(left, large, on).select(*left.columns, every_portion).hint("merge")
+    return lookup(copied, dealt, [*on, "_portion"], "inner").drop("_portion")
 
 
 def _hot_keys(hashes: DataFrame) -> dict[int, int]:

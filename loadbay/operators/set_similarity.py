@@ -1,9 +1,10 @@
-"""An exact join on the Jaccard similarity of word sets that never compares all pairs.
+"""A join on the Jaccard similarity of word sets that never compares all pairs.
 
 Two small sets are similar exactly if leaving out a few words makes them equal, so they are
 joined on what is left, and every pair that meets is a match. Large sets have too many ways to
-leave words out. They are joined on their rarest words instead, of which similar sets must share
-one (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection", 2008).
+leave words out. They are joined on bands of their MinHash signatures instead, which finds all
+equal sets and misses at most about one in a million of the other similar pairs. Every similarity
+that is returned is exact.
 """
 
 import math
@@ -13,7 +14,7 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.operators.lookup import lookup
+from loadbay.operators.lookup import lookup, pair_up
 from loadbay.scratch import materialize
 from loadbay.tables import literal_table
 
@@ -21,9 +22,13 @@ from loadbay.tables import literal_table
 MAX_SMALL_SET = 12
 MAX_LEFT_OUT = 2
 
+# For a pair at the threshold: the least chance to share a given band, and to share none.
+BAND_CHANCE = 0.2
+MISS_CHANCE = 1e-6
+
 
 def similar_sets(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
-    """Find all pairs of word sets whose Jaccard similarity is at least ``threshold``.
+    """Find the pairs of word sets whose Jaccard similarity is at least ``threshold``.
 
     Args:
         left: Distinct rows of one column, words: a non-empty sorted array of distinct words.
@@ -41,7 +46,7 @@ def similar_sets(left: DataFrame, right: DataFrame, threshold: Fraction) -> Data
         if size - math.ceil(size * threshold) <= MAX_LEFT_OUT
     )
     candidates = _pairs_by_subset(left, right, threshold, small).unionByName(
-        _pairs_by_rare_word(left, right, threshold, small)
+        _pairs_by_band(left, right, threshold, small)
     )
     shared = F.size(F.array_intersect("left_words", "right_words"))
     either = F.size("left_words") + F.size("right_words") - shared
@@ -85,62 +90,45 @@ def _pairs_by_subset(
     return pairs.drop("subset")
 
 
-def _pairs_by_rare_word(
-    left: DataFrame, right: DataFrame, threshold: Fraction, small: int
-) -> DataFrame:
-    """Candidates that include all similar pairs in which a set has more than ``small`` words."""
-    sets = (
-        left.withColumn("side", F.lit("left"))
-        .unionByName(right.withColumn("side", F.lit("right")))
-        .where(F.size("words") >= math.ceil((small + 1) * threshold))
-        .withColumn("set_id", F.unhex(F.sha2(F.to_json("words"), 256)))
-    )
-    if sets.isEmpty():
+def _pairs_by_band(left: DataFrame, right: DataFrame, threshold: Fraction, small: int) -> DataFrame:
+    """Candidates for the similar pairs in which a set has more than ``small`` words, each once."""
+    long_enough = F.size("words") >= math.ceil((small + 1) * threshold)
+    sets = {
+        side: rows.where(long_enough).select(
+            F.xxhash64("words").alias(f"{side}_id"), F.col("words").alias(f"{side}_words")
+        )
+        for side, rows in (("left", left), ("right", right))
+    }
+    if sets["left"].isEmpty() or sets["right"].isEmpty():
         columns = {"left_words": "array<string>", "right_words": "array<string>"}
         return literal_table(left.sparkSession, columns)
-    rare = materialize(_rarest_words(sets, threshold))
-
-    def rare_words(side: str) -> DataFrame:
-        entry = F.struct("set_id", "size", (F.col("size") - F.col("position")).alias("onward"))
-        return rare.where(F.col("side") == side).select("word", entry.alias(side))
-
-    # From their rarest shared word onward, both sets must have enough words left to overlap.
-    needed = _rounded_up(F.col("left.size") + F.col("right.size"), threshold / (1 + threshold))
-    candidates = materialize(
-        lookup(rare_words("left"), rare_words("right"), ["word"], "inner")
-        .where(F.greatest("left.size", "right.size") > small)
-        .where(F.least("left.onward", "right.onward") >= needed)
-        .select(F.col("left.set_id").alias("left_id"), F.col("right.set_id").alias("right_id"))
-        .distinct()
-    )
-    pairs = candidates
-    for side in ("left", "right"):
-        words = sets.where(F.col("side") == side).select(
-            F.col("set_id").alias(f"{side}_id"), F.col("words").alias(f"{side}_words")
-        )
+
+    def banded(side: str) -> DataFrame:
+        words = f"{side}_words"
+        band = F.explode(_bands(words, threshold)).alias("band")
+        size = F.size(words).alias(f"{side}_size")
+        return materialize(sets[side].select(f"{side}_id", size, band))
+
+    smaller, larger = (size("left_size", "right_size") for size in (F.least, F.greatest))
+    sizes_fit = smaller * threshold.denominator >= larger * threshold.numerator
+    meetings = pair_up(*map(banded, sets), ["band"]).where(sizes_fit & (larger > small))
+    pairs = candidates = materialize(meetings.select("left_id", "right_id").distinct())
+    for side, words in sets.items():
         pairs = lookup(pairs, words, [f"{side}_id"], "inner", keys_like=candidates)
     return pairs.select("left_words", "right_words")
 
 
-def _rarest_words(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """For each set, one word more than a similar set can lack, from the rarest on."""
-    words = sets.select(
-        "side", "set_id", F.size("words").alias("size"), F.explode("words").alias("word")
-    )
-    by_rarity = F.sort_array(F.collect_list(F.struct("count", "word")))
-    length = (F.col("size") - _rounded_up(F.col("size"), threshold) + 1).cast("int")
-    return (
-        lookup(words, words.groupBy("word").count(), ["word"])
-        .groupBy("side", "set_id", "size")
-        .agg(by_rarity.alias("ranked"))
-        .select(
-            "side",
-            "set_id",
-            "size",
-            F.posexplode(F.slice("ranked.word", 1, length)).alias("position", "word"),
-        )
-    )
+def _bands(words: str, threshold: Fraction) -> Column:
+    """One hash for each band of a set's MinHash signature."""
+    if threshold == 1:
+        return F.array(F.xxhash64(words))
+    rows = max(1, math.floor(math.log(BAND_CHANCE) / math.log(threshold)))
+    bands = math.ceil(math.log(MISS_CHANCE) / math.log(1 - threshold**rows))
+
+    def band_hash(band: Column) -> Column:
+        def least(row: Column) -> Column:
+            return F.array_min(F.transform(words, lambda word: F.xxhash64(band, row, word)))
 
+        return F.xxhash64(F.transform(F.lit(list(range(rows))), least))
 
-def _rounded_up(number: Column, factor: Fraction) -> Column:
-    return F.ceil(number.cast("bigint") * factor.numerator / factor.denominator)
+    return F.transform(F.lit(list(range(bands))), band_hash)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.text import fold, value_format
 from loadbay.functions.times import month_of
-from loadbay.operators.groups import first_per_group, most_frequent
+from loadbay.operators.groups import least_per_group, most_frequent
 from loadbay.operators.id_sets import count_ids
 from loadbay.operators.lookup import lookup
 from loadbay.operators.reshape import stack
@@ -112,7 +112,7 @@ def stratified_sample(rows: DataFrame, stratum: str, row_id: str, size: int) ->
     """
     draw = F.sha2(F.col(row_id).cast("string"), 256)
     sizes = count_ids(rows, [stratum], row_id, "stratum_size")
-    sample = first_per_group(rows.distinct(), [stratum], [draw], size)
+    sample = least_per_group(rows.distinct().withColumn("_draw", draw), [stratum], ["_draw"], size)
     return sample.join(sizes, stratum).select(*rows.columns, "stratum_size")
 
 

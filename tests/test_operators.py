@@ -12,15 +12,16 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from loadbay.functions.keys import member_key
-from loadbay.operators import graph
+from loadbay.operators import graph, set_similarity
 from loadbay.operators.buckets import with_bucket
 from loadbay.operators.changes import label_changes, rows_with_new_keys, upsert_rows
 from loadbay.operators.edit_distance import pairs_within_distance
-from loadbay.operators.groups import first_per_group, small_groups
+from loadbay.operators.groups import first_per_group, least_per_group, small_groups
 from loadbay.operators.id_sets import count_ids, id_gaps
-from loadbay.operators.lookup import lookup
+from loadbay.operators.key_filter import rows_with_keys, split_by_filter
+from loadbay.operators.lookup import lookup, pair_up
 from loadbay.operators.member_keys import with_member_key
-from loadbay.operators.ordered import SlicedWindow, following, previous, row_number
+from loadbay.operators.ordered import SlicedWindow, following, previous, row_number, total_before
 from loadbay.operators.reshape import stack
 from loadbay.operators.set_similarity import similar_sets
 from loadbay.operators.validation import split_by_rules
@@ -45,6 +46,19 @@ def test_salted_lookup_equals_plain_join(spark, no_broadcast, how, null_safe):
     assert rows(lookup(facts, table, ["key"], how, null_safe=null_safe)) == rows(plain)
 
 
+def test_a_key_that_is_large_on_both_sides_gives_each_pair_once(spark):
+    left, right = skewed(spark, 60), skewed(spark, 9_000).withColumnRenamed("id", "other")
+    paired, joined = pair_up(left, right, ["key"]), left.join(right, "key")
+    assert rows(paired, "id", "other") == rows(joined, "id", "other")
+
+
+def test_the_key_filter_passes_all_keys_and_few_others(spark, no_broadcast):
+    table, keys = spark.range(50_000), spark.range(0, 50_000, 50)
+    maybe, surely_not = split_by_filter(table, keys, ["id"])
+    assert 50_000 - surely_not.count() == maybe.count() < 2_000
+    assert rows(rows_with_keys(table, keys, ["id"])) == rows(keys)
+
+
 def test_lookup_refuses_joins_that_salting_would_falsify(spark):
     with pytest.raises(ValueError):
         lookup(spark.range(1), spark.range(1), ["id"], "full")
@@ -71,9 +85,14 @@ def test_sliced_window_equals_plain_window(spark, keys):
         F.row_number().over(window),
         F.last("value", ignorenulls=True).over(earlier),
         F.lead("id").over(window),
+        F.zeroifnull(F.sum("value").over(earlier)),
     )
     sliced = SlicedWindow(events, keys, ["id"]).apply(
-        events, position=row_number(), before=previous("value"), after=following("id")
+        events,
+        position=row_number(),
+        before=previous("value"),
+        after=following("id"),
+        total=total_before("value"),
     )
     assert rows(sliced) == rows(plain)
 
@@ -96,8 +115,12 @@ def test_id_sets_are_exact_over_the_whole_range(spark):
 def test_small_groups_are_kept_whole(spark):
     holders = frame(spark, zip([1] * 3 + [2] * 4 + [3] * 500 + [None]), key="int")
     assert rows(small_groups(holders, ["key"], 3)) == bag((1,), (1,), (1,), (None,))
-    with pytest.raises(ValueError):
-        first_per_group(holders, ["key"], ["key"], 5_000)
+
+
+def test_any_number_of_rows_per_group_can_be_kept(spark):
+    events = skewed(spark, 20_000)
+    plain = first_per_group(events, ["key"], ["id"], 5_000)
+    assert rows(least_per_group(events, ["key"], ["id"], 5_000)) == rows(plain)
 
 
 def test_rules_name_the_first_fault_and_null_is_one(spark):
@@ -196,6 +219,31 @@ def test_edit_distance_join_misses_no_pair(spark, crowd):
     assert rows(pairs_within_distance(*tables, max_distance=2, crowd=crowd)) == expected
 
 
+def test_long_names_that_differ_in_a_number_are_measured_once(spark):
+    stem = "the partner's guest checkout account of branch number " * 4
+    numbers = [f"{number:03}" for number in range(150)]
+    names = frame(spark, [("town", stem[:177] + n) for n in numbers], block="string", text="string")
+    pairs = pairs_within_distance(names, names, max_distance=2)
+    found = Counter((a[177:], b[177:], distance) for _, a, b, distance in pairs.collect())
+    assert found == Counter(
+        (a, b, distance)
+        for a, b in product(numbers, repeat=2)
+        if (distance := edit_distance(a, b)) <= 2
+    )
+    before_grouping, _, after_grouping = plan_of(pairs).partition("partial_count")
+    assert "levenshtein" in after_grouping and "levenshtein" not in before_grouping
+
+
+def test_long_word_sets_meet_few_others_than_their_matches(spark):
+    rng, vocabulary = random.Random(5), [f"w{number}" for number in range(300)]
+    left = [rng.sample(vocabulary, 13) for _ in range(1_000)]
+    right = left[:100] + [[*words[1:], "new"] for words in left[100:300]]
+    right += [rng.sample(vocabulary, 13) for _ in range(700)]
+    tables = [frame(spark, zip(map(sorted, side)), words="array<string>") for side in (left, right)]
+    assert set_similarity._pairs_by_band(*tables, Fraction(3, 4), small=11).count() < 400
+    assert rows(similar_sets(*tables, Fraction(3, 4)), "similarity") == {(1,): 100, (12 / 14,): 200}
+
+
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(3, 4), Fraction(1)])
 def test_set_similarity_join_misses_no_pair(spark, threshold):
     rng = random.Random(4)
