@@ -2,6 +2,8 @@
 
 import threading
 import uuid
+from collections.abc import Iterator
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -10,6 +12,14 @@ from pyspark.sql import SparkSession
 _RENAME_LOCK = threading.Lock()
 
 
+class DataFile(NamedTuple):
+    """A file's full path, its size, and when it was written in milliseconds since 1970."""
+
+    path: str
+    size: int
+    written: int
+
+
 class Folder:
     """A folder on the file system that its location names. All other paths are relative to it."""
 
@@ -41,6 +51,16 @@ class Folder:
         matches = self.file_system.globStatus(self.hadoop_path(pattern)) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
+    def data_files(self, name: str) -> Iterator[DataFile]:
+        """The files that Spark reads for a table: in its folder and those of its partitions."""
+        for status in self.file_system.listStatus(self.hadoop_path(name)):
+            path = status.getPath().toString()
+            own_name = path.rpartition("/")[2]
+            if status.isDirectory():
+                yield from self.data_files(f"{name}/{own_name}") if "=" in own_name else ()
+            elif not own_name.startswith(("_", ".")):
+                yield DataFile(path, status.getLen(), status.getModificationTime())
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self.file_system.open(self.hadoop_path(name))

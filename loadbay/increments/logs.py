@@ -3,9 +3,9 @@
 The mark of a log is on the time of arrival, not on the time of the change: an entry that arrives
 weeks late is still past that mark, so no look-back is needed.
 
-Spark cannot skip parts of a Parquet table by a ``timestamp_ntz`` column. So a first scan of just
-the times and ids finds out where the wanted rows lie, in terms that it can skip by: their range of
-ids, and when their files were written. The scans of all other columns then pass over the rest.
+Files that earlier runs have finished are not opened. Within the others, Spark cannot skip data by
+a ``timestamp_ntz`` column. So a first scan of just the times and ids finds out where the wanted
+rows lie, in terms that it can skip by: their range of ids, and when their files were written.
 """
 
 from datetime import datetime
@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from loadbay.functions import ColumnOrName
 from loadbay.functions.times import moment
-from loadbay.operators.changes import since_mark
+from loadbay.increments.deliveries import Deliveries
 from loadbay.operators.groups import without_copies
-from loadbay.sources.reader import read_checked
-from loadbay.tables import Log, Table
+from loadbay.operators.sizing import estimated_bytes
+from loadbay.tables import Log, Table, literal_table
 from loadbay.warehouse import Load
 
 # Trial loads catch up in runs that end at these times of arrival; the last takes all the rest.
@@ -28,25 +28,47 @@ CATCH_UP_RUNS = (datetime(2024, 3, 1), datetime(2024, 5, 1), None)
 def take_arrivals(load: Load, source: str, log: Log, until: datetime | None) -> DataFrame:
     """The rows that arrived from the load's mark to before ``until``; moves the mark over them.
 
-    The mark's own instant is read again, since the last run may have caught that delivery half
-    written. Whatever takes these rows must therefore ignore an entry that it already holds.
+    A new file may bring more rows of the mark's own instant, or rows without a time, which a run
+    without ``until`` takes. Whatever takes these rows must ignore an entry that it already holds.
     """
-    rows = since_mark(read_checked(load.spark, source, log), log.arrival, load.mark)
-    if until is not None:
-        rows = rows.where(F.col(log.arrival) < moment(until))
-    written = F.unix_micros("_metadata.file_modification_time")
-    times, ids, files = rows.agg(*map(_extremes, (log.arrival, log.row_id, written))).first()
-    load.advance_mark(times.greatest)
-    return rows.where(F.col(log.row_id).between(*ids) & written.between(*files))
+    deliveries = Deliveries(load, source, log)
+    rows = _not_before(deliveries.read(), log, load.mark)
+    if not deliveries.unfinished:
+        return rows
+    due = F.lit(True) if until is None else (F.col(log.arrival) < moment(until)).eqNullSafe(True)
+    written = F.unix_millis("_metadata.file_modification_time")
+    places = [written, F.col(log.row_id)] if log.row_id else [written]
+    first_open, reached, *ranges = rows.agg(
+        F.min(F.when(~due, written)),
+        F.max(F.when(due, F.col(log.arrival))),
+        *(_extremes(F.when(due, place)) for place in places),
+    ).first()
+    load.advance_mark(reached)
+    deliveries.finish(before=first_open)
+    for place, extremes in zip(places, ranges):
+        due &= place.between(*extremes)
+    return rows.where(due)
+
+
+def unseen_entries(load: Load, log: Log, table: Table, arrivals: DataFrame) -> DataFrame:
+    """Each entry from :func:`take_arrivals` once, unless ``table`` holds it already.
+
+    Only entries at the previous mark or without a time can be there, so only those are looked at.
+    """
+    held = _not_before(load.read(table), log, load.previous.loaded_through)
+    if log.row_id is None:
+        return arrivals.subtract(held.select(*arrivals.columns))
+    return without_copies(arrivals, log.row_id).join(held, log.row_id, "left_anti")
 
 
 def append_unseen(load: Load, log: Log, table: Table, arrivals: DataFrame) -> DataFrame:
-    """Append each entry from :func:`take_arrivals` once, and return the new ones as read back.
+    """Append the :func:`unseen_entries` to ``table``, and return them as read back.
 
-    Only entries at the previous mark can be there already, so only those are looked at.
+    A run that had no file to read writes nothing.
     """
-    held = since_mark(load.read(table), log.arrival, load.previous.loaded_through)
-    unseen = without_copies(arrivals, log.row_id).join(held, log.row_id, "left_anti")
+    if estimated_bytes(arrivals) == 0:
+        return literal_table(load.spark, table.columns)
+    unseen = unseen_entries(load, log, table, arrivals)
     return load.append(table, unseen.withColumn("batch_id", F.lit(load.batch_id)))
 
 
@@ -60,5 +82,10 @@ def possible_copies(stored: DataFrame, log: Log, entries: DataFrame) -> DataFram
     return stored.where(same_period & F.col(log.row_id).between(*ids))
 
 
+def _not_before(rows: DataFrame, log: Log, mark: datetime | None) -> DataFrame:
+    arrival = F.col(log.arrival)
+    return rows if mark is None else rows.where(arrival.isNull() | (arrival >= moment(mark)))
+
+
 def _extremes(value: ColumnOrName) -> Column:
     return F.struct(F.min(value).alias("least"), F.max(value).alias("greatest"))

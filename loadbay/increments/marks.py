@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.times import moment
 from loadbay.increments.comparison import shop_extract_and_facts
-from loadbay.operators.changes import high_water_mark, unloaded_versions
+from loadbay.operators.changes import high_water_mark, since_mark, unloaded_versions
 from loadbay.operators.reshape import stack
 from loadbay.sources import partner, shop
 from loadbay.tables import literal_table
@@ -64,11 +64,15 @@ def extract_delta_with_lookback(
     warehouse: Warehouse | None = None,
     lookback: timedelta = shop.LOOKBACK,
 ) -> DataFrame:
-    """The shop's order versions from the mark minus ``lookback`` on that are not the stored ones.
+    """The shop's order versions from the mark minus ``lookback`` on that are new to the warehouse.
 
-    ``before_mark`` shows the rows that only the look-back finds.
+    Versions older than the stored one are left out, as no load applies them. ``before_mark`` thus
+    shows the rows that only the look-back saves.
     """
     extract, facts = shop_extract_and_facts(spark, data_dir, warehouse)
     mark = high_water_mark(facts, "updated_at")
-    delta = unloaded_versions(extract, facts, ["order_id"], "updated_at", mark, lookback)
+    recent, stored = (since_mark(rows, "updated_at", mark, lookback) for rows in (extract, facts))
+    held = stored.selectExpr("order_id AS held_id", "updated_at AS held_at")
+    overtaken = F.expr("order_id = held_id AND updated_at <= held_at")
+    delta = recent.distinct().join(held, overtaken, "left_anti")
     return delta.withColumn("before_mark", (F.col("updated_at") < moment(mark)).eqNullSafe(True))

@@ -12,9 +12,9 @@ from loadbay.operators.temporal import join_as_of, version_history
 from loadbay.sources import partner
 from loadbay.sources.reader import read_table
 from loadbay.tables import Table, journal_for
-from loadbay.warehouse import LoadRecord, Warehouse, trial_warehouse
+from loadbay.warehouse import LoadRecord, Warehouse, job, trial_warehouse
 from loadbay.warehouse.merge import replace_groups
-from loadbay.warehouse.partitions import by_id_block, partitions_of_rows
+from loadbay.warehouse.partitions import by_id_block
 
 BUYER_HISTORY = Table(
     "partner_buyer_history",
@@ -34,6 +34,7 @@ BUYER_HISTORY = Table(
 HISTORY_CHANGES = journal_for(partner.BUYERS, "partner_buyer_history_changes")
 
 
+@job
 def load_buyer_history(
     source: str, warehouse: Warehouse, until: datetime | None = None
 ) -> LoadRecord:
@@ -45,14 +46,14 @@ def load_buyer_history(
     load = warehouse.begin(BUYER_HISTORY.name)
     exports = take_arrivals(load, source, partner.BUYERS, until).where(F.isnotnull("buyer_id"))
     new_changes = append_unseen(load, partner.BUYERS, HISTORY_CHANGES, exports)
-    if partitions := partitions_of_rows(BUYER_HISTORY, new_changes):
+    if loaded_rows := new_changes.count():
         revised = new_changes.select("buyer_id").distinct()
         changes = clean_text_columns(within_groups(load.read(HISTORY_CHANGES), revised))
         versions = version_history(
             changes, ["buyer_id"], "changed_at", "change_id", partner.BUYER_FIELDS
         )
-        replace_groups(load, BUYER_HISTORY, revised, versions, partitions)
-    return load.publish(loaded_rows=sum(partitions.values()))
+        replace_groups(load, BUYER_HISTORY, revised, versions)
+    return load.publish(loaded_rows=loaded_rows)
 
 
 def build_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:

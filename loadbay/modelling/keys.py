@@ -12,7 +12,7 @@ from loadbay.scratch import materialize
 from loadbay.sources import partner
 from loadbay.sources.reader import read_table
 from loadbay.tables import Table
-from loadbay.warehouse import LoadRecord, Warehouse, trial_warehouse
+from loadbay.warehouse import LoadRecord, Warehouse, job, trial_warehouse
 from loadbay.warehouse.model import CUSTOMERS
 
 MEMBER_NUMBERS = Table(
@@ -28,6 +28,7 @@ def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.withColumn("line_key", hash_key(F.lit(partner.NAME), "order_no", "article"))
 
 
+@job
 def number_members(warehouse: Warehouse, members: DataFrame) -> LoadRecord:
     """Give the ``members`` (source_system, customer_id) that have no number the next ones.
 
@@ -50,6 +51,7 @@ def number_members(warehouse: Warehouse, members: DataFrame) -> LoadRecord:
     return load.publish(loaded_rows=added, stored_rows=last_number + added)
 
 
+@job
 def number_customers(warehouse: Warehouse) -> LoadRecord:
     """Give running numbers to the members of the customer dimension that have none yet."""
     return number_members(warehouse, warehouse.read(CUSTOMERS))

@@ -10,7 +10,7 @@ from loadbay.increments.logs import CATCH_UP_RUNS, take_arrivals
 from loadbay.profiling.sketches import SKETCH_BITS
 from loadbay.sources import partner
 from loadbay.tables import Table
-from loadbay.warehouse import LoadRecord, Warehouse, trial_warehouse
+from loadbay.warehouse import LoadRecord, Warehouse, job, trial_warehouse
 
 # One HyperLogLog sketch of at most 17 kB per month.
 BUYER_SKETCHES = Table(
@@ -18,6 +18,7 @@ BUYER_SKETCHES = Table(
 )
 
 
+@job
 def load_buyer_sketches(
     source: str, warehouse: Warehouse, until: datetime | None = None
 ) -> LoadRecord:

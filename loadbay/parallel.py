@@ -15,6 +15,8 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     Each step keeps the caller's job group and working folder. Returns the steps' results in
     order. An error is raised only after all steps have ended.
     """
+    if len(steps) < 2:
+        return [step() for step in steps]
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(step))

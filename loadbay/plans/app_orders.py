@@ -7,17 +7,16 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.parsing import MONEY
 from loadbay.increments.logs import append_unseen, take_arrivals
-from loadbay.operators.lookup import within_groups
 from loadbay.operators.sizing import materialize_if_large, spread_for_parsing
 from loadbay.operators.validation import OK
 from loadbay.parallel import run_together
 from loadbay.scratch import materialize
 from loadbay.sources import app, shop
 from loadbay.tables import Table, quarantine_for
-from loadbay.warehouse import Load, LoadRecord, Warehouse, trial_warehouse
+from loadbay.warehouse import Load, LoadRecord, Warehouse, job, trial_warehouse
 from loadbay.warehouse.merge import replace_groups
 from loadbay.warehouse.model import PRODUCTS
-from loadbay.warehouse.partitions import by_month, partitions_of_rows
+from loadbay.warehouse.partitions import by_month
 from loadbay.warehouse.star import SourcePart
 
 ORDER_LINES = Table(
@@ -40,6 +39,7 @@ ORDER_LINES = Table(
 QUARANTINE = quarantine_for(app.MESSAGES, "app_rejected_messages")
 
 
+@job
 def load_app_orders(source: str, warehouse: Warehouse, until: datetime | None = None) -> LoadRecord:
     """Apply the messages received since the last run; each replaces all lines of its order.
 
@@ -65,8 +65,7 @@ def _restate_orders(load: Load, accepted: DataFrame) -> None:
     orders = accepted.select("order_ref").distinct()
     lines = materialize_if_large(app.current_lines(accepted))
     keyed = SourcePart(load, shop.NAME).with_key(lines, PRODUCTS)
-    outdated = within_groups(load.read(ORDER_LINES), orders)
-    replace_groups(load, ORDER_LINES, orders, keyed, partitions_of_rows(ORDER_LINES, outdated))
+    replace_groups(load, ORDER_LINES, orders, keyed)
 
 
 def add_json_source(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from loadbay.functions.parsing import MONEY_SUM
 from loadbay.functions.times import month_of
 from loadbay.operators.changes import recompute_groups
-from loadbay.operators.reshape import stack
 from loadbay.sources import shop
 from loadbay.tables import Table
-from loadbay.warehouse import Load, LoadRecord, Warehouse
-from loadbay.warehouse.merge import Applied, replace_groups
+from loadbay.warehouse import Load, LoadRecord, Warehouse, job
+from loadbay.warehouse.merge import replace_groups
 from loadbay.warehouse.model import FACTS, from_source
+from loadbay.warehouse.partitions import Partitions
 
 MONTHLY_TOTALS = Table(
     "shop_monthly_totals",
@@ -33,6 +33,7 @@ MONTHLY_TOTALS = Table(
 REFRESHED_TOTALS = Table("shop_refreshed_totals", MONTHLY_TOTALS.columns, MONTHLY_TOTALS.keys)
 
 
+@job
 def build_monthly_totals(warehouse: Warehouse) -> LoadRecord:
     """Compute the shop's totals per customer and month from all of its facts."""
     load = warehouse.begin(MONTHLY_TOTALS.name)
@@ -41,15 +42,15 @@ def build_monthly_totals(warehouse: Warehouse) -> LoadRecord:
     return load.publish()
 
 
-def refresh_monthly_totals(load: Load, applied: Applied) -> None:
-    """Recompute the groups that changed orders have entered or left, from their months only."""
-    touched = _with_month(stack([applied.changes, applied.replaced])).select(*MONTHLY_TOTALS.keys)
-    facts = _with_month(load.read(FACTS, applied.partitions))
+def refresh_monthly_totals(load: Load, orders: DataFrame, partitions: Partitions) -> None:
+    """Recompute the groups that ``orders`` have entered or left, from their ``partitions`` only."""
+    touched = _with_month(orders).select(*MONTHLY_TOTALS.keys)
+    facts = _with_month(load.read(FACTS, partitions))
     load.replace(REFRESHED_TOTALS, recompute_groups(facts, touched, *_measures()))
-    if months := {partition[1:] for partition in applied.partitions}:
-        refreshed = load.read(REFRESHED_TOTALS)
-        groups = refreshed.select(*MONTHLY_TOTALS.keys)
-        replace_groups(load, MONTHLY_TOTALS, groups, refreshed.where("order_count > 0"), months)
+    months = {partition[1:] for partition in partitions}
+    refreshed = load.read(REFRESHED_TOTALS)
+    groups = refreshed.select(*MONTHLY_TOTALS.keys)
+    replace_groups(load, MONTHLY_TOTALS, groups, refreshed.where("order_count > 0"), months)
 
 
 def _with_month(facts: DataFrame) -> DataFrame:

@@ -8,11 +8,12 @@ from loadbay.increments.logs import append_unseen, take_arrivals
 from loadbay.parallel import run_together
 from loadbay.sources import partner
 from loadbay.tables import journal_for
-from loadbay.warehouse import Load, LoadRecord, Warehouse, trial_warehouse
+from loadbay.warehouse import Load, LoadRecord, Warehouse, job, trial_warehouse
 
 ORDER_STAGE = journal_for(partner.ORDERS, "partner_orders_stage")
 
 
+@job
 def stage_partner_orders(
     source: str, warehouse: Warehouse, until: datetime | None = None
 ) -> LoadRecord:

@@ -12,7 +12,7 @@ from loadbay.scratch import materialize
 from loadbay.sources import outlets, shop
 from loadbay.sources.reader import read_checked
 from loadbay.tables import Table, quarantine_for
-from loadbay.warehouse import Load, LoadRecord, Warehouse, trial_warehouse
+from loadbay.warehouse import Load, LoadRecord, Warehouse, job, trial_warehouse
 from loadbay.warehouse.merge import Applied, apply_changes, is_newer, with_stored
 from loadbay.warehouse.model import BY_ORDER_MONTH, PRODUCTS
 from loadbay.warehouse.star import SourcePart
@@ -51,6 +51,7 @@ QUARANTINE = quarantine_for(outlets.FILES, "outlet_rejected_lines")
 _POSITION = ("file_name", "line_no")
 
 
+@job
 def load_outlet_files(source: str, warehouse: Warehouse) -> LoadRecord:
     """Load the outlets' files that are not yet on record, from their table of lines."""
     lines = read_checked(warehouse.spark, source, outlets.FILES)
@@ -75,24 +76,31 @@ def apply_outlet_lines(load: Load, lines: DataFrame) -> dict[str, int]:
     """
     unseen = outlets.file_headers(lines).join(load.read(LOADED_FILES), "file_name", "left_anti")
     files = load.append(LOADED_FILES, unseen.withColumn("batch_id", F.lit(load.batch_id)))
+    return apply_files(load, lines, files, RECEIPTS, QUARANTINE)
+
+
+def apply_files(
+    load: Load, lines: DataFrame, files: DataFrame, receipts: Table, quarantine: Table
+) -> dict[str, int]:
+    """Sort the lines of the ``files``, given by their headers, into receipts and a quarantine."""
     valid = F.col("verdict") == OK
     records = outlets.parse_receipts(spread_for_parsing(lines), files)
     parsed = materialize(records.withColumn("line", F.when(~valid, F.col("line"))))
     rejected = parsed.where(~valid).withColumnRenamed("verdict", "reason")
     applied, rejected_rows = run_together(
         load.spark,
-        lambda: _apply_receipts(load, parsed.where(valid)),
-        lambda: load.append(QUARANTINE, rejected).count(),
+        lambda: _apply_receipts(load, receipts, parsed.where(valid)),
+        lambda: load.append(quarantine, rejected).count(),
     )
     return applied.counts | {"rejected": rejected_rows}
 
 
-def _apply_receipts(load: Load, accepted: DataFrame) -> Applied:
-    receipts = latest_per_key(accepted, RECEIPTS.keys, _POSITION)
-    paired = with_stored(load, RECEIPTS, receipts, _POSITION, ids_from=accepted)
+def _apply_receipts(load: Load, table: Table, accepted: DataFrame) -> Applied:
+    receipts = latest_per_key(accepted, table.keys, _POSITION)
+    paired = with_stored(load, table, receipts, _POSITION, ids_from=accepted)
     newer = paired.where(is_newer(*_POSITION))
     keyed = SourcePart(load, shop.NAME).with_key(newer, PRODUCTS, ids_from=accepted)
-    return apply_changes(load, RECEIPTS, keyed)
+    return apply_changes(load, table, keyed)
 
 
 def add_csv_source(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from loadbay.functions.text import clean_text_columns
 from loadbay.increments.logs import CATCH_UP_RUNS, take_arrivals
 from loadbay.sources import partner
 from loadbay.tables import Table
-from loadbay.warehouse import LoadRecord, Warehouse, trial_warehouse
+from loadbay.warehouse import LoadRecord, Warehouse, job, trial_warehouse
 from loadbay.warehouse.merge import apply_changes, is_different, with_stored
 from loadbay.warehouse.partitions import by_id_block
 
@@ -29,6 +29,7 @@ BUYER_PROFILES = Table(
 )
 
 
+@job
 def load_buyer_profiles(
     source: str, warehouse: Warehouse, until: datetime | None = None
 ) -> LoadRecord:

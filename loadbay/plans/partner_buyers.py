@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from loadbay.increments.logs import append_unseen, take_arrivals
 from loadbay.sources import partner
 from loadbay.tables import Table, journal_for
-from loadbay.warehouse import Load, LoadRecord, Warehouse
+from loadbay.warehouse import Load, LoadRecord, Warehouse, job
 from loadbay.warehouse.merge import Applied, apply_changes, is_newer, with_stored
 from loadbay.warehouse.partitions import by_id_block
 
@@ -23,6 +23,7 @@ CURRENT_BUYERS = Table(
 )
 
 
+@job
 def load_partner_buyers(
     source: str, warehouse: Warehouse, until: datetime | None = None
 ) -> LoadRecord:

@@ -3,16 +3,14 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loadbay.functions.parsing import MONEY
-from loadbay.increments.logs import CATCH_UP_RUNS, append_unseen, take_arrivals
-from loadbay.operators.validation import split_by_rules
-from loadbay.parallel import run_together
+from loadbay.increments.declared import Declaration, load_declared
+from loadbay.increments.logs import CATCH_UP_RUNS
 from loadbay.sources import partner
 from loadbay.tables import Table, quarantine_for
 from loadbay.warehouse import Load, LoadRecord, Warehouse, trial_warehouse
-from loadbay.warehouse.merge import Applied, apply_changes, is_newer, with_stored
+from loadbay.warehouse.merge import Applied, upsert_versions
 from loadbay.warehouse.model import BY_ORDER_MONTH
 
 CURRENT_ORDERS = Table(
@@ -36,6 +34,15 @@ CURRENT_ORDERS = Table(
 
 QUARANTINE = quarantine_for(partner.ORDERS, "partner_rejected_orders")
 
+PARTNER_ORDERS = Declaration(
+    log=partner.ORDERS,
+    rules=partner.order_rules,
+    mapping=partner.conform_orders,
+    target=CURRENT_ORDERS,
+    version=("updated_at", "change_id"),
+    quarantine=QUARANTINE,
+)
+
 
 def load_partner_orders(
     source: str, warehouse: Warehouse, until: datetime | None = None
@@ -45,15 +52,7 @@ def load_partner_orders(
     Invalid changes go to the quarantine. ``until`` ends the run before an export time, which
     lets a long history be loaded in portions.
     """
-    load = warehouse.begin(CURRENT_ORDERS.name)
-    exports = take_arrivals(load, source, partner.ORDERS, until)
-    accepted, rejected = split_by_rules(exports, partner.order_rules())
-    applied, rejected_rows = run_together(
-        load.spark,
-        lambda: apply_order_changes(load, CURRENT_ORDERS, accepted),
-        lambda: append_unseen(load, partner.ORDERS, QUARANTINE, rejected).count(),
-    )
-    return load.publish(rejected=rejected_rows, **applied.counts)
+    return load_declared(PARTNER_ORDERS, source, warehouse, until)
 
 
 def apply_order_changes(load: Load, table: Table, accepted: DataFrame) -> Applied:
@@ -62,16 +61,8 @@ def apply_order_changes(load: Load, table: Table, accepted: DataFrame) -> Applie
     ``table`` has some of the columns of ``CURRENT_ORDERS``. The result also tells which customer
     and amount each replaced row had.
     """
-    version = ("updated_at", "change_id")
-    held = [*version, "customer_id", "amount", "first_run"]
-    ids = accepted.selectExpr("order_no AS order_id")
-    run = F.lit(load.batch_id)
-    changes = (
-        with_stored(load, table, partner.current_orders(accepted), held, ids_from=ids)
-        .where(is_newer(*version))
-        .withColumns({"first_run": F.coalesce("stored.first_run", run), "last_run": run})
-    )
-    return apply_changes(load, table, changes)
+    changes = partner.conform_orders(accepted)
+    return upsert_versions(load, table, changes, PARTNER_ORDERS.version, ["customer_id", "amount"])
 
 
 def load_new_source_in_runs(spark: SparkSession, data_dir: str) -> DataFrame:

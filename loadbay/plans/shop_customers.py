@@ -8,7 +8,7 @@ from loadbay.functions.times import moment
 from loadbay.parallel import run_together
 from loadbay.sources import shop
 from loadbay.sources.reader import read_checked
-from loadbay.warehouse import Load, LoadRecord, Warehouse, trial_warehouse
+from loadbay.warehouse import Load, LoadRecord, Warehouse, job, trial_warehouse
 from loadbay.warehouse.model import CUSTOMER_FIELDS, CUSTOMERS
 from loadbay.warehouse.star import SourcePart
 
@@ -16,6 +16,7 @@ from loadbay.warehouse.star import SourcePart
 TRIAL_LOAD_TIME = datetime(2024, 7, 1)
 
 
+@job
 def load_shop_customers(source: str, warehouse: Warehouse, load_time: datetime) -> LoadRecord:
     """Insert the shop's new customers and overwrite the changed ones, stamped with the load time.
 

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions.times import month_of
+from loadbay.increments.deliveries import Deliveries
 from loadbay.operators.changes import high_water_mark, since_mark
+from loadbay.operators.reshape import stack
 from loadbay.parallel import run_together
 from loadbay.plans.monthly_totals import (
     MONTHLY_TOTALS,
@@ -15,8 +17,7 @@ from loadbay.plans.monthly_totals import (
     refresh_monthly_totals,
 )
 from loadbay.sources import shop
-from loadbay.sources.reader import read_checked
-from loadbay.warehouse import Load, LoadRecord, Warehouse, trial_warehouse
+from loadbay.warehouse import Load, LoadRecord, Warehouse, job, trial_warehouse
 from loadbay.warehouse.maintenance import adopt_table
 from loadbay.warehouse.merge import Applied, apply_changes, is_newer
 from loadbay.warehouse.model import FACTS
@@ -25,6 +26,7 @@ from loadbay.warehouse.star import SourcePart
 from loadbay.warehouse.versions import changed_rows, rewritten_partitions
 
 
+@job
 def load_shop_orders(
     source: str, warehouse: Warehouse, lookback: timedelta = shop.LOOKBACK
 ) -> LoadRecord:
@@ -33,16 +35,23 @@ def load_shop_orders(
     Only rows changed since the mark minus ``lookback`` are read. The look-back catches changes
     that the shop committed after a later one had already been loaded. Nothing is deleted.
     """
-    orders = read_checked(warehouse.spark, source, shop.ORDERS)
     load = begin_shop_load(warehouse)
-    applied = apply_shop_orders(load, since_mark(orders, "updated_at", load.mark, lookback))
-    reached, stored_rows = run_together(
+    return load.publish(**_write_increment(load, source, lookback))
+
+
+def _write_increment(load: Load, source: str, lookback: timedelta) -> dict[str, int]:
+    deliveries = Deliveries(load, source, shop.ORDERS, terms=lookback)
+    recent = since_mark(deliveries.read(), "updated_at", load.mark, lookback)
+    deliveries.finish()
+    counted = None if load.changed_since_last_run(FACTS) else load.previous.stored_rows
+    before = SourcePart(load, shop.NAME).read(FACTS)
+    applied, stored_before = run_together(
         load.spark,
-        lambda: high_water_mark(applied.changes, "updated_at"),
-        SourcePart(load, shop.NAME).read(FACTS).count,
+        lambda: apply_shop_orders(load, recent),
+        lambda: before.count() if counted is None else counted,
     )
-    load.advance_mark(reached)
-    return load.publish(stored_rows=stored_rows, **applied.counts)
+    load.advance_mark(high_water_mark(applied.changes, "updated_at"))
+    return applied.counts | {"stored_rows": stored_before + applied.inserted}
 
 
 def begin_shop_load(warehouse: Warehouse) -> Load:
@@ -66,8 +75,8 @@ def apply_shop_orders(load: Load, orders: DataFrame, due: Column | None = None)
     paired = part.with_stored(FACTS, current, [*held, "updated_at"], ids_from=orders)
     changes = paired.where(is_newer("updated_at") if due is None else due)
     applied = apply_changes(load, FACTS, part.with_keys(changes, ids_from=orders))
-    if load.exists(MONTHLY_TOTALS):
-        refresh_monthly_totals(load, applied)
+    if load.exists(MONTHLY_TOTALS) and applied.partitions:
+        refresh_monthly_totals(load, stack([applied.changes, applied.replaced]), applied.partitions)
     return applied
 
 
@@ -117,8 +126,13 @@ def refresh_affected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a load from the mark on does to each partition of the fact table."""
+    """What a load from the mark on does to each partition, if it rewrites those it touches at once.
+
+    That suits a table which other tools read as plain folders.
+    """
     warehouse = trial_warehouse(spark, inherited=data_dir)
     before = adopt_table(warehouse, FACTS)
-    after = load_shop_orders(data_dir, warehouse, lookback=timedelta(0))
-    return partition_changes(warehouse, before.version, after.version)
+    load = begin_shop_load(warehouse)
+    counts = _write_increment(load, data_dir, lookback=timedelta(0))
+    load.compact(FACTS, small_bytes=0)
+    return partition_changes(warehouse, before.version, load.publish(**counts).version)

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions.parsing import MONEY_SUM
+from loadbay.parallel import run_together
 from loadbay.plans.shop_customers import TRIAL_LOAD_TIME, apply_shop_customers
 from loadbay.plans.shop_orders import apply_shop_orders
 from loadbay.sources import shop
 from loadbay.sources.reader import read_all_checked
 from loadbay.tables import Table
-from loadbay.warehouse import Load, LoadRecord, Warehouse, trial_warehouse
-from loadbay.warehouse.model import CUSTOMERS, FACTS, from_source
+from loadbay.warehouse import Load, LoadRecord, Warehouse, job, trial_warehouse
+from loadbay.warehouse.model import CUSTOMERS, FACTS, PRODUCTS, from_source
+from loadbay.warehouse.star import add_unknown_member
 
 CUSTOMER_TOTALS = Table(
     "shop_customer_totals",
@@ -28,6 +30,7 @@ CUSTOMER_TOTALS = Table(
 )
 
 
+@job
 def run_shop_load(source: str, warehouse: Warehouse, load_time: datetime) -> list[LoadRecord]:
     """Load the shop's three tables in dependency order, recording each as it is finished.
 
@@ -40,7 +43,7 @@ def run_shop_load(source: str, warehouse: Warehouse, load_time: datetime) -> lis
     """
     customers, orders = read_all_checked(warehouse.spark, source, [shop.CUSTOMERS, shop.ORDERS])
     steps = [
-        (CUSTOMERS, lambda load: apply_shop_customers(load, customers, load_time)),
+        (CUSTOMERS, lambda load: _write_members(load, customers, load_time)),
         (FACTS, lambda load: apply_shop_orders(load, orders).counts),
         (CUSTOMER_TOTALS, _write_totals),
     ]
@@ -74,6 +77,14 @@ def customer_totals(facts: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def _write_members(load: Load, customers: DataFrame, load_time: datetime) -> dict[str, int]:
+    def write_customers() -> dict[str, int]:
+        add_unknown_member(load, CUSTOMERS)
+        return apply_shop_customers(load, customers, load_time)
+
+    return run_together(load.spark, write_customers, lambda: add_unknown_member(load, PRODUCTS))[0]
+
+
 def _write_totals(load: Load) -> dict[str, int]:
     facts, customers = (from_source(load.read(table), shop.NAME) for table in (FACTS, CUSTOMERS))
     load.replace(CUSTOMER_TOTALS, customer_totals(facts, customers))

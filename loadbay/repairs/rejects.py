@@ -14,7 +14,7 @@ from loadbay.plans.partner_orders import (
 )
 from loadbay.sources import partner
 from loadbay.tables import Table
-from loadbay.warehouse import LoadRecord, Warehouse, trial_warehouse
+from loadbay.warehouse import LoadRecord, Warehouse, job, trial_warehouse
 
 # What the latest repair did with each quarantined change.
 REPAIR_OUTCOMES = Table(
@@ -39,6 +39,7 @@ def order_repairs() -> dict[str, Column]:
     }
 
 
+@job
 def repair_rejected_orders(warehouse: Warehouse) -> LoadRecord:
     """Repair the quarantined changes and load those that are now valid and their order's latest.
 

@@ -7,12 +7,13 @@ from loadbay.increments.logs import CATCH_UP_RUNS
 from loadbay.operators.lookup import within_groups
 from loadbay.plans.partner_buyers import BUYER_JOURNAL, CURRENT_BUYERS, load_partner_buyers
 from loadbay.sources import partner
-from loadbay.warehouse import LoadRecord, Warehouse, trial_warehouse
-from loadbay.warehouse.partitions import partitions_of_rows
+from loadbay.warehouse import LoadRecord, Warehouse, job, trial_warehouse
+from loadbay.warehouse.merge import exchange_rows
 
 WITHDRAWAL = "withdrawal"
 
 
+@job
 def withdraw_buyer_load(warehouse: Warehouse, batch_id: int) -> LoadRecord:
     """Publish a new version of the buyers, as if one of their loads had brought nothing.
 
@@ -24,14 +25,11 @@ def withdraw_buyer_load(warehouse: Warehouse, batch_id: int) -> LoadRecord:
     if not 1 <= batch_id < load.batch_id:
         raise ValueError(f"{CURRENT_BUYERS.name} has no load {batch_id}")
     from_bad_load = F.col("batch_id").isin(batch_id, *_withdrawn_loads(warehouse))
-    affected = load.read(CURRENT_BUYERS).where(from_bad_load).select("buyer_id")
-    partitions = partitions_of_rows(CURRENT_BUYERS, affected)
-    remaining = within_groups(load.read(BUYER_JOURNAL).where(~from_bad_load), affected)
-    unaffected = load.read(CURRENT_BUYERS, partitions).where(~from_bad_load)
-    load.replace(CURRENT_BUYERS, partner.current_buyers(remaining), partitions, kept=unaffected)
-    return load.publish(
-        action=WITHDRAWAL, withdrawn_batch_id=batch_id, affected=sum(partitions.values())
-    )
+    affected = load.read(CURRENT_BUYERS).where(from_bad_load)
+    standing = load.read(BUYER_JOURNAL).where(~from_bad_load)
+    remaining = within_groups(standing, affected.select("buyer_id"))
+    exchange_rows(load, CURRENT_BUYERS, affected, partner.current_buyers(remaining))
+    return load.publish(action=WITHDRAWAL, withdrawn_batch_id=batch_id, affected=affected.count())
 
 
 def _withdrawn_loads(warehouse: Warehouse) -> list[int]:

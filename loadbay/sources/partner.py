@@ -34,6 +34,7 @@ ORDERS = Log(
     },
     row_id="change_id",
     arrival="exported_at",
+    optional=("remark",),
 )
 
 BUYER_FIELDS = ("full_name", "email", "phone", "town")

@@ -4,15 +4,32 @@ A location is a folder in which each table is a Parquet file, or a folder of Par
 named ``<table>.parquet``.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DecimalType, StructField, StructType
 
 from loadbay.parallel import run_together
-from loadbay.tables import Table, to_ddl
+from loadbay.tables import Table, literal_table, to_ddl
+
+# For each type, a value that data hardly ever holds.
+_RARE_VALUES = {
+    "string": "\U0010fffd",
+    "binary": "\U0010fffd",
+    "smallint": "-32767",
+    "int": "-2147483647",
+    "bigint": "-9223372036854775807",
+    "float": "-3.3e38",
+    "double": "-1.7e308",
+    "date": "9876-05-04",
+    "timestamp": "9876-05-04",
+    "timestamp_ntz": "9876-05-04",
+}
 
 
 class SchemaMismatchError(Exception):
@@ -50,23 +67,26 @@ def read_table(spark: SparkSession, location: str, table: Table) -> DataFrame:
     return spark.read.schema(table.schema).parquet(table_path(location, table))
 
 
-def read_checked(spark: SparkSession, location: str, table: Table) -> DataFrame:
-    """Like :func:`read_table`, after making sure that the files hold what was declared.
+def read_checked(
+    spark: SparkSession, location: str, table: Table, files: Sequence[str] | None = None
+) -> DataFrame:
+    """Like :func:`read_table`, after making sure that each file holds what was declared.
 
     Without the check, a renamed column would load as nulls and a changed type would fail a load
-    halfway. Added columns are fine.
+    halfway. Added columns are fine. ``files`` limits both the check and the rows to some paths.
 
     Raises:
-        SchemaMismatchError: If no file has a declared column, or its type differs.
+        SchemaMismatchError: If a file lacks a column that is not optional, or has another type.
     """
-    faults = [
-        f"{check.column_name} is {check.actual_type or 'missing'}, expected {check.expected_type}"
-        for check in compare_schema(spark, table_path(location, table), table.columns)
-        if check.status in ("missing", "type_differs")
-    ]
-    if faults:
-        raise SchemaMismatchError(f"{table.name}: {'; '.join(faults)}")
-    return read_table(spark, location, table)
+    if files is not None and not files:
+        return literal_table(spark, table.columns)
+    paths = [table_path(location, table)] if files is None else list(map(_literally, files))
+    _check_footers(spark, paths, table, table.name)
+    rows = spark.read.schema(table.schema).parquet(*paths)
+    if len(files or rows.inputFiles()) > 1:
+        for (uri,) in _files_that_may_lack_a_column(spark, paths, table).toLocalIterator():
+            _check_footers(spark, [_literally(unquote(uri))], table, unquote(uri))
+    return rows
 
 
 def read_all_checked(
@@ -77,17 +97,71 @@ def read_all_checked(
 
 
 def compare_schema(
-    spark: SparkSession, path: str, expected: Mapping[str, str]
+    spark: SparkSession, paths: Sequence[str], expected: Mapping[str, str]
 ) -> list[ColumnCheck]:
-    """Compare the schema stored in the files at ``path`` with the ``expected`` column types.
+    """Compare the columns that the files at ``paths`` have between them with the ``expected``.
 
     Only file footers are read, all of them; Spark raises an error if they contradict each other.
     Names are compared in lower case, and nullability is ignored.
     """
     wanted = _types_by_name(StructType.fromDDL(to_ddl(expected)))
-    actual = _types_by_name(spark.read.option("mergeSchema", True).parquet(path).schema)
+    actual = _types_by_name(spark.read.option("mergeSchema", True).parquet(*paths).schema)
     return [ColumnCheck(name, wanted.get(name), actual.get(name)) for name in wanted | actual]
 
 
+def _check_footers(spark: SparkSession, paths: Sequence[str], table: Table, label: str) -> None:
+    try:
+        checks = compare_schema(spark, paths, table.columns)
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+        raise SchemaMismatchError(f"{label}: its files differ in the type of a column") from error
+    optional = {name.lower() for name in table.optional}
+    faults = [
+        f"{check.column_name} is {check.actual_type or 'missing'}, expected {check.expected_type}"
+        for check in checks
+        if check.status == "type_differs"
+        or (check.status == "missing" and check.column_name not in optional)
+    ]
+    if faults:
+        raise SchemaMismatchError(f"{label}: {'; '.join(faults)}")
+
+
+def _files_that_may_lack_a_column(
+    spark: SparkSession, paths: Sequence[str], table: Table
+) -> DataFrame:
+    """Find them on the executors, by reading a rare value wherever a file lacks a column.
+
+    The statistics of a sound file show that it holds none of these values, so its data is skipped.
+    Spark cannot do that for times, which are therefore looked at in a narrow scan of their own.
+    """
+    fields, is_time, is_other = [], ["false"], ["false"]
+    for field in StructType.fromDDL(table.schema):
+        if field.name not in table.optional:
+            rare = _rare_value(field.dataType)
+            fields.append(StructField(field.name, field.dataType, True, {"EXISTS_DEFAULT": rare}))
+            tests = is_time if field.dataType.simpleString().startswith("timestamp") else is_other
+            tests.append(f"`{field.name}` <=> {rare}")
+    rows = spark.read.schema(StructType(fields)).parquet(*paths)
+    by_time, by_other = (
+        rows.where(" OR ".join(tests)).select("_metadata.file_path")
+        for tests in (is_time, is_other)
+    )
+    return by_time.union(by_other).distinct()
+
+
+def _rare_value(data_type: DataType) -> str:
+    """A constant of the type in SQL; null for a type that has no rare value."""
+    text = _RARE_VALUES.get(data_type.simpleString())
+    if isinstance(data_type, DecimalType):
+        text = f"-{'8' * data_type.precision}e-{data_type.scale}"
+    return f"CAST('{text}' AS {data_type.simpleString()})" if text else "NULL"
+
+
+def _literally(path: str) -> str:
+    """A path that Spark will not take for a pattern."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
 def _types_by_name(schema: StructType) -> dict[str, str]:
     return {field.name.lower(): field.dataType.simpleString() for field in schema}

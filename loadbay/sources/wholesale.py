@@ -1,8 +1,8 @@
 """The wholesale system, a normalised relational source. Only the columns in use are declared."""
 
-from loadbay.tables import Table
+from loadbay.tables import Log, Table
 
-LINES = Table(
+LINES = Log(
     "lineitem",
     {
         "l_orderkey": "bigint",
@@ -11,7 +11,9 @@ LINES = Table(
         "l_suppkey": "bigint",
         "l_quantity": "double",
         "l_extendedprice": "double",
+        "l_shipdate": "timestamp_ntz",
     },
+    arrival="l_shipdate",
 )
 ORDERS = Table(
     "orders", {"o_orderkey": "bigint", "o_custkey": "bigint", "o_orderdate": "timestamp_ntz"}

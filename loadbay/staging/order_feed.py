@@ -10,7 +10,7 @@ from loadbay.parallel import run_together
 from loadbay.sources import partner
 from loadbay.sources.reader import ColumnCheck, compare_schema, read_checked, read_table, table_path
 from loadbay.tables import Table, literal_table, quarantine_for
-from loadbay.warehouse import LoadRecord, Warehouse, trial_warehouse
+from loadbay.warehouse import LoadRecord, Warehouse, job, trial_warehouse
 
 # The order log as the interface agreement describes it, which is not quite what is delivered.
 AGREED_ORDER_COLUMNS = {
@@ -33,7 +33,7 @@ REJECTED = quarantine_for(partner.ORDERS, "validation_rejected_orders")
 
 def check_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each column of the delivered order log compares with the agreement. No row is read."""
-    checks = compare_schema(spark, table_path(data_dir, partner.ORDERS), AGREED_ORDER_COLUMNS)
+    checks = compare_schema(spark, [table_path(data_dir, partner.ORDERS)], AGREED_ORDER_COLUMNS)
     columns = dict.fromkeys([*ColumnCheck._fields, "status"], "string")
     return literal_table(spark, columns, [(*check, check.status) for check in checks])
 
@@ -43,6 +43,7 @@ def conform_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return partner.conform_orders(read_table(spark, data_dir, partner.ORDERS))
 
 
+@job
 def validate_partner_orders(source: str, warehouse: Warehouse) -> LoadRecord:
     """Sort the whole order log into accepted rows and rejects, both with their raw values."""
     orders = read_checked(warehouse.spark, source, partner.ORDERS)

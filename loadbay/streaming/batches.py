@@ -1,20 +1,26 @@
 """Turning each batch of a file stream into one warehouse load."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from loadbay.operators.reshape import stack
 from loadbay.scratch import temporary_work
-from loadbay.sources.reader import table_path
+from loadbay.sources.reader import read_checked, table_path
 from loadbay.tables import Table
-from loadbay.warehouse import Load, Warehouse
+from loadbay.warehouse import ConcurrentLoadError, Load, Warehouse
 
 # Writes one batch into a load, and returns figures for the control table.
 BatchWriter = Callable[[Load, DataFrame], Mapping[str, int]]
 
+# How often a batch is tried while other loads keep changing the tables that it relies on.
+BATCH_ATTEMPTS = 3
+
 logger = logging.getLogger(__name__)
 
 
@@ -42,10 +48,36 @@ def file_reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
     return reader.option("maxFilesPerTrigger", pace.max_files) if pace.max_files else reader
 
 
-def arriving_rows(spark: SparkSession, source: str, table: Table, pace: Pace) -> DataFrame:
-    """A table's folder as a stream, read with the declared schema."""
-    reader = file_reader(spark, pace).schema(table.schema).option("recursiveFileLookup", True)
-    return reader.parquet(table_path(source, table))
+def start_tables(
+    source: str,
+    tables: Sequence[Table],
+    warehouse: Warehouse,
+    target: str,
+    write: BatchWriter,
+    pace: Pace,
+) -> StreamingQuery:
+    """Like :func:`start_loading`, for the Parquet files that arrive in the folders of ``tables``.
+
+    The rows of all tables form one stream, with each one's name in source_table. The files of a
+    batch are checked against their declared schema first. One that fails stops the stream before
+    any write, and the stream goes on once that file has been replaced by a sound one.
+    """
+    spark = warehouse.spark
+
+    def arriving(table: Table) -> DataFrame:
+        reader = file_reader(spark, pace).schema(table.schema).option("recursiveFileLookup", True)
+        origin = {"source_table": F.lit(table.name), "_file": F.col("_metadata.file_path")}
+        return reader.parquet(table_path(source, table)).withColumns(origin)
+
+    def check_and_write(load: Load, rows: DataFrame) -> Mapping[str, int]:
+        # One row per file of the batch, all of which Spark has listed already.
+        files = rows.select("source_table", "_file").distinct().collect()
+        for table in tables:
+            paths = [unquote(uri) for name, uri in files if name == table.name]
+            read_checked(spark, source, table, paths)
+        return write(load, rows.drop("_file"))
+
+    return start_loading(stack(map(arriving, tables)), warehouse, target, check_and_write, pace)
 
 
 def start_loading(
@@ -64,14 +96,19 @@ def start_loading(
     if warehouse.begin(target).previous.version and not warehouse.folder.exists(progress):
         raise RuntimeError(f"{target} has lost its progress in {warehouse.folder.path(progress)}")
 
-    def load_batch(rows: DataFrame, batch_id: int) -> None:
+    def load_batch(rows: DataFrame, batch_id: int, attempt: int = 1) -> None:
         load = warehouse.begin(target)
         if load.previous.version and batch_id <= load.previous.batch_id:
             logger.info("Batch %d of %s is already published", batch_id, target)
             return
         load.batch_id = batch_id
-        with temporary_work(warehouse.spark):
-            load.publish(**write(load, rows))
+        try:
+            with temporary_work(warehouse.spark):
+                load.publish(**write(load, rows))
+        except ConcurrentLoadError:
+            if attempt == BATCH_ATTEMPTS:
+                raise
+            load_batch(rows, batch_id, attempt + 1)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     return (

@@ -4,19 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loadbay.functions.keys import member_key, or_unknown
+from loadbay.functions.keys import UNKNOWN_KEY, member_key, or_unknown
 from loadbay.operators.groups import latest_per_key
 from loadbay.operators.lookup import lookup
-from loadbay.operators.reshape import stack
 from loadbay.operators.sizing import materialize_if_large
 from loadbay.plans.partner_buyers import apply_buyer_changes
 from loadbay.plans.shop_orders import apply_shop_orders
 from loadbay.sources import partner, shop
-from loadbay.streaming.batches import CATCH_UP, Pace, arriving_rows, start_loading
+from loadbay.streaming.batches import CATCH_UP, Pace, start_tables
 from loadbay.tables import Table
 from loadbay.warehouse import Load, Warehouse
 from loadbay.warehouse.merge import Applied, apply_changes, is_different, is_newer, with_stored
-from loadbay.warehouse.partitions import by_id_block, by_month
+from loadbay.warehouse.partitions import Partitions, by_id_block, by_month
 
 KNOWN_BUYERS = Table(
     "stream_known_buyers",
@@ -25,6 +24,7 @@ KNOWN_BUYERS = Table(
     partition_by=by_id_block("buyer_id"),
 )
 
+# The facts that wait for their buyer have partitions of their own, where a new buyer finds them.
 PARTNER_FACTS = Table(
     "stream_partner_facts",
     {
@@ -36,8 +36,12 @@ PARTNER_FACTS = Table(
         "changed_at": "timestamp_ntz",
     },
     keys=("order_no",),
-    partition_by=by_month("change_month", "changed_at"),
+    partition_by={
+        "waiting": f"customer_key = '{UNKNOWN_KEY}' AND buyer_id IS NOT NULL",
+        **by_month("change_month", "changed_at"),
+    },
 )
+_WAITING, _SETTLED = {("true",)}, {("false",)}
 
 _ORDER_COLUMNS = ("order_no", "buyer_id", *partner.CHANGE_ORDER)
 
@@ -47,8 +51,9 @@ def start_shop_orders(source: str, warehouse: Warehouse, pace: Pace = CATCH_UP)
 
     Only a strictly newer version replaces a stored one, so the order of arrival does not matter.
     """
-    return start_loading(
-        arriving_rows(warehouse.spark, source, shop.ORDERS, pace),
+    return start_tables(
+        source,
+        [shop.ORDERS],
         warehouse,
         "shop_orders_stream",
         lambda load, orders: apply_shop_orders(load, orders).counts,
@@ -63,20 +68,14 @@ def start_partner_facts(source: str, warehouse: Warehouse, pace: Pace = CATCH_UP
     arrives. A stream-to-stream join could not revise a row that it has emitted, so both streams
     feed one query, which is the only writer of the facts.
     """
-    orders = arriving_rows(warehouse.spark, source, partner.ORDERS, pace)
-    buyers = arriving_rows(warehouse.spark, source, partner.BUYERS, pace)
-    both = stack(
-        [
-            orders.selectExpr(*_ORDER_COLUMNS, "true AS is_order"),
-            buyers.selectExpr(*KNOWN_BUYERS.columns, "false AS is_order"),
-        ]
-    )
-    return start_loading(both, warehouse, PARTNER_FACTS.name, _apply_orders_and_buyers, pace)
+    logs = [partner.ORDERS, partner.BUYERS]
+    return start_tables(source, logs, warehouse, PARTNER_FACTS.name, _apply_orders_and_buyers, pace)
 
 
 def _apply_orders_and_buyers(load: Load, batch: DataFrame) -> dict[str, int]:
-    buyers = apply_buyer_changes(load, KNOWN_BUYERS, batch.where("NOT is_order"), ["town"])
-    arrived = batch.where("is_order AND order_no IS NOT NULL").select(*_ORDER_COLUMNS)
+    is_order = F.col("source_table") == partner.ORDERS.name
+    buyers = apply_buyer_changes(load, KNOWN_BUYERS, batch.where(~is_order), ["town"])
+    arrived = batch.where(is_order & F.isnotnull("order_no")).select(*_ORDER_COLUMNS)
     candidates = arrived.unionByName(_facts_to_correct(load, buyers))
 
     latest = latest_per_key(candidates, ["order_no"], partner.CHANGE_ORDER)
@@ -95,7 +94,17 @@ def _apply_orders_and_buyers(load: Load, batch: DataFrame) -> dict[str, int]:
 
 
 def _facts_to_correct(load: Load, buyers: Applied) -> DataFrame:
-    """The stored facts of buyers who are new or have moved, as if their change were sent again."""
-    new_or_moved = buyers.changes.where(is_different("town")).select("buyer_id")
-    stored = load.read(PARTNER_FACTS).select(*_ORDER_COLUMNS)
-    return materialize_if_large(lookup(stored, new_or_moved, ["buyer_id"], "left_semi"))
+    """The stored facts of buyers who are new or have moved, as if their change were sent again.
+
+    The facts that have their buyer are read only if one of those has moved.
+    """
+
+    def facts_of(members: DataFrame, partitions: Partitions) -> DataFrame:
+        stored = load.read(PARTNER_FACTS, partitions).select(*_ORDER_COLUMNS)
+        return lookup(stored, members.select("buyer_id"), ["buyer_id"], "left_semi")
+
+    facts = facts_of(buyers.changes.where(F.isnull("stored")), _WAITING)
+    moved = buyers.changes.where(F.isnotnull("stored") & is_different("town"))
+    if buyers.updated and not moved.isEmpty():
+        facts = facts.union(facts_of(moved, _SETTLED))
+    return materialize_if_large(facts)

@@ -7,9 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from loadbay.increments.logs import possible_copies
 from loadbay.operators.groups import without_copies
 from loadbay.sources import app, partner
-from loadbay.streaming.batches import CATCH_UP, Pace, arriving_rows, start_loading
+from loadbay.streaming.batches import CATCH_UP, Pace, start_tables
 from loadbay.tables import Table
-from loadbay.warehouse import Load, LoadRecord, Warehouse
+from loadbay.warehouse import Load, LoadRecord, Warehouse, job
 
 RAW_ORDERS = Table("partner_orders_raw", partner.ORDERS.columns)
 
@@ -24,10 +24,10 @@ def start_raw_orders(source: str, warehouse: Warehouse, pace: Pace = CATCH_UP) -
     def land(load: Load, rows: DataFrame) -> dict[str, int]:
         return {"loaded_rows": load.append(RAW_ORDERS, rows).count()}
 
-    stream = arriving_rows(warehouse.spark, source, partner.ORDERS, pace)
-    return start_loading(stream, warehouse, RAW_ORDERS.name, land, pace)
+    return start_tables(source, [partner.ORDERS], warehouse, RAW_ORDERS.name, land, pace)
 
 
+@job
 def store_messages(warehouse: Warehouse, messages: DataFrame) -> LoadRecord:
     """Store the app's messages in a batch load, each once."""
     load = warehouse.begin("app_messages_batch")
@@ -40,8 +40,7 @@ def start_new_messages(source: str, warehouse: Warehouse, pace: Pace = CATCH_UP)
     Repeats are recognised against the table itself. The stream may therefore overlap what a batch
     load has stored, and a repeat may come any time later.
     """
-    stream = arriving_rows(warehouse.spark, source, app.MESSAGES, pace)
-    return start_loading(stream, warehouse, "app_messages_stream", _insert_new, pace)
+    return start_tables(source, [app.MESSAGES], warehouse, "app_messages_stream", _insert_new, pace)
 
 
 def _insert_new(load: Load, messages: DataFrame, loaded_by: str = "stream") -> dict[str, int]:

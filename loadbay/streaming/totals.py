@@ -9,15 +9,15 @@ from pyspark.sql.streaming import StreamingQuery
 from loadbay.functions.parsing import MONEY_SUM
 from loadbay.operators.lookup import within_groups
 from loadbay.operators.reshape import stack
-from loadbay.operators.sizing import materialize_if_large
 from loadbay.operators.validation import split_by_rules
 from loadbay.plans.partner_orders import CURRENT_ORDERS, apply_order_changes
+from loadbay.scratch import materialize
 from loadbay.sources import partner
-from loadbay.streaming.batches import CATCH_UP, Pace, arriving_rows, start_loading
+from loadbay.streaming.batches import CATCH_UP, Pace, start_tables
 from loadbay.tables import Table
 from loadbay.warehouse import Load, Warehouse
-from loadbay.warehouse.merge import Applied
-from loadbay.warehouse.partitions import by_id_block, partitions_of_rows
+from loadbay.warehouse.merge import Applied, exchange_rows
+from loadbay.warehouse.partitions import by_id_block
 
 # The change by which each order counts at present.
 COUNTED_ORDERS = replace(
@@ -49,17 +49,19 @@ def start_buyer_totals(source: str, warehouse: Warehouse, pace: Pace = CATCH_UP)
     When an order changes, its earlier contribution is taken back and the new one added. That is
     safe because orders and totals are published together. A buyer left without orders has no row.
     """
-    stream = arriving_rows(warehouse.spark, source, partner.ORDERS, pace)
-    return start_loading(stream, warehouse, BUYER_TOTALS.name, _refresh_totals, pace)
+    orders = [partner.ORDERS]
+    return start_tables(source, orders, warehouse, BUYER_TOTALS.name, _refresh_totals, pace)
 
 
 def _refresh_totals(load: Load, changes: DataFrame) -> dict[str, int]:
     accepted, _ = split_by_rules(changes, partner.order_rules())
     applied = apply_order_changes(load, COUNTED_ORDERS, accepted)
-    adjustments = stack([_contributions(applied.changes, 1), _contributions(applied.replaced, -1)])
-    if partitions := partitions_of_rows(BUYER_TOTALS, adjustments):
+    if applied.inserted or applied.updated:
+        changed = stack([_contributions(applied.changes, 1), _contributions(applied.replaced, -1)])
+        buyers = changed.select("buyer_id").distinct()
+        held = materialize(within_groups(load.read(BUYER_TOTALS), buyers))
         totals = (
-            stack([load.read(BUYER_TOTALS, partitions), adjustments, _left_behind(load, applied)])
+            stack([held, changed, _left_behind(load, applied, held)])
             .groupBy("buyer_id")
             .agg(
                 F.sum("order_count").alias("order_count"),
@@ -67,7 +69,7 @@ def _refresh_totals(load: Load, changes: DataFrame) -> dict[str, int]:
                 F.coalesce(F.max("remaining_change"), F.max("last_change")).alias("last_change"),
             )
         )
-        load.replace(BUYER_TOTALS, totals.where("order_count > 0"), partitions)
+        exchange_rows(load, BUYER_TOTALS, held, totals.where("order_count > 0"))
     return applied.counts
 
 
@@ -80,14 +82,18 @@ def _contributions(orders: DataFrame, sign: int) -> DataFrame:
     )
 
 
-def _left_behind(load: Load, applied: Applied) -> DataFrame:
-    """The change times of the remaining orders of buyers who lost one to another buyer.
+def _left_behind(load: Load, applied: Applied, totals: DataFrame) -> DataFrame:
+    """The change times of the remaining orders of buyers who lost their latest one to another.
 
-    A maximum cannot be taken back like a sum, so for these buyers it is found anew.
+    A maximum cannot be taken back like a sum, so for these buyers it is found anew. Without such a
+    buyer the stored orders are not read.
     """
+    moved = applied.changes.where("stored IS NOT NULL AND NOT customer_id <=> stored.customer_id")
+    lost = moved.selectExpr("stored.customer_id AS buyer_id", "stored.updated_at AS last_change")
+    former_buyers = within_groups(totals, lost.distinct()).select("buyer_id")
     orders = load.read(COUNTED_ORDERS).selectExpr(
         "customer_id AS buyer_id", "updated_at AS remaining_change"
     )
-    moved = applied.changes.where("stored IS NOT NULL AND NOT customer_id <=> stored.customer_id")
-    former_buyers = moved.selectExpr("stored.customer_id AS buyer_id").distinct()
-    return within_groups(orders, materialize_if_large(former_buyers))
+    if not applied.updated or former_buyers.isEmpty():
+        return orders.limit(0)
+    return within_groups(orders, materialize(former_buyers))

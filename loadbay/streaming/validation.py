@@ -9,7 +9,7 @@ from loadbay.increments.logs import possible_copies
 from loadbay.operators.validation import split_by_rules, with_verdicts
 from loadbay.parallel import run_together
 from loadbay.sources import partner
-from loadbay.streaming.batches import CATCH_UP, Pace, arriving_rows, start_loading
+from loadbay.streaming.batches import CATCH_UP, Pace, start_tables
 from loadbay.tables import Table, quarantine_for
 from loadbay.warehouse import Load, Warehouse
 
@@ -34,8 +34,8 @@ def start_order_validation(
 
     The three tables are published together, so they agree whenever the stream stops.
     """
-    stream = arriving_rows(warehouse.spark, source, partner.ORDERS, pace)
-    return start_loading(stream, warehouse, DAILY_VERDICTS.name, _route_and_count, pace)
+    orders = [partner.ORDERS]
+    return start_tables(source, orders, warehouse, DAILY_VERDICTS.name, _route_and_count, pace)
 
 
 def _route_and_count(load: Load, rows: DataFrame) -> dict[str, int]:

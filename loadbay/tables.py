@@ -19,12 +19,14 @@ class Table:
         keys: The columns that identify a row, if any do.
         partition_by: Partition columns in the warehouse, each with the SQL expression that
             derives it from a row. A text partition column must not be null.
+        optional: The columns that a source's file may lack. They are null for its rows.
     """
 
     name: str
     columns: Mapping[str, str]
     keys: Sequence[str] = ()
     partition_by: Mapping[str, str] = field(default_factory=dict)
+    optional: Sequence[str] = ()
 
     @property
     def schema(self) -> str:
@@ -37,12 +39,13 @@ class Log(Table):
     """A source table that only grows.
 
     Attributes:
-        row_id: The column that identifies an entry. An entry sent again is an identical row.
         arrival: The column with the time at which an entry first became available.
+        row_id: The column that identifies an entry, if one does. An entry sent again is an
+            identical row.
     """
 
-    row_id: str
     arrival: str
+    row_id: str | None = None
 
 
 def quarantine_for(source_table: Table, name: str) -> Table:

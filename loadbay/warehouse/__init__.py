@@ -1,13 +1,14 @@
 """The warehouse: Parquet folders, and a control table that says which of them are current."""
 
 from loadbay.warehouse.control import ConcurrentLoadError, LoadRecord
-from loadbay.warehouse.store import Load, Warehouse, read_stored, trial_warehouse
+from loadbay.warehouse.store import Load, Warehouse, job, read_stored, trial_warehouse
 
 __all__ = [
     "ConcurrentLoadError",
     "Load",
     "LoadRecord",
     "Warehouse",
+    "job",
     "read_stored",
     "trial_warehouse",
 ]

@@ -50,7 +50,9 @@ class LoadRecord:
         details: Further figures, such as the numbers of inserted and updated rows.
         written_tables: The tables that the load changed.
         recorded_at: When the load was published, in UTC.
-        inherited: Where the tables lie that no load has written yet.
+        inherited: Where the tables of the earlier warehouse lie.
+        finished_files: Per source table, the time before which the target has loaded every file,
+            and a digest of those files.
         folders: The current folders of every table.
         last_versions: The version of every target's latest load.
     """
@@ -66,6 +68,7 @@ class LoadRecord:
     written_tables: list[str] = field(default_factory=list)
     recorded_at: datetime | None = None
     inherited: str | None = field(default=None, repr=False)
+    finished_files: dict[str, tuple[int, str]] = field(default_factory=dict, repr=False)
     folders: dict[str, list[str]] = field(default_factory=dict, repr=False)
     last_versions: dict[str, int] = field(default_factory=dict, repr=False)
 

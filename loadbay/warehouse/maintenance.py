@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from loadbay.tables import Table
 from loadbay.warehouse.control import LoadRecord
-from loadbay.warehouse.store import Warehouse
-
-SMALL_FOLDER_BYTES = 128 * 1024 * 1024
+from loadbay.warehouse.partitions import INHERITED
+from loadbay.warehouse.store import SMALL_FOLDER_BYTES, Warehouse
 
 
 def adopt_table(warehouse: Warehouse, table: Table) -> LoadRecord:
-    """Copy an inherited table into partitions now, so that no load has to do it on the way."""
+    """Copy an inherited table into partitions, so that loads read only those they need."""
     load = warehouse.begin(_target(table))
     load.adopt(table)
     return load.publish(action="adoption")
@@ -20,7 +19,7 @@ def adopt_table(warehouse: Warehouse, table: Table) -> LoadRecord:
 def compact_table(
     warehouse: Warehouse, table: Table, small_bytes: int = SMALL_FOLDER_BYTES
 ) -> LoadRecord:
-    """Merge the small folders that frequent loads leave in a table; large ones are not read."""
+    """Fold replaced rows out of a table, and merge the small folders that frequent loads leave."""
     load = warehouse.begin(_target(table))
     return load.publish(action="compaction", merged_folders=load.compact(table, small_bytes))
 
@@ -38,6 +37,7 @@ def expired_folders(warehouse: Warehouse, version: int) -> DataFrame:
     return (
         warehouse.control.read()
         .select("version", folder.alias("folder"))
+        .where(~F.col("folder").endswith(f"/{INHERITED}"))
         .groupBy(path.alias("folder"))
         .agg(F.max("version").alias("last_version"))
         .where(F.col("last_version") < version)

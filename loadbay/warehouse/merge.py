@@ -1,4 +1,4 @@
-"""Upserts that rewrite only the partitions in which they replace a row.
+"""Upserts that write only the rows they change, however many partitions those lie in.
 
 An upsert has three steps, so that each job can state its own condition in between::
 
@@ -13,8 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.operators.lookup import outside_groups
-from loadbay.operators.sizing import broadcast_limit, fits_broadcast
+from loadbay.operators.groups import latest_per_key
+from loadbay.operators.lookup import within_groups
+from loadbay.operators.sizing import fits_broadcast
 from loadbay.scratch import materialize
 from loadbay.tables import Table
 from loadbay.warehouse.partitions import WHOLE_TABLE, Partitions, partition_of_row
@@ -102,8 +103,7 @@ def is_different(*columns: str) -> Column:
 def apply_changes(load: Load, table: Table, changes: DataFrame) -> Applied:
     """Insert rows from :func:`with_stored`, or put them in place of their stored rows.
 
-    A row whose partition changes leaves the old one. A partition that only gains rows keeps its
-    files and gets new ones beside them. Without changes nothing is written.
+    A row whose partition changes leaves the old one. Without changes nothing is written.
     """
     if not load.exists(table):
         written = load.append(table, changes)
@@ -112,30 +112,53 @@ def apply_changes(load: Load, table: Table, changes: DataFrame) -> Applied:
 
     changes = materialize(changes.select(*table.columns, "stored"))
     replaces = F.isnotnull("stored.partition")
-    count, updated, key_bytes, entered, left = changes.agg(
+    count, updated, entered, left = changes.agg(
         F.count("*"),
         F.count_if(replaces),
-        F.sum(F.when(replaces, F.octet_length(F.concat_ws("", *table.keys))).otherwise(0)),
         F.collect_set(partition_of_row(table)),
         F.collect_set("stored.partition"),
     ).first()
-    entered, left = set(map(tuple, entered)), set(map(tuple, left))
     if count:
-        outdated = changes.where(replaces).select(*table.keys)
-        # Most changes tend to be inserts. If the others are few, no stored row is shuffled.
-        if key_bytes <= broadcast_limit(load.spark):
-            outdated = F.broadcast(outdated)
-        kept = load.read(table, left).join(outdated, list(table.keys), "left_anti")
-        load.replace(table, changes, left, kept)
-    return Applied(changes, entered | left, count - updated, updated)
+        outdated = changes.where(replaces).select(*table.keys, "stored.partition")
+        load.patch(table, changes, outdated if updated else None)
+    return Applied(changes, set(map(tuple, entered + left)), count - updated, updated)
+
+
+def upsert_versions(
+    load: Load, table: Table, rows: DataFrame, version: Sequence[str], reported: Sequence[str] = ()
+) -> Applied:
+    """Let each key hold its greatest ``version``; a late or repeated older one replaces nothing.
+
+    The table's columns first_run and last_run, if it has them, get the runs that inserted the key
+    and that brought its row. The result also tells the ``reported`` columns of each replaced row.
+    """
+    run = F.lit(load.batch_id)
+    counts_runs = "first_run" in table.columns
+    held = [*version, *reported, *["first_run"] * counts_runs]
+    first_run = F.coalesce("stored.first_run", run) if counts_runs else run
+    changes = (
+        with_stored(load, table, latest_per_key(rows, table.keys, version), held, ids_from=rows)
+        .where(is_newer(*version))
+        .withColumns({"first_run": first_run, "last_run": run})
+    )
+    return apply_changes(load, table, changes)
+
+
+def exchange_rows(load: Load, table: Table, stored: DataFrame, rows: DataFrame | None) -> None:
+    """Take ``stored``, which are rows of the table, out of it, and put in ``rows``, if any."""
+    outdated = stored.select(*table.keys, partition_of_row(table).alias("partition"))
+    load.patch(table, rows, outdated if load.exists(table) else None)
 
 
 def replace_groups(
-    load: Load, table: Table, groups: DataFrame, rows: DataFrame, partitions: Partitions
+    load: Load,
+    table: Table,
+    groups: DataFrame,
+    rows: DataFrame,
+    partitions: Partitions = WHOLE_TABLE,
 ) -> None:
     """Put ``rows`` in place of the stored rows of ``groups``, which all lie within ``partitions``.
 
     A group without new rows disappears.
     """
-    kept = outside_groups(load.read(table, partitions), groups) if load.exists(table) else None
-    load.replace(table, rows, partitions, kept)
+    exchange_rows(load, table, within_groups(load.read(table, partitions), groups), rows)

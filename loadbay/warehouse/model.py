@@ -79,6 +79,19 @@ FACTS = Table(
     partition_by=BY_SOURCE | BY_ORDER_MONTH,
 )
 
+# The accounts that were merged into another, whose facts carry that survivor's key.
+SURVIVORS = Table(
+    "dw_survivors",
+    {
+        "source_system": "string",
+        "customer_id": "bigint",
+        "survivor_id": "bigint",
+        "customer_key": "string",
+    },
+    keys=CUSTOMERS.keys,
+    partition_by=BY_SOURCE,
+)
+
 # The member of either dimension that facts point at when their lookup finds nothing. Its other
 # columns are null.
 UNKNOWN_SOURCE = "unknown"

@@ -4,7 +4,7 @@ A partition is the tuple of its partition columns' values as text, such as
 ``("shop", "2024-03-01")``. A shorter tuple stands for all partitions that start with it.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +17,10 @@ Partitions = Collection[Partition]
 
 WHOLE_TABLE: Partitions = ((),)
 
+# The kinds of a table's folders: rows, the keys of replaced rows, and a stand-in for the files of
+# the inherited table.
+WRITE, OUTDATED, INHERITED = "write", "outdated", "inherited"
+
 ID_BLOCK_BITS = 20
 ID_BLOCK_COUNT = 256
 
@@ -49,15 +53,13 @@ def partition_of_row(table: Table) -> Column:
     return F.array(*_values_as_text(table)).cast("array<string>")
 
 
-def partitions_of_rows(table: Table, rows: DataFrame) -> dict[Partition, int]:
-    """The partitions that ``rows`` belong in, each with its number of them."""
-    # One row per partition, of which there are no more than the table has folders.
-    counts = rows.groupBy(partition_of_row(table)).count().collect()
-    return {tuple(partition): count for partition, count in counts}
+def folders_of_kind(folders: Iterable[str], *kinds: str) -> list[str]:
+    """The folders that are of one of the kinds."""
+    return [folder for folder in folders if folder.split("/")[1].partition("=")[0] in kinds]
 
 
 def partition_of_folder(folder: str) -> Partition:
-    """The partition stored in ``<table>/write=<id>/<column>=<value>/...``."""
+    """The partition stored in ``<table>/<kind>=<id>/<column>=<value>/...``."""
     values = (unquote(part.partition("=")[2]) for part in folder.split("/")[2:])
     return tuple("" if value == _NO_VALUE else value for value in values)
 

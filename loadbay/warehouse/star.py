@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.functions.keys import member_key
+from loadbay.functions.keys import UNKNOWN_KEY, member_key
 from loadbay.operators.groups import first_per_group
 from loadbay.operators.member_keys import with_member_key
 from loadbay.tables import Table, literal_table
@@ -15,14 +15,40 @@ from loadbay.warehouse.model import (
     CUSTOMERS,
     FACTS,
     PRODUCTS,
+    SURVIVORS,
     UNKNOWN_MEMBER,
     UNKNOWN_SOURCE,
     Dimension,
     partitions_of,
 )
+from loadbay.warehouse.partitions import WHOLE_TABLE, Partitions
 from loadbay.warehouse.store import Load
 
 
+def keys_for_facts(
+    load: Load, dimension: Dimension, partitions: Partitions = WHOLE_TABLE, merged: bool = True
+) -> DataFrame:
+    """The one key that the facts of each source and id get, even from a damaged dimension.
+
+    With ``merged``, an account that was merged into another gives the survivor's key.
+    """
+    columns = [*dimension.keys, dimension.surrogate_key]
+    keys = load.read(dimension, partitions).select(*columns, F.lit(True).alias("is_own"))
+    if merged and dimension is CUSTOMERS and load.exists(SURVIVORS):
+        keys = keys.union(load.read(SURVIVORS, partitions).select(*columns, F.lit(False)))
+    return first_per_group(keys, dimension.keys, ["is_own", dimension.surrogate_key]).drop("is_own")
+
+
+def add_unknown_member(load: Load, dimension: Dimension) -> None:
+    """Give a dimension the member that facts point at when their lookup fails, unless it has it."""
+    held = load.read(dimension, partitions_of(UNKNOWN_SOURCE))
+    if held.where(F.col(dimension.surrogate_key) == UNKNOWN_KEY).isEmpty():
+        values = [UNKNOWN_MEMBER.get(name) for name in dimension.columns]
+        unknown = literal_table(load.spark, dimension.columns, [values])
+        others = held.where(F.col(dimension.business_key) != UNKNOWN_MEMBER[dimension.business_key])
+        load.replace(dimension, unknown, partitions_of(UNKNOWN_SOURCE), kept=others)
+
+
 @dataclass(frozen=True)
 class SourcePart:
     """One source's members and facts within a load.
@@ -40,18 +66,10 @@ class SourcePart:
 
     def replace_members(self, dimension: Dimension, members: DataFrame) -> None:
         """Make ``members`` the source's part of a dimension, and see to the unknown member."""
-        values = [UNKNOWN_MEMBER.get(name) for name in dimension.columns]
-        unknown = literal_table(self.load.spark, dimension.columns, [values])
-        beside_unknown = self.load.read(dimension, partitions_of(UNKNOWN_SOURCE)).where(
-            F.col(dimension.business_key) != UNKNOWN_MEMBER[dimension.business_key]
-        )
         key = member_key(self.source_system, dimension.business_key)
-        self.load.replace(
-            dimension,
-            self._tagged(members).withColumn(dimension.surrogate_key, key).unionByName(unknown),
-            partitions_of(self.source_system, UNKNOWN_SOURCE),
-            kept=beside_unknown,
-        )
+        keyed = self._tagged(members).withColumn(dimension.surrogate_key, key)
+        self.load.replace(dimension, keyed, partitions_of(self.source_system))
+        add_unknown_member(self.load, dimension)
 
     def upsert_members(
         self, dimension: Dimension, members: DataFrame, compared: Sequence[str]
@@ -69,10 +87,9 @@ class SourcePart:
         )
         return apply_changes(self.load, dimension, changes)
 
-    def replace_facts(self, orders: DataFrame, ids_from: DataFrame | None = None) -> None:
-        """Make ``orders``, one row per order_id, the source's facts. Write the members first."""
-        facts = self._tagged(self.with_keys(orders, ids_from))
-        self.load.replace(FACTS, facts, partitions_of(self.source_system))
+    def replace_facts(self, orders: DataFrame) -> None:
+        """Make ``orders``, one row per order_id from :meth:`with_keys`, the source's facts."""
+        self.load.replace(FACTS, self._tagged(orders), partitions_of(self.source_system))
 
     def with_stored(
         self,
@@ -92,10 +109,8 @@ class SourcePart:
 
         ``ids_from`` is as for :func:`with_member_key`.
         """
-        on, key = [dimension.business_key], dimension.surrogate_key
-        # One key per member, so that a damaged dimension cannot multiply facts.
-        keys = first_per_group(self.read(dimension).select(*on, key), on, [key])
-        return with_member_key(rows, keys, self.source_system, ids_from)
+        keys = keys_for_facts(self.load, dimension, partitions_of(self.source_system))
+        return with_member_key(rows, keys.drop("source_system"), self.source_system, ids_from)
 
     def with_keys(self, orders: DataFrame, ids_from: DataFrame | None = None) -> DataFrame:
         """Look up customer_key by customer_id and product_key by sku."""

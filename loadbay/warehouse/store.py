@@ -5,28 +5,41 @@ load writes only to new folders and becomes visible when its control record name
 
     <location>/control/000000000007.json
     <location>/dw_orders/write=<id>/source_system=shop/order_month=2024-03-01/*.parquet
+    <location>/dw_orders/outdated=<id>/source_system=shop/order_month=2024-02-01/*.parquet
+
+An upsert writes just its own rows, and the keys of those that they replace. Ids rise with time, and
+a table is its written rows less those whose key was outdated later. Compaction folds the two.
 
 A load that stops earlier leaves folders that nobody reads, and can simply be run again. No file
 is ever changed or removed, so earlier versions stay readable.
 """
 
+import inspect
 import logging
 import uuid
 from collections import Counter
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial, wraps
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.files import Folder
-from loadbay.scratch import scratch_path
+from loadbay.parallel import run_together
+from loadbay.scratch import scratch_path, temporary_work
 from loadbay.sources.reader import read_table
-from loadbay.tables import Table, literal_table
+from loadbay.tables import Table, literal_table, to_ddl
 from loadbay.warehouse.control import ConcurrentLoadError, ControlTable, LoadRecord
 from loadbay.warehouse.partitions import (
+    INHERITED,
+    OUTDATED,
     WHOLE_TABLE,
+    WRITE,
     Partitions,
     folder_is_in,
+    folders_of_kind,
     partition_of_folder,
     row_is_in,
     rows_in,
@@ -36,6 +49,11 @@ from loadbay.warehouse.partitions import (
 # The new rows of one partition can go to this many tasks before adaptive execution splits further.
 WRITE_SALTS = 8
 
+# Every so many runs, a target compacts the tables that it adds to. That bounds their small folders,
+# and with them the size of a control record.
+RUNS_PER_COMPACTION = 32
+SMALL_FOLDER_BYTES = 128 * 1024 * 1024
+
 logger = logging.getLogger(__name__)
 
 
@@ -45,7 +63,7 @@ class Warehouse:
     Args:
         location: A folder that all executors can reach.
         inherited: Where the tables of an existing warehouse lie, as ``<table>.parquet``. Each
-            is read in place until a load first writes to it, and is never changed there. The
+            is read in place until it is adopted or compacted, and is never changed there. The
             warehouse remembers this location from its first load on.
     """
 
@@ -58,7 +76,7 @@ class Warehouse:
     def read(self, table: Table, version: int | None = None) -> DataFrame:
         """A table as it is now, or as it was at a ``version``; empty if it does not exist."""
         record = self.control.latest() if version is None else self.control.record(version)
-        return self.scan(table, record.folders.get(table.name))
+        return self.scan(table, self.folders(table, record))
 
     def begin(self, target: str) -> "Load":
         """Start the next load of a target."""
@@ -70,20 +88,45 @@ class Warehouse:
             return False
         return Folder(self.spark, self.inherited).exists(f"{table.name}.parquet")
 
-    def scan(self, table: Table, folders: list[str] | None) -> DataFrame:
-        """The rows in some of a table's folders; None stands for a table never written here."""
-        if folders is None and self.inherits(table):
-            return read_table(self.spark, self.inherited, table)
-        if not folders:
-            return literal_table(self.spark, table.columns)
-        rows = (
-            self.spark.read.schema(f"{table.schema}, write string")
-            .option("basePath", self.folder.path(table.name))
-            .parquet(*map(self.folder.path, folders))
-        )
+    def folders(self, table: Table, record: LoadRecord) -> list[str]:
+        """The folders that make up a table after a load."""
+        if table.name in record.folders:
+            return record.folders[table.name]
+        return [f"{table.name}/{INHERITED}"] if self.inherits(table) else []
+
+    def scan(
+        self, table: Table, folders: Sequence[str], partitions: Partitions = WHOLE_TABLE
+    ) -> DataFrame:
+        """The rows that some of a table's folders give, within ``partitions``."""
+        wanted = [folder for folder in folders if folder_is_in(folder, partitions)]
+        rows = self._read_folders(table, wanted, WRITE, list(table.columns))
+        if folders_of_kind(folders, INHERITED):
+            inherited = rows_in(read_table(self.spark, self.inherited, table), table, partitions)
+            rows = inherited.withColumn(WRITE, F.lit("")).unionByName(rows)
+        if folders_of_kind(wanted, OUTDATED):
+            same_key = [f"`{key}` <=> `_outdated_{key}`" for key in table.keys]
+            replaced = F.expr(" AND ".join([*same_key, f"`{WRITE}` < `{OUTDATED}`"]))
+            names = {key: f"_outdated_{key}" for key in table.keys}
+            outdated = self.outdated_keys(table, wanted).withColumnsRenamed(names)
+            rows = rows.join(outdated, replaced, "left_anti")
+        return rows.drop(WRITE)
+
+    def outdated_keys(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        """The keys that some of a table's folders outdate, with the id of the write that did."""
+        return self._read_folders(table, folders, OUTDATED, table.keys)
+
+    def _read_folders(
+        self, table: Table, folders: Sequence[str], kind: str, names: Sequence[str]
+    ) -> DataFrame:
+        columns = {name: table.columns[name] for name in names} | {kind: "string"}
+        paths = [self.folder.path(folder) for folder in folders_of_kind(folders, kind)]
+        if not paths:
+            return literal_table(self.spark, columns)
+        reader = self.spark.read.schema(to_ddl(columns))
+        rows = reader.option("basePath", self.folder.path(table.name)).parquet(*paths)
         # Spark reads a partition value that was empty text as null.
-        text_partitions = [name for name in table.partition_by if name in table.columns]
-        return rows.select(*table.columns).fillna("", subset=text_partitions)
+        text_partitions = [name for name in table.partition_by if name in columns]
+        return rows.select(*columns).fillna("", subset=text_partitions)
 
 
 class Load:
@@ -96,6 +139,8 @@ class Load:
         previous: The target's latest record; its version is 0 if there is none.
         batch_id: This run's number.
         mark: The mark to record. It starts as the previous one.
+        finished_files: Per source table, which files need no more reading. Likewise.
+        seen_version: The version of the warehouse that the load sees.
     """
 
     def __init__(self, warehouse: Warehouse, target: str):
@@ -106,7 +151,11 @@ class Load:
         self.previous = self.latest_of(target)
         self.batch_id = self.previous.batch_id + 1
         self.mark = self.previous.loaded_through
+        self.finished_files = dict(self.previous.finished_files)
+        self.seen_version = self._start.version
         self._written: dict[str, list[str]] = {}
+        self._relied_on: set[str] = set()
+        self._write_numbers = count()
 
     def latest_of(self, target: str) -> LoadRecord:
         """The latest record that any target had when this load began."""
@@ -118,22 +167,42 @@ class Load:
 
     def exists(self, table: Table) -> bool:
         """Whether the table was ever written or is inherited."""
-        return self._folders(table) is not None or self.warehouse.inherits(table)
+        return bool(self._folders(table)) or table.name in self._start.folders | self._written
+
+    def changed_since_last_run(self, table: Table) -> bool:
+        """Whether anything has written the table between the target's previous run and this."""
+        then, now = (self.warehouse.folders(table, each) for each in (self.previous, self._start))
+        return then != now
 
     def read(self, table: Table, partitions: Partitions = WHOLE_TABLE) -> DataFrame:
         """The table, or some of its partitions without listing the others."""
-        folders = self._folders(table)
-        if folders is None:
-            return rows_in(self.warehouse.scan(table, None), table, partitions)
-        wanted = [folder for folder in folders if folder_is_in(folder, partitions)]
-        return self.warehouse.scan(table, wanted)
+        return self.warehouse.scan(table, self._folders(table), partitions)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table and return them as read back."""
-        self.adopt(table)
-        added = self._write(table, _clustered(rows, table))
+        return self.warehouse.scan(table, self.patch(table, rows, None))
+
+    def patch(self, table: Table, rows: DataFrame | None, outdated: DataFrame | None) -> list[str]:
+        """Add ``rows`` and take out earlier ones, leaving all stored files as they are.
+
+        Args:
+            outdated: The keys of the rows to take out, and the array ``partition`` they are in.
+
+        Returns:
+            The new folders.
+        """
+        if self.batch_id and self.batch_id % RUNS_PER_COMPACTION == 0:
+            self.compact(table)
+        write = partial(self._write_folders, table, self._next_id())
+        writes = []
+        if rows is not None:
+            partitioned = with_partition_columns(_clustered(rows, table), table)
+            writes.append(partial(write, WRITE, partitioned))
+        if outdated is not None:
+            writes.append(partial(write, OUTDATED, _keys_by_partition(outdated, table)))
+        added = [folder for folders in run_together(self.spark, *writes) for folder in folders]
         self._written[table.name] = self._folders(table) + added
-        return self.warehouse.scan(table, added)
+        return added
 
     def replace(
         self,
@@ -150,27 +219,41 @@ class Load:
         content = _clustered(rows, table)
         if kept is not None:
             content = content.unionByName(kept)
-        folders = self._folders(table)
-        if folders is None and self.exists(table):
-            content = content.unionByName(self.read(table).where(~row_is_in(table, partitions)))
-        untouched = [folder for folder in folders or [] if not folder_is_in(folder, partitions)]
-        self._written[table.name] = untouched + self._write(table, content)
+        others = [name for name in self._folders(table) if not folder_is_in(name, partitions)]
+        inherited = folders_of_kind(others, INHERITED)
+        if inherited and not self.warehouse.scan(table, inherited, partitions).isEmpty():
+            rest = self.warehouse.scan(table, inherited + folders_of_kind(others, OUTDATED))
+            content = content.unionByName(rest.where(~row_is_in(table, partitions)))
+            others.remove(*inherited)
+        self._written[table.name] = others + self._write(table, content)
 
     def adopt(self, table: Table) -> None:
         """Copy an inherited table into this warehouse's partitions, unless it is there already."""
-        if self._folders(table) is None:
-            inherited = self.warehouse.inherits(table)
-            self._written[table.name] = self._write(table, self.read(table)) if inherited else []
-
-    def compact(self, table: Table, small_bytes: int) -> int:
-        """Merge each partition's folders of under ``small_bytes``; returns how many it merged."""
-        folders = self._folders(table) or []
-        small = [folder for folder in folders if self.warehouse.folder.size(folder) < small_bytes]
+        if folders_of_kind(self._folders(table), INHERITED):
+            self._written[table.name] = self._write(table, self.read(table))
+
+    def compact(self, table: Table, small_bytes: int = SMALL_FOLDER_BYTES) -> int:
+        """Rewrite the partitions that hold outdated rows, and merge the others' small folders.
+
+        Returns:
+            The number of folders that were merged.
+        """
+        folders = self._folders(table)
+        stale = set(map(partition_of_folder, folders_of_kind(folders, OUTDATED)))
+        if stale and folders_of_kind(folders, INHERITED):
+            stale = WHOLE_TABLE
+        folded = [folder for folder in folders if folder_is_in(folder, stale)]
+        small = [
+            folder
+            for folder in folders_of_kind(folders, WRITE)
+            if not folder_is_in(folder, stale) and self.warehouse.folder.size(folder) < small_bytes
+        ]
         per_partition = Counter(map(partition_of_folder, small))
-        merged = {folder for folder in small if per_partition[partition_of_folder(folder)] > 1}
-        if merged:
-            rows = with_partition_columns(self.warehouse.scan(table, sorted(merged)), table)
-            written = self._write(table, rows.hint("rebalance", *table.partition_by))
+        small = [folder for folder in small if per_partition[partition_of_folder(folder)] > 1]
+        if merged := {*folded, *small}:
+            gathered = with_partition_columns(self.warehouse.scan(table, small), table)
+            gathered = gathered.hint("rebalance", *table.partition_by).select(*table.columns)
+            written = self._write(table, self.warehouse.scan(table, folded).unionByName(gathered))
             self._written[table.name] = [name for name in folders if name not in merged] + written
         return len(merged)
 
@@ -184,7 +267,7 @@ class Load:
         """Record the load in the control table, which makes its writes and its mark current.
 
         Raises:
-            ConcurrentLoadError: If this target, or a table written here, was loaded meanwhile.
+            ConcurrentLoadError: If this target, or a table that it read or wrote, was loaded since.
         """
         while True:
             current = self.warehouse.control.latest()
@@ -202,6 +285,7 @@ class Load:
                 written_tables=sorted(self._written),
                 recorded_at=datetime.now(UTC).replace(tzinfo=None),
                 inherited=self.warehouse.inherited or current.inherited,
+                finished_files=self.finished_files,
                 folders=current.folders | self._written,
                 last_versions=current.last_versions | {self.target: version},
             )
@@ -212,21 +296,43 @@ class Load:
     def _check_not_overtaken(self, current: LoadRecord) -> None:
         if current.last_versions.get(self.target, 0) != self.previous.version:
             raise ConcurrentLoadError(f"Another load of {self.target} finished first")
-        for name in self._written:
+        for name in self._relied_on:
             if current.folders.get(name) != self._start.folders.get(name):
                 raise ConcurrentLoadError(f"Another load changed {name} in the meantime")
 
-    def _folders(self, table: Table) -> list[str] | None:
-        return self._written.get(table.name, self._start.folders.get(table.name))
+    def _folders(self, table: Table) -> list[str]:
+        self._relied_on.add(table.name)
+        if table.name in self._written:
+            return self._written[table.name]
+        return self.warehouse.folders(table, self._start)
+
+    def _next_id(self) -> str:
+        """An id that sorts after those of all writes that this load can see."""
+        return f"v{self.seen_version:012d}-{next(self._write_numbers):04d}-{uuid.uuid4().hex}"
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        folder = f"{table.name}/write={uuid.uuid4().hex}"
+        partitioned = with_partition_columns(rows, table)
+        return self._write_folders(table, self._next_id(), WRITE, partitioned)
+
+    def _write_folders(self, table: Table, write_id: str, kind: str, rows: DataFrame) -> list[str]:
+        folder = f"{table.name}/{kind}={write_id}"
         logger.info("Run %d of %s writes %s", self.batch_id, self.target, folder)
-        writer = with_partition_columns(rows, table).write.partitionBy(*table.partition_by)
-        writer.parquet(self.warehouse.folder.path(folder))
+        rows.write.partitionBy(*table.partition_by).parquet(self.warehouse.folder.path(folder))
         return self.warehouse.folder.glob(folder + "/*=*" * len(table.partition_by))
 
 
+def job(function: Callable) -> Callable:
+    """Mark a function of a ``warehouse`` that returns no rows, so its working data can go after."""
+    signature = inspect.signature(function)
+
+    @wraps(function)
+    def run(*arguments, **keywords):
+        with temporary_work(signature.bind(*arguments, **keywords).arguments["warehouse"].spark):
+            return function(*arguments, **keywords)
+
+    return run
+
+
 def trial_warehouse(spark: SparkSession, inherited: str | None = None) -> Warehouse:
     """A new warehouse in the shared scratch folder, for trying a load without lasting effect."""
     return Warehouse(spark, scratch_path(spark, "warehouse"), inherited)
@@ -253,3 +359,9 @@ def _clustered(rows: DataFrame, table: Table) -> DataFrame:
     salt = F.pmod(F.xxhash64(*(table.keys or table.columns)), WRITE_SALTS)
     partitioned = with_partition_columns(rows, table).withColumn("_salt", salt)
     return partitioned.hint("rebalance", *table.partition_by, "_salt").select(*table.columns)
+
+
+def _keys_by_partition(outdated: DataFrame, table: Table) -> DataFrame:
+    values = {name: F.col("partition")[place] for place, name in enumerate(table.partition_by)}
+    keys = outdated.select(*table.keys, "partition").withColumns(values).drop("partition")
+    return keys.hint("rebalance", *table.partition_by)

@@ -1,52 +1,84 @@
-"""What loads did to a table, told by comparing two of its versions."""
+"""What loads did to a table, told by the folders in which two of its versions differ."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.operators.changes import differing_columns, side_by_side
+from loadbay.operators.changes import differing_columns
+from loadbay.operators.key_filter import rows_with_keys
+from loadbay.operators.reshape import stack
 from loadbay.tables import Table
-from loadbay.warehouse.partitions import Partition, partition_of_folder
+from loadbay.warehouse.partitions import (
+    INHERITED,
+    OUTDATED,
+    WRITE,
+    Partition,
+    folders_of_kind,
+    partition_of_folder,
+)
 from loadbay.warehouse.store import Warehouse
 
 
 def rewritten_partitions(warehouse: Warehouse, table: Table, old: int, new: int) -> set[Partition]:
     """The partitions whose files differ between two versions."""
-    before, after = _unshared_folders(warehouse, table, old, new)
-    return {partition_of_folder(folder) for folder in (before or []) + (after or [])}
+    before, after = _folders(warehouse, table, old, new)
+    return set(map(partition_of_folder, before ^ after))
+
+
+def exchanged_rows(
+    warehouse: Warehouse, table: Table, old: int, new: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of the old version that were taken out, and those of the new that were put in.
+
+    Of the folders that both versions share, only rows whose key was outdated are picked out. A row
+    that a compaction has merely moved is in both results.
+    """
+    before, after = _folders(warehouse, table, old, new)
+
+    def within(folders: set[str], version: set[str]) -> list[str]:
+        rows = folders_of_kind(folders, WRITE, INHERITED)
+        return sorted(rows + folders_of_kind(version, OUTDATED)) if rows else []
+
+    taken_out = warehouse.scan(table, within(before - after, before))
+    if outdating := folders_of_kind(after - before, OUTDATED):
+        partitions = set(map(partition_of_folder, outdating))
+        shared = warehouse.scan(table, within(before & after, before), partitions)
+        keys = warehouse.outdated_keys(table, outdating).select(*table.keys)
+        taken_out = taken_out.unionByName(rows_with_keys(shared, keys, table.keys))
+    return taken_out, warehouse.scan(table, within(after - before, after))
 
 
 def changed_rows(warehouse: Warehouse, table: Table, old: int, new: int) -> DataFrame:
-    """The rows that differ between two versions. Folders that both share are not read.
+    """The rows that differ between two versions. Only those that loads wrote are compared.
 
     Returns:
         The table's columns as they are now, or as they were for a deleted row; change_type, which
         is 'insert', 'update' or 'delete'; and for updates the changed_columns.
 
     Raises:
-        ValueError: If the table has no keys to match its rows by.
+        ValueError: If the table has no keys to match its rows by, or ``old`` is the later version.
     """
     if not table.keys:
         raise ValueError(f"{table.name} has no keys")
-    before, after = _unshared_folders(warehouse, table, old, new)
-    pairs = side_by_side(warehouse.scan(table, after), warehouse.scan(table, before), table.keys)
+    if old > new:
+        raise ValueError(f"Version {old} is later than version {new}")
     values = [name for name in table.columns if name not in table.keys]
+    row = F.struct(*values)
+    sides = dict(zip(("stored", "source"), exchanged_rows(warehouse, table, old, new)))
     change_type = (
         F.when(F.isnull("stored"), "insert")
         .when(F.isnull("source"), "delete")
         .when(F.isnotnull("changed_columns"), "update")
     )
     return (
-        pairs.withColumn("changed_columns", differing_columns(values))
+        stack(rows.select(*table.keys, row.alias(side)) for side, rows in sides.items())
+        .groupBy(*table.keys)
+        .agg(*(F.first(side, ignorenulls=True).alias(side) for side in sides))
+        .withColumn("changed_columns", differing_columns(values))
         .withColumns({"change_type": change_type, "row": F.coalesce("source", "stored")})
         .where(F.isnotnull("change_type"))
         .select(*table.keys, "row.*", "change_type", "changed_columns")
     )
 
 
-def _unshared_folders(
-    warehouse: Warehouse, table: Table, old: int, new: int
-) -> tuple[list[str] | None, list[str] | None]:
-    before, after = (warehouse.control.record(v).folders.get(table.name) for v in (old, new))
-    if before is None or after is None:
-        return before, after
-    return sorted(set(before) - set(after)), sorted(set(after) - set(before))
+def _folders(warehouse: Warehouse, table: Table, *versions: int) -> list[set[str]]:
+    return [set(warehouse.folders(table, warehouse.control.record(each))) for each in versions]

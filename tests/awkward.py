@@ -165,7 +165,13 @@ def _partner(rng):
 def _wholesale(rng):
     ids = [None, *IDS]
     pick = rng.choice
-    lines = [(pick(IDS), pick([None, 1]), pick(ids), pick(ids), 1.5, None) for _ in range(40)]
+    numbers = [None, 0.0, -1.0, float("nan"), float("inf"), *[1.5, 2.0] * 5]
+    shipped = [None, *(datetime(year, 1, 1) for year in (1997, 1998, 1999, 2000))]
+    lines = [
+        (pick(IDS), pick([None, 1, 1, 2]), pick(ids), pick(ids), pick(numbers), pick(numbers))
+        + (pick(shipped),)
+        for _ in range(300)
+    ]
     yield wholesale.LINES, _repeated(rng, lines)
     yield wholesale.ORDERS, [(number, pick(ids), pick([None, *TIMES])) for number in range(20)]
     for table in (wholesale.CUSTOMERS, wholesale.PARTS, wholesale.SUPPLIERS):

@@ -86,7 +86,7 @@ def assert_equals_sql(result, data_dir, sql):
     actual, expected = result.toArrow(), run_sql(data_dir, sql)
     assert actual.column_names == expected.column_names, actual.column_names
     assert actual.schema.types == expected.schema.types, (actual.schema, expected.schema)
-    got, wanted = (Counter(zip(*table.to_pydict().values())) for table in (actual, expected))
+    got, wanted = map(_comparable_rows, (actual, expected))
     surplus, missing = list(got - wanted), list(wanted - got)
     assert got == wanted, f"In {data_dir}, surplus: {surplus[:3]}, missing: {missing[:3]}"
 
@@ -102,6 +102,21 @@ def data_files(warehouse, table):
     return set(warehouse.read(table).inputFiles())
 
 
+def rows_written(warehouse, table, version):
+    """The rows in all the files that one load added to a table, outdated keys included."""
+    records = map(warehouse.control.record, (version - 1, version))
+    before, after = (warehouse.folders(table, record) for record in records)
+    folders = (Path(warehouse.folder.path(folder)) for folder in set(after) - set(before))
+    files = (file for folder in folders for file in folder.glob("part-*"))
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
+def spoil_files(folder):
+    """Damage all data files below a folder on purpose, so that opening one fails the test."""
+    for file in Path(folder).rglob("part-*"):
+        file.write_bytes(bytes(file.stat().st_size))
+
+
 @contextmanager
 def settings(spark, values):
     before = {name: spark.conf.get(name) for name in values}
@@ -184,6 +199,12 @@ def customer(customer_id, **values):
     } | values
 
 
+def _comparable_rows(table):
+    """A table's rows as a multiset in which NaN equals itself."""
+    columns = (["NaN" if cell != cell else cell for cell in c] for c in table.to_pydict().values())
+    return Counter(zip(*columns))
+
+
 def _arrow_table(columns, records):
     schema = pa.schema({name: _ARROW_TYPES[data_type] for name, data_type in columns.items()})
     named = [row if isinstance(row, dict) else dict(zip(columns, row)) for row in records]

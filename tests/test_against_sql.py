@@ -10,7 +10,12 @@ import loadbay
 from loadbay.parallel import run_together
 from tests.support import INPUT_SETTINGS, assert_equals_sql, plan_of
 
-STATEMENTS = sorted(Path(loadbay.__file__).parent.glob("*/sql/*.sql"))
+# The corpus operators read other tables, and have their own tests.
+STATEMENTS = [
+    statement
+    for statement in sorted(Path(loadbay.__file__).parent.glob("*/sql/*.sql"))
+    if statement.parent.parent.name != "llm"
+]
 
 
 def query_for(statement):

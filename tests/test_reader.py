@@ -1,21 +1,86 @@
+from dataclasses import replace
+from functools import partial
+from pathlib import Path
+
 import pytest
 
+from loadbay.plans import onboarding
+from loadbay.plans.shop_customers import load_shop_customers
+from loadbay.plans.shop_orders import load_shop_orders
+from loadbay.sources import partner, shop
 from loadbay.sources.reader import SchemaMismatchError, read_checked, read_table
+from loadbay.streaming import facts
 from loadbay.tables import Table
-from tests.support import bag, rows
+from tests.support import bag, day, order_change, rows, shop_order
 
 NOTES = Table("notes", {"note_id": "bigint", "text": "string"})
 
 
+def renamed(table, column):
+    return {"other" if name == column else name: kind for name, kind in table.columns.items()}
+
+
 def test_files_of_different_layouts_read_as_one_table(spark, source):
     source.deliver(NOTES, [(1,)], {"note_id": "bigint"})
     source.deliver(NOTES, [(0, "b", 2)], {"added": "int", "text": "string", "NOTE_ID": "bigint"})
-    for read in (read_table, read_checked):
-        notes = read(spark, source.path, NOTES)
+    for read, table in ((read_table, NOTES), (read_checked, replace(NOTES, optional=["text"]))):
+        notes = read(spark, source.path, table)
         assert notes.columns == ["note_id", "text"]
         assert rows(notes) == bag((1, None), (2, "b"))
 
 
+@pytest.mark.parametrize("column", ["order_id", "sku", "order_date", "quantity", "updated_at"])
+def test_a_sound_file_does_not_hide_one_that_lacks_a_column(spark, source, column):
+    source.deliver(shop.ORDERS, [shop_order(1, day(1))])
+    source.deliver(shop.ORDERS, [shop_order(2, day(1))], renamed(shop.ORDERS, column))
+    with pytest.raises(SchemaMismatchError, match=f"delivery-1.parquet: {column} is missing"):
+        read_checked(spark, source.path, shop.ORDERS)
+
+
+def test_nulls_and_rare_values_are_no_missing_column(spark, source):
+    for record in ((None, None), (1 - 2**63, "\U0010fffd")):
+        source.deliver(NOTES, [record])
+    assert read_checked(spark, source.path, NOTES).count() == 2
+    source.deliver(NOTES, [("3", "c")], NOTES.columns | {"note_id": "string"})
+    with pytest.raises(SchemaMismatchError, match="type"):
+        read_checked(spark, source.path, NOTES)
+
+
+def streamed(start):
+    return lambda source, warehouse: start(source, warehouse).awaitTermination()
+
+
+@pytest.mark.parametrize(
+    "job, table, column",
+    [
+        (onboarding.onboard_partner, partner.ORDERS, "buyer_id"),
+        (onboarding.onboard_buyers, partner.BUYERS, "email"),
+        (onboarding.onboard_catalogue, partner.PRODUCTS, "title"),
+        (load_shop_orders, shop.ORDERS, "amount"),
+        (partial(load_shop_customers, load_time=day(7)), shop.CUSTOMERS, "email"),
+        (streamed(facts.start_shop_orders), shop.ORDERS, "amount"),
+        (streamed(facts.start_partner_facts), partner.BUYERS, "town"),
+    ],
+)
+def test_a_later_file_with_a_renamed_column_stops_a_load_before_any_write(
+    source, warehouse, job, table, column
+):
+    def record(month):
+        return order_change(month, 1, day(month), listing_id=month) | shop_order(1, day(month))
+
+    def stored():
+        return set(Path(warehouse.folder.location).glob("*/*=*")), warehouse.control.latest()
+
+    for each in (*partner.TABLES, shop.ORDERS, shop.CUSTOMERS):
+        source.deliver(each, [record(1)] if each is table else [])
+    job(source.path, warehouse)
+    before = stored()
+    source.deliver(table, [record(2)], renamed(table, column))
+    with pytest.raises(Exception, match=f"{column} is missing"):
+        job(source.path, warehouse)
+    assert stored() == before
+
+
 def test_missing_and_retyped_columns_are_named(spark, source):
     source.deliver(NOTES, [], {"note_id": "string", "body": "string"})
     with pytest.raises(SchemaMismatchError, match="note_id is string.*text is missing"):

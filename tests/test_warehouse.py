@@ -1,11 +1,11 @@
 import pytest
 
 from loadbay.tables import Table
-from loadbay.warehouse import ConcurrentLoadError, Warehouse
+from loadbay.warehouse import ConcurrentLoadError, Warehouse, store
 from loadbay.warehouse.maintenance import compact_table, expired_folders
-from loadbay.warehouse.merge import apply_changes, is_newer, with_stored
+from loadbay.warehouse.merge import apply_changes, exchange_rows, is_newer, with_stored
 from loadbay.warehouse.versions import changed_rows, rewritten_partitions
-from tests.support import bag, data_files, day, frame, plan_of, rows
+from tests.support import bag, data_files, day, frame, plan_of, rows, rows_written
 
 ITEMS = Table(
     "items",
@@ -71,7 +71,7 @@ def test_rows_of_other_types_are_refused(warehouse, items):
         warehouse.begin("items").append(ITEMS, retyped)
 
 
-def test_an_upsert_rewrites_only_partitions_that_lose_a_row(warehouse, upsert):
+def test_an_upsert_keeps_all_files_and_compaction_folds_those_that_lost_a_row(warehouse, upsert):
     upsert((1, "emptied", 1), (2, "grown", 1), (3, "untouched", 5))
     before = data_files(warehouse, ITEMS)
     record = upsert((1, "grown", 2), (3, "grown", 4), (4, "new", 1))
@@ -79,10 +79,36 @@ def test_an_upsert_rewrites_only_partitions_that_lose_a_row(warehouse, upsert):
     assert rows(warehouse.read(ITEMS)) == bag(
         (1, "grown", 2), (2, "grown", 1), (3, "untouched", 5), (4, "new", 1)
     )
-    assert before - data_files(warehouse, ITEMS) == {f for f in before if "shelf=emptied" in f}
+    assert before < data_files(warehouse, ITEMS)
     assert rewritten_partitions(warehouse, ITEMS, 1, 2) == {("emptied",), ("grown",), ("new",)}
     assert (1, "emptied", 1) in rows(warehouse.read(ITEMS, version=1))
     assert upsert((1, "grown", 2)).written_tables == []
+    compact_table(warehouse, ITEMS, small_bytes=0)
+    assert rows(warehouse.read(ITEMS)) == rows(warehouse.read(ITEMS, version=2))
+    assert before - data_files(warehouse, ITEMS) == {f for f in before if "shelf=emptied" in f}
+    assert "Join" not in plan_of(warehouse.read(ITEMS))
+
+
+def test_a_key_can_leave_and_return_and_frequent_loads_compact_themselves(
+    warehouse, upsert, monkeypatch
+):
+    monkeypatch.setattr(store, "RUNS_PER_COMPACTION", 5)
+    upsert((1, "a", 1), (2, "a", 1))
+    upsert((1, "b", 2))
+    load = warehouse.begin("items")
+    exchange_rows(load, ITEMS, load.read(ITEMS), None)
+    assert warehouse.read(ITEMS, load.publish().version).isEmpty()
+    assert len(upsert((1, "a", 1)).folders[ITEMS.name]) == 6
+    assert len(upsert((3, "a", 1)).folders[ITEMS.name]) == 2
+    assert rows(warehouse.read(ITEMS)) == bag((1, "a", 1), (3, "a", 1))
+
+
+def test_a_load_is_refused_if_a_table_that_it_read_has_changed(warehouse, upsert):
+    copying = warehouse.begin("copy")
+    copying.replace(NOTES, copying.read(ITEMS))
+    upsert((1, "a", 1))
+    with pytest.raises(ConcurrentLoadError, match=ITEMS.name):
+        copying.publish()
 
 
 def test_a_large_table_is_read_within_the_incoming_ids(warehouse, upsert, items, no_broadcast):
@@ -101,11 +127,15 @@ def test_any_text_can_name_a_partition(warehouse, upsert):
         assert rows(warehouse.read(ITEMS)) == bag(*stock)
 
 
-def test_an_inherited_table_is_taken_over_without_being_changed(warehouse, source, upsert):
+def test_an_inherited_table_is_taken_over_without_being_changed(warehouse, source, upsert, items):
     source.deliver(ITEMS, [(1, "a", 1), (2, "a", 1), (3, "b", 1)])
     upsert((1, "c", 2))
     assert rows(warehouse.read(ITEMS)) == bag((1, "c", 2), (2, "a", 1), (3, "b", 1))
     assert rows(warehouse.read(ITEMS, version=0)) == bag((1, "a", 1), (2, "a", 1), (3, "b", 1))
+    assert rows_written(warehouse, ITEMS, 1) == 2
+    load = warehouse.begin("items")
+    load.replace(ITEMS, items((4, "b", 1)), {("b",)})
+    assert rows(load.read(ITEMS)) == bag((1, "c", 2), (2, "a", 1), (4, "b", 1))
 
 
 def test_the_inherited_location_is_remembered(spark, warehouse, source):
