@@ -3,84 +3,52 @@
 Each job replaces the partner's part of the tables it writes, so a rerun doubles nothing.
 """
 
-from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadbay.operators.changes import high_water_mark
-from loadbay.operators.validation import split_by_rules
-from loadbay.parallel import run_together
+from loadbay.plans.partner_run import (
+    load_logs,
+    refresh_star,
+    replace_customers,
+    replace_products,
+    run_partner_load,
+)
 from loadbay.sources import partner
 from loadbay.sources.reader import read_all_checked, read_checked
-from loadbay.tables import quarantine_for
-from loadbay.warehouse import LoadRecord, Warehouse, trial_warehouse
+from loadbay.warehouse import LoadRecord, Warehouse, job, trial_warehouse
 from loadbay.warehouse.model import CUSTOMERS, FACTS, PRODUCTS
 from loadbay.warehouse.star import SourcePart
 
-BUYER_QUARANTINE = quarantine_for(partner.BUYERS, "onboarding_rejected_buyers")
-LISTING_QUARANTINE = quarantine_for(partner.PRODUCTS, "onboarding_rejected_listings")
-ORDER_QUARANTINE = quarantine_for(partner.ORDERS, "onboarding_rejected_orders")
 
-
-def onboard_partner(source: str, warehouse: Warehouse) -> LoadRecord:
-    """Extend both dimensions and the facts by the partner, in one load.
+@job
+def onboard_partner(source: str, warehouse: Warehouse, until: datetime | None = None) -> LoadRecord:
+    """Take in the partner's history, and extend both dimensions and the facts by it in one load.
 
     All schemas are checked before the first write. The dimensions come first and the facts take
     their keys from them as written, so every fact's keys exist. The record holds the latest
-    export time seen and the number of the partner's facts.
+    export time seen and the number of the partner's facts. ``run_partner_load`` goes on from there.
     """
-    orders, buyers, products, categories = read_all_checked(warehouse.spark, source, partner.TABLES)
-    accepted, rejected = split_by_rules(orders, partner.order_rules())
-    load = warehouse.begin(partner.NAME)
-    part = SourcePart(load, partner.NAME)
-    run_together(
-        load.spark,
-        *_customer_writes(part, buyers),
-        *_product_writes(part, products, categories),
-        lambda: load.replace(ORDER_QUARANTINE, rejected),
-        lambda: load.advance_mark(high_water_mark(orders, partner.ORDERS.arrival)),
-    )
-    part.replace_facts(partner.current_orders(accepted), ids_from=partner.conform_orders(orders))
-    fact_count = part.read(FACTS).count()
-    return load.publish(loaded_rows=fact_count, stored_rows=fact_count)
+    load_logs(source, warehouse, until)
+    return refresh_star(source, warehouse, anew=True)
 
 
+@job
 def onboard_buyers(source: str, warehouse: Warehouse) -> LoadRecord:
     """Extend only the customer dimension, by each buyer's latest record."""
     buyers = read_checked(warehouse.spark, source, partner.BUYERS)
-    load = warehouse.begin("partner_customers")
-    part = SourcePart(load, partner.NAME)
-    run_together(load.spark, *_customer_writes(part, buyers))
-    return load.publish(loaded_rows=part.read(CUSTOMERS).count())
+    part = SourcePart(warehouse.begin("partner_customers"), partner.NAME)
+    replace_customers(part, partner.current_buyers(buyers), buyers)
+    return part.load.publish(loaded_rows=part.read(CUSTOMERS).count())
 
 
+@job
 def onboard_catalogue(source: str, warehouse: Warehouse) -> LoadRecord:
     """Extend only the product dimension, by each article's newest listing."""
     catalogue = read_all_checked(warehouse.spark, source, [partner.PRODUCTS, partner.CATEGORIES])
-    load = warehouse.begin("partner_products")
-    part = SourcePart(load, partner.NAME)
-    run_together(load.spark, *_product_writes(part, *catalogue))
-    return load.publish(loaded_rows=part.read(PRODUCTS).count())
-
-
-def _customer_writes(part: SourcePart, buyers: DataFrame) -> list[Callable[[], None]]:
-    accepted, rejected = split_by_rules(buyers, partner.buyer_rules())
-    members = partner.customer_members(partner.current_buyers(accepted))
-    return [
-        lambda: part.replace_members(CUSTOMERS, members),
-        lambda: part.load.replace(BUYER_QUARANTINE, rejected),
-    ]
-
-
-def _product_writes(
-    part: SourcePart, products: DataFrame, categories: DataFrame
-) -> list[Callable[[], None]]:
-    accepted, rejected = split_by_rules(products, partner.listing_rules())
-    members = partner.product_members(accepted, categories)
-    return [
-        lambda: part.replace_members(PRODUCTS, members),
-        lambda: part.load.replace(LISTING_QUARANTINE, rejected),
-    ]
+    part = SourcePart(warehouse.begin("partner_products"), partner.NAME)
+    replace_products(part, *catalogue)
+    return part.load.publish(loaded_rows=part.read(PRODUCTS).count())
 
 
 def add_source_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +58,16 @@ def add_source_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(FACTS)
 
 
+def load_new_source_incrementally(
+    spark: SparkSession, data_dir: str, history_until: datetime = datetime(2024, 6, 1)
+) -> DataFrame:
+    """The fact table after onboarding the partner's history and one run from the recorded mark."""
+    warehouse = trial_warehouse(spark, inherited=data_dir)
+    onboard_partner(data_dir, warehouse, history_until)
+    run_partner_load(data_dir, warehouse)
+    return warehouse.read(FACTS)
+
+
 def add_source_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension with the partner's buyers and the unknown member."""
     warehouse = trial_warehouse(spark, inherited=data_dir)

@@ -5,102 +5,201 @@ ties nor the article code that a late listing is found by. So the logs are appli
 own current tables, and the star schema follows those. It thereby follows their repairs too.
 """
 
+from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.keys import UNKNOWN_KEY
+from loadbay.increments.deliveries import Deliveries
+from loadbay.operators.groups import latest_per_key
+from loadbay.operators.key_filter import rows_with_keys
+from loadbay.operators.lookup import lookup
 from loadbay.operators.reshape import stack
-from loadbay.operators.sizing import materialize_if_large
+from loadbay.operators.validation import split_by_rules
 from loadbay.parallel import run_together
-from loadbay.plans.partner_buyers import CURRENT_BUYERS, load_partner_buyers
+from loadbay.plans.partner_buyers import BUYER_JOURNAL, CURRENT_BUYERS, load_partner_buyers
 from loadbay.plans.partner_orders import CURRENT_ORDERS, load_partner_orders
 from loadbay.scratch import materialize
 from loadbay.sources import partner
-from loadbay.sources.reader import read_all_checked
-from loadbay.warehouse import LoadRecord, Warehouse, trial_warehouse
-from loadbay.warehouse.merge import Applied, apply_changes, as_stored
-from loadbay.warehouse.model import CUSTOMER_FIELDS, CUSTOMERS, FACTS, PRODUCT_FIELDS, PRODUCTS
+from loadbay.sources.reader import read_table
+from loadbay.tables import quarantine_for
+from loadbay.warehouse import LoadRecord, Warehouse, job
+from loadbay.warehouse.merge import Applied, apply_changes, exchange_rows, replace_groups
+from loadbay.warehouse.model import (
+    CUSTOMER_FIELDS,
+    CUSTOMERS,
+    FACTS,
+    PRODUCT_FIELDS,
+    PRODUCTS,
+    Dimension,
+)
 from loadbay.warehouse.star import SourcePart
+from loadbay.warehouse.versions import exchanged_rows
 
-STAR_TARGET = "partner_star"
+STAR_TARGET = partner.NAME
 
+BUYER_QUARANTINE = quarantine_for(partner.BUYERS, "partner_rejected_buyers")
+LISTING_QUARANTINE = quarantine_for(partner.PRODUCTS, "partner_rejected_listings")
 
+# The orders whose buyer or article is not known yet, so that no run has to search the facts.
+WAITING_ORDERS = replace(CURRENT_ORDERS, name="partner_waiting_orders", partition_by={})
+
+_CATALOGUE = (partner.PRODUCTS, partner.CATEGORIES)
+
+
+@job
 def run_partner_load(
     source: str, warehouse: Warehouse, until: datetime | None = None
 ) -> list[LoadRecord]:
     """Bring the partner's members and facts up to date with what it has exported since.
 
-    The first run writes the partner's whole part of the star schema, later ones only what has
-    changed. Facts whose buyer or article arrives late get their keys then, so the result is that
-    of onboarding the whole history at once. Each of the three steps goes on from its own record,
-    and a run that stops is simply started again.
+    The run goes on from onboarding or an earlier run, and writes only what has changed. Facts whose
+    buyer or article arrives late get their keys then, and lose them if the buyer is withdrawn. Each
+    of the three steps has its own record, and a run that stops is simply started again.
     """
-    _, _, products, categories = read_all_checked(warehouse.spark, source, partner.TABLES)
-    records = run_together(
+    return [*load_logs(source, warehouse, until), refresh_star(source, warehouse)]
+
+
+def load_logs(source: str, warehouse: Warehouse, until: datetime | None) -> list[LoadRecord]:
+    """Check the new files of all the partner's tables, and then load its two logs."""
+    targets = {CURRENT_ORDERS.name: [partner.ORDERS], CURRENT_BUYERS.name: [partner.BUYERS]}
+    checks = [
+        Deliveries(warehouse.begin(target), source, table).read
+        for target, tables in (targets | {STAR_TARGET: _CATALOGUE}).items()
+        for table in tables
+    ]
+    run_together(warehouse.spark, *checks)
+    return run_together(
         warehouse.spark,
         lambda: load_partner_buyers(source, warehouse, until),
         lambda: load_partner_orders(source, warehouse, until),
     )
-    return [*records, _refresh_star(warehouse, partner.product_members(products, categories))]
 
 
-def _refresh_star(warehouse: Warehouse, products: DataFrame) -> LoadRecord:
+def refresh_star(source: str, warehouse: Warehouse, anew: bool = False) -> LoadRecord:
+    """Let the star schema follow the logs and the catalogue; in full at first, or if ``anew``."""
     load = warehouse.begin(STAR_TARGET)
-    write = _write_changes if load.previous.version else _write_all
-    customers = partner.customer_members(load.read(CURRENT_BUYERS))
-    counts = write(SourcePart(load, partner.NAME), customers, products)
-    orders_run = load.latest_of(CURRENT_ORDERS.name)
+    part = SourcePart(load, partner.NAME)
+    deliveries = [Deliveries(load, source, table) for table in _CATALOGUE]
+    catalogue = [read_table(load.spark, source, table) for table in _CATALOGUE]
+    if anew or "followed_version" not in load.previous.details:
+        counts = _write_all(part, catalogue)
+    else:
+        counts = _write_changes(part, catalogue if any(d.changed for d in deliveries) else None)
+    for delivery in deliveries:
+        delivery.finish()
+    orders_run, buyers_run = map(load.latest_of, (CURRENT_ORDERS.name, CURRENT_BUYERS.name))
     load.advance_mark(orders_run.loaded_through)
-    return load.publish(orders_run=orders_run.batch_id, **counts)
+    return load.publish(
+        orders_run=orders_run.batch_id,
+        buyers_run=buyers_run.batch_id,
+        followed_version=load.seen_version,
+        **counts,
+    )
 
 
-def _write_all(part: SourcePart, customers: DataFrame, products: DataFrame) -> dict[str, int]:
+def replace_customers(part: SourcePart, current: DataFrame, changes: DataFrame) -> None:
+    """Make the ``current`` buyers the partner's customers, and quarantine invalid ``changes``."""
+    _, rejected = split_by_rules(changes, partner.buyer_rules())
     run_together(
         part.load.spark,
-        lambda: part.replace_members(CUSTOMERS, customers),
-        lambda: part.replace_members(PRODUCTS, products),
+        lambda: part.replace_members(CUSTOMERS, partner.customer_members(current)),
+        lambda: part.load.replace(BUYER_QUARANTINE, rejected),
     )
-    part.replace_facts(part.load.read(CURRENT_ORDERS))
-    return {"loaded_rows": part.read(FACTS).count()}
 
 
-def _write_changes(part: SourcePart, customers: DataFrame, products: DataFrame) -> dict[str, int]:
+def replace_products(part: SourcePart, listings: DataFrame, categories: DataFrame) -> None:
+    """Make the newest valid listings the partner's products, and quarantine the invalid ones."""
+    accepted, rejected = split_by_rules(listings, partner.listing_rules())
     run_together(
         part.load.spark,
-        lambda: part.upsert_members(CUSTOMERS, customers, [*CUSTOMER_FIELDS, "updated_at"]),
-        lambda: part.upsert_members(PRODUCTS, products, PRODUCT_FIELDS),
-    )
-    return _refresh_facts(part, after_run=part.load.previous.details["orders_run"]).counts
-
-
-def _refresh_facts(part: SourcePart, after_run: int) -> Applied:
-    """Write the orders changed after a run of the order log, and those that now find a member."""
-    orders = part.load.read(CURRENT_ORDERS)
-    is_changed = F.col("last_run") > after_run
-    recent = orders.where(is_changed)
-    changed = part.with_stored(FACTS, recent, [], ids_from=recent)
-
-    keys = F.struct("customer_key", "product_key")
-    lacks_buyer = (F.col("customer_key") == UNKNOWN_KEY) & F.isnotnull("customer_id")
-    waiting = materialize_if_large(
-        as_stored(part.read(FACTS), FACTS)
-        .where(lacks_buyer | (F.col("product_key") == UNKNOWN_KEY))
-        .select("order_id", "stored", keys.alias("held_keys"))
+        lambda: part.replace_members(PRODUCTS, partner.product_members(accepted, categories)),
+        lambda: part.load.replace(LISTING_QUARANTINE, rejected),
     )
-    retried = orders.where(~is_changed).join(waiting, "order_id")
 
-    due = materialize(stack([changed, retried])).withColumn("source_system", F.lit(partner.NAME))
-    facts = part.with_keys(due).where(~keys.eqNullSafe(F.col("held_keys")))
-    return apply_changes(part.load, FACTS, facts)
+
+def _write_all(part: SourcePart, catalogue: list[DataFrame]) -> dict[str, int]:
+    load = part.load
+    run_together(
+        load.spark,
+        lambda: replace_customers(part, load.read(CURRENT_BUYERS), load.read(BUYER_JOURNAL)),
+        lambda: replace_products(part, *catalogue),
+    )
+    orders = load.read(CURRENT_ORDERS)
+    keyed = part.with_keys(orders)
+    _, _, count = run_together(
+        load.spark,
+        lambda: part.replace_facts(keyed),
+        lambda: load.replace(WAITING_ORDERS, keyed.where(_is_waiting())),
+        orders.count,
+    )
+    return {"loaded_rows": count, "stored_rows": count}
 
 
-def load_new_source_incrementally(
-    spark: SparkSession, data_dir: str, history_until: datetime = datetime(2024, 6, 1)
-) -> DataFrame:
-    """The fact table after one run for the partner's history and one for what came since."""
-    warehouse = trial_warehouse(spark, inherited=data_dir)
-    for until in (history_until, None):
-        run_partner_load(data_dir, warehouse, until)
-    return warehouse.read(FACTS)
+def _write_changes(part: SourcePart, catalogue: list[DataFrame] | None) -> dict[str, int]:
+    """Write the changed members and orders, and the facts whose member has come or gone."""
+    load = part.load
+    by_buyer, by_article = run_together(
+        load.spark,
+        lambda: _follow_buyers(part) if load.changed_since_last_run(CURRENT_BUYERS) else [],
+        lambda: _follow_catalogue(part, *catalogue) if catalogue else [],
+    )
+    if load.changed_since_last_run(BUYER_JOURNAL):
+        after_run = load.previous.details["buyers_run"]
+        new = load.read(BUYER_JOURNAL).where(F.col("batch_id") > after_run)
+        load.append(BUYER_QUARANTINE, split_by_rules(new, partner.buyer_rules())[1])
+    due = by_buyer + by_article
+    if load.changed_since_last_run(CURRENT_ORDERS):
+        is_changed = F.col("last_run") > load.previous.details["orders_run"]
+        due.append(load.read(CURRENT_ORDERS).where(is_changed))
+    if not due:
+        return {"loaded_rows": 0, "stored_rows": load.previous.stored_rows}
+
+    orders = stack(due)
+    keyed = materialize(part.with_keys(latest_per_key(orders, ["order_id"], ["last_run"]), orders))
+    waiting = keyed.where(_is_waiting())
+    applied, _ = run_together(
+        load.spark,
+        lambda: apply_changes(load, FACTS, part.with_stored(FACTS, keyed, [], ids_from=keyed)),
+        lambda: replace_groups(load, WAITING_ORDERS, keyed.select("order_id"), waiting),
+    )
+    return applied.counts | {"stored_rows": load.previous.stored_rows + applied.inserted}
+
+
+def _follow_buyers(part: SourcePart) -> list[DataFrame]:
+    """Write the buyers that changed, remove the withdrawn, and return the orders that concerns."""
+    load = part.load
+    versions = load.previous.details["followed_version"], load.seen_version
+    taken_out, put_in = exchanged_rows(load.warehouse, CURRENT_BUYERS, *versions)
+    members = partner.customer_members(put_in)
+    applied = part.upsert_members(CUSTOMERS, members, [*CUSTOMER_FIELDS, "updated_at"])
+    concerned = [_waiting_for(part, CUSTOMERS, applied)]
+    gone = taken_out.join(put_in, "buyer_id", "left_anti")
+    gone = materialize(gone.selectExpr("buyer_id AS customer_id"))
+    if not gone.isEmpty():
+        withdrawn = rows_with_keys(part.read(CUSTOMERS), gone, ["customer_id"])
+        exchange_rows(load, CUSTOMERS, withdrawn, None)
+        concerned.append(rows_with_keys(load.read(CURRENT_ORDERS), gone, ["customer_id"]))
+    return concerned
+
+
+def _follow_catalogue(
+    part: SourcePart, listings: DataFrame, categories: DataFrame
+) -> list[DataFrame]:
+    accepted, rejected = split_by_rules(listings, partner.listing_rules())
+    part.load.replace(LISTING_QUARANTINE, rejected)
+    members = partner.product_members(accepted, categories)
+    return [_waiting_for(part, PRODUCTS, part.upsert_members(PRODUCTS, members, PRODUCT_FIELDS))]
+
+
+def _waiting_for(part: SourcePart, dimension: Dimension, applied: Applied) -> DataFrame:
+    """The orders that have waited for one of the members just inserted."""
+    arrived = applied.changes.where(F.isnull("stored")).select(dimension.business_key)
+    return lookup(part.load.read(WAITING_ORDERS), arrived, arrived.columns, "left_semi")
+
+
+def _is_waiting() -> Column:
+    for_buyer = (F.col("customer_key") == UNKNOWN_KEY) & F.isnotnull("customer_id")
+    return for_buyer | ((F.col("product_key") == UNKNOWN_KEY) & F.isnotnull("sku"))

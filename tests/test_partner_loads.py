@@ -1,3 +1,4 @@
+import os
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,12 @@ from loadbay.plans import onboarding
 from loadbay.plans.order_stage import ORDER_STAGE, stage_partner_orders
 from loadbay.plans.partner_buyers import CURRENT_BUYERS, load_partner_buyers
 from loadbay.plans.partner_orders import CURRENT_ORDERS, QUARANTINE, load_partner_orders
-from loadbay.plans.partner_run import STAR_TARGET, run_partner_load
+from loadbay.plans.partner_run import (
+    BUYER_QUARANTINE,
+    LISTING_QUARANTINE,
+    STAR_TARGET,
+    run_partner_load,
+)
 from loadbay.repairs.rejects import repair_rejected_orders
 from loadbay.repairs.withdrawal import withdraw_buyer_load
 from loadbay.sources import partner
@@ -19,11 +25,12 @@ from loadbay.warehouse.model import CUSTOMERS, FACTS, PRODUCTS
 from tests.support import (
     bag,
     buyer_change,
-    data_files,
     day,
     frame,
     order_change,
     rows,
+    rows_written,
+    spoil_files,
     stop_at_record,
 )
 
@@ -57,10 +64,10 @@ def test_onboarding_survives_a_stop_and_a_rerun(small_partner, warehouse):
     for dimension in (CUSTOMERS, PRODUCTS):
         keys = rows(warehouse.read(dimension), dimension.surrogate_key)
         assert keys == bag(*set(rows(facts, dimension.surrogate_key))) and ("-1",) in keys
-    rejected = warehouse.read(onboarding.ORDER_QUARANTINE)
+    rejected = warehouse.read(QUARANTINE)
     assert rows(rejected, "total", "remark", "reason") == bag(("12,50", "raw", "bad_amount"))
-    assert rows(warehouse.read(onboarding.BUYER_QUARANTINE), "reason") == bag(("no_buyer_id",))
-    assert rows(warehouse.read(onboarding.LISTING_QUARANTINE), "reason") == bag(("no_article",))
+    assert rows(warehouse.read(BUYER_QUARANTINE), "reason") == bag(("no_buyer_id",))
+    assert rows(warehouse.read(LISTING_QUARANTINE), "reason") == bag(("no_article",))
 
 
 @pytest.mark.parametrize("job", [onboarding.onboard_partner, run_partner_load])
@@ -74,8 +81,9 @@ def test_a_changed_schema_stops_the_load_before_any_write(source, warehouse, job
 
 
 def test_runs_end_where_one_full_load_would(spark, small_partner, source, warehouse, tmp_path):
-    run_partner_load(small_partner, warehouse)
-    source.deliver(partner.PRODUCTS, [(3, "P-2", "Late listing")])
+    onboarding.onboard_partner(small_partner, warehouse)
+    source.deliver(partner.PRODUCTS, [(3, "P-2", "Late listing"), (4, None, "No article")])
+    source.deliver(partner.BUYERS, [buyer_change(5, None, day(3))])
     source.deliver(
         partner.BUYERS, [buyer_change(3, 2, day(1), day(3)), buyer_change(4, 1, day(3), town="New")]
     )
@@ -87,8 +95,29 @@ def test_runs_end_where_one_full_load_would(spark, small_partner, source, wareho
     assert (star.details["inserted"], star.details["updated"]) == (1, 2)
     at_once = Warehouse(spark, str(tmp_path / "at_once"))
     onboarding.onboard_partner(small_partner, at_once)
-    for table in (CUSTOMERS, PRODUCTS, FACTS):
+    for table in (CUSTOMERS, PRODUCTS, FACTS, BUYER_QUARANTINE, LISTING_QUARANTINE):
         assert rows(warehouse.read(table)) == rows(at_once.read(table))
+    spoil_files(warehouse.folder.location)
+    assert run_partner_load(small_partner, warehouse)[-1].written_tables == []
+
+
+def test_the_star_schema_follows_a_withdrawal(small_partner, source, warehouse):
+    before = onboarding.onboard_partner(small_partner, warehouse).version
+    source.deliver(partner.BUYERS, [buyer_change(2 + n, n, day(3), town="Bad") for n in (1, 2)])
+    buyers, _, star = run_partner_load(small_partner, warehouse)
+    assert star.details["updated"] == 1
+    withdraw_buyer_load(warehouse, buyers.batch_id)
+    run_partner_load(small_partner, warehouse)
+    for table in (CUSTOMERS, FACTS):
+        assert rows(warehouse.read(table)) == rows(warehouse.read(table, before))
+
+
+def test_a_file_that_comes_with_an_old_date_is_not_passed_over(source, warehouse):
+    source.deliver(partner.ORDERS, [order_change(1, 10, day(1))])
+    stage_partner_orders(source.path, warehouse)
+    source.deliver(partner.ORDERS, [order_change(2, 20, day(2))])
+    os.utime(Path(source.path, "partner_orders.parquet", "delivery-1.parquet"), (1, 1))
+    assert stage_partner_orders(source.path, warehouse).stored_rows == 2
 
 
 def test_validation_keeps_raw_rows_in_two_outputs(spark, small_partner, warehouse):
@@ -124,7 +153,6 @@ def test_a_late_change_revives_one_that_had_changed_nothing(source, warehouse):
     stay = [buyer_change(1, 1, day(1), town="A"), buyer_change(3, 1, day(3), town="A")]
     source.deliver(partner.BUYERS, [*stay, far_away])
     load_buyer_history(source.path, warehouse)
-    before = data_files(warehouse, BUYER_HISTORY)
     source.deliver(partner.BUYERS, [buyer_change(2, 1, day(2), day(4), town="B")])
     assert load_buyer_history(source.path, warehouse).loaded_rows == 1
     history = warehouse.read(BUYER_HISTORY)
@@ -134,7 +162,7 @@ def test_a_late_change_revives_one_that_had_changed_nothing(source, warehouse):
         (3, day(3), None, "A"),
         (1, day(1), None, "C"),
     )
-    assert len(before & data_files(warehouse, BUYER_HISTORY)) == 1
+    assert rows_written(warehouse, BUYER_HISTORY, 2) == 3 + 1
 
 
 def test_withdrawn_loads_stay_withdrawn(source, warehouse):
