@@ -1,36 +1,57 @@
 """Checking the constraints that Parquet tables cannot enforce themselves."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions.keys import UNKNOWN_KEY, hash_key
 from loadbay.operators.lookup import lookup
 from loadbay.operators.reshape import stack
-from loadbay.tables import Table
+from loadbay.sources.reader import read_table
+from loadbay.tables import Table, literal_table
 from loadbay.warehouse import Warehouse, read_stored
-from loadbay.warehouse.model import CUSTOMERS, FACTS, PRODUCTS, Dimension
-
-
-def integrity_findings(facts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+from loadbay.warehouse.model import (
+    CUSTOMERS,
+    FACTS,
+    PRODUCTS,
+    SURVIVORS,
+    UNKNOWN_MEMBER,
+    UNKNOWN_SOURCE,
+    Dimension,
+)
+
+STAR = (FACTS, CUSTOMERS, PRODUCTS)
+REPLICA = tuple(replace(table, name=table.name.replace("dw_", "replica_")) for table in STAR)
+
+
+def integrity_findings(
+    facts: DataFrame, customers: DataFrame, products: DataFrame, survivors: DataFrame | None = None
+) -> DataFrame:
     """Per table, source and check: the checked_rows, and the failed_rows among them.
 
     The checks are:
 
     - duplicate_row: the row shares its source and id with another.
-    - foreign_member_key: a member's key is not the one derived from its source and id.
-    - dangling_customer, dangling_product: a fact's key is in no dimension row of its source.
-    - wrong_customer: a fact's key is that of a member with another customer_id.
+    - foreign_member_key: a member's key is null, or not the one derived from its source and id.
+    - missing_unknown_member: the dimension lacks the member '-1'. It counts as one row.
+    - dangling_customer, dangling_product: a fact's key is null or no member's of its source.
+    - wrong_customer: a fact's key belongs only to members other than its customer, or than the
+      account that the ``survivors`` name for that customer.
     - unknown_customer, unknown_product: a fact is on the unknown member. An anonymous order is
       there by right and does not fail.
 
-    Facts are counted per key before they meet a dimension, so a busy member is one row there.
+    Every row counts once per check, however often its member is stored. Facts are counted per key
+    before they meet a dimension, so a busy member is one row there.
     """
+    if survivors is None:
+        survivors = literal_table(facts.sparkSession, SURVIVORS.columns)
     return stack(
         [
             _tally(_counted(facts, *FACTS.keys), FACTS, duplicate_row=F.col("count") > 1),
             _check_members(customers, CUSTOMERS),
             _check_members(products, PRODUCTS),
-            _check_customer_keys(facts, customers),
+            _check_customer_keys(facts, customers, survivors),
             _check_product_keys(facts, products),
         ]
     )
@@ -40,47 +61,64 @@ def audit_warehouse(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """How many rows of the star schema are doubled, wrongly keyed or on the unknown member."""
-    tables = (FACTS, CUSTOMERS, PRODUCTS)
-    return integrity_findings(*(read_stored(spark, data_dir, table, warehouse) for table in tables))
+    tables = (read_stored(spark, data_dir, table, warehouse) for table in STAR)
+    return integrity_findings(*tables, warehouse and warehouse.read(SURVIVORS))
+
+
+def audit_replica(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same checks on the copy of the star schema, under the names of the original's tables."""
+    return integrity_findings(*(read_table(spark, data_dir, table) for table in REPLICA))
 
 
 def _check_members(members: DataFrame, dimension: Dimension) -> DataFrame:
-    key = F.col(dimension.surrogate_key)
-    is_foreign = (key != UNKNOWN_KEY) & (key != hash_key(*dimension.keys))
+    own_id = F.col(dimension.business_key) == UNKNOWN_MEMBER[dimension.business_key]
+    is_unknown = (F.col("source_system") == UNKNOWN_SOURCE) & own_id
+    due_key = F.when(is_unknown, UNKNOWN_KEY).otherwise(hash_key(*dimension.keys))
+    is_foreign = ~F.col(dimension.surrogate_key).eqNullSafe(due_key)
+    whole = members.select(
+        F.lit(UNKNOWN_SOURCE).alias("source_system"),
+        F.lit(1).alias("count"),
+        F.count_if(is_unknown & ~is_foreign).alias("unknown_members"),
+    )
     return stack(
         [
             _tally(_counted(members, *dimension.keys), dimension, duplicate_row=F.col("count") > 1),
             _tally(members.withColumn("count", F.lit(1)), dimension, foreign_member_key=is_foreign),
+            _tally(whole, dimension, missing_unknown_member=F.col("unknown_members") == 0),
         ]
     )
 
 
-def _check_customer_keys(facts: DataFrame, customers: DataFrame) -> DataFrame:
-    is_unknown = F.col("customer_key") == UNKNOWN_KEY
-    references = _counted(facts, "source_system", "customer_key", "customer_id")
+def _check_customer_keys(facts: DataFrame, customers: DataFrame, survivors: DataFrame) -> DataFrame:
+    is_unknown = F.col("customer_key").eqNullSafe(UNKNOWN_KEY)
+    by_key = ["source_system", "customer_key"]
+    references = lookup(
+        _counted(facts, *by_key, "customer_id"), survivors.drop("customer_key"), CUSTOMERS.keys
+    ).withColumn("customer_id", F.coalesce("survivor_id", "customer_id"))
+    references = _flag_found(references, customers, by_key, "has_member")
     return _tally(
-        _with_owner(references, customers, CUSTOMERS),
+        _flag_found(references, customers, [*by_key, "customer_id"], "has_own_member"),
         FACTS,
-        dangling_customer=~is_unknown & F.isnull("owner"),
-        wrong_customer=F.expr("owner IS NOT NULL AND NOT owner <=> customer_id"),
+        dangling_customer=~is_unknown & ~F.col("has_member"),
+        wrong_customer=~is_unknown & F.col("has_member") & ~F.col("has_own_member"),
         unknown_customer=is_unknown & F.isnotnull("customer_id"),
     )
 
 
 def _check_product_keys(facts: DataFrame, products: DataFrame) -> DataFrame:
-    is_unknown = F.col("product_key") == UNKNOWN_KEY
+    is_unknown = F.col("product_key").eqNullSafe(UNKNOWN_KEY)
+    by_key = ["source_system", "product_key"]
     return _tally(
-        _with_owner(_counted(facts, "source_system", "product_key"), products, PRODUCTS),
+        _flag_found(_counted(facts, *by_key), products, by_key, "has_member"),
         FACTS,
-        dangling_product=~is_unknown & F.isnull("owner"),
+        dangling_product=~is_unknown & ~F.col("has_member"),
         unknown_product=is_unknown,
     )
 
 
-def _with_owner(references: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
-    """Add ``owner``, the source's own id of the member that has the key."""
-    on = ["source_system", dimension.surrogate_key]
-    return lookup(references, members.select(*on, F.col(dimension.business_key).alias("owner")), on)
+def _flag_found(references: DataFrame, members: DataFrame, on: list[str], flag: str) -> DataFrame:
+    found = members.select(*on).distinct().withColumn(flag, F.lit(True))
+    return lookup(references, found, on).withColumn(flag, F.isnotnull(flag))
 
 
 def _counted(rows: DataFrame, *keys: str) -> DataFrame:

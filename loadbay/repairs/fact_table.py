@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from loadbay.functions.keys import UNKNOWN_KEY
 from loadbay.functions.times import moment
 from loadbay.matching.merges import merge_outcomes
-from loadbay.operators.groups import first_per_group
+from loadbay.operators.key_filter import rows_with_keys
 from loadbay.operators.lookup import lookup
-from loadbay.operators.sizing import materialize_if_large
 from loadbay.plans.shop_orders import apply_shop_orders, begin_shop_load
+from loadbay.scratch import materialize
 from loadbay.sources import shop
 from loadbay.sources.reader import read_checked
-from loadbay.warehouse import Warehouse, trial_warehouse
+from loadbay.warehouse import Load, Warehouse, trial_warehouse
 from loadbay.warehouse.merge import Applied, apply_changes, as_stored, is_different, is_newer
-from loadbay.warehouse.model import CUSTOMERS, FACTS, from_source
-from loadbay.warehouse.star import SourcePart
+from loadbay.warehouse.model import CUSTOMERS, FACTS, SURVIVORS, from_source, partitions_of
+from loadbay.warehouse.star import keys_for_facts
 
 
 def rekey_facts(warehouse: Warehouse) -> Applied:
@@ -26,8 +26,7 @@ def rekey_facts(warehouse: Warehouse) -> Applied:
     A fact that has a real key keeps it, even if the dimension disagrees.
     """
     load = warehouse.begin(FACTS.name)
-    keys = load.read(CUSTOMERS).select(*CUSTOMERS.keys, "customer_key")
-    members = first_per_group(keys, CUSTOMERS.keys, ["customer_key"])
+    members = keys_for_facts(load, CUSTOMERS)
     unknown = as_stored(load.read(FACTS), FACTS).where(F.col("customer_key") == UNKNOWN_KEY)
     found = lookup(unknown.drop("customer_key"), members, CUSTOMERS.keys, "inner")
     applied = apply_changes(load, FACTS, found)
@@ -39,22 +38,24 @@ def repoint_merged_accounts(source: str, warehouse: Warehouse) -> Applied:
     """Give the facts of the shop's merged accounts the key of the account that is left.
 
     Their customer_id stays the shop's own, so they still compare equal with its extract. Facts
-    keep their key if the merges end nowhere or the survivor is no member yet.
+    keep their key if the merges end nowhere or the survivor is no member yet. The survivors are
+    stored, so later loads and repairs give the same keys. If a merge has been undone since the last
+    time, the account gets its facts back.
     """
     customers = read_checked(warehouse.spark, source, shop.CUSTOMERS)
     load = warehouse.begin(FACTS.name)
-    part = SourcePart(load, shop.NAME)
-    merges = merge_outcomes(customers).selectExpr(
-        "customer_id AS merged_id", "survivor_id AS customer_id"
-    )
-    survivors = materialize_if_large(
-        part.with_key(merges, CUSTOMERS)
-        .where(F.col("customer_key") != UNKNOWN_KEY)
-        .selectExpr("merged_id AS customer_id", "customer_key")
-    )
-    facts = as_stored(part.read(FACTS), FACTS, ["customer_key"]).drop("customer_key")
-    moved = lookup(facts, survivors, ["customer_id"], "inner").where(is_different("customer_key"))
-    applied = apply_changes(load, FACTS, moved)
+    in_shop = partitions_of(shop.NAME)
+    own_keys = keys_for_facts(load, CUSTOMERS, in_shop, merged=False)
+    survivor_keys = own_keys.withColumnRenamed("customer_id", "survivor_id")
+    earlier = load.read(SURVIVORS, in_shop)
+    merges = merge_outcomes(customers).select("customer_id", "survivor_id")
+    load.replace(SURVIVORS, lookup(merges, survivor_keys, ["survivor_id"], "inner"), in_shop)
+
+    accounts = earlier.union(load.read(SURVIVORS, in_shop))
+    keys = keys_for_facts(load, CUSTOMERS, in_shop).join(accounts, "customer_id", "left_semi")
+    facts = as_stored(load.read(FACTS, in_shop), FACTS, ["customer_key"]).drop("customer_key")
+    rekeyed = lookup(facts, materialize(keys), CUSTOMERS.keys, "inner")
+    applied = apply_changes(load, FACTS, rekeyed.where(is_different("customer_key")))
     load.publish(action="repoint", **applied.counts)
     return applied
 
@@ -72,11 +73,26 @@ def backfill_shop_orders(source: str, warehouse: Warehouse, first: date, last: d
     now_in_range, was_in_range = (
         F.col(column).between(first, last) for column in ("order_date", "stored.order_date")
     )
-    applied = apply_shop_orders(load, orders, due=now_in_range | was_in_range)
+    ids = materialize(ids_dated_within(load, orders, first, last))
+    least, greatest = ids.select(F.min("order_id"), F.max("order_id")).first()
+    near = orders.where(F.col("order_id").between(least, greatest))
+    versions = materialize(rows_with_keys(near, ids, ["order_id"]))
+    applied = apply_shop_orders(load, versions, due=now_in_range | was_in_range)
     load.publish(action="backfill", **applied.counts)
     return applied
 
 
+def ids_dated_within(load: Load, orders: DataFrame, first: date, last: date) -> DataFrame:
+    """The ids of the shop's orders that any source row or their stored fact dates in a range."""
+    months = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)
+    partitions = {(shop.NAME, date(month // 12, month % 12 + 1, 1).isoformat()) for month in months}
+    in_source, in_warehouse = (
+        rows.where(F.col("order_date").between(first, last)).select("order_id")
+        for rows in (orders, load.read(FACTS, partitions))
+    )
+    return in_source.union(in_warehouse).distinct()
+
+
 def resync_shop_orders(
     source: str, warehouse: Warehouse, lookback: timedelta = shop.LOOKBACK
 ) -> Applied:
