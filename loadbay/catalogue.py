@@ -1,21 +1,24 @@
 """Every table that the jobs store in a warehouse, by name."""
 
-from loadbay.modelling import history, keys
+from loadbay.modelling import history, keys, milestones, snapshots
 from loadbay.monitoring import active_buyers
 from loadbay.plans import (
     app_orders,
     monthly_totals,
-    onboarding,
     order_stage,
     outlet_receipts,
     partial_updates,
     partner_buyers,
     partner_orders,
+    partner_run,
+    quality_gate,
+    shop_deletes,
     shop_run,
+    wholesale_lines,
 )
 from loadbay.repairs import rejects
 from loadbay.staging import order_feed
-from loadbay.streaming import facts, landing, totals, validation
+from loadbay.streaming import facts, guarded_files, landing, totals, validation
 from loadbay.warehouse import model
 
 STORED_TABLES = {
@@ -24,18 +27,35 @@ STORED_TABLES = {
         model.CUSTOMERS,
         model.PRODUCTS,
         model.FACTS,
+        model.SURVIVORS,
         monthly_totals.MONTHLY_TOTALS,
         monthly_totals.REFRESHED_TOTALS,
         shop_run.CUSTOMER_TOTALS,
-        onboarding.BUYER_QUARANTINE,
-        onboarding.LISTING_QUARANTINE,
-        onboarding.ORDER_QUARANTINE,
+        shop_deletes.ORDER_ARCHIVE,
+        shop_deletes.CUSTOMER_ARCHIVE,
+        shop_deletes.RETIRED_CUSTOMERS,
+        shop_deletes.HELD_DELETES,
+        partner_run.BUYER_QUARANTINE,
+        partner_run.LISTING_QUARANTINE,
+        partner_run.WAITING_ORDERS,
         order_feed.ACCEPTED,
         order_feed.REJECTED,
         order_stage.ORDER_STAGE,
         partner_orders.CURRENT_ORDERS,
         partner_orders.QUARANTINE,
         rejects.REPAIR_OUTCOMES,
+        quality_gate.GATED_ORDERS,
+        quality_gate.QUARANTINE,
+        quality_gate.HELD_CHANGES,
+        quality_gate.DELIVERIES,
+        quality_gate.DECISIONS,
+        quality_gate.QUANTITY_RANGE,
+        milestones.ORDER_MILESTONES,
+        snapshots.DAY_ENDS,
+        snapshots.DAILY_MOVEMENTS,
+        snapshots.DAILY_SNAPSHOT,
+        wholesale_lines.CURRENT_LINES,
+        wholesale_lines.QUARANTINE,
         partner_buyers.BUYER_JOURNAL,
         partner_buyers.CURRENT_BUYERS,
         partial_updates.BUYER_PROFILES,
@@ -46,6 +66,9 @@ STORED_TABLES = {
         outlet_receipts.RECEIPTS,
         outlet_receipts.LOADED_FILES,
         outlet_receipts.QUARANTINE,
+        guarded_files.GUARDED_RECEIPTS,
+        guarded_files.SEEN_FILES,
+        guarded_files.QUARANTINE,
         app_orders.ORDER_LINES,
         app_orders.QUARANTINE,
         landing.RAW_ORDERS,

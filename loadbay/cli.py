@@ -2,6 +2,7 @@
 
 import inspect
 import logging
+import pkgutil
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
@@ -10,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from loadbay.catalogue import STORED_TABLES
-from loadbay.increments import comparison, marks
+from loadbay.increments import comparison, declared, marks
 from loadbay.learning import column_mapping, customer_match, product_category, unusual_rows
 from loadbay.matching import customers, identities, merges, products
-from loadbay.modelling import dimensions, facts, history, keys
+from loadbay.modelling import dimensions, facts, history, keys, milestones, snapshots
 from loadbay.monitoring import active_buyers, completeness, integrity, lateness, reconciliation
 from loadbay.plans import (
     app_orders,
@@ -25,7 +26,9 @@ from loadbay.plans import (
     partner_buyers,
     partner_orders,
     partner_run,
+    quality_gate,
     shop_customers,
+    shop_deletes,
     shop_orders,
     shop_run,
 )
@@ -35,7 +38,7 @@ from loadbay.scratch import temporary_work
 from loadbay.session import build_session
 from loadbay.staging import combined, order_feed
 from loadbay.streaming import facts as fact_streams
-from loadbay.streaming import landing, outlets, totals, validation
+from loadbay.streaming import guarded_files, landing, outlets, totals, validation
 from loadbay.streaming.batches import Pace
 from loadbay.tables import Table
 from loadbay.warehouse import Warehouse, maintenance, versions
@@ -53,6 +56,7 @@ def show_loads(warehouse: Warehouse) -> DataFrame:
 
 COMMANDS = (
     # Loads
+    declared.load_declared,
     onboarding.onboard_partner,
     onboarding.onboard_buyers,
     onboarding.onboard_catalogue,
@@ -60,6 +64,9 @@ COMMANDS = (
     order_stage.stage_partner_orders,
     order_feed.validate_partner_orders,
     partner_orders.load_partner_orders,
+    quality_gate.load_gated_orders,
+    milestones.load_order_milestones,
+    snapshots.load_daily_snapshot,
     partner_buyers.load_partner_buyers,
     partial_updates.load_buyer_profiles,
     history.load_buyer_history,
@@ -67,6 +74,7 @@ COMMANDS = (
     shop_run.run_shop_load,
     shop_customers.load_shop_customers,
     shop_orders.load_shop_orders,
+    shop_deletes.delete_vanished_rows,
     monthly_totals.build_monthly_totals,
     keys.number_customers,
     outlet_receipts.load_outlet_files,
@@ -79,6 +87,7 @@ COMMANDS = (
     validation.start_order_validation,
     totals.start_buyer_totals,
     outlets.start_outlet_files,
+    guarded_files.start_guarded_files,
     # Repairs and upkeep
     fact_table.rekey_facts,
     fact_table.repoint_merged_accounts,
@@ -123,7 +132,11 @@ COMMANDS = (
     sketches.approx_distinct_counts,
     sketches.approx_hot_keys,
     sketches.approx_source_overlap,
+    quality_gate.gate_outcomes,
+    guarded_files.account_for_files,
+    shop_deletes.deletion_outcomes,
     integrity.audit_warehouse,
+    integrity.audit_replica,
     reconciliation.reconcile_totals,
     reconciliation.find_missed_changes,
     completeness.find_feed_gaps,
@@ -157,6 +170,7 @@ def days(text: str) -> timedelta:
 
 # How to read the value of each parameter, and what it means.
 _OPTIONS = {
+    "declaration": (pkgutil.resolve_name, "a source's Declaration, as package.module:NAME"),
     "source": (str, "the location of the source's tables or files"),
     "warehouse": (str, "the warehouse's location"),
     "table": (str, "a stored table"),

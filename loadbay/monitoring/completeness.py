@@ -45,23 +45,24 @@ def find_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_volume(log: DataFrame, baseline_days: int = 14) -> DataFrame:
-    """Each calendar day's number of exported changes, flagged 'low', 'ok' or 'high'.
+    """Each calendar day's number of exported changes, flagged by :func:`flag_volumes`."""
+    exports = log.select(day_of("exported_at").alias("day"), "change_id")
+    counts = materialize(count_ids(exports, ["day"], "change_id", "changes"))
+    return flag_volumes(counts, baseline_days)
+
+
+def flag_volumes(counts: DataFrame, baseline_days: int = 14) -> DataFrame:
+    """Flag each calendar day in the span of ``counts`` (day, changes) 'low', 'ok' or 'high'.
 
     The baseline is the median of the preceding days, so that one sale or outage does not move
     it. Days without exports count as 0. The first days have no baseline and no flag.
     """
-    exports = log.select(day_of("exported_at").alias("day"), "change_id")
     calendar = (
-        exports.selectExpr("min(day) AS first_day", "datediff(max(day), min(day)) AS span")
+        counts.selectExpr("min(day) AS first_day", "datediff(max(day), min(day)) AS span")
         .selectExpr("first_day", "explode(sequence(0, span)) AS n")
         .selectExpr("date_add(first_day, n) AS day", "0L AS changes")
     )
-    days = (
-        count_ids(exports, ["day"], "change_id", "changes")
-        .unionByName(calendar)
-        .groupBy("day")
-        .agg(F.sum("changes").alias("changes"))
-    )
+    days = counts.unionByName(calendar).groupBy("day").agg(F.sum("changes").alias("changes"))
     # Each day hands its count to the days whose baseline it belongs to.
     age = F.explode(F.sequence(F.lit(0), F.lit(baseline_days)))
     median = F.expr("median(changes) FILTER (WHERE age > 0)")

@@ -1,16 +1,46 @@
 from datetime import date, timedelta
 from decimal import Decimal
 
+import pytest
+
+from loadbay.monitoring.integrity import audit_warehouse
 from loadbay.monitoring.reconciliation import find_missed_changes
 from loadbay.plans.monthly_totals import MONTHLY_TOTALS, build_monthly_totals
 from loadbay.plans.shop_customers import load_shop_customers
+from loadbay.plans.shop_deletes import ORDER_ARCHIVE, delete_vanished_rows, deletion_outcomes
 from loadbay.plans.shop_orders import load_shop_orders
 from loadbay.plans.shop_run import CUSTOMER_TOTALS, run_shop_load
-from loadbay.repairs.fact_table import backfill_shop_orders, rekey_facts, resync_shop_orders
+from loadbay.repairs.fact_table import (
+    backfill_shop_orders,
+    ids_dated_within,
+    rekey_facts,
+    repoint_merged_accounts,
+    resync_shop_orders,
+)
 from loadbay.sources import shop
+from loadbay.sources.reader import read_table
+from loadbay.streaming.facts import start_shop_orders
 from loadbay.warehouse import Warehouse
+from loadbay.warehouse.maintenance import adopt_table
 from loadbay.warehouse.model import CUSTOMERS, FACTS
-from tests.support import bag, customer, day, rows, shop_order, stop_at_record
+from loadbay.warehouse.versions import changed_rows
+from tests.support import (
+    Location,
+    bag,
+    customer,
+    day,
+    plan_of,
+    rows,
+    rows_written,
+    shop_order,
+    spoil_files,
+    stop_at_record,
+)
+
+
+def orders_of_a_year(count, updated_at, **values):
+    dates = [date(2023, 1 + number % 12, 9) for number in range(count)]
+    return [shop_order(n, updated_at, order_date=dated, **values) for n, dated in enumerate(dates)]
 
 
 def test_orders_are_loaded_once_from_the_lookback_on(source, warehouse):
@@ -54,7 +84,8 @@ def test_a_stopped_run_resumes_with_the_first_unfinished_table(source, warehouse
         run_shop_load(source.path, warehouse, day(7))
     resumed = run_shop_load(source.path, warehouse, day(7))
     assert [record.written_tables for record in resumed] == [[FACTS.name], [CUSTOMER_TOTALS.name]]
-    key = warehouse.read(CUSTOMERS).first().customer_key
+    unknown, key = sorted(key for (key,) in rows(warehouse.read(CUSTOMERS), "customer_key"))
+    assert unknown == "-1"
     facts = rows(warehouse.read(FACTS), "source_system", "customer_key")
     assert facts == bag(("shop", key), ("store", "-1"))
     assert rows(warehouse.read(CUSTOMER_TOTALS), "name", "order_count") == bag(("New", 1))
@@ -95,3 +126,95 @@ def test_a_resync_leaves_only_what_the_extract_may_have_wrong(spark, sample_dir,
     assert resync_shop_orders(sample_dir, warehouse).counts["loaded_rows"] > 0
     reasons = rows(find_missed_changes(spark, sample_dir, warehouse), "reason")
     assert set(reasons) == {("purged",), ("source_older",)}
+
+
+@pytest.mark.parametrize(
+    "load", [load_shop_orders, lambda *places: start_shop_orders(*places).awaitTermination()]
+)
+def test_a_change_in_every_month_writes_and_exports_only_itself(source, warehouse, load):
+    source.deliver(FACTS, orders_of_a_year(6000, day(1)))
+    source.deliver(shop.ORDERS, orders_of_a_year(12, day(2), status="paid"))
+    adopt_table(warehouse, FACTS)
+    load(source.path, warehouse)
+    assert rows_written(warehouse, FACTS, 2) == 2 * 12
+    assert rows(warehouse.read(FACTS), "status") == {("new",): 5988, ("paid",): 12}
+    exported = changed_rows(warehouse, FACTS, 1, 2)
+    assert rows(exported, "change_type", "changed_columns") == {("update", "status,updated_at"): 12}
+    assert "FullOuter" not in plan_of(exported)
+
+
+def test_a_run_with_nothing_new_opens_no_stored_fact(source, warehouse):
+    source.deliver(shop.ORDERS, orders_of_a_year(24, day(1)))
+    load_shop_orders(source.path, warehouse)
+    spoil_files(warehouse.folder.location)
+    record = load_shop_orders(source.path, warehouse)
+    assert (record.loaded_through, record.loaded_rows, record.stored_rows) == (day(1), 0, 24)
+
+
+def test_a_longer_lookback_reopens_finished_files(source, warehouse):
+    source.deliver(FACTS, [shop_order(1, day(6))])
+    source.deliver(shop.ORDERS, [shop_order(2, day(1))])
+    runs = [load_shop_orders(source.path, warehouse, timedelta(days)) for days in (30, 300)]
+    assert [record.loaded_rows for record in runs] == [0, 1]
+
+
+def test_a_backfill_finds_its_orders_by_date_also_across_the_edge(spark, source, warehouse):
+    first, last = date(2023, 3, 1), date(2023, 3, 31)
+    source.deliver(FACTS, orders_of_a_year(4, day(1)))
+    moved = {0: date(2023, 2, 1), 1: last, 2: date(2023, 4, 1), 3: date(2023, 5, 1)}
+    once_within = shop_order(3, day(1), order_date=first)
+    latest = [shop_order(number, day(2), order_date=dated) for number, dated in moved.items()]
+    source.deliver(shop.ORDERS, [*latest, once_within])
+    adopt_table(warehouse, FACTS)
+    extract = read_table(spark, source.path, shop.ORDERS)
+    ids = ids_dated_within(warehouse.begin("ids"), extract, first, last)
+    assert plan_of(ids).count("GreaterThanOrEqual(order_date,2023-03-01)") == 2
+    assert ["2023-03" in file for file in ids.inputFiles() if "order_month" in file] == [True]
+    applied = backfill_shop_orders(source.path, warehouse, first, last)
+    assert rows(applied.changes, "order_id", "order_date") == bag((1, moved[1]), (2, moved[2]))
+
+
+def test_merged_accounts_keep_their_survivor_until_the_merge_is_undone(
+    spark, source, warehouse, tmp_path
+):
+    source.deliver(CUSTOMERS, [customer(1), customer(2)])
+    source.deliver(FACTS, [shop_order(n, day(5), customer_key="key-1") for n in (1, 2)])
+    source.deliver(shop.CUSTOMERS, [customer(1, merged_into=2), customer(2)])
+    source.deliver(shop.ORDERS, [shop_order(n, day(5 if n == 2 else 6)) for n in (1, 2, 3)])
+    assert repoint_merged_accounts(source.path, warehouse).updated == 2
+    load_shop_orders(source.path, warehouse)
+    backfill_shop_orders(source.path, warehouse, date(2024, 1, 1), date(2024, 1, 31))
+    assert rows(warehouse.read(FACTS), "customer_id", "customer_key") == {(1, "key-2"): 3}
+    audit = audit_warehouse(spark, source.path, warehouse).where("check_name = 'wrong_customer'")
+    assert rows(audit, "checked_rows", "failed_rows") == bag((3, 0))
+
+    later = Location(tmp_path / "later")
+    later.deliver(shop.CUSTOMERS, [customer(1), customer(2)])
+    repoint_merged_accounts(later.path, warehouse)
+    assert rows(warehouse.read(FACTS), "customer_key") == {("key-1",): 3}
+
+
+def test_deletions_are_archived_unless_the_extract_is_cut_short(source, warehouse, tmp_path):
+    orders = [shop_order(n, day(1), customer_id=10) for n in range(3, 10)]
+    orders += [shop_order(1, day(1)), shop_order(2, day(1), customer_id=None, customer_key="key-2")]
+    source.deliver(FACTS, [*orders, shop_order(0, day(1), customer_id=0)])
+    source.deliver(CUSTOMERS, map(customer, range(30)))
+    cut_short = Location(tmp_path / "cut_short")
+    for extract, remaining in ((source, orders), (cut_short, orders[1:])):
+        extract.deliver(shop.ORDERS, remaining)
+        extract.deliver(shop.CUSTOMERS, map(customer, range(3, 30)))
+    build_monthly_totals(warehouse)
+
+    held = delete_vanished_rows(cut_short.path, warehouse, day(6))
+    assert (held.details["held"], held.written_tables) == (5, ["held_deletes"])
+    record = delete_vanished_rows(source.path, warehouse, day(7))
+    assert record.details == {"kept": 36, "archived": 2, "retired": 2, "held": 0}
+    delete_vanished_rows(source.path, warehouse, day(8))
+    assert rows(deletion_outcomes(warehouse).where("outcome != 'kept'")) == bag(
+        ("order", "shop", 0, "archived", day(7)),
+        ("customer", "shop", 0, "archived", day(7)),
+        ("customer", "shop", 1, "retired", day(7)),
+        ("customer", "shop", 2, "retired", day(7)),
+    )
+    assert rows(warehouse.read(ORDER_ARCHIVE), "order_id", "amount") == bag((0, 10))
+    assert (0,) not in rows(warehouse.read(MONTHLY_TOTALS), "customer_id")
