@@ -9,6 +9,7 @@ A fingerprint is the sorted set of a text's chunks. Each is one bigint, with 48
 """
 
 from bisect import bisect_left
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -97,6 +98,19 @@ def containment(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return F.coalesce(share, (F.size(whole) == 0).cast("double"))
 
 
+def compare_texts(
+    rows: DataFrame, others: Sequence[str], text: str = "text", chunking: Chunking = Chunking()
+) -> DataFrame:
+    """Tell how much of each row's ``text`` is in its ``others``, such as later revisions of it.
+
+    Adds or replaces fingerprint, and for each other column <name>_fingerprint and in_<name>, the
+    :func:`containment` of the text in it.
+    """
+    prints = {f"{name}_fingerprint": fingerprint(name, chunking) for name in others}
+    shares = {f"in_{name}": containment("fingerprint", f"{name}_fingerprint") for name in others}
+    return with_fingerprint(rows, text, chunking).withColumns(prints).withColumns(shares)
+
+
 def fingerprint_text(chunk_set: ColumnOrName) -> Column:
     """A fingerprint as its number of chunks, a colon, and 16 hexadecimal digits for each."""
     digits = F.array_join(F.transform(chunk_set, lambda chunk: F.lpad(F.hex(chunk), 16, "0")), "")

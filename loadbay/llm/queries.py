@@ -1,4 +1,4 @@
-"""Each operator applied to a whole table of the corpus in ``data_dir``, with its usual settings."""
+"""The operators applied to whole tables of the corpus in ``data_dir``, with the usual settings."""
 
 from datetime import UTC, datetime
 
@@ -6,13 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.llm.encoders import load_encoder, tokenizer_path
-from loadbay.llm.fingerprints import containment, fingerprint, fingerprint_text, with_fingerprint
 from loadbay.llm.lattice import load_vocabulary
 from loadbay.llm.minhash import CirculantMinHash
 from loadbay.llm.near_duplicates import find_near_duplicates
 from loadbay.llm.neighbours import build_index, search_index
 from loadbay.llm.packing import pack_mixture
-from loadbay.llm.ring import with_next_lower_text
 from loadbay.llm.secret_examples import starter_model
 from loadbay.llm.secret_scan import SecretModel, scan_secrets
 from loadbay.llm.segmentation import decoded, segment_documents
@@ -73,29 +71,6 @@ def grade_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return graded.select("doc_id", "severity", "grade", "toxic_probability", toxic)
 
 
-def compare_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's fingerprint, and how much of it an edited text and another text contain.
-
-    The other text is that of the next lower id. The edit replaces the document's second half by the
-    start of that text, so near_edited should be about a half and near_next about nothing.
-    """
-    paired = with_next_lower_text(read_table(spark, data_dir, DOCUMENTS))
-    edit = "concat(left(text, n_chars - n_chars DIV 2), left(next_text, n_chars DIV 2))"
-    edited = paired.withColumn("n_chars", F.length("text")).withColumn("edited", F.expr(edit))
-    fingerprinted = with_fingerprint(edited).withColumns(
-        {"of_edited": fingerprint("edited"), "of_next": fingerprint("next_text")}
-    )
-    return fingerprinted.select(
-        "doc_id",
-        F.col("n_chars").cast("bigint"),
-        F.sha2("edited", 256).alias("edited_sha256"),
-        fingerprint_text("fingerprint").alias("fingerprint"),
-        fingerprint_text("of_edited").alias("edited_fingerprint"),
-        containment("fingerprint", "of_edited").alias("near_edited"),
-        containment("fingerprint", "of_next").alias("near_next"),
-    )
-
-
 def segment_n_best(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's best segmentations with their ids, and whether each decodes to the text."""
     vocabulary = load_vocabulary(tokenizer_path(PIECE_MODEL))

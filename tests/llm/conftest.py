@@ -1,5 +1,6 @@
 import pytest
 
+from loadbay.llm.queries import secret_model
 from loadbay.llm.tables import DOCUMENTS, LABELS, PAGES
 from tests.support import Location
 
@@ -15,3 +16,8 @@ def empty_corpus(tmp_path_factory):
     for table in (DOCUMENTS, LABELS, PAGES):
         location.deliver(table, [])
     return location.path
+
+
+@pytest.fixture(scope="session")
+def starter_model(spark):
+    return secret_model(spark)

@@ -1,22 +1,20 @@
-import hashlib
 import statistics
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from loadbay.llm.fingerprints import (
     LENGTH_MASK,
     Chunking,
+    compare_texts,
     containment,
     fingerprint,
     with_fingerprint,
 )
-from loadbay.llm.queries import compare_fingerprints
-from loadbay.llm.ring import with_next_lower_text
-from loadbay.llm.tables import DOCUMENTS
-from tests.llm.support import ODD_TEXTS, by_id, documents, prose
-from tests.support import bag, frame, plan_of, records_of, rows
+from tests.llm.support import ODD_TEXTS, documents, prose
+from tests.support import frame
 
 GEAR = [xxh3_64_intdigest(bytes([byte])) >> 48 for byte in range(256)]
 
@@ -62,38 +60,24 @@ def test_containment_survives_shifts_and_has_a_direction(spark):
     assert inward > 0.93 and outward == pytest.approx(0.25, abs=0.02)
 
 
-def test_every_document_is_compared_with_its_edit_and_the_next(spark, small_dir, source):
-    texts = [row["text"] for row in records_of(small_dir, DOCUMENTS)]
-    texts += [*ODD_TEXTS, None, "", prose(60_000, 1), texts[0]]
-    stored = {7 * number - 500: text for number, text in enumerate(texts)}
-    source.deliver(DOCUMENTS, list(stored.items()))
-    result = compare_fingerprints(spark, source.path)
-    assert plan_of(result).count(") Exchange") == 1
-    compared, ids, prints = by_id(result), list(stored), {}
-    assert sorted(compared) == ids
-    for place, doc_id in enumerate(ids):
-        row, text, following = compared[doc_id], stored[doc_id] or "", stored[ids[place - 1]] or ""
-        edited = text[: len(text) - len(text) // 2] + following[: len(text) // 2]
-        assert row.n_chars == len(text)
-        assert row.edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
-        assert row.near_edited == pytest.approx(contained(text, edited))
-        assert row.near_next == pytest.approx(contained(text, following))
+def test_odd_and_repeated_rows_are_compared_as_byte_by_byte(spark):
+    long_text = prose(60_000, 1)
+    pairs = [*zip(ODD_TEXTS, ODD_TEXTS), *zip(ODD_TEXTS, ODD_TEXTS[1:]), ("one", "one")]
+    pairs.append((long_text, long_text[len(long_text) // 2 :]))
+    texts = frame(spark, pairs, text="string", later="string").withColumn("in_later", F.lit("old"))
+    compared, prints = compare_texts(texts.coalesce(2), ["later"]).collect(), {}
+    assert len(compared) == len(pairs)
+    for row in compared:
+        text, later = row.text or "", row.later or ""
+        assert row.in_later == pytest.approx(contained(text, later))
         assert prints.setdefault(text, row.fingerprint) == row.fingerprint
-        assert prints.setdefault(edited, row.edited_fingerprint) == row.edited_fingerprint
+        assert prints.setdefault(later, row.later_fingerprint) == row.later_fingerprint
 
 
-def test_repeated_and_missing_ids_keep_their_rows(spark):
-    docs = documents(spark, [(1, "a"), (2, "b"), (2, "b"), (3, None), (None, "n")], range="own")
-    assert rows(with_next_lower_text(docs)) == bag(
-        (1, "a", ""), (2, "b", "a"), (2, "b", "b"), (3, "", "b"), (None, "n", "")
-    )
-    assert rows(with_next_lower_text(documents(spark, ["alone"]))) == bag((0, "alone", "alone"))
+def test_no_texts_give_no_chunks_and_no_rows_give_no_rows(spark):
     printed = with_fingerprint(documents(spark, [(None, None), (None, "")], fingerprint="old"))
     assert [row.fingerprint for row in printed.collect()] == [[], []]
-
-
-def test_an_empty_corpus_gives_no_rows(spark, empty_corpus):
-    assert compare_fingerprints(spark, empty_corpus).collect() == []
+    assert with_fingerprint(documents(spark, [])).collect() == []
 
 
 def test_chunks_shorter_than_the_hash_window_are_refused():
