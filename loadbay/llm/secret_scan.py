@@ -10,6 +10,7 @@ get equal results, and columns with the names of the new ones are replaced.
 
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ from loadbay.scratch import materialize, temporary_work
 
 REDACTED = "[REDACTED]"
 
+CANDIDATES_AT_ONCE = 4096
+
 FINDING = "rule: string, start: bigint, length: bigint, probability: double, is_secret: boolean"
 
 
@@ -58,16 +61,19 @@ class SecretModel:
     def judge(self, texts: pa.Array, paths: pa.Array) -> Iterator[list[tuple[Candidate, float]]]:
         """Each text's candidates with their probabilities. Without a forest, all are secrets."""
         found = candidates_in(texts)
-        rows = [
+        rows = (
             self.features.of(candidate, path)
             for candidates, path in zip(found, paths.to_pylist())
             for candidate in candidates
-        ]
-        sifts = rows and self.forest
-        chances = iter(self.forest.predict(np.array(rows)).tolist() if sifts else [1.0] * len(rows))
+        )
+        chances = self._chances(rows) if self.forest else repeat(1.0)
         for candidates in found:
             yield [(candidate, next(chances)) for candidate in candidates]
 
+    def _chances(self, rows: Iterator[list[float]]) -> Iterator[float]:
+        while portion := list(islice(rows, CANDIDATES_AT_ONCE)):
+            yield from self.forest.predict(np.array(portion)).tolist()
+
 
 def find_candidates(docs: DataFrame, text: str = "text") -> DataFrame:
     """One row per candidate, for review: rule, start, value, before, after and all but the text."""
