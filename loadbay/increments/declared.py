@@ -3,6 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from loadbay.sources.reader import read_checked
 from loadbay.tables import Log, Table
 from loadbay.warehouse import Load, LoadRecord, Warehouse, job
 from loadbay.warehouse.merge import upsert_versions
+from loadbay.warehouse.star import SourcePart
 
 
 @dataclass(frozen=True)
@@ -38,7 +40,9 @@ class Declaration:
         references: The tables that the rules and the mapping need besides.
         rules: Gives the conditions for a valid row.
         mapping: Brings valid rows into the columns of the target, row for row.
-        target: The table to keep current, with its keys. It also names the load.
+        target: The table to keep current, with its keys.
+        source_system: The source's name, if the target is a table of the star schema. The load
+            then adds that name and the surrogate keys; for facts, by customer_id and sku.
         version: The target's columns that order a key's versions; null is least.
         quarantine: The table for invalid rows: the log's columns and the reason.
         gate: Gets the run's rows with their ``reason``, 'ok' if valid, and returns those that may
@@ -50,10 +54,16 @@ class Declaration:
     rules: Callable[[], Rules]
     mapping: Callable[[DataFrame], DataFrame]
     target: Table
+    source_system: str | None = None
     version: Sequence[str]
     quarantine: Table
     gate: Callable[[Load, DataFrame], DataFrame] | None = None
 
+    @property
+    def name(self) -> str:
+        """The name under which the load's runs and its mark are recorded."""
+        return ".".join(filter(None, (self.source_system, self.target.name)))
+
 
 @job
 def load_declared(
@@ -64,7 +74,7 @@ def load_declared(
     Every schema is checked before the first write. ``until`` ends the run before a time of arrival,
     which lets a long history be loaded in portions. A run that stops is simply started again.
     """
-    load = warehouse.begin(declaration.target.name)
+    load = warehouse.begin(declaration.name)
     return load.publish(**write_declared(declaration, source, load, until))
 
 
@@ -84,9 +94,12 @@ def write_declared(
     valid = F.col("reason") == OK
     mapped = declaration.mapping(judged.where(valid).drop("reason"))
     rejected = judged.where(~valid).select(*log.columns, "reason")
+    upsert = partial(upsert_versions, load)
+    if declaration.source_system:
+        upsert = SourcePart(load, declaration.source_system).upsert_versions
     applied, rejected_rows = run_together(
         load.spark,
-        lambda: upsert_versions(load, declaration.target, mapped, declaration.version),
+        lambda: upsert(declaration.target, mapped, declaration.version),
         lambda: append_unseen(load, log, declaration.quarantine, rejected).count(),
     )
     return applied.counts | {"rejected": rejected_rows}

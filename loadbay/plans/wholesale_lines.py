@@ -77,7 +77,7 @@ def load_declared_source(spark: SparkSession, data_dir: str) -> DataFrame:
     first_end, second_end = datetime(1998, 1, 1), datetime(2000, 1, 1)
     stopped = trial_warehouse(spark)
     load_declared(WHOLESALE_LINES, data_dir, stopped, first_end)
-    write_declared(WHOLESALE_LINES, data_dir, stopped.begin(CURRENT_LINES.name), second_end)
+    write_declared(WHOLESALE_LINES, data_dir, stopped.begin(WHOLESALE_LINES.name), second_end)
 
     restarted = Warehouse(spark, stopped.folder.location)
     for until in (second_end, None):

@@ -125,7 +125,12 @@ def apply_changes(load: Load, table: Table, changes: DataFrame) -> Applied:
 
 
 def upsert_versions(
-    load: Load, table: Table, rows: DataFrame, version: Sequence[str], reported: Sequence[str] = ()
+    load: Load,
+    table: Table,
+    rows: DataFrame,
+    version: Sequence[str],
+    reported: Sequence[str] = (),
+    partitions: Partitions = WHOLE_TABLE,
 ) -> Applied:
     """Let each key hold its greatest ``version``; a late or repeated older one replaces nothing.
 
@@ -136,8 +141,9 @@ def upsert_versions(
     counts_runs = "first_run" in table.columns
     held = [*version, *reported, *["first_run"] * counts_runs]
     first_run = F.coalesce("stored.first_run", run) if counts_runs else run
+    latest = latest_per_key(rows, table.keys, version)
     changes = (
-        with_stored(load, table, latest_per_key(rows, table.keys, version), held, ids_from=rows)
+        with_stored(load, table, latest, held, partitions, ids_from=rows)
         .where(is_newer(*version))
         .withColumns({"first_run": first_run, "last_run": run})
     )

@@ -7,10 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.keys import UNKNOWN_KEY, member_key
-from loadbay.operators.groups import first_per_group
+from loadbay.operators.groups import first_per_group, latest_per_key
 from loadbay.operators.member_keys import with_member_key
 from loadbay.tables import Table, literal_table
-from loadbay.warehouse.merge import Applied, apply_changes, is_different, with_stored
+from loadbay.warehouse.merge import (
+    Applied,
+    apply_changes,
+    is_different,
+    upsert_versions,
+    with_stored,
+)
 from loadbay.warehouse.model import (
     CUSTOMERS,
     FACTS,
@@ -66,8 +72,7 @@ class SourcePart:
 
     def replace_members(self, dimension: Dimension, members: DataFrame) -> None:
         """Make ``members`` the source's part of a dimension, and see to the unknown member."""
-        key = member_key(self.source_system, dimension.business_key)
-        keyed = self._tagged(members).withColumn(dimension.surrogate_key, key)
+        keyed = self._as_members(dimension, members)
         self.load.replace(dimension, keyed, partitions_of(self.source_system))
         add_unknown_member(self.load, dimension)
 
@@ -87,6 +92,23 @@ class SourcePart:
         )
         return apply_changes(self.load, dimension, changes)
 
+    def upsert_versions(self, table: Table, rows: DataFrame, version: Sequence[str]) -> Applied:
+        """Let each member or fact hold its greatest ``version``; an older one replaces nothing.
+
+        Where a dimension does not store the version, a later run's row replaces an earlier one's.
+        """
+        if isinstance(table, Dimension):
+            add_unknown_member(self.load, table)
+            if not set(version) <= set(table.columns):
+                fields = sorted(table.columns.keys() - {*table.keys, table.surrogate_key})
+                latest = latest_per_key(rows, [table.business_key], version)
+                return self.upsert_members(table, latest, fields)
+            keyed = self._as_members(table, rows)
+        else:
+            keyed = self._tagged(self.with_keys(rows))
+        own = partitions_of(self.source_system)
+        return upsert_versions(self.load, table, keyed, version, partitions=own)
+
     def replace_facts(self, orders: DataFrame) -> None:
         """Make ``orders``, one row per order_id from :meth:`with_keys`, the source's facts."""
         self.load.replace(FACTS, self._tagged(orders), partitions_of(self.source_system))
@@ -117,5 +139,9 @@ class SourcePart:
         ids_from = orders if ids_from is None else ids_from
         return self.with_key(self.with_key(orders, CUSTOMERS, ids_from), PRODUCTS, ids_from)
 
+    def _as_members(self, dimension: Dimension, rows: DataFrame) -> DataFrame:
+        key = member_key(self.source_system, dimension.business_key)
+        return self._tagged(rows).withColumn(dimension.surrogate_key, key)
+
     def _tagged(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("source_system", F.lit(self.source_system))

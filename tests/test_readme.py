@@ -8,14 +8,20 @@ from tests.support import bag, day, rows
 README = Path(__file__).parent.parent / "README.md"
 
 
-def test_the_example_adds_a_source(spark, source, warehouse):
-    items = Table("kiosk_items", dict.fromkeys(["sku", "title", "brand", "category"], "string"))
+def test_the_example_adds_a_source_and_keeps_it_current(source, warehouse):
+    texts = dict.fromkeys(["sku", "title", "brand", "category"], "string")
+    items = Table("kiosk_items", {"at": "timestamp_ntz", **texts})
     sales = Table(
         "kiosk_sales", {"sale": "bigint", "sku": "string", "price": "string", "at": "timestamp_ntz"}
     )
-    source.deliver(items, [("K-1", "Tea")])
-    source.deliver(sales, [(1, "K-1", "2.50", day(1)), (2, "K-9", "1", day(1)), (3, "K-1", "free")])
     blocks = re.findall(r"```python\n(.*?)```", README.read_text(encoding="utf-8"), re.DOTALL)
-    exec(blocks[-1].replace("/data/in", source.path), {"spark": spark, "warehouse": warehouse})
+    (example,) = (block.replace("/data/in", source.path) for block in blocks if "kiosk" in block)
+
+    source.deliver(items, [(day(1), "K-1", "Tea")])
+    source.deliver(sales, [(1, "K-1", "2.50", day(1)), (2, "K-9", "1", day(1)), (3, "K-1", "free")])
+    exec(example, {"warehouse": warehouse})
+    source.deliver(items, [(day(3), "K-1", "Green tea"), (day(2), "K-1", "Typo")])
+    source.deliver(sales, [(2, "K-9", "3", day(2))])
+    exec(example, {"warehouse": warehouse})
     facts = warehouse.read(FACTS).join(warehouse.read(PRODUCTS), "product_key")
-    assert rows(facts, "order_id", "amount", "title") == bag((1, 2.5, "Tea"), (2, 1, None))
+    assert rows(facts, "order_id", "amount", "title") == bag((1, 2.5, "Green tea"), (2, 3, None))
