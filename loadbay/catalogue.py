@@ -9,6 +9,7 @@ from loadbay.plans import (
     outlet_receipts,
     partial_updates,
     partner_buyers,
+    partner_listings,
     partner_orders,
     partner_run,
     quality_gate,
@@ -56,6 +57,8 @@ STORED_TABLES = {
         snapshots.DAILY_SNAPSHOT,
         wholesale_lines.CURRENT_LINES,
         wholesale_lines.QUARANTINE,
+        partner_listings.CURRENT_LISTINGS,
+        partner_listings.QUARANTINE,
         partner_buyers.BUYER_JOURNAL,
         partner_buyers.CURRENT_BUYERS,
         partial_updates.BUYER_PROFILES,

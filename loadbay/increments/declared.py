@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.increments.logs import append_unseen, take_arrivals
+from loadbay.operators.key_filter import rows_with_keys
 from loadbay.operators.lookup import lookup
-from loadbay.operators.sizing import materialize_if_large
+from loadbay.operators.sizing import fits_broadcast
 from loadbay.operators.validation import OK, Rules, verdict
 from loadbay.parallel import run_together
+from loadbay.scratch import materialize
 from loadbay.sources.reader import read_checked
 from loadbay.tables import Log, Table
 from loadbay.warehouse import Load, LoadRecord, Warehouse, job
@@ -22,7 +24,7 @@ from loadbay.warehouse.star import SourcePart
 
 @dataclass(frozen=True)
 class Reference:
-    """A further table of the source, read whole, whose columns are looked up for each row.
+    """A further table of the source, without a mark, whose columns are looked up for each row.
 
     ``on`` maps the row's columns to the table's key. Without a match the columns are null.
     """
@@ -85,9 +87,8 @@ def write_declared(
     log = declaration.log
     rows = take_arrivals(load, source, log, until)
     for reference in declaration.references:
-        keys = {own: F.col(key) for own, key in reference.on.items()}
-        table = read_checked(load.spark, source, reference.table).withColumns(keys)
-        rows = materialize_if_large(lookup(rows, table, list(keys)))
+        table = read_checked(load.spark, source, reference.table)
+        rows = _with_reference(rows, table, reference.on)
     judged = rows.withColumn("reason", verdict(declaration.rules()))
     if declaration.gate:
         judged = declaration.gate(load, judged)
@@ -103,3 +104,12 @@ def write_declared(
         lambda: append_unseen(load, log, declaration.quarantine, rejected).count(),
     )
     return applied.counts | {"rejected": rejected_rows}
+
+
+def _with_reference(rows: DataFrame, table: DataFrame, on: Mapping[str, str]) -> DataFrame:
+    """Look up the table's columns. Of a large one, only the rows referred to are shuffled."""
+    table = table.withColumns({own: F.col(key) for own, key in on.items()})
+    if fits_broadcast(table):
+        return lookup(rows, table, list(on))
+    wanted = materialize(rows.select(*on).distinct())
+    return materialize(lookup(rows, materialize(rows_with_keys(table, wanted, list(on))), list(on)))

@@ -63,9 +63,8 @@ def load_daily_snapshot(
     applied = upsert_versions(load, DAY_ENDS, changes, ["updated_at", "change_id"])
     if applied.inserted or applied.updated:
         orders = applied.changes.select("order_id")
-        near = F.col("order_id").between(*orders.agg(F.min("order_id"), F.max("order_id")).first())
         revisions = [
-            _movements(rows_with_keys(day_ends.where(near), orders, ["order_id"]), sign)
+            _movements(rows_with_keys(day_ends, orders, ["order_id"]), sign)
             for day_ends, sign in ((before, -1), (load.read(DAY_ENDS), 1))
         ]
         movements = stack([load.read(DAILY_MOVEMENTS), *revisions]).groupBy(*DAILY_MOVEMENTS.keys)

@@ -20,7 +20,14 @@ BITS_PER_KEY = 3
 
 
 def rows_with_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows that have one of ``keys``, null included. Those are read often, so store them."""
+    """The rows that have one of ``keys``, null included. Those are read often, so store them.
+
+    Only the range of the last key is read, which passes over the files of older ids.
+    """
+    last = F.col(on[-1])
+    least, greatest, has_null = keys.agg(F.min(last), F.max(last), F.some(last.isNull())).first()
+    in_range = last.between(least, greatest)
+    rows = rows.where(in_range | last.isNull() if has_null else in_range)
     if not fits_broadcast(keys):
         rows, _ = split_by_filter(rows, keys, on)
     return lookup(rows, keys, on, "left_semi", null_safe=True, keys_like=keys)

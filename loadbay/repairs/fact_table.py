@@ -74,9 +74,7 @@ def backfill_shop_orders(source: str, warehouse: Warehouse, first: date, last: d
         F.col(column).between(first, last) for column in ("order_date", "stored.order_date")
     )
     ids = materialize(ids_dated_within(load, orders, first, last))
-    least, greatest = ids.select(F.min("order_id"), F.max("order_id")).first()
-    near = orders.where(F.col("order_id").between(least, greatest))
-    versions = materialize(rows_with_keys(near, ids, ["order_id"]))
+    versions = materialize(rows_with_keys(orders, ids, ["order_id"]))
     applied = apply_shop_orders(load, versions, due=now_in_range | was_in_range)
     load.publish(action="backfill", **applied.counts)
     return applied

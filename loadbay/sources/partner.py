@@ -65,6 +65,14 @@ PRODUCTS = Table(
     keys=("listing_id",),
 )
 
+# The same catalogue, as it arrived over time.
+LISTINGS = Log(
+    "partner_listings",
+    {**PRODUCTS.columns, "exported_at": "timestamp_ntz"},
+    row_id="listing_id",
+    arrival="exported_at",
+)
+
 CATEGORIES = Table(
     "partner_categories",
     {"category_id": "bigint", "parent_id": "bigint", "name": "string"},

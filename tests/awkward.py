@@ -17,7 +17,7 @@ ALL_TABLES = (
     *(shop.CUSTOMERS, shop.ORDERS),
     *partner.TABLES,
     *wholesale.TABLES,
-    *(MATCH_REVIEWS, outlets.FILES, app.MESSAGES),
+    *(partner.LISTINGS, MATCH_REVIEWS, outlets.FILES, app.MESSAGES),
 )
 
 BLANKS = [None, "", "  "]
@@ -96,7 +96,7 @@ ODD_BODIES += [
 def awkward_tables(seed):
     """Each table with its rows. Equal seeds give equal rows."""
     rng = random.Random(seed)
-    builders = (_warehouse, _shop, _partner, _wholesale, _deliveries)
+    builders = (_warehouse, _shop, _partner, _wholesale, _deliveries, _listings)
     return [(table, rng.sample(rows, len(rows))) for b in builders for table, rows in b(rng)]
 
 
@@ -206,6 +206,15 @@ def _deliveries(rng):
     yield app.MESSAGES, _repeated(rng, messages)
 
 
+def _listings(rng):
+    pick = rng.choice
+    listings = [
+        (number, pick(CODES), _title(rng), pick(BRANDS), pick([None, 99, *IDS]), None, pick(TIMES))
+        for number in range(-3, 40)
+    ]
+    yield partner.LISTINGS, _repeated(rng, listings)
+
+
 def _key(*parts):
     return sha256("".join(f"{len(str(part))}:{part}" for part in parts).encode()).hexdigest()
 

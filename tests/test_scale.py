@@ -88,6 +88,13 @@ def test_groups_are_cut_down_before_the_shuffle(spark, sample_dir, query):
     assert plan.count(", Partial\n") == plan.count(", Final\n")
 
 
+def test_a_sample_may_be_larger_than_a_task_could_cut_down(spark, sample_dir):
+    sample = sample_for_review(spark, sample_dir, per_month=2_000)
+    sizes = sample.groupBy("export_month", "stratum_size").count().collect()
+    assert {count for _, size, count in sizes if size >= 2_000} == {2_000}
+    assert all(count == size for _, size, count in sizes if size < 2_000)
+
+
 @pytest.mark.parametrize("query", [conform_source, union_sources])
 def test_row_wise_steps_do_not_shuffle(spark, sample_dir, query):
     assert "Exchange" not in plan_of(query(spark, sample_dir))

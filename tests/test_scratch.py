@@ -6,6 +6,7 @@ import pytest
 
 from loadbay.parallel import run_together
 from loadbay.scratch import materialize, scratch_path, temporary_work
+from loadbay.warehouse import job
 
 
 def cluster_session(shared_folder):
@@ -29,6 +30,10 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         scratch_path(cluster_session(None), "rows")
 
 
+def test_a_job_leaves_no_working_data(warehouse):
+    assert not is_stored(job(lambda warehouse: materialize(warehouse.spark.range(1)))(warehouse))
+
+
 def test_a_block_removes_its_own_working_data_and_no_other(spark):
     outside = materialize(spark.range(1))
     with temporary_work(spark):
