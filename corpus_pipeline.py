@@ -14,7 +14,7 @@ from loadbay.llm.secret_scan import redact_secrets
 from loadbay.llm.tables import DOCUMENTS
 from loadbay.llm.toxicity import without_toxic
 from loadbay.operators.sizing import spread_for_parsing
-from loadbay.scratch import materialize
+from loadbay.scratch import scratch_path, temporary_work
 from loadbay.sources.reader import read_table
 
 
@@ -62,6 +62,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents in ``sf_dir``, storing each result in the shared folder."""
     docs = read_table(spark, sf_dir, DOCUMENTS)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        stored = scratch_path(spark, name)
+        with temporary_work(spark):
+            stage(spark, docs, sf_dir).write.parquet(stored)
+        docs = spark.read.parquet(stored)
     return docs
