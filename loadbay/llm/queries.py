@@ -13,7 +13,7 @@ from loadbay.llm.neighbours import build_index, search_index
 from loadbay.llm.packing import pack_mixture
 from loadbay.llm.secret_examples import starter_model
 from loadbay.llm.secret_scan import SecretModel, scan_secrets
-from loadbay.llm.segmentation import decoded, segment_documents
+from loadbay.llm.segmentation import segment_documents
 from loadbay.llm.sharding import assign_shards, regular_tree, shard_of
 from loadbay.llm.tables import DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from loadbay.llm.token_counts import with_token_counts
@@ -74,13 +74,13 @@ def grade_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_n_best(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's best segmentations with their ids, and whether each decodes to the text."""
     vocabulary = load_vocabulary(tokenizer_path(PIECE_MODEL))
-    return segment_documents(_texts(spark, data_dir), vocabulary, N_BEST).select(
+    return segment_documents(_texts(spark, data_dir), vocabulary, N_BEST, decode=True).select(
         "doc_id",
         "rank",
         "score",
         F.size("ids").alias("n_pieces"),
         "ids",
-        (decoded("ids", vocabulary) == F.col("text")).alias("round_trip"),
+        (F.col("decoded") == F.col("text")).alias("round_trip"),
     )
 
 

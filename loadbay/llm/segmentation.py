@@ -1,5 +1,7 @@
 """SentencePiece encoding into the n best segmentations of whole texts, and decoding."""
 
+from collections.abc import Callable
+
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -13,8 +15,12 @@ from loadbay.llm.lattice import PieceVocabulary, best_segmentations
 
 IDS_PER_BATCH = 1 << 20
 
+_UNREADABLE = "\N{REPLACEMENT CHARACTER}"
+
 
-def segmentations(text: ColumnOrName, vocabulary: PieceVocabulary, n_best: int) -> Column:
+def segmentations(
+    text: ColumnOrName, vocabulary: PieceVocabulary, n_best: int, decode: bool = False
+) -> Column:
     """A text's ``n_best`` segmentations, or all if it has fewer, as (score, ids), best first.
 
     A score is the sum of the pieces' scores in the model. For a unigram model the first is the
@@ -24,33 +30,45 @@ def segmentations(text: ColumnOrName, vocabulary: PieceVocabulary, n_best: int)
     A null or empty text has one segmentation, with no ids and the score 0. Segmentations with equal
     scores come in an order that depends on the text alone. A character that no piece covers becomes
     its bytes, or one unknown id if the model has no byte fallback.
+
+    With ``decode``, each also has its :func:`decoded` text. That is made in the same step, which
+    spares the ids a second way through Python.
     """
     if n_best < 1:
         raise ValueError(f"At least one segmentation must be asked for, not {n_best}")
 
+    fields = "score: double, ids: array<int>" + ", decoded: string" * decode
+    decode_ids = _decoder(vocabulary.processor) if decode else None
+
     def segment(texts: pa.Array) -> pa.Array:
-        return best_segmentations(texts, vocabulary, n_best)
+        found = best_segmentations(texts, vocabulary, n_best)
+        if not decode:
+            return found
+        scores, ids = found.values.flatten()
+        names = ["score", "ids", "decoded"]
+        paths = pa.StructArray.from_arrays([scores, ids, decode_ids(ids)], names)
+        return pa.ListArray.from_arrays(found.offsets, paths)
 
-    return_type = "array<struct<score: double, ids: array<int>>>"
-    return text_function(segment, return_type, min(BATCH_BYTES, 4 * BATCH_BYTES // n_best))(text)
+    batch_bytes = min(BATCH_BYTES, 4 * BATCH_BYTES // n_best)
+    return text_function(segment, f"array<struct<{fields}>>", batch_bytes)(text)
 
 
 def segment_documents(
-    docs: DataFrame, vocabulary: PieceVocabulary, n_best: int, text: str = "text"
+    docs: DataFrame,
+    vocabulary: PieceVocabulary,
+    n_best: int,
+    text: str = "text",
+    decode: bool = False,
 ) -> DataFrame:
-    """Repeat every row for each of its :func:`segmentations`, with rank (from 1), score and ids.
+    """Repeat every row for each of its :func:`segmentations`, with their fields and rank from 1.
 
     Nothing is shuffled. Repeated rows get equal results, and columns with the new names are
     replaced.
     """
-    ranked = F.transform(
-        segmentations(text, vocabulary, n_best),
-        lambda path, place: F.struct(
-            (place + 1).alias("rank"), path["score"].alias("score"), path["ids"].alias("ids")
-        ),
-    )
-    others = [f"`{name}`" for name in docs.drop("rank", "score", "ids").columns]
-    return docs.select(*others, F.inline(ranked))
+    others = docs.drop("rank", "score", "ids", *["decoded"] * decode).columns
+    paths = F.posexplode(segmentations(text, vocabulary, n_best, decode))
+    ranked = docs.select(F.struct(*(f"`{name}`" for name in others)).alias("row"), paths)
+    return ranked.select("row.*", (F.col("pos") + 1).alias("rank"), "col.*")
 
 
 def decoded(ids: ColumnOrName, vocabulary: PieceVocabulary) -> Column:
@@ -59,13 +77,17 @@ def decoded(ids: ColumnOrName, vocabulary: PieceVocabulary) -> Column:
     Every segmentation gives back its normalised text. As in the library, a "▁" that stood in the
     text comes back as a space.
     """
-    processor = vocabulary.processor
+    return F.arrow_udf(_decoder(vocabulary.processor), "string")(ids)
+
+
+def _decoder(processor: SentencePieceProcessor) -> Callable[[pa.Array], pa.Array]:
+    """Joins the pieces' bytes in Arrow, and asks the library only about special or broken ids."""
     inner = [_surface(processor, id_) for id_ in range(len(processor))]
     leading = [
         processor.decode([id_]).encode() if surface and not processor.is_byte(id_) else surface
         for id_, surface in enumerate(inner)
     ]
-    # Control ids have no surface, and neither has a first piece after which more space is dropped.
+    # A model that drops leading spaces may go on dropping them after a first piece of nothing else.
     drops_spaces = processor.normalize("  a") == processor.normalize("a")
     leading = [None if drops_spaces and not surface else surface for surface in leading]
     surfaces = pa.array(inner + leading, pa.binary())
@@ -81,11 +103,11 @@ def decoded(ids: ColumnOrName, vocabulary: PieceVocabulary) -> Column:
         lists, texts = lists.fill_null([]) if lists.null_count else lists, []
         for rows in balanced_slices(lists.value_lengths().to_numpy(), IDS_PER_BATCH):
             for row, joined in enumerate(join_surfaces(lists[rows]), rows.start):
-                text = "�" if joined is None else joined.decode(errors="replace")
-                texts.append(processor.decode(lists[row].as_py()) if "�" in text else text)
+                text = _UNREADABLE if joined is None else joined.decode(errors="replace")
+                texts.append(processor.decode(lists[row].as_py()) if _UNREADABLE in text else text)
         return pa.array(texts, pa.string())
 
-    return F.arrow_udf(decode, "string")(ids)
+    return decode
 
 
 def _surface(processor: SentencePieceProcessor, id_: int) -> bytes | None:
