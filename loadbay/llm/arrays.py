@@ -80,3 +80,20 @@ def coded_words(word_lists: pa.ListArray) -> tuple[pa.Array, np.ndarray, np.ndar
     coded = words.dictionary_encode()
     rows = np.repeat(np.arange(len(word_lists)), word_lists.value_lengths().to_numpy())
     return coded.dictionary, rows[filled], coded.indices.to_numpy()[filled]
+
+
+def first_of_runs(flags: np.ndarray) -> np.ndarray:
+    """Which of the flags are set while the one before is not."""
+    return flags & np.append(True, ~flags[:-1])
+
+
+def cut_words(
+    characters: np.ndarray, lengths: np.ndarray, starts_word: np.ndarray
+) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Cut texts laid end to end before the flagged characters: the words, and each text's count."""
+    text_starts = offsets_of(lengths)
+    cuts = np.append(starts_word, True)
+    cuts[text_starts] = True
+    starts = np.flatnonzero(cuts)
+    words = binary_array(characters, np.diff(starts)).dictionary_encode()
+    return words, np.diff(starts.searchsorted(text_starts))

@@ -19,12 +19,22 @@ import pandas as pd
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from loadbay.llm.arrays import binary_array, binary_values, list_array, offsets_of, unroll
+from loadbay.llm.arrays import (
+    binary_values,
+    cut_words,
+    first_of_runs,
+    list_array,
+    offsets_of,
+    unroll,
+)
 from loadbay.llm.encoders import SPACE_MARK, pieces_end_with_words
 
 # By how much SentencePiece scores an unknown character below its worst piece.
 UNKNOWN_PENALTY = 10.0
 
+# So many words advance together: enough to fill array operations, and few enough to stay in cache.
+WORDS_AT_ONCE = 4096
+
 NO_PIECE = -1
 CODE_POINT_BITS = 21
 
@@ -65,7 +75,7 @@ def load_vocabulary(path: str) -> PieceVocabulary:
         for character in piece:
             node = nodes.setdefault(node << CODE_POINT_BITS | ord(character), len(nodes) + 1)
         ends.append(node)
-    piece_at = np.full(len(nodes) + 1, NO_PIECE, np.int32)
+    piece_at = np.full(len(nodes) + 1, NO_PIECE, np.min_scalar_type(-len(processor)))
     piece_at[ends] = ordinary
     scores = np.array([*map(processor.get_score, range(len(processor))), -np.inf])
     scores[processor.unk_id()] = scores[ordinary].min() - UNKNOWN_PENALTY
@@ -116,7 +126,7 @@ class _Lattice:
 
     Attributes:
         first, last: The position of each word's first and last character.
-        pieces: For each position, the piece of each length that ends there.
+        pieces: For each length from 1, the piece that ends at each position.
         forward: The best score of the word up to and with each position.
         regret: By how much the second best path to there is worse.
     """
@@ -126,11 +136,17 @@ class _Lattice:
         self._unknown = vocabulary.processor.unk_id()
         self.first = offsets_of(lengths)[:-1]
         self.last = self.first + lengths - 1
-        self.pieces = np.full((len(characters), vocabulary.longest), NO_PIECE, np.int32)
+        shape = vocabulary.longest, len(characters)
+        self.pieces = np.full(shape, NO_PIECE, vocabulary.piece_at.dtype)
         self.forward, self.regret = np.zeros(len(characters)), np.zeros(len(characters))
-        self._best_length = np.zeros(len(characters), np.int64)
-        self._find_pieces(lengths, vocabulary)
-        self._run_forward(lengths)
+        self._best_length = np.zeros(len(characters), np.int16)
+        goes_on = np.ones(len(characters), bool)
+        goes_on[self.last] = False
+        for start in range(0, len(lengths), WORDS_AT_ONCE):
+            first, own = (array[start : start + WORDS_AT_ONCE] for array in (self.first, lengths))
+            longest_first = np.argsort(-own, kind="stable")
+            self._find_pieces(np.arange(first[0], first[-1] + own[-1]), goes_on, vocabulary)
+            self._run_forward(first[longest_first], own[longest_first])
 
     def best_paths(self) -> pa.ListArray:
         """Each word's best path."""
@@ -141,7 +157,7 @@ class _Lattice:
             position = position - self._best_length[position]
             position, first = position[position >= first], first[position >= first]
         ends = np.flatnonzero(on_path)
-        ids = self.pieces[ends, self._best_length[ends] - 1]
+        ids = self.pieces[self._best_length[ends] - 1, ends]
         symbols = np.where(ids == self._unknown, ~self._characters[ends], ids)
         return list_array(symbols, np.diff(ends.searchsorted(self.last, "right"), prepend=0))
 
@@ -163,7 +179,7 @@ class _Lattice:
                 yield loss, paths
                 continue
             best = self.forward.item(position)
-            for length, id_ in enumerate(self.pieces[position].tolist(), 1):
+            for length, id_ in enumerate(self.pieces[:, position].tolist(), 1):
                 if id_ == NO_PIECE:
                     continue
                 before = position - length
@@ -174,51 +190,42 @@ class _Lattice:
                 path = (word, symbol, onward)
                 heapq.heappush(frontier, (loss + (best - estimate), *place, next(order), path))
 
-    def _find_pieces(self, lengths: np.ndarray, vocabulary: PieceVocabulary) -> None:
-        """Walk down the trie from all positions at once."""
-        goes_on = np.ones(len(self._characters), bool)
-        goes_on[self.last] = False
-        position = np.arange(len(self._characters))
+    def _find_pieces(
+        self, position: np.ndarray, goes_on: np.ndarray, vocabulary: PieceVocabulary
+    ) -> None:
+        """Walk down the trie from many positions at once, as long as their word ``goes_on``."""
         node = np.zeros_like(position)
-        for length in range(min(vocabulary.longest, lengths.max(initial=0))):
-            step = node << CODE_POINT_BITS | self._characters[position]
+        for length in range(vocabulary.longest):
+            step = node << CODE_POINT_BITS | self._characters.take(position)
             node = vocabulary.steps.get_indexer(step) + 1
-            self.pieces[position, length] = vocabulary.piece_at[node]
-            alive = np.flatnonzero((node > 0) & goes_on[position])
-            position, node = position[alive] + 1, node[alive]
-        self.pieces[self.pieces[:, 0] == NO_PIECE, 0] = self._unknown
-
-    def _run_forward(self, lengths: np.ndarray) -> None:
-        """Advance all words by one character at a time."""
-        first = self.first
-        for depth in range(lengths.max(initial=0)):
-            first, lengths = first[lengths > depth], lengths[lengths > depth]
-            position, word = first + depth, np.arange(len(first))
-            reach = min(depth + 1, self.pieces.shape[1])
-            totals = self.forward[position[:, None] - np.arange(1, reach + 1)]
-            totals[:, depth:] = 0.0
-            totals += self._scores[self.pieces[position, :reach]]
-            length = totals.argmax(axis=1) + 1
-            best = totals[word, length - 1]
-            totals[word, length - 1] = -np.inf
-            earlier_regret = np.where(length > depth, np.inf, self.regret[position - length])
-            self.regret[position] = np.minimum(best - totals.max(axis=1), earlier_regret)
+            self.pieces[length].put(position, vocabulary.piece_at.take(node))
+            alive = np.flatnonzero((node > 0) & goes_on.take(position))
+            position, node = position.take(alive) + 1, node.take(alive)
+        self.pieces[0, self.pieces[0] == NO_PIECE] = self._unknown
+
+    def _run_forward(self, first: np.ndarray, lengths: np.ndarray) -> None:
+        """Advance words, which are sorted longest first, by one character at a time."""
+        sizes = np.arange(1, len(self.pieces) + 1, dtype=np.int16)[:, None]
+        # The words' scores before a last piece of each length.
+        before = np.zeros((1, len(first)))
+        for depth, words in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0])).tolist()):
+            position, before = first[:words] + depth, before[:, :words]
+            totals = before + self._scores.take(self.pieces[: len(before)].take(position, axis=1))
+            best = totals.max(axis=0)
+            length = ((totals == best) * sizes[: len(before)]).max(axis=0)
+            totals[length - 1, np.arange(words)] = -np.inf
+            earlier_regret = np.where(length > depth, np.inf, self.regret.take(position - length))
+            self.regret[position] = np.minimum(best - totals.max(axis=0), earlier_regret)
             self.forward[position], self._best_length[position] = best, length
+            before = np.vstack((best, before[: len(sizes) - 1]))
 
 
 def _words(texts: pa.Array, vocabulary: PieceVocabulary) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The words of the normalised texts in UTF-32, and their number in each text."""
     normalised = [vocabulary.processor.normalize(text) for text in texts.to_pylist()]
     characters = np.frombuffer("".join(normalised).encode("utf-32-le"), "<i4")
-    text_starts = offsets_of(np.array([len(text) for text in normalised]))
-    starts_word = np.zeros(len(characters) + 1, bool)
-    if vocabulary.has_words:
-        is_space = characters == ord(SPACE_MARK)
-        starts_word[1:-1] = is_space[1:] & ~is_space[:-1]
-    starts_word[text_starts] = True
-    starts = np.flatnonzero(starts_word)
-    words = binary_array(characters, np.diff(starts)).dictionary_encode()
-    return words, np.diff(starts.searchsorted(text_starts))
+    starts_word = first_of_runs(characters == ord(SPACE_MARK)) & vocabulary.has_words
+    return cut_words(characters, np.array([len(text) for text in normalised]), starts_word)
 
 
 def _least(values: np.ndarray, wanted: int) -> np.ndarray:

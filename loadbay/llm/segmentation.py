@@ -49,7 +49,7 @@ def segmentations(
         paths = pa.StructArray.from_arrays([scores, ids, decode_ids(ids)], names)
         return pa.ListArray.from_arrays(found.offsets, paths)
 
-    batch_bytes = min(BATCH_BYTES, 4 * BATCH_BYTES // n_best)
+    batch_bytes = min(2 * BATCH_BYTES, 6 * BATCH_BYTES // n_best)
     return text_function(segment, f"array<struct<{fields}>>", batch_bytes)(text)
 
 
