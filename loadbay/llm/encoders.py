@@ -11,6 +11,7 @@ import os
 import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +20,13 @@ from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from loadbay.llm.arrays import balanced_slices
+from loadbay.llm.arrays import balanced_slices, binary_values, cut_words, first_of_runs, list_array
 
 # How SentencePiece writes a space.
 SPACE_MARK = "▁"
 
-# The words into which a byte-level pre-tokenizer splits a text.
-BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# How a byte-level pre-tokenizer splits a word with at most one space before it, or a run of spaces.
+BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
 
 # Vocabularies are broadcast, so their files are held to this size.
 MAX_FILE_BYTES = 64 * 1024 * 1024
@@ -33,6 +34,12 @@ MAX_FILE_BYTES = 64 * 1024 * 1024
 # The backtracking of tiktoken's regular expressions is safe for texts up to this length.
 _MAX_RANKED_CHARS = 50_000
 
+# The larger a batch, the more of its words are repeats that need no encoding.
+WORD_BATCH_BYTES = 8 * 1024 * 1024
+
+# A character that ordinary text lacks, and the id by which it keeps a batch's words apart.
+_WORD_END, _WORD_END_ID = "\0", 2**32 - 1
+
 _STAND_IN = "a"
 
 Encode = Callable[[list[str]], list[Sequence[int]]]
@@ -104,7 +111,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 def load_encoder(spark: SparkSession, path: str) -> Encoder:
-    """Read a SentencePiece ``.model`` or a ``tokenizers`` ``.json``, and send it to the executors."""
+    """Read a SentencePiece ``.model`` or a ``tokenizers`` ``.json``, and broadcast it."""
     if os.path.getsize(path) > MAX_FILE_BYTES:
         raise ValueError(f"{path} is too large to broadcast")
     if path.endswith(".model"):
@@ -142,10 +149,13 @@ def _tokenizers_encoder(spark: SparkSession, tokenizer: Tokenizer) -> Encoder:
     by_rank = _as_ranks(tokenizer, special_strings)
     ranks = by_rank and spark.sparkContext.broadcast(by_rank)
 
-    def encode(text: str) -> Sequence[int]:
-        if ranks and _is_ordinary(text, special_strings):
-            return ranks.value.encode_to_numpy(text, disallowed_special=())
-        return shared.value.encode(text, add_special_tokens=False).ids
+    def encode_batch(texts: list[str]) -> list[Sequence[int]]:
+        is_ranked = [bool(ranks) and _is_ordinary(text, special_strings) for text in texts]
+        ranked = _encode_words(list(compress(texts, is_ranked)), ranks and ranks.value)
+        return [
+            next(ranked) if quickly else shared.value.encode(text, add_special_tokens=False).ids
+            for text, quickly in zip(texts, is_ranked)
+        ]
 
     splitter = tokenizer.pre_tokenizer
     take_space = any(token.rstrip or re.search(r"\s", token.content) for token in added)
@@ -157,7 +167,24 @@ def _tokenizers_encoder(spark: SparkSession, tokenizer: Tokenizer) -> Encoder:
         and all(splitter.pre_tokenize_str(f"{end}{separator}b")[0][1] == (0, 1) for end in "a1_.。")
     ]
     size = max(tokenizer.get_vocab().values()) + 1
-    return Encoder(lambda texts: list(map(encode, texts)), size, "".join(separators))
+    return Encoder(encode_batch, size, "".join(separators), batch_bytes=WORD_BATCH_BYTES)
+
+
+def _encode_words(texts: list[str], ranks: tiktoken.Encoding) -> Iterator[np.ndarray]:
+    """The ids of ordinary texts, from encoding each of their different words only once."""
+    data, lengths = binary_values(pa.array(texts, pa.string()), np.uint8)
+    is_space = data <= ord(" ")
+    # The last space before a word belongs to that word, and those before it form a run.
+    leads_word = is_space & np.append(~is_space[1:], False)
+    leads_word[lengths.cumsum()[lengths > 0] - 1] = False
+    words, counts = cut_words(data, lengths, first_of_runs(is_space) | leads_word)
+    letters, word_lengths = binary_values(words.dictionary, np.uint8)
+    listed = np.insert(letters, word_lengths.cumsum(), ord(_WORD_END)).tobytes().decode()
+    ids = ranks.encode_to_numpy(_WORD_END + listed, allowed_special="all")
+    ends = ids == _WORD_END_ID
+    per_word = list_array(ids[~ends], np.diff(np.flatnonzero(ends)) - 1).take(words.indices)
+    text_ends = per_word.offsets.to_numpy()[counts.cumsum()]
+    yield from np.split(per_word.values.to_numpy(), text_ends[:-1])
 
 
 def _as_ranks(tokenizer: Tokenizer, special_strings: list[str]) -> tiktoken.Encoding | None:
@@ -185,8 +212,9 @@ def _as_ranks(tokenizer: Tokenizer, special_strings: list[str]) -> tiktoken.Enco
     hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
     to_bytes = dict(enumerate(hidden, 256))
     ranks = {token.translate(to_bytes).encode("latin-1"): id_ for token, id_ in ids.items()}
+    word_end = {_WORD_END: _WORD_END_ID}
     return tiktoken.Encoding(
-        "byte_level", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={}
+        "byte_level", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens=word_end
     )
 
 

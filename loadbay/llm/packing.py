@@ -130,7 +130,7 @@ def pack_mixture(
     encoded = docs.select(
         F.col("doc_id").cast("bigint"),
         F.col("source").cast("string"),
-        text_function(encode, "binary")("text").alias("ids"),
+        text_function(encode, "binary", encoder.batch_bytes)("text").alias("ids"),
     )
     doc_tokens = F.expr(f"length(ids) DIV {stored_type.itemsize}")
     draw = F.xxhash64(F.lit(seed), "doc_id", F.when(F.isnull("doc_id"), F.col("ids")))
