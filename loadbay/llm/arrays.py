@@ -26,6 +26,8 @@ def text_function(
             texts = texts.cast(pa.string()).fill_null("")
             for rows in balanced_slices(pc.binary_length(texts).to_numpy(), batch_bytes):
                 yield compute(texts[rows], *(column[rows] for column in others))
+        # The worker lives on, and would hold its freed buffers during other stages.
+        pa.default_memory_pool().release_unused()
 
     evaluate.__name__ = compute.__name__
     return F.arrow_udf(evaluate, return_type)

@@ -15,13 +15,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from loadbay.functions import ColumnOrName
 from loadbay.llm.arrays import coded_words, list_array, offsets_of, text_function
 
-# The number of places that are permuted. It fixes the size of the broadcast at 32 MiB.
+# The number of places that are permuted. Each task derives both tables, 32 MiB, from the seed.
 PLACES = 1 << 22
 
 SHINGLES_PER_STEP = 1024
@@ -42,7 +42,8 @@ class CirculantMinHash:
     def permutations(self) -> tuple[np.ndarray, np.ndarray]:
         """The scattering permutation, and the shifted one with its start repeated at its end."""
         random = np.random.default_rng(self.seed)
-        scatter, shifted = (random.permutation(PLACES).astype(np.uint32) for _ in range(2))
+        places = np.arange(PLACES, dtype=np.uint32)
+        scatter, shifted = random.permutation(places), random.permutation(places)
         return scatter, np.concatenate((shifted, shifted[: self.bands * self.band_rows - 1]))
 
     def signature(
@@ -72,12 +73,14 @@ class CirculantMinHash:
             ordered = np.sort(shingles[start : start + size])
             yield np.concatenate((ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]))
 
-    def sketch(self, spark: SparkSession, text: ColumnOrName) -> Column:
+    def sketch(self, text: ColumnOrName) -> Column:
         """A text's n_shingles, the digest of its set, and its bucket in each band."""
-        permutations = spark.sparkContext.broadcast(self.permutations())
+        permutations: list[np.ndarray] = []
 
         def sketch_texts(texts: pa.Array) -> pa.Array:
-            scatter, shifted = permutations.value
+            if not permutations:
+                permutations.extend(self.permutations())
+            scatter, shifted = permutations
             shifts = sliding_window_view(shifted, self.bands * self.band_rows)
             sets = list(self.shingle_sets(texts))
             signatures = np.array([self.signature(one, scatter, shifts) for one in sets], np.uint64)

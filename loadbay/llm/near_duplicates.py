@@ -56,7 +56,7 @@ def find_near_duplicates(
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}")
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").where(F.isnotnull("doc_id"))
-    sketches = _per_document(texts, minhash.sketch(docs.sparkSession, "text"))
+    sketches = _per_document(texts, minhash.sketch("text"))
     worded = sketches.where("n_shingles > 0")
     circles = _circles(worded)
     candidates = rows_with_keys(texts, circles.select("doc_id"), ["doc_id"])

@@ -154,7 +154,7 @@ def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """Per batch, the number of examples and of toxic examples that hold each word."""
     for batch in batches:
         texts, toxic = batch["text"].fill_null(""), batch["grade"].to_numpy() > 0
-        for part in balanced_slices(pc.binary_length(texts).to_numpy(), 4 * BATCH_BYTES):
+        for part in balanced_slices(pc.binary_length(texts).to_numpy(), 2 * BATCH_BYTES):
             words, rows, codes = _words(texts[part])
             rows, codes, _ = _count_pairs(rows, codes)
             holders = np.bincount(codes, minlength=len(words))
