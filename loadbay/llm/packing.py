@@ -9,12 +9,11 @@ knows the deficits that earlier windows and partitions leave, without waiting fo
 result is that of one sequential pass over the whole corpus. Only the last window needs padding.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,9 +28,7 @@ from loadbay.llm.arrays import (
 from loadbay.llm.encoders import Encoder
 from loadbay.operators.ordered import SlicedWindow, total_before
 from loadbay.scratch import materialize
-
-# Every task gets the list of sources, so there may be at most this many.
-MAX_SOURCES = 10_000
+from loadbay.tables import literal_table
 
 # Deficits are integers that count in parts of a token this fine.
 UNITS_PER_TOKEN = 1 << 16
@@ -92,6 +89,7 @@ def pack_mixture(
     end_id: int,
     weights: Mapping[str | None, float] | None = None,
     packet: int = 1,
+    own_queues: int = 256,
     seed: int = 0,
 ) -> DataFrame:
     """Lay every token of ``docs`` (doc_id, text, source) into windows, exactly once.
@@ -107,17 +105,17 @@ def pack_mixture(
         window: The tokens in a sequence.
         end_id: The id that ends each document.
         weights: Each source's relative share of a window, by default its share of all tokens.
-            When a source runs out, the others fill its place in proportion. One without a positive
-            weight gets the least possible share, and so comes mostly after the others.
+            When a source runs out, the others fill its place in proportion. Those without a
+            positive weight share one queue of the least possible share, and so come mostly last.
         packet: The tokens that a source sends at a time. A larger packet cuts documents less
             often, but a single window then meets the mixture only to within a packet per source.
+        own_queues: Without ``weights``, this many of the largest sources have a queue each. All
+            others, of which there may be any number, take turns in one more, document by document.
+            That queue gets their joint share of every window.
 
     Returns:
         One row per piece: doc_id, source, start (its document's tokens before it), length,
         doc_tokens, sequence_id, offset (in the sequence) and ids (little-endian unsigned 32-bit).
-
-    Raises:
-        ValueError: If there are more than ``MAX_SOURCES`` sources.
     """
     if window < 1 or packet < 1:
         raise ValueError(f"The window and the packet must be positive, not {window} and {packet}")
@@ -136,21 +134,20 @@ def pack_mixture(
     draw = F.xxhash64(F.lit(seed), "doc_id", F.when(F.isnull("doc_id"), F.col("ids")))
     encoded = materialize(encoded.withColumns({"doc_tokens": doc_tokens, "draw": draw}), "zstd")
 
-    queues = encoded.groupBy("source").sum("doc_tokens").orderBy("source").take(MAX_SOURCES + 1)
-    if len(queues) > MAX_SOURCES:
-        raise ValueError(f"A mixture can have at most {MAX_SOURCES} sources")
-    sources = [source for source, _ in queues]
-    totals = np.array([total for _, total in queues], np.int64)
-    shares = totals if weights is None else np.array([max(weights.get(s, 0), 0) for s in sources])
+    own = _own_queues(encoded, weights, own_queues)
+    others = (encoded.select(F.sum("doc_tokens")).first()[0] or 0) - sum(own.values())
+    totals = np.array([*own.values(), others] if others else [*own.values()], np.int64)
+    shares = totals if weights is None else np.array([*map(weights.get, own), 0][: len(totals)])
     turns = _Turns(totals, _quanta(shares, window), packet)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in balanced_slices(batch["doc_tokens"].to_numpy(), TOKENS_PER_BATCH):
-                yield _pieces(batch[rows], stored_type, sources, turns, window)
+                yield _pieces(batch[rows], stored_type, turns, window)
 
-    in_queue = SlicedWindow(encoded, ["source"], ["draw", "doc_tokens"])
-    return in_queue.apply(encoded, queued=total_before("doc_tokens")).mapInArrow(cut, PIECES)
+    waiting = _with_queue(encoded, list(own))
+    in_queue = SlicedWindow(waiting, ["queue"], ["draw", "doc_tokens"])
+    return in_queue.apply(waiting, queued=total_before("doc_tokens")).mapInArrow(cut, PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, window: int, pad_id: int) -> DataFrame:
@@ -165,6 +162,25 @@ def assemble_sequences(pieces: DataFrame, window: int, pad_id: int) -> DataFrame
     )
 
 
+def _own_queues(
+    encoded: DataFrame, weights: Mapping[str | None, float] | None, largest: int
+) -> dict[str | None, int]:
+    """The tokens of each weighted source, or else of the ``largest``, sorted by source."""
+    if weights is not None:
+        weighted = [source for source, weight in weights.items() if weight > 0]
+        largest = len(weighted)
+        encoded = _with_queue(encoded, weighted).where(F.col("queue") < largest)
+    sizes = encoded.groupBy("source").agg(F.sum("doc_tokens").alias("tokens"))
+    return dict(sizes.orderBy(F.desc("tokens"), "source").limit(largest).sort("source").collect())
+
+
+def _with_queue(rows: DataFrame, sources: Sequence[str | None]) -> DataFrame:
+    """Add the column queue: the place of a row's source in ``sources``, or else the next after."""
+    places = literal_table(rows.sparkSession, {"queue": "int", "own": "string"}, enumerate(sources))
+    placed = rows.join(F.broadcast(places), F.expr("source <=> own"), "left")
+    return placed.drop("own").fillna({"queue": len(sources)})
+
+
 def _quanta(shares: np.ndarray, window: int) -> np.ndarray:
     """Divide the units of one window by ``shares``, giving every queue at least one."""
     bounds = np.rint(np.cumsum(shares) / (shares.sum() or 1) * window * UNITS_PER_TOKEN)
@@ -172,11 +188,10 @@ def _quanta(shares: np.ndarray, window: int) -> np.ndarray:
 
 
 def _pieces(
-    docs: pa.RecordBatch, stored_type: np.dtype, sources: list, turns: _Turns, window: int
+    docs: pa.RecordBatch, stored_type: np.dtype, turns: _Turns, window: int
 ) -> pa.RecordBatch:
     ids, doc_tokens = binary_values(docs["ids"], stored_type)
-    queue = pc.index_in(docs["source"], pa.array(sources, pa.string())).to_numpy()
-    queued = docs["queued"].to_numpy()
+    queue, queued = docs["queue"].to_numpy(), docs["queued"].to_numpy()
     doc, place, length = turns.runs(queue, queued, queued + doc_tokens)
 
     # A document's runs that touch are joined, and then cut where a window ends.

@@ -100,5 +100,29 @@ def test_a_source_without_a_weight_comes_last(spark, encoder):
     assert order == sorted(order, reverse=True) and set(order) == {1, 2} and len(order) < 10
 
 
+def test_sources_without_a_weight_do_not_cut_each_other_up(spark, encoder):
+    records = [(n, prose(100, n), source) for n, source in enumerate(["a", None, "b", "wanted"])]
+    docs = frame(spark, records, doc_id="bigint", text="string", source="string")
+    weights = {"wanted": 1, "b": 0, "absent": 5}
+    pieces = pack_mixture(docs, encoder, window=4096, end_id=0, weights=weights).collect()
+    assert sorted((row.doc_id, row.length) for row in pieces) == [
+        (n, len(ids_of(text))) for n, text, _ in records
+    ]
+
+
+def test_any_number_of_small_sources_get_their_joint_share(spark, encoder):
+    records = [(n, prose(2, n), f"host {n}" if n % 3 else "web") for n in range(18_000)]
+    docs = frame(spark, records, doc_id="bigint", text="string", source="string")
+    pieces = pack_mixture(docs, encoder, window=512, end_id=0, own_queues=1)
+    packed, from_web = defaultdict(list), Counter()
+    for piece in pieces.orderBy("sequence_id", "offset").collect():
+        packed[piece.doc_id, piece.source] += unpacked(piece.ids)
+        from_web[piece.sequence_id] += piece.length * (piece.source == "web")
+    assert packed == {(n, source): ids_of(text) for n, text, source in records}
+    tokens = sum(map(len, packed.values()))
+    share = 512 * from_web.total() / tokens
+    assert all(abs(from_web[sequence] - share) < 2 for sequence in range(tokens // 512))
+
+
 def test_an_empty_corpus_gives_no_rows(spark, empty_corpus):
     assert pack_documents(spark, empty_corpus).collect() == []
