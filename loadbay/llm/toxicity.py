@@ -1,6 +1,9 @@
-"""Grading toxicity by ordinal regression on a text's words.
+"""Grading toxicity by ordinal regression on a text's terms.
+
+The terms are all whole words and, besides them, their stems, by which a form of an insult is known
+that no labelled text holds. A term's feature is the square root of its share of the text's words,
+so scores compare across lengths.
 
-A word's feature is the square root of its share of the text, so scores compare across lengths.
 Weights are never negative: friendly words can dilute an insult, but not cancel it.
 """
 
@@ -31,6 +34,14 @@ from loadbay.scratch import materialize, temporary_work
 LASSO = 1e-3
 RIDGE = 1e-4
 
+# A term must be this many times as frequent in toxic examples as in clean ones. In a large sample,
+# common stems would otherwise pass on slight differences, and the features would not be sparse.
+MIN_LIFT = 3
+
+# A stem stands for all words that begin with its letters, and is written with the mark after them.
+STEM_LENGTHS = range(4, 9)
+STEM_MARK = "*"
+
 GRADING = "struct<severity: double, grade: int, toxic_probability: double>"
 
 _ASCII_MARKS_TO_SPACES = np.array(
@@ -42,16 +53,16 @@ _OTHER_MARKS = "«»‹›“”„‘’‚¡¿…–—。，、！？"
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """Words with their weights, and one threshold between each two of the ascending ``grades``."""
+    """Terms with their weights, and one threshold between each two of the ascending ``grades``."""
 
-    words: list[str]
+    terms: list[str]
     weights: list[float]
     thresholds: list[float]
     grades: list[int]
 
     def grade(self, texts: pa.Array) -> pa.StructArray:
         """Each text's expected grade, its median grade, and its chance of a grade above 0."""
-        scores = _features(texts, self.words).times(np.array(self.weights))
+        scores = _features(texts, self.terms).times(np.array(self.weights))
         above = chances_above(scores, np.array(self.thresholds))
         chances = -np.diff(above, axis=1, prepend=1.0, append=0.0)
         grades = np.array(self.grades, np.int32)
@@ -66,13 +77,13 @@ def train_severity_model(
     labels: DataFrame,
     *,
     max_examples: int = 30_000,
-    max_words: int = 2048,
+    max_terms: int = 2048,
     derived_grades: int = 3,
 ) -> SeverityModel:
     """Fit the model to the whole texts of a bounded sample of labelled documents.
 
-    Spark counts the sample's words and picks those most typical of toxic texts. Only their
-    features are collected, so at most ``max_examples`` times ``max_words`` numbers.
+    Spark counts the sample's terms and picks those most typical of toxic texts. Only their
+    features are collected, so at most ``max_examples`` times ``max_terms`` numbers.
 
     Labels without an id, a grade or a document are ignored. Copies of a text count once, with
     their highest grade. With fewer than two different grades, the model gives the only one, or 0.
@@ -81,7 +92,7 @@ def train_severity_model(
         docs: doc_id and text.
         labels: doc_id and grade, an integer that is 0 for clean texts and grows with severity.
         max_examples: The size of the sample, which is chosen by a hash of the id.
-        max_words: The number of words that may get a weight.
+        max_terms: The number of words and stems that may get a weight.
         derived_grades: If the labels only say 0 or 1, the toxic examples are divided into this
             many grades of equal size, by how dense in abusive words a first fit finds them.
     """
@@ -91,8 +102,8 @@ def train_severity_model(
     with temporary_work(docs.sparkSession):
         copies = labelled.withColumn("digest", F.xxhash64("text"))
         examples = materialize(first_per_group(copies, ["digest"], [F.desc("grade")]))
-        words = _telling_words(examples, max_words)
-        features, given = _collect_features(examples, words)
+        terms = _telling_terms(examples, max_terms)
+        features, given = _collect_features(examples, terms)
     levels, grades = np.unique(given, return_inverse=True)
     if len(levels) < 2:
         return SeverityModel([], [], [], levels.tolist() or [0])
@@ -104,7 +115,7 @@ def train_severity_model(
         weights, thresholds = fit_cumulative_logit(features, grades, LASSO, RIDGE)
     used = np.flatnonzero(weights)
     return SeverityModel(
-        [words[word] for word in used], weights[used].tolist(), thresholds.tolist(), levels.tolist()
+        [terms[term] for term in used], weights[used].tolist(), thresholds.tolist(), levels.tolist()
     )
 
 
@@ -126,16 +137,16 @@ def without_toxic(
     return docs.where(text_function(model.grade, GRADING)(text)["toxic_probability"] < reject_from)
 
 
-def _telling_words(examples: DataFrame, max_words: int) -> list[str]:
-    """The words that occur in toxic examples more often than chance explains, by a G-test.
+def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
+    """The terms that occur in toxic examples more often than chance explains, by a G-test.
 
-    More examples bring more words that could pass by luck, so the bar rises with their number.
+    More examples bring more terms that could pass by luck, so the bar rises with their number.
     """
     total, toxic_total = examples.select(F.count("*"), F.count_if(F.col("grade") > 0)).first()
     counts = (
         examples.select("text", "grade")
-        .mapInArrow(_count_holders, "word string, holders long, toxic long")
-        .groupBy("word")
+        .mapInArrow(_count_holders, "term string, holders long, toxic long")
+        .groupBy("term")
         .agg(F.sum("holders").alias("holders"), F.sum("toxic").alias("toxic"))
     )
 
@@ -146,42 +157,67 @@ def _telling_words(examples: DataFrame, max_words: int) -> list[str]:
     holders, toxic = F.col("holders"), F.col("toxic")
     by_chance = holders * toxic_total / (total + 1)
     evidence = surprise(toxic, by_chance) + surprise(holders - toxic, holders - by_chance)
-    telling = counts.where((toxic > by_chance) & (evidence > 2 * math.log(total + 1)))
-    return [row.word for row in telling.orderBy(evidence.desc(), "word").take(max_words)]
+    typical = toxic * (total + 1 - toxic_total) > (holders - toxic) * toxic_total * MIN_LIFT
+    telling = counts.where(typical & (evidence > 2 * math.log(total + 1)))
+    narrowest_first = F.col("term").endswith(STEM_MARK), F.length("term").desc(), "term"
+    ranked = telling.orderBy(evidence.desc(), *narrowest_first)
+    best = [row.term for row in ranked.take(max_terms * (1 + len(STEM_LENGTHS)))]
+    return list(_without_idle_stems(best))[:max_terms]
+
+
+def _without_idle_stems(ranked: list[str]) -> Iterator[str]:
+    """Leave out each stem that tells no more than a narrower term does.
+
+    The stem of a single insult would only put its blame on harmless words that begin alike.
+    """
+    idle = set()
+    for term in ranked:
+        if term not in idle:
+            yield term
+        idle.update(term[:length] + STEM_MARK for length in STEM_LENGTHS)
 
 
 def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per batch, the number of examples and of toxic examples that hold each word."""
+    """Per batch, how often all examples and the toxic ones hold each term.
+
+    Each different word of an example counts once, so one example can show several forms of a stem.
+    """
     for batch in batches:
         texts, toxic = batch["text"].fill_null(""), batch["grade"].to_numpy() > 0
-        for part in balanced_slices(pc.binary_length(texts).to_numpy(), 2 * BATCH_BYTES):
+        for part in balanced_slices(pc.binary_length(texts).to_numpy(), BATCH_BYTES):
             words, rows, codes = _words(texts[part])
-            rows, codes, _ = _count_pairs(rows, codes)
-            holders = np.bincount(codes, minlength=len(words))
-            toxic_holders = np.bincount(codes[toxic[part][rows]], minlength=len(words))
-            yield pa.record_batch({"word": words, "holders": holders, "toxic": toxic_holders})
-
-
-def _collect_features(examples: DataFrame, words: list[str]) -> tuple[SparseRows, np.ndarray]:
+            rows, codes, _ = _count_pairs(rows << 32 | codes)
+            coded = _terms(words).dictionary_encode()
+            rows, terms, forms = _count_terms(rows, codes, coded.indices)
+            holders, toxic_holders = (
+                np.bincount(terms, counted).astype(np.int64)
+                for counted in (forms, forms * toxic[part][rows])
+            )
+            yield pa.record_batch(
+                {"term": coded.dictionary, "holders": holders, "toxic": toxic_holders}
+            )
+
+
+def _collect_features(examples: DataFrame, terms: list[str]) -> tuple[SparseRows, np.ndarray]:
     def entries(texts: pa.Array) -> pa.Array:
-        rows, columns, values, _ = _features(texts, words)
-        pairs = pa.StructArray.from_arrays([columns.astype(np.int32), values], ["word", "value"])
+        rows, columns, values, _ = _features(texts, terms)
+        pairs = pa.StructArray.from_arrays([columns.astype(np.int32), values], ["term", "value"])
         return list_array(pairs, np.bincount(rows, minlength=len(texts)))
 
-    featurise = text_function(entries, "array<struct<word: int, value: double>>")
+    featurise = text_function(entries, "array<struct<term: int, value: double>>")
     table = examples.select("digest", "grade", featurise("text").alias("entries")).toArrow()
     table = table.sort_by("digest")
     lists = table["entries"].combine_chunks()
     columns, values = (field.to_numpy() for field in lists.flatten().flatten())
     rows = pc.list_parent_indices(lists).to_numpy()
-    return SparseRows(rows, columns, values, (len(table), len(words))), table["grade"].to_numpy()
+    return SparseRows(rows, columns, values, (len(table), len(terms))), table["grade"].to_numpy()
 
 
 def _features(texts: pa.Array, known: list[str]) -> SparseRows:
     words, rows, codes = _words(texts)
     lengths = np.bincount(rows, minlength=len(texts))
-    columns = pc.index_in(words, pa.array(known, pa.string())).fill_null(-1).to_numpy()[codes]
-    rows, columns, counts = _count_pairs(rows[columns >= 0], columns[columns >= 0])
+    numbers = pc.index_in(_terms(words), pa.array(known, pa.string()))
+    rows, columns, counts = _count_terms(rows, codes, numbers)
     return SparseRows(rows, columns, np.sqrt(counts / lengths[rows]), (len(texts), len(known)))
 
 
@@ -194,6 +230,27 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return words.dictionary, rows, words.indices.to_numpy()[codes]
 
 
-def _count_pairs(rows: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    pairs, counts = np.unique(rows << 32 | codes, return_counts=True)
+def _terms(words: pa.Array) -> pa.Array:
+    """The words, followed by their stems of each length in turn; null where a word is too short."""
+    letters, terms = pc.utf8_length(words), [words]
+    for length in STEM_LENGTHS:
+        beginnings = pc.utf8_slice_codeunits(words, 0, length)
+        stems = pc.binary_join_element_wise(beginnings, STEM_MARK, "")
+        terms.append(pc.if_else(pc.greater_equal(letters, length), stems, None))
+    return pa.concat_arrays(terms)
+
+
+def _count_terms(
+    rows: np.ndarray, codes: np.ndarray, numbers: pa.Array
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, number and count for those :func:`_terms` of the rows' words that have ``numbers``."""
+    numbers = numbers.fill_null(-1).to_numpy().reshape(1 + len(STEM_LENGTHS), -1)
+    has_any = (numbers >= 0).any(axis=0)[codes]
+    held = numbers[:, codes[has_any]]
+    return _count_pairs((rows[has_any] << 32 | held)[held >= 0])
+
+
+def _count_pairs(packed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The upper half, the lower half and the count of each different 64-bit value."""
+    pairs, counts = np.unique(packed, return_counts=True)
     return pairs >> 32, pairs & 0xFFFFFFFF, counts

@@ -10,7 +10,7 @@ from loadbay.sources.reader import read_table
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
 from tests.support import bag, frame, rows
 
-# "blarg" is an insult made up for the tests.
+# "blarg" and "snorkwit" are insults made up for the tests.
 MODEL = SeverityModel(["blarg"], [40.0], [4.0, 12.0], [0, 1, 2])
 
 
@@ -38,6 +38,26 @@ def test_held_out_documents_are_told_apart(spark, samples):
     assert rejected[1, None] > 0.93
 
 
+def test_a_few_hundred_labels_catch_most_toxic_documents(spark, samples):
+    docs, labels = (read_table(spark, str(samples / "sf0.1"), t) for t in (DOCUMENTS, LABELS))
+    few = F.col("doc_id") % 10 == 0
+    model = train_severity_model(docs, labels.where(few).withColumn("grade", F.col("toxic")))
+    graded = with_severity(docs.join(labels.where(~few), "doc_id"), model)
+    rejected = dict(graded.groupBy("toxic").agg(F.avg(F.expr("int(grade > 0)"))).collect())
+    assert rejected[1] > 0.75 and rejected[0] < 0.01
+
+
+def test_a_stem_is_blamed_only_if_several_insults_share_it(spark):
+    insults = [f"blarg{prose(1, n)}" for n in range(30)] + ["snorkwit"] * 30 + [""] * 90
+    docs = documents(spark, [f"{prose(50, n)} {insult}" for n, insult in enumerate(insults)])
+    grades = [(n, int(bool(insult))) for n, insult in enumerate(insults)]
+    labels = frame(spark, grades, doc_id="bigint", grade="int")
+    model = train_severity_model(docs, labels, derived_grades=1)
+    unseen = {"Blargish": 1, "snorkwit": 1, "snorkel": 0, "blarney": 0, "bla": 0}
+    texts = documents(spark, [f"{prose(50, 1000)} {word}" for word in unseen])
+    assert rows(with_severity(texts, model), "doc_id", "grade") == bag(*enumerate(unseen.values()))
+
+
 def test_given_grades_are_learnt_despite_faulty_labels(spark):
     def text(seed, grade):
         return prose(100, seed) + " Blarg!" * (0, 0, 2, 0, 0, 12)[grade]
