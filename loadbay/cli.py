@@ -94,6 +94,7 @@ COMMANDS = (
     fact_table.backfill_shop_orders,
     fact_table.resync_shop_orders,
     rejects.repair_rejected_orders,
+    quality_gate.release_deliveries,
     withdrawal.withdraw_buyer_load,
     maintenance.adopt_table,
     maintenance.compact_table,
@@ -177,8 +178,8 @@ _OPTIONS = {
     "until": (utc_time, "take only what arrived before this time"),
     "lookback": (days, "the look-back in days"),
     "load_time": (utc_time, "the time to stamp new and changed members with"),
-    "first": (date.fromisoformat, "the first order date"),
-    "last": (date.fromisoformat, "the last order date"),
+    "first": (date.fromisoformat, "the first day of the range"),
+    "last": (date.fromisoformat, "the last day of the range"),
     "batch_id": (int, "the load's run number"),
     "version": (int, "a version of the warehouse"),
     "old": (int, "the earlier version"),

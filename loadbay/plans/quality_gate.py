@@ -2,12 +2,13 @@
 
 A delivery is one day's exports. One of unusual size or with many errors is held back whole,
 since it points to a fault at the source. From the others, implausible quantities are held back.
+A held delivery that proves sound, such as that of a sale day, can be released at any later time.
 """
 
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions.times import day_of
@@ -15,13 +16,14 @@ from loadbay.increments.declared import load_declared
 from loadbay.increments.logs import CATCH_UP_RUNS, unseen_entries
 from loadbay.monitoring.completeness import flag_volumes
 from loadbay.operators.lookup import lookup
-from loadbay.operators.validation import OK
+from loadbay.operators.validation import OK, verdict
 from loadbay.parallel import run_together
 from loadbay.plans.partner_orders import CURRENT_ORDERS, PARTNER_ORDERS
 from loadbay.scratch import materialize
 from loadbay.sources import partner
 from loadbay.tables import Table, quarantine_for
-from loadbay.warehouse import Load, LoadRecord, Warehouse, trial_warehouse
+from loadbay.warehouse import Load, LoadRecord, Warehouse, job, trial_warehouse
+from loadbay.warehouse.merge import exchange_rows, upsert_versions
 from loadbay.warehouse.model import FACTS
 
 # A delivery is held if it is more than this many times larger or smaller than usual.
@@ -32,10 +34,11 @@ MAX_INVALID_PERCENT = 4
 QUANTITY_HEADROOM = 2
 
 PASSED = "passed"
+RELEASED = "released"
 
 GATED_ORDERS = replace(CURRENT_ORDERS, name="gated_orders")
 QUARANTINE = quarantine_for(partner.ORDERS, "gated_rejected_changes")
-HELD_CHANGES = quarantine_for(partner.ORDERS, "gated_held_changes")
+HELD_CHANGES = replace(quarantine_for(partner.ORDERS, "gated_held_changes"), keys=("change_id",))
 
 DELIVERIES = Table(
     "gated_deliveries",
@@ -80,22 +83,15 @@ def load_gated_orders(
 def hold_back(load: Load, changes: DataFrame) -> DataFrame:
     """Judge new ``changes`` and their deliveries, store the held ones, and return the others."""
     unseen = unseen_entries(load, partner.ORDERS, DECISIONS, changes)
-    new, (least, greatest) = run_together(
+    new, quantities = run_together(
         load.spark,
         lambda: materialize(unseen.withColumn("delivery_date", day_of("exported_at"))),
         lambda: _quantity_range(load),
     )
     load.replace(DELIVERIES, _judge_deliveries(load.read(DELIVERIES), new))
-    quantity = F.col("qty").cast("bigint")
-    most = F.lit(greatest).cast("bigint") * QUANTITY_HEADROOM
-    decision = (
-        F.when(F.col("verdict") != PASSED, F.col("verdict"))
-        .when(F.col("reason") != OK, "rejected")
-        .when((quantity < F.lit(least)) | (quantity > most), "held_row")
-        .otherwise(PASSED)
-    )
+    decision = F.when(_is_held("verdict"), F.col("verdict")).otherwise(_row_decision(*quantities))
     decided = lookup(new, load.read(DELIVERIES), ["delivery_date"]).withColumn("decision", decision)
-    is_held = F.col("decision").startswith("held_")
+    is_held = _is_held("decision")
     held = decided.where(is_held).withColumn("reason", F.col("decision"))
     run_together(
         load.spark,
@@ -105,22 +101,77 @@ def hold_back(load: Load, changes: DataFrame) -> DataFrame:
     return decided.where(~is_held).select(*changes.columns)
 
 
+@job
+def release_deliveries(warehouse: Warehouse, first: date, last: date) -> LoadRecord:
+    """Let the held deliveries of a range of days pass after all, as a further run of the gate.
+
+    Their changes are judged one by one: invalid ones go to the quarantine, implausible ones stay
+    held, and the others are published unless their order has a newer change by now. Late rows of a
+    released day are treated alike. The source is not read, and a second release changes nothing.
+    """
+    load = warehouse.begin(GATED_ORDERS.name)
+    in_range = day_of("exported_at").between(first, last)
+    freed = materialize(
+        load.read(HELD_CHANGES)
+        .where(in_range & (F.col("reason") != "held_row"))
+        .withColumn("reason", verdict(PARTNER_ORDERS.rules()))
+        .withColumn("decision", _row_decision(*_quantity_range(load)))
+    )
+    passed = PARTNER_ORDERS.mapping(freed.where(F.col("decision") == PASSED))
+    still_held = freed.where(_is_held("decision")).withColumn("reason", F.col("decision"))
+    is_freed = F.col("delivery_date").between(first, last) & _is_held("verdict")
+    deliveries = load.read(DELIVERIES).withColumn(
+        "verdict", F.when(is_freed, RELEASED).otherwise(F.col("verdict"))
+    )
+    applied, released, *_ = run_together(
+        load.spark,
+        lambda: upsert_versions(load, GATED_ORDERS, passed, PARTNER_ORDERS.version),
+        freed.count,
+        lambda: load.append(QUARANTINE, freed.where("decision = 'rejected'")),
+        lambda: exchange_rows(load, HELD_CHANGES, freed, still_held),
+        lambda: exchange_rows(load, DECISIONS, freed, freed),
+        lambda: load.replace(DELIVERIES, deliveries),
+    )
+    return load.publish(action="release", released=released, **applied.counts)
+
+
+def _is_held(column: str) -> Column:
+    return F.col(column).startswith("held_")
+
+
+def _row_decision(least: int | None, greatest: int | None) -> Column:
+    """What becomes of a change whose delivery is not held, given the warehouse's quantities."""
+    quantity = F.col("qty").cast("bigint")
+    most = F.lit(greatest).cast("bigint") * QUANTITY_HEADROOM
+    return (
+        F.when(F.col("reason") != OK, "rejected")
+        .when((quantity < F.lit(least)) | (quantity > most), "held_row")
+        .otherwise(PASSED)
+    )
+
+
 def _judge_deliveries(known: DataFrame, changes: DataFrame) -> DataFrame:
-    """Add the new changes to the figures of their deliveries, and give every one its verdict."""
+    """Add the new changes to the figures of their deliveries, and judge all but the released."""
     counts = ("change_count", "invalid_count")
+    invalid = (F.col("reason") != OK).cast("int")
     figures = materialize(
-        known.select("delivery_date", *counts)
-        .union(changes.select("delivery_date", F.lit(1), (F.col("reason") != OK).cast("int")))
+        known.select("delivery_date", *counts, (F.col("verdict") == RELEASED).alias("released"))
+        .union(changes.select("delivery_date", F.lit(1), invalid, F.lit(False)))
         .groupBy("delivery_date")
-        .agg(*(F.sum(name).alias(name) for name in counts))
+        .agg(*(F.sum(name).alias(name) for name in counts), F.some("released").alias("released"))
     )
     volumes = flag_volumes(figures.selectExpr("delivery_date AS day", "change_count AS changes"))
     usual = volumes.selectExpr("export_date AS delivery_date", "baseline AS usual_count")
     size, usual_size = F.col("change_count"), F.col("usual_count")
     odd_size = (size * VOLUME_FACTOR < usual_size) | (size > usual_size * VOLUME_FACTOR)
     many_errors = F.col("invalid_count") * 100 > size * MAX_INVALID_PERCENT
-    verdict = F.when(odd_size, "held_volume").when(many_errors, "held_errors")
-    return figures.join(usual, "delivery_date").withColumn("verdict", verdict.otherwise(PASSED))
+    judged = (
+        F.when(F.col("released"), RELEASED)
+        .when(odd_size, "held_volume")
+        .when(many_errors, "held_errors")
+        .otherwise(PASSED)
+    )
+    return figures.join(usual, "delivery_date").withColumn("verdict", judged)
 
 
 def _quantity_range(load: Load) -> tuple[int | None, int | None]:
@@ -145,7 +196,19 @@ def gate_outcomes(warehouse: Warehouse) -> DataFrame:
 
 def load_with_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every order change after catching up behind the gate."""
+    return gate_outcomes(_caught_up(spark, data_dir))
+
+
+def release_held_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome of every order change once all deliveries that the gate held are released."""
+    warehouse = _caught_up(spark, data_dir)
+    days = warehouse.read(DELIVERIES).select(F.min("delivery_date"), F.max("delivery_date"))
+    release_deliveries(warehouse, *days.first())
+    return gate_outcomes(warehouse)
+
+
+def _caught_up(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = trial_warehouse(spark, inherited=data_dir)
     for until in CATCH_UP_RUNS:
         load_gated_orders(data_dir, warehouse, until)
-    return gate_outcomes(warehouse)
+    return warehouse

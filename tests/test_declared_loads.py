@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 
+from loadbay.cli import main
 from loadbay.increments.declared import load_declared
 from loadbay.modelling.milestones import ORDER_MILESTONES, load_order_milestones
 from loadbay.modelling.snapshots import DAILY_SNAPSHOT, load_daily_snapshot
@@ -47,6 +48,38 @@ def test_the_gate_keeps_what_it_holds_back_and_doubles_nothing(source, warehouse
     )
 
 
+def test_a_released_day_stays_released_and_undoes_no_newer_change(source, warehouse):
+    first_day = [order_change(1, 1, day(1)), order_change(2, 2, day(1))]
+    first_day += [order_change(3, 3, day(1), qty=3), order_change(4, None, day(1))]
+    sound_day = [order_change(5, 5, day(1, 2))]
+    late = [order_change(6, 5, day(1), day(1, 3)), order_change(7, 7, day(1, 3))]
+    faulty = [order_change(8, 8, day(1, 3), qty=3), order_change(9, None, day(1, 3))]
+    source.deliver(FACTS, [shop_order(1, day(1))])
+    source.deliver(partner.ORDERS, first_day + sound_day + late + faulty)
+    mark = quality_gate.load_gated_orders(source.path, warehouse).loaded_through
+
+    third = date(2024, 1, 3)
+    days = ["--first", "2024-01-02", "--last", str(third)]
+    main(["release-deliveries", "--warehouse", warehouse.folder.location, *days])
+    again = quality_gate.release_deliveries(warehouse, third, third)
+    assert (again.details["released"], again.loaded_through) == (0, mark)
+    source.deliver(partner.ORDERS, [*late, *faulty, order_change(10, 10, day(1, 3))])
+    quality_gate.load_gated_orders(source.path, warehouse)
+
+    assert rows(quality_gate.gate_outcomes(warehouse), "change_id", "outcome") == bag(
+        *((change, "held_errors") for change in (1, 2, 3, 4)),
+        *((change, "published") for change in (5, 7, 10)),
+        (6, "superseded"),
+        (8, "held_row"),
+        (9, "rejected"),
+    )
+    held = rows(warehouse.read(quality_gate.HELD_CHANGES), "change_id")
+    assert held == bag(*zip((1, 2, 3, 4, 8)))
+    assert rows(warehouse.read(quality_gate.QUARANTINE), "reason") == bag(("no_order_no",))
+    verdicts = rows(warehouse.read(quality_gate.DELIVERIES), "change_count", "verdict")
+    assert verdicts == bag((4, "held_errors"), (1, "passed"), (5, "released"))
+
+
 def test_a_late_change_fills_a_milestone_and_restates_past_days(source, warehouse):
     on_time = [order_change(1, 10, day(1)), order_change(3, 10, day(1, 4), state="Delivered ")]
     late = order_change(2, 10, day(1, 2), datetime(2024, 2, 1), state="paid", total="7")
