@@ -27,3 +27,8 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
 def stack_labelled(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     """Like :func:`stack`, with each table's name in a first column called ``label``."""
     return stack(rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
+
+
+def columns_except(rows: DataFrame, *names: str) -> list[str]:
+    """The other columns of ``rows``, quoted so that ``select`` takes any name literally."""
+    return ["`" + name.replace("`", "``") + "`" for name in rows.drop(*names).columns]
