@@ -8,6 +8,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from loadbay.functions import ColumnOrName
+
 BATCH_BYTES = 2 * 1024 * 1024
 
 
@@ -17,7 +19,8 @@ def text_function(
     """A column function that hands ``compute`` Arrow arrays with about ``batch_bytes`` of text.
 
     Spark batches by rows, whose texts differ in size by orders of magnitude. The first argument
-    is the text, in which null becomes empty.
+    is the text, in which null becomes empty. All arguments arrive as strings, with U+FFFD for bytes
+    that are not UTF-8: Spark stores those without complaint, but Arrow and Python refuse them.
     """
 
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -29,8 +32,11 @@ def text_function(
         # The worker lives on, and would hold its freed buffers during other stages.
         pa.default_memory_pool().release_unused()
 
+    def call(*columns: ColumnOrName) -> Column:
+        return F.arrow_udf(evaluate, return_type)(*map(F.make_valid_utf8, columns))
+
     evaluate.__name__ = compute.__name__
-    return F.arrow_udf(evaluate, return_type)
+    return call
 
 
 def balanced_slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:
