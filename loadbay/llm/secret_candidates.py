@@ -22,18 +22,19 @@ KEY_FORMATS = (
     r"xox[abprs]-[A-Za-z0-9-]{10,}",
     r"[sr]k_(?:live|test)_[A-Za-z0-9]{16,}",
     r"sk-[\w-]{20,}",
-    r"eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}",
 )
 
 # The endings of names under which credentials are usually stored.
 CREDENTIAL_NAMES = "password|passwd|passphrase|pwd|secret|token|key|credentials?|auth"
 
-# The group of each pattern is the candidate. Where two overlap, the earlier rule counts.
+# The group of each pattern is the candidate. Where two overlap, the earlier rule counts. A match
+# without the group passes over a run that holds none, and would be searched again from each hyphen.
 RULES = {
     "private_key": (
         r"(-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[\w\s+/=:,\\]|-\w)*-----END [A-Z ]*KEY-----"
         r"|-----BEGIN [A-Z ]*PRIVATE KEY-----(?:\s+[A-Za-z0-9+/=]{16,})+)"
     ),
+    "web_token": r"\b(?:(eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,})|eyJ[\w-]*)",
     "key_format": rf"\b({'|'.join(KEY_FORMATS)})",
     "url_password": r"://[^\s:/@]+:([^\s/@]{3,})@",
     "quoted_value": rf"""(?i)(?:{CREDENTIAL_NAMES})["']? *(?::=?|=>?) *["']([^"'\n]{{6,}})["']""",
@@ -113,6 +114,8 @@ def context_terms(candidate: Candidate, path: str | None) -> set[str]:
 def _matches(rule: str, text: str, taken: list[Candidate]) -> Iterator[Candidate]:
     ends = [candidate.start + len(candidate.value) for candidate in taken]
     for match in re.finditer(RULES[rule], text, re.ASCII):
+        if match[1] is None:
+            continue
         start, end = match.span(1)
         following = bisect_right(ends, start)
         if following == len(taken) or end <= taken[following].start:
