@@ -27,6 +27,7 @@ from loadbay.llm.secret_candidates import (
     context_terms,
     shape_features,
 )
+from loadbay.operators.reshape import columns_except
 from loadbay.scratch import materialize, temporary_work
 
 REDACTED = "[REDACTED]"
@@ -82,7 +83,7 @@ def find_candidates(docs: DataFrame, text: str = "text") -> DataFrame:
         types = [pa.string(), pa.int64(), pa.string(), pa.string(), pa.string()]
         return pa.array(candidates_in(texts), pa.list_(pa.struct(zip(Candidate._fields, types))))
 
-    others = [f"`{name}`" for name in docs.drop(text, *Candidate._fields).columns]
+    others = columns_except(docs, text, *Candidate._fields)
     return docs.select(*others, F.inline(text_function(find, f"array<struct<{CANDIDATE}>>")(text)))
 
 

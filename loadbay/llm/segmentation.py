@@ -12,6 +12,7 @@ from loadbay.functions import ColumnOrName
 from loadbay.llm.arrays import BATCH_BYTES, balanced_slices, list_array, offsets_of, text_function
 from loadbay.llm.encoders import SPACE_MARK
 from loadbay.llm.lattice import PieceVocabulary, best_segmentations
+from loadbay.operators.reshape import columns_except
 
 IDS_PER_BATCH = 1 << 20
 
@@ -65,9 +66,9 @@ def segment_documents(
     Nothing is shuffled. Repeated rows get equal results, and columns with the new names are
     replaced.
     """
-    others = docs.drop("rank", "score", "ids", *["decoded"] * decode).columns
+    others = columns_except(docs, "rank", "score", "ids", *["decoded"] * decode)
     paths = F.posexplode(segmentations(text, vocabulary, n_best, decode))
-    ranked = docs.select(F.struct(*(f"`{name}`" for name in others)).alias("row"), paths)
+    ranked = docs.select(F.struct(*others).alias("row"), paths)
     return ranked.select("row.*", (F.col("pos") + 1).alias("rank"), "col.*")
 
 
