@@ -97,15 +97,13 @@ class CirculantMinHash:
         return text_function(sketch_texts, f"struct<{fields}>")(text)
 
     def full_set(self, text: ColumnOrName) -> Column:
-        """The digest of a text's set, and all its shingles."""
+        """All distinct shingles of a text."""
 
         def shingle_texts(texts: pa.Array) -> pa.Array:
             sets = list(self.shingle_sets(texts))
-            digests = pa.array(map(xxh3_128_digest, sets), pa.binary())
-            shingles = list_array(np.concatenate(sets), np.array([len(one) for one in sets]))
-            return pa.StructArray.from_arrays([digests, shingles], ["digest", "shingles"])
+            return list_array(np.concatenate(sets), np.array([len(one) for one in sets]))
 
-        return text_function(shingle_texts, "struct<digest: binary, shingles: array<bigint>>")(text)
+        return text_function(shingle_texts, "array<bigint>")(text)
 
 
 def _fold(columns: Iterator[np.ndarray] | list[np.ndarray]) -> np.ndarray:

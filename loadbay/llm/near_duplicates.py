@@ -44,7 +44,7 @@ def find_near_duplicates(
     """Group ``docs`` (doc_id, text) through chains of Jaccard similarity of at least ``threshold``.
 
     Whole texts are compared. A null text or one without words has no shingles and is linked with
-    nothing. Rows that share an id are one document, with one of their texts chosen by its digest.
+    nothing. Rows that share an id are one document, whose text is the one with the least hash.
     Rows without an id and all other columns are ignored.
 
     Args:
@@ -60,7 +60,7 @@ def find_near_duplicates(
     worded = sketches.where("n_shingles > 0")
     circles = _circles(worded)
     candidates = rows_with_keys(texts, circles.select("doc_id"), ["doc_id"])
-    sets = _per_document(candidates, minhash.full_set("text")).drop("digest")
+    sets = _per_document(candidates, F.struct(minhash.full_set("text").alias("shingles")))
 
     # The part of a block that a document takes up.
     load = F.greatest(F.lit(1 / block_documents), F.col("n_shingles") / BLOCK_SHINGLES)
@@ -87,8 +87,8 @@ def without_near_duplicates(
 ) -> DataFrame:
     """Keep one row, with the smallest doc_id, of each group of :func:`find_near_duplicates`.
 
-    Rows keep all their columns. Those without words or without an id all stay. Only the rows that
-    may have to go are shuffled.
+    Rows keep all their columns. Those without words or without an id all stay. Of rows that share
+    an id, the one whose text was compared counts. Only the rows that may have to go are shuffled.
     """
     groups = find_near_duplicates(docs, minhash, threshold)
     rows = docs.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("row"))
@@ -102,8 +102,8 @@ def without_near_duplicates(
 
 
 def _per_document(texts: DataFrame, fields: Column) -> DataFrame:
-    computed = texts.select("doc_id", fields.alias("fields")).select("doc_id", "fields.*")
-    return materialize(first_per_group(computed, ["doc_id"], ["digest"]))
+    computed = texts.select("doc_id", F.xxhash64("text").alias("hash"), fields.alias("fields"))
+    return materialize(first_per_group(computed, ["doc_id"], ["hash"]).select("doc_id", "fields.*"))
 
 
 def _shared(rows: DataFrame, key: str, aggregate: Column) -> DataFrame:

@@ -91,6 +91,14 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert rows(without_near_duplicates(docs)) == bag(*((*row, "own", "own") for row in kept))
 
 
+def test_of_rows_with_one_id_the_compared_text_is_the_one_that_stays(spark):
+    originals = [(number, prose(50, number)) for number in range(8)]
+    copies = [(10 + number, text) for number, text in originals]
+    rivals = [(doc_id, prose(50, doc_id)) for doc_id, _ in copies]
+    kept = without_near_duplicates(documents(spark, originals + copies + rivals)).collect()
+    assert set(originals) < set(map(tuple, kept)) <= {*originals, *rivals}
+
+
 @pytest.mark.parametrize("links_per_task", [0, 1000])
 def test_links_are_followed_alike_within_a_task_and_across_tasks(spark, links_per_task):
     chain = random.Random(1).sample(range(-20, 20), 40)
