@@ -12,6 +12,7 @@ attempt. The index thus says which bundles count, and a lost executor leaves at
 import base64
 import hashlib
 import re
+import time
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import datetime
@@ -80,7 +81,7 @@ def write_archive(
     Args:
         pages: record_id (a URI), url, payload (binary) and precedence. The least precedence comes
             first, null last, and ties go to the least record_id.
-        captured_at: The records' date, in UTC.
+        captured_at: The records' date. One without a time zone is taken to be in UTC.
         revisit_from_bytes: Smaller payloads are always stored.
         frame_bytes: A frame ends with the record that brings it to this size. No record is split.
         bundle_bytes: Likewise for the compressed size of a bundle.
@@ -100,7 +101,7 @@ def write_archive(
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        date = captured_at.strftime("%Y-%m-%dT%H:%M:%SZ")
+        date = time.strftime("%Y-%m-%dT%H:%M:%SZ", captured_at.utctimetuple())
         records = ((row[0], _format_record(*row, date)) for row in _rows(batches))
         return _write_bundles(_frames(records, frame_bytes), bundles, bundle_bytes, level)
 

@@ -1,7 +1,7 @@
 import base64
 import hashlib
 import struct
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 
 import pyarrow as pa
 import pytest
@@ -106,3 +106,10 @@ def test_odd_rows_are_each_written(spark, tmp_path):
 
 def test_no_pages_give_no_rows(spark, empty_corpus):
     assert archive_pages(spark, empty_corpus).collect() == []
+
+
+def test_a_date_with_a_time_zone_is_written_in_utc(spark, tmp_path):
+    captured = CAPTURED.replace(tzinfo=timezone(timedelta(hours=9)))
+    write_archive(pages(spark, [("urn:t:1", None, "body", 1)]), str(tmp_path), captured)
+    (bundle,) = (tmp_path / "bundles").iterdir()
+    assert b"WARC-Date: 2024-05-05T22:08:09Z" in zstandard.decompress(bundle.read_bytes())
