@@ -5,13 +5,17 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage
 No stage fails on nulls, empty or very long texts, repeated rows, extra columns or an empty table.
 """
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadbay.files import Folder
 from loadbay.llm.near_duplicates import without_near_duplicates
 from loadbay.llm.queries import secret_model, severity_model, training_pieces
 from loadbay.llm.secret_scan import redact_secrets
-from loadbay.llm.tables import DOCUMENTS
+from loadbay.llm.tables import DOCUMENTS, LABELS
 from loadbay.llm.toxicity import without_toxic
 from loadbay.operators.sizing import spread_for_parsing
 from loadbay.scratch import scratch_path, temporary_work
@@ -59,12 +63,34 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents in ``sf_dir``, storing each result in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the documents in ``sf_dir``, storing each result in the shared folder.
+
+    With ``work_dir`` the results are stored there instead, and a run that was stopped goes on after
+    its last finished stage. Changed documents or labels start afresh; changed code or tokenizers
+    need a new ``work_dir``.
+    """
+    if work_dir is None:
+        results = Folder(spark, scratch_path(spark, "pipeline"))
+    else:
+        results = Folder(spark, f"{work_dir}/{_corpus_version(spark, sf_dir)}")
     docs = read_table(spark, sf_dir, DOCUMENTS)
     for name, stage in STAGES:
-        stored = scratch_path(spark, name)
-        with temporary_work(spark):
-            stage(spark, docs, sf_dir).write.parquet(stored)
-        docs = spark.read.parquet(stored)
+        # Each attempt writes a folder of its own, which counts once this record names it.
+        finished = f"{name}.finished"
+        if not results.exists(finished):
+            attempt = f"{name}-{uuid.uuid4().hex}"
+            with temporary_work(spark):
+                stage(spark, docs, sf_dir).write.parquet(results.path(attempt))
+            results.create(finished, attempt)
+        docs = spark.read.parquet(results.path(results.read_text(finished)))
     return docs
+
+
+def _corpus_version(spark: SparkSession, sf_dir: str) -> str:
+    """A digest of the paths, sizes and times of the files that the stages read."""
+    corpus, digest = Folder(spark, sf_dir), hashlib.sha256()
+    for table in (DOCUMENTS, LABELS):
+        for file in sorted(corpus.data_files(f"{table.name}.parquet")):
+            digest.update(repr(file).encode())
+    return digest.hexdigest()[:16]

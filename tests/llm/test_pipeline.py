@@ -53,3 +53,29 @@ def test_each_stage_takes_effect_and_leaves_odd_but_clean_rows_alone(spark, sour
 
 def test_an_empty_corpus_gives_no_pieces(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []
+
+
+def test_a_stopped_run_goes_on_unless_the_corpus_has_changed(spark, source, tmp_path, monkeypatch):
+    started = []
+
+    def run(last_text):
+        def stage(name, text):
+            def rewrite(_, docs, __):
+                started.append(name)
+                return docs.selectExpr("doc_id", f"{text} AS text")
+
+            return name, rewrite
+
+        stages = [stage("first", "upper(text)"), stage("last", last_text)]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        started.clear()
+        return rows(corpus_pipeline.run(spark, source.path, str(tmp_path / "work")))
+
+    source.deliver(DOCUMENTS, [(1, "one")])
+    source.deliver(LABELS, [])
+    with pytest.raises(Exception, match="stopped"):
+        run("string(raise_error('stopped'))")
+    assert (run("text"), started) == (bag((1, "ONE")), ["last"])
+    assert (run("text"), started) == (bag((1, "ONE")), [])
+    source.deliver(DOCUMENTS, [(2, "two")])
+    assert (run("text"), started) == (bag((1, "ONE"), (2, "TWO")), ["first", "last"])
