@@ -9,6 +9,7 @@ integer columns is the customer.
 
 from collections import defaultdict
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,9 @@ from loadbay.warehouse.model import CUSTOMERS, FACTS, PRODUCTS
 NAME_WEIGHT = 0.15
 MIN_SCORE = 0.45
 
+# A task holds a count for each feature of its values, so it gets no more text than about this.
+CHARACTERS_PER_TASK = 8_000_000
+
 # Words that column names commonly use for the same thing.
 SYNONYMS = {
     "amount": ("sum", "total"),
@@ -140,10 +144,13 @@ def _feature_shares(tables: Mapping[str, DataFrame], side: str) -> DataFrame:
 
 
 def _value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """column_no, value (as text) and count.
+    """column_no, value (as text) and count, in as many tasks as the amount of text needs.
 
     Values are counted in their own types, so that only the different ones are turned into text.
+    They are then dealt out anew, because adaptive execution sizes tasks by compressed bytes and
+    leaves millions of ids or times in each.
     """
+    spark = next(iter(tables.values())).sparkSession
     numbered_values = defaultdict(list)
     for number, table, name, data_type in _numbered_columns(tables):
         numbered_values[table, data_type] += [F.lit(number), F.col(name)]
@@ -151,13 +158,17 @@ def _value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     for (table, data_type), pairs in numbered_values.items():
         cells = F.stack(F.lit(len(pairs) // 2), *pairs).alias("column_no", "value")
         cells_by_type[data_type].append(tables[table].select(cells))
-    return stack(
+    counts_by_type = (
         stack(cells)
         .groupBy("column_no", "value")
         .count()
-        .withColumn("value", fold(F.col("value").cast("string")))
+        .withColumn("value", F.col("value").cast("string"))
         for cells in cells_by_type.values()
     )
+    values = stack(run_together(spark, *(partial(materialize, each) for each in counts_by_type)))
+    characters = values.agg(F.sum(F.length("value"))).first()[0] or 0
+    tasks = max(characters // CHARACTERS_PER_TASK + 1, spark.sparkContext.defaultParallelism)
+    return values.repartition(tasks, "value").withColumn("value", fold(F.col("value")))
 
 
 def _feature_counts(values: DataFrame) -> DataFrame:

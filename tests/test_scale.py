@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from loadbay.increments.logs import take_arrivals
 from loadbay.increments.marks import extract_delta
+from loadbay.learning import column_mapping
 from loadbay.matching.identities import build_golden_customers
 from loadbay.matching.products import match_by_title
 from loadbay.monitoring.reconciliation import reconcile_totals
@@ -60,6 +61,19 @@ def test_products_of_one_title_are_matched_in_many_tasks(spark, hot_rows, no_bro
     assert largest_task_share(match_by_title(listings, products), "product_key") < 0.05
 
 
+def test_more_values_to_map_make_more_tasks_not_larger_ones(spark, monkeypatch):
+    ids_per_task, digits = 1_000, 8
+    monkeypatch.setattr(column_mapping, "CHARACTERS_PER_TASK", ids_per_task * digits, raising=False)
+    for tasks_per_core in (2, 8):
+        count = tasks_per_core * spark.sparkContext.defaultParallelism * ids_per_task
+        ids = spark.range(10**digits - count, 10**digits)
+        values = column_mapping._value_counts({"ids": ids.union(ids)})
+        tasks = values.groupBy(F.spark_partition_id()).agg(F.count("value"), F.sum("count"))
+        _, different, occurrences = zip(*tasks.collect())
+        assert (sum(different), sum(occurrences)) == (count, 2 * count)
+        assert max(different) < 1.2 * ids_per_task
+
+
 def test_only_tables_within_the_threshold_are_broadcast(spark):
     rows = spark.range(2_000_000)
     assert "BroadcastHashJoin" in plan_of(lookup(rows, spark.range(10), ["id"], "left_anti"))
