@@ -28,6 +28,7 @@ CURRENT_LINES = Table(
     },
     keys=("line_no", "order_id"),
     partition_by=by_id_block("order_id"),
+    compression="zstd",
 )
 
 QUARANTINE = quarantine_for(wholesale.LINES, "wholesale_rejected_lines")
@@ -59,7 +60,11 @@ def conform_lines(lines: DataFrame) -> DataFrame:
 
 WHOLESALE_LINES = Declaration(
     log=wholesale.LINES,
-    references=[Reference(wholesale.ORDERS, on={"l_orderkey": "o_orderkey"})],
+    references=[
+        Reference(
+            wholesale.ORDERS, on={"l_orderkey": "o_orderkey"}, columns=("o_orderkey", "o_custkey")
+        )
+    ],
     rules=line_rules,
     mapping=conform_lines,
     target=CURRENT_LINES,

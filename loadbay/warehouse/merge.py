@@ -57,6 +57,7 @@ def with_stored(
     columns: Sequence[str],
     partitions: Partitions = WHOLE_TABLE,
     ids_from: DataFrame | None = None,
+    tie_breakers: Sequence[str] = (),
 ) -> DataFrame:
     """Add the struct ``stored``: ``columns`` of the row with the same key, null if there is none.
 
@@ -66,6 +67,9 @@ def with_stored(
     Args:
         ids_from: Cheap rows that hold all incoming values of the last key. A large table is then
             read only within their range, which passes over the files of old ids.
+        tie_breakers: Those of ``columns`` that matter only if two rows agree in the first one,
+            whose incoming values ``ids_from`` must then hold too. A large table's row does not
+            take them through the shuffle, and has null there, if it is older than all that come in.
     """
     keys = list(table.keys)
     stored = as_stored(load.read(table, partitions), table, columns).select(*keys, "stored")
@@ -73,13 +77,16 @@ def with_stored(
         return incoming.join(stored, keys, "left")
 
     own_id = keys[-1]
-    ids = (incoming if ids_from is None else ids_from).select(own_id)
+    arriving = incoming if ids_from is None else ids_from
+    ids = arriving.select(own_id)
     if ids_from is not None:
         least, greatest = ids.agg(F.min(own_id), F.max(own_id)).first()
         stored = stored.where(F.col(own_id).between(least, greatest))
     if fits_broadcast(ids):
         # An outer join cannot broadcast its left side and would shuffle every stored key.
         stored = stored.join(F.broadcast(ids.distinct()), own_id, "left_semi")
+    if tie_breakers:
+        stored = _without_needless_tie_breakers(stored, arriving, columns[0], tie_breakers)
     return incoming.join(stored, keys, "left")
 
 
@@ -110,7 +117,7 @@ def apply_changes(load: Load, table: Table, changes: DataFrame) -> Applied:
         nothing = F.lit(None).cast(changes.schema["stored"].dataType)
         return Applied(written.withColumn("stored", nothing), WHOLE_TABLE, written.count(), 0)
 
-    changes = materialize(changes.select(*table.columns, "stored"))
+    changes = materialize(changes.select(*table.columns, "stored"), table.compression)
     replaces = F.isnotnull("stored.partition")
     count, updated, entered, left = changes.agg(
         F.count("*"),
@@ -143,7 +150,7 @@ def upsert_versions(
     first_run = F.coalesce("stored.first_run", run) if counts_runs else run
     latest = latest_per_key(rows, table.keys, version)
     changes = (
-        with_stored(load, table, latest, held, partitions, ids_from=rows)
+        with_stored(load, table, latest, held, partitions, ids_from=rows, tie_breakers=version[1:])
         .where(is_newer(*version))
         .withColumns({"first_run": first_run, "last_run": run})
     )
@@ -168,3 +175,14 @@ def replace_groups(
     A group without new rows disappears.
     """
     exchange_rows(load, table, within_groups(load.read(table, partitions), groups), rows)
+
+
+def _without_needless_tie_breakers(
+    stored: DataFrame, arriving: DataFrame, first: str, tie_breakers: Sequence[str]
+) -> DataFrame:
+    held = F.col("stored")
+    may_tie = ~(held[first] < arriving.agg(F.min(first)).scalar()).eqNullSafe(True)
+    narrowed = held
+    for name in tie_breakers:
+        narrowed = narrowed.withField(name, F.when(may_tie, held[name]))
+    return stored.withColumn("stored", narrowed)

@@ -58,6 +58,11 @@ def folders_of_kind(folders: Iterable[str], *kinds: str) -> list[str]:
     return [folder for folder in folders if folder.split("/")[1].partition("=")[0] in kinds]
 
 
+def id_of_folder(folder: str) -> str:
+    """The id of the write that made ``<table>/<kind>=<id>/...``."""
+    return folder.split("/")[1].partition("=")[2]
+
+
 def partition_of_folder(folder: str) -> Partition:
     """The partition stored in ``<table>/<kind>=<id>/<column>=<value>/...``."""
     values = (unquote(part.partition("=")[2]) for part in folder.split("/")[2:])

@@ -27,6 +27,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.files import Folder
+from loadbay.operators.key_filter import split_by_filter
+from loadbay.operators.reshape import stack
+from loadbay.operators.sizing import estimated_bytes, fits_broadcast
 from loadbay.parallel import run_together
 from loadbay.scratch import scratch_path, temporary_work
 from loadbay.sources.reader import read_table
@@ -40,6 +43,7 @@ from loadbay.warehouse.partitions import (
     Partitions,
     folder_is_in,
     folders_of_kind,
+    id_of_folder,
     partition_of_folder,
     row_is_in,
     rows_in,
@@ -54,6 +58,10 @@ WRITE_SALTS = 8
 RUNS_PER_COMPACTION = 32
 SMALL_FOLDER_BYTES = 128 * 1024 * 1024
 
+# Outdated keys can take a hundred times as much memory as their files, so only this much of those
+# is ever broadcast.
+BROADCAST_KEY_BYTES = 1024 * 1024
+
 logger = logging.getLogger(__name__)
 
 
@@ -103,12 +111,9 @@ class Warehouse:
         if folders_of_kind(folders, INHERITED):
             inherited = rows_in(read_table(self.spark, self.inherited, table), table, partitions)
             rows = inherited.withColumn(WRITE, F.lit("")).unionByName(rows)
-        if folders_of_kind(wanted, OUTDATED):
-            same_key = [f"`{key}` <=> `_outdated_{key}`" for key in table.keys]
-            replaced = F.expr(" AND ".join([*same_key, f"`{WRITE}` < `{OUTDATED}`"]))
-            names = {key: f"_outdated_{key}" for key in table.keys}
-            outdated = self.outdated_keys(table, wanted).withColumnsRenamed(names)
-            rows = rows.join(outdated, replaced, "left_anti")
+        if outdating := folders_of_kind(wanted, OUTDATED):
+            last_id = max(map(id_of_folder, outdating))
+            rows = _without_outdated(rows, self.outdated_keys(table, wanted), table.keys, last_id)
         return rows.drop(WRITE)
 
     def outdated_keys(self, table: Table, folders: Sequence[str]) -> DataFrame:
@@ -317,7 +322,8 @@ class Load:
     def _write_folders(self, table: Table, write_id: str, kind: str, rows: DataFrame) -> list[str]:
         folder = f"{table.name}/{kind}={write_id}"
         logger.info("Run %d of %s writes %s", self.batch_id, self.target, folder)
-        rows.write.partitionBy(*table.partition_by).parquet(self.warehouse.folder.path(folder))
+        writer = rows.write.partitionBy(*table.partition_by)
+        writer.parquet(self.warehouse.folder.path(folder), compression=table.compression)
         return self.warehouse.folder.glob(folder + "/*=*" * len(table.partition_by))
 
 
@@ -345,6 +351,25 @@ def read_stored(
     return warehouse.read(table) if warehouse else read_table(spark, data_dir, table)
 
 
+def _without_outdated(
+    rows: DataFrame, outdated: DataFrame, keys: Sequence[str], last_id: str
+) -> DataFrame:
+    """The rows whose key no later write has outdated; ``last_id`` is the last that outdated any.
+
+    If the keys are too many to broadcast, two kinds of rows still need no shuffle: those written
+    from ``last_id`` on, and those that a filter of the keys rules out.
+    """
+    same_key = [f"`{key}` <=> `_outdated_{key}`" for key in keys]
+    replaced = F.expr(" AND ".join([*same_key, f"`{WRITE}` < `{OUTDATED}`"]))
+    renamed = outdated.withColumnsRenamed({key: f"_outdated_{key}" for key in keys})
+    if fits_broadcast(outdated) and estimated_bytes(outdated) <= BROADCAST_KEY_BYTES:
+        return rows.join(renamed, replaced, "left_anti")
+    earlier = F.col(WRITE) < last_id
+    doubtful, untouched = split_by_filter(rows.where(earlier), outdated, keys)
+    confirmed = doubtful.join(renamed.hint("merge"), replaced, "left_anti")
+    return stack([confirmed, untouched, rows.where(~earlier)])
+
+
 def _clustered(rows: DataFrame, table: Table) -> DataFrame:
     """The table's columns, arranged so that each partition gets few, well-sized files.
 

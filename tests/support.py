@@ -97,6 +97,20 @@ def plan_of(result):
     return text.getvalue()
 
 
+def rows_shuffled(result):
+    """Compute a result and tell how many rows all its shuffles wrote."""
+    result.collect()
+    total, nodes = 0, [result._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += map(node.children().apply, range(node.children().size()))
+    return total
+
+
 def data_files(warehouse, table):
     """The files that make up a table now."""
     return set(warehouse.read(table).inputFiles())

@@ -1,8 +1,12 @@
 """The loads that are driven by a declaration, and those that restate what they stored."""
 
 from datetime import date, datetime
+from unittest import mock
+
+import pytest
 
 from loadbay.cli import main
+from loadbay.increments import declared
 from loadbay.increments.declared import load_declared
 from loadbay.modelling.milestones import ORDER_MILESTONES, load_order_milestones
 from loadbay.modelling.snapshots import DAILY_SNAPSHOT, load_daily_snapshot
@@ -11,7 +15,7 @@ from loadbay.plans.wholesale_lines import CURRENT_LINES, QUARANTINE, WHOLESALE_L
 from loadbay.sources import outlets, partner, wholesale
 from loadbay.streaming.guarded_files import account_for_files, start_guarded_files
 from loadbay.warehouse.model import FACTS
-from tests.support import bag, day, order_change, rows, shop_order, stop_at_record
+from tests.support import bag, data_files, day, order_change, rows, shop_order, stop_at_record
 
 
 def test_a_declared_source_is_loaded_once_across_a_stop_and_a_repeat(source, warehouse):
@@ -30,6 +34,24 @@ def test_a_declared_source_is_loaded_once_across_a_stop_and_a_repeat(source, war
     assert rows(warehouse.read(QUARANTINE), "reason") == bag(("no_ship_date",), ("unknown_order",))
 
 
+@pytest.mark.parametrize(("line_count", "working_tables"), [(40, 1), (2, 3)])
+def test_only_a_small_run_picks_out_the_rows_it_refers_to(
+    source, warehouse, no_broadcast, line_count, working_tables
+):
+    source.deliver(wholesale.ORDERS, [(order, 100 + order, day(1)) for order in range(40)])
+    lines = [(order, 1, 7, 7, 2.0, 9.0, day(1)) for order in range(-1, line_count)]
+    source.deliver(wholesale.LINES, lines)
+    with mock.patch.object(declared, "materialize", wraps=declared.materialize) as materialize:
+        load_declared(WHOLESALE_LINES, source.path, warehouse)
+    written = [call.args[0] for call in materialize.call_args_list]
+    assert len(written) == working_tables
+    assert not any("o_orderdate" in table.columns for table in written)
+    assert all(file.endswith(".zstd.parquet") for file in data_files(warehouse, CURRENT_LINES))
+    stored = rows(warehouse.read(CURRENT_LINES), "order_id", "customer_id")
+    assert stored == bag(*((order, 100 + order) for order in range(line_count)))
+    assert rows(warehouse.read(QUARANTINE), "l_orderkey", "reason") == bag((-1, "unknown_order"))
+
+
 def test_the_gate_keeps_what_it_holds_back_and_doubles_nothing(source, warehouse):
     sound = [order_change(n, n, day(1, 3)) for n in range(10, 40)]
     odd = [order_change(3, 10, day(1, 4), day(1, 3), qty=3), order_change(4, None, day(1, 3))]

@@ -3,9 +3,15 @@ import pytest
 from loadbay.tables import Table
 from loadbay.warehouse import ConcurrentLoadError, Warehouse, store
 from loadbay.warehouse.maintenance import compact_table, expired_folders
-from loadbay.warehouse.merge import apply_changes, exchange_rows, is_newer, with_stored
+from loadbay.warehouse.merge import (
+    apply_changes,
+    exchange_rows,
+    is_newer,
+    upsert_versions,
+    with_stored,
+)
 from loadbay.warehouse.versions import changed_rows, rewritten_partitions
-from tests.support import bag, data_files, day, frame, plan_of, rows, rows_written
+from tests.support import bag, data_files, day, frame, plan_of, rows, rows_shuffled, rows_written
 
 ITEMS = Table(
     "items",
@@ -119,6 +125,38 @@ def test_a_large_table_is_read_within_the_incoming_ids(warehouse, upsert, items,
     assert rows(paired, "item", "stored.revision") == bag((7, 1), (8, None), (9, 1))
 
 
+def test_only_replaced_rows_are_shuffled_to_read_a_large_table(upsert, warehouse, no_broadcast):
+    upsert(*((item, "a", 1) for item in range(5_000)))
+    upsert(*((item, "b", 2) for item in range(0, 5_000, 50)))
+    upsert((0, "a", 3))
+    assert rows_shuffled(warehouse.read(ITEMS)) < 500
+    stock = [(item, "a", 1) if item % 50 else (item, "b", 2) for item in range(1, 5_000)]
+    assert rows(warehouse.read(ITEMS)) == bag((0, "a", 3), *stock)
+
+
+def test_many_outdated_keys_in_small_files_are_not_broadcast(upsert, warehouse, monkeypatch):
+    upsert((1, "a", 1), (2, "a", 1))
+    upsert((1, "a", 2))
+    assert "BroadcastHashJoin LeftAnti" in plan_of(warehouse.read(ITEMS))
+    monkeypatch.setattr(store, "BROADCAST_KEY_BYTES", 1)
+    assert "BroadcastHashJoin LeftAnti" not in plan_of(warehouse.read(ITEMS))
+    assert rows(warehouse.read(ITEMS)) == bag((1, "a", 2), (2, "a", 1))
+
+
+def test_tie_breakers_are_fetched_only_where_a_tie_is_possible(spark, warehouse, no_broadcast):
+    columns = dict.fromkeys(["item", "revision", "rank", "price"], "int")
+    prices = Table("prices", columns, keys=("item",))
+    stored = [(1, 1, 9, 10), (2, 2, 9, 20), (3, 2, 1, 30), (4, None, 9, 40), (5, 1, 1, 50)]
+    incoming = [(1, 2, 5, 0), (2, 2, 5, 0), (3, 2, 5, 0), (4, None, 5, 0), (5, None, 5, 0)]
+    load = warehouse.begin("prices")
+    load.append(prices, frame(spark, stored, **columns))
+    applied = upsert_versions(
+        load, prices, frame(spark, incoming, **columns), ["revision", "rank"], ["price"]
+    )
+    assert rows(load.read(prices)) == bag(incoming[0], stored[1], incoming[2], *stored[3:])
+    assert rows(applied.replaced, "revision", "rank", "price") == bag((1, None, 10), (2, 1, 30))
+
+
 def test_any_text_can_name_a_partition(warehouse, upsert):
     shelves = ["", " a", "A", "a", "007", "a/b=c", "100%", "a%20b", "*?[{x}]", "полка", "a+b", "_"]
     for revision in (1, 2):
